@@ -1,0 +1,168 @@
+"""Audits of how rows arrive: rejected lines, repeated deliveries, replayed files and delays."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from weekledger.functions import vocabulary
+from weekledger.functions.dates import date_of, seconds_between, week_close
+from weekledger.operators.percentiles import exact_percentiles
+from weekledger.operators.salting import salted_join
+from weekledger.period import ReportPeriod
+from weekledger.warehouse import calendar
+from weekledger.warehouse.events import EVENT_KEY, clean_events, has_event_key
+from weekledger.warehouse.feeds import REJECT_REASONS, Feed, judge_lines
+
+
+def file_audit(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per landed file: how often it was delivered, and how many lines met each fate."""
+    delivery = ["source_file", "arrived_at"]
+    headers = lines.where(feed.is_header()).select(*delivery, F.lit("headers").alias("fate"))
+    fate = F.coalesce("reject_reason", F.lit("accepted")).alias("fate")
+    fates = ("headers", "accepted", *REJECT_REASONS)
+    return (
+        judge_lines(lines, feed)
+        .select(*delivery, fate)
+        .unionByName(headers)
+        .groupBy(F.lit(feed.name).alias("feed"), "source_file")
+        .agg(
+            F.count_distinct("arrived_at").alias("deliveries"),
+            F.max("arrived_at").alias("last_arrived_at"),
+            F.count("*").alias("lines"),
+            *[F.count_if(F.col("fate") == name).alias(name) for name in fates],
+        )
+    )
+
+
+def _keyed_deliveries(raw_events: DataFrame) -> DataFrame:
+    """The raw rows that can be duplicates, with the name folded as in the event key."""
+    return raw_events.where(has_event_key()).withColumns(
+        {
+            "job_event_name": vocabulary.fold("job_event_name"),
+            "is_padded": vocabulary.is_padded("job_event_name"),
+        }
+    )
+
+
+def _varies(column: str) -> Column:
+    """Aggregate: whether the group holds more than one value, counting null as a value."""
+    partly_null = F.count(column).between(1, F.count("*") - 1)
+    return partly_null | ~F.min(column).eqNullSafe(F.max(column))
+
+
+def duplicate_keys(raw_events: DataFrame) -> DataFrame:
+    """The events delivered more than once, and whether the copies disagree with the kept row."""
+    is_flagged = F.col("job_event_name").isin(*vocabulary.START_NAMES, *vocabulary.COMPLETION_NAMES)
+    return (
+        _keyed_deliveries(raw_events)
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("raw_event_id").alias("kept_raw_event_id"),
+            F.count_distinct("source_file").alias("source_files"),
+            _varies("account_id").alias("account_differs"),
+            _varies("error").alias("error_differs"),
+            (is_flagged & _varies("is_padded")).alias("flag_differs"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
+def file_replays(raw_events: DataFrame) -> DataFrame:
+    """Per source file: its duplicates, which file brought most of them first, and if it is a replay."""
+    sizes = (
+        raw_events.where(F.col("source_file").isNotNull())
+        .groupBy("source_file")
+        .agg(F.count("*").alias("raw_rows"), F.count_if(has_event_key()).alias("keyed_rows"))
+    )
+    origin, count = F.col("origin"), F.col("count")
+    is_foreign = ~origin.eqNullSafe(F.col("source_file"))
+    merit = F.when(is_foreign & origin.isNotNull(), F.struct(-count, origin))
+    duplicates = (
+        _duplicates_by_origin(raw_events)
+        .groupBy("source_file")
+        .agg(
+            F.sum(count).alias("duplicate_rows"),
+            F.sum(F.when(is_foreign, count)).alias("from_other_files"),
+            F.min_by(origin, merit).alias("main_origin"),
+        )
+    )
+    keyed = F.col("keyed_rows")
+    return (
+        sizes.join(duplicates, "source_file", "left")
+        .fillna(0, ["duplicate_rows", "from_other_files"])
+        .withColumn("is_replay", (keyed > 0) & (keyed == F.col("from_other_files")))
+    )
+
+
+def _duplicates_by_origin(raw_events: DataFrame) -> DataFrame:
+    """The `count` of each file's duplicates whose first delivery came in the file `origin`."""
+    deliveries = _keyed_deliveries(raw_events).select(*EVENT_KEY, "raw_event_id", "source_file")
+    originals = (
+        deliveries.groupBy(*EVENT_KEY)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("raw_event_id").alias("original_id"),
+            F.min_by("source_file", "raw_event_id").alias("origin"),
+        )
+        .where(F.col("copies") > 1)
+    )
+    return (
+        salted_join(deliveries, originals, EVENT_KEY, ["raw_event_id"])
+        .where(F.col("raw_event_id") != F.col("original_id"))
+        .groupBy("source_file", "origin")
+        .count()
+    )
+
+
+def row_reconciliation(raw_events: DataFrame, period: ReportPeriod) -> DataFrame:
+    """Per load date, what became of its raw rows on the way to the review."""
+    day, ingest_date = F.col("event_date"), date_of("ingested_at").alias("ingest_date")
+    fates = {
+        "outside_calendar": ~day.between(calendar.FIRST_DAY, calendar.LAST_DAY),
+        "before_first_week": day < period.first_day,
+        "week_not_complete": day > period.last_day,
+        "reported": F.lit(True),
+    }
+    fate = F.coalesce(*[F.when(applies, name) for name, applies in fates.items()])
+    kept = clean_events(raw_events).select(ingest_date, fate.alias("fate"))
+    delivered = F.count_if(F.col("fate").isNull())
+    return (
+        kept.unionByName(raw_events.select(ingest_date), allowMissingColumns=True)
+        .groupBy("ingest_date")
+        .agg(
+            delivered.alias("raw_rows"),
+            (delivered - F.count("fate")).alias("duplicates"),
+            *[F.count_if(F.col("fate") == name).alias(name) for name in fates],
+        )
+    )
+
+
+def ingestion_lag(raw_by_feed: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed and load date: how long rows took to arrive, and how many missed their week."""
+    arrivals = [
+        raw.where(F.col("ingested_at").isNotNull()).select(
+            F.lit(feed).alias("feed"),
+            date_of("ingested_at").alias("ingest_date"),
+            seconds_between("event_timestamp", "ingested_at").alias("lag"),
+            (F.col("ingested_at") >= week_close("event_timestamp")).alias("is_late"),
+        )
+        for feed, raw in raw_by_feed.items()
+    ]
+    keys = ["ingest_date", "feed"]
+    counts = (
+        reduce(DataFrame.unionByName, arrivals)
+        .groupBy(*keys, "lag")
+        .agg(F.count("*").alias("count"), F.count_if("is_late").alias("late"))
+    )
+    percents = {"p50_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
+    sums = [
+        F.sum("count").alias("raw_rows"),
+        F.sum(F.when(F.col("lag") < 0, F.col("count")).otherwise(0)).alias("from_future"),
+        F.sum("late").alias("after_week_close"),
+    ]
+    return exact_percentiles(counts, keys, ["lag"], percents, sums).select(
+        "feed", "ingest_date", "raw_rows", *percents, "from_future", "after_week_close"
+    )

@@ -1,0 +1,113 @@
+"""Audits of what the raw text columns hold, and of what cleaning does or fails to do to them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from weekledger.functions import vocabulary
+from weekledger.functions.dates import week_start
+from weekledger.operators.spelling import commoner_neighbours
+from weekledger.reports.facts import jobs_where
+from weekledger.sources.schemas import WIDTHS
+
+# What a well-formed id looks like: twelve digits for accounts, a GUID for jobs and agents.
+_GUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+ID_FORMATS = {"account_id": r"\A[0-9]{12}\z", "job_id": _GUID, "agent_id": _GUID}
+
+_CLEANERS = {
+    "job_status": vocabulary.standard_status,
+    "agent_type": vocabulary.standard_agent_type,
+    "job_event_name": vocabulary.fold,
+}
+
+
+def _by_column(choices: dict[str, Column]) -> Column:
+    """The expression that belongs to the row's `column_name`; null for other columns."""
+    return F.coalesce(*[F.when(F.col("column_name") == name, one) for name, one in choices.items()])
+
+
+def column_audit(raw: DataFrame, table_name: str) -> DataFrame:
+    """Per text column: nulls, blanks, distinct values, and values that break its width or format.
+
+    The table is read once, and each distinct value is checked once however often it occurs.
+    """
+    columns = [name for name, kind in raw.dtypes if kind == "string"]
+    value = F.col("value")
+    counts = raw.unpivot([], columns, "column_name", "value").groupBy("column_name", value).count()
+    # One row of weight zero per column, so that an empty table is reported too.
+    placeholders = raw.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(columns)).alias("column_name"), F.lit(0).alias("count")
+    )
+    width = _by_column({name: F.lit(limit) for name, limit in WIDTHS.items()})
+    misshapen = _by_column({name: ~value.rlike(shape) for name, shape in ID_FORMATS.items()})
+    has_format = F.col("column_name").isin(*ID_FORMATS)
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        counts.unionByName(placeholders, allowMissingColumns=True)
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            rows_where(value.isNull()).alias("nulls"),
+            rows_where(F.trim(value) == "").alias("blanks"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.length(value)).alias("max_length"),
+            rows_where(F.length(value) > width).alias("too_long"),
+            F.when(has_format, rows_where(misshapen)).alias("bad_format"),
+        )
+    )
+
+
+def spellings(raw_events: DataFrame, raw_loc: DataFrame) -> DataFrame:
+    """Every raw spelling of a status, agent type or event name, with what it is cleaned to."""
+
+    def cells(raw: DataFrame, columns: list[str]) -> DataFrame:
+        return raw.unpivot("event_timestamp", columns, "column_name", "raw_value")
+
+    cleaned = _by_column({name: clean("raw_value") for name, clean in _CLEANERS.items()})
+    return (
+        cells(raw_events, list(_CLEANERS))
+        .unionByName(cells(raw_loc, ["agent_type"]))
+        .where(F.col("raw_value").isNotNull())
+        .groupBy("column_name", "raw_value")
+        .agg(
+            cleaned.alias("clean_value"),
+            F.count("*").alias("raw_rows"),
+            F.min("event_timestamp").alias("first_seen"),
+            F.max("event_timestamp").alias("last_seen"),
+        )
+    )
+
+
+def agent_type_typos(raw_events: DataFrame, raw_loc: DataFrame) -> DataFrame:
+    """The folded agent types that lie within two edits of a more frequent one."""
+    counts = (
+        raw_events.select("agent_type")
+        .unionByName(raw_loc.select("agent_type"))
+        .groupBy(vocabulary.fold("agent_type").alias("word"))
+        .count()
+        .where(F.col("word") != "")
+    )
+    return commoner_neighbours(counts).select(
+        F.col("word").alias("agent_type"),
+        "suggestion",
+        "distance",
+        F.col("count").alias("raw_rows"),
+        F.col("suggestion_count").alias("suggestion_rows"),
+        F.col("word").isin(*vocabulary.AGENT_TYPE_TYPOS).alias("already_fixed"),
+    )
+
+
+def padding_undercount(events: DataFrame) -> DataFrame:
+    """Weekly started and completed jobs as reported, and as they would be with names trimmed."""
+    names_start = F.col("job_event_name").isin(*vocabulary.START_NAMES)
+    names_completion = F.col("job_event_name").isin(*vocabulary.COMPLETION_NAMES)
+    is_flagged = F.col("is_job_start") | F.col("is_job_complete")
+    return events.groupBy(week_start("event_date").alias("week_start")).agg(
+        jobs_where("is_job_start").alias("jobs_started"),
+        jobs_where(names_start).alias("jobs_started_trimmed"),
+        jobs_where("is_job_complete").alias("jobs_completed"),
+        jobs_where(names_completion).alias("jobs_completed_trimmed"),
+        F.count_if((names_start | names_completion) & ~is_flagged).alias("padded_events"),
+    )
