@@ -59,5 +59,5 @@ def _stable(value: float) -> float:
 
 
 def _weighted_sum(features: Sequence[Column], weights: Sequence[float], offset: float) -> Column:
-    terms = (feature * _stable(weight) for feature, weight in zip(features, weights))
+    terms = (one.cast("double") * _stable(weight) for one, weight in zip(features, weights))
     return sum(terms, F.lit(_stable(offset)))
