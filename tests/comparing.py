@@ -7,14 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from weekledger.sources.inputs import INPUT_SCHEMAS, input_path
+from weekledger.sources.inputs import INPUT_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement with the folder's input tables as views."""
     with duckdb.connect() as database:
         for table in INPUT_SCHEMAS:
-            path = Path(input_path(data_dir, table))
+            path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 database.read_parquet(str(path)).create_view(table)
         return database.sql(sql).to_arrow_table()

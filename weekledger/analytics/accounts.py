@@ -18,7 +18,7 @@ from weekledger.operators.salting import salted_join
 from weekledger.operators.series import fill_gaps, on_spine, week_spine
 from weekledger.period import ReportPeriod
 from weekledger.reports.facts import jobs_where
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 from weekledger.warehouse import calendar
 from weekledger.warehouse.events import dated
 

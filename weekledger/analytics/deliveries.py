@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from weekledger.functions import vocabulary
 from weekledger.functions.dates import date_of, seconds_between, week_close
 from weekledger.operators.percentiles import exact_percentiles
+from weekledger.operators.repeats import possible_repeats
 from weekledger.operators.salting import salted_join
 from weekledger.period import ReportPeriod
+from weekledger.sources.scratch import pin
 from weekledger.warehouse import calendar
 from weekledger.warehouse.events import EVENT_KEY, clean_events, has_event_key
 from weekledger.warehouse.feeds import REJECT_REASONS, Feed, judge_lines
@@ -36,14 +38,15 @@ def file_audit(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _keyed_deliveries(raw_events: DataFrame) -> DataFrame:
-    """The raw rows that can be duplicates, with the name folded as in the event key."""
-    return raw_events.where(has_event_key()).withColumns(
+def _repeated_deliveries(raw_events: DataFrame) -> DataFrame:
+    """At least the raw rows whose event came more than once, with the name folded."""
+    keyed = raw_events.where(has_event_key()).withColumns(
         {
             "job_event_name": vocabulary.fold("job_event_name"),
             "is_padded": vocabulary.is_padded("job_event_name"),
         }
     )
+    return possible_repeats(keyed, EVENT_KEY, "raw_event_id")
 
 
 def _varies(column: str) -> Column:
@@ -56,7 +59,7 @@ def duplicate_keys(raw_events: DataFrame) -> DataFrame:
     """The events delivered more than once, and whether the copies disagree with the kept row."""
     is_flagged = F.col("job_event_name").isin(*vocabulary.START_NAMES, *vocabulary.COMPLETION_NAMES)
     return (
-        _keyed_deliveries(raw_events)
+        _repeated_deliveries(raw_events)
         .groupBy(*EVENT_KEY)
         .agg(
             F.count("*").alias("copies"),
@@ -71,7 +74,7 @@ def duplicate_keys(raw_events: DataFrame) -> DataFrame:
 
 
 def file_replays(raw_events: DataFrame) -> DataFrame:
-    """Per source file: its duplicates, which file brought most of them first, and if it is a replay."""
+    """Per source file: its duplicates, where most of them came from, and if it is a replay."""
     sizes = (
         raw_events.where(F.col("source_file").isNotNull())
         .groupBy("source_file")
@@ -99,15 +102,11 @@ def file_replays(raw_events: DataFrame) -> DataFrame:
 
 def _duplicates_by_origin(raw_events: DataFrame) -> DataFrame:
     """The `count` of each file's duplicates whose first delivery came in the file `origin`."""
-    deliveries = _keyed_deliveries(raw_events).select(*EVENT_KEY, "raw_event_id", "source_file")
-    originals = (
-        deliveries.groupBy(*EVENT_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("raw_event_id").alias("original_id"),
-            F.min_by("source_file", "raw_event_id").alias("origin"),
-        )
-        .where(F.col("copies") > 1)
+    repeated = _repeated_deliveries(raw_events)
+    deliveries = pin(repeated.select(*EVENT_KEY, "raw_event_id", "source_file"))
+    originals = deliveries.groupBy(*EVENT_KEY).agg(
+        F.min("raw_event_id").alias("original_id"),
+        F.min_by("source_file", "raw_event_id").alias("origin"),
     )
     return (
         salted_join(deliveries, originals, EVENT_KEY, ["raw_event_id"])

@@ -10,7 +10,7 @@ from weekledger.operators import ordered
 from weekledger.operators.absorption import absorption_chances
 from weekledger.operators.percentiles import exact_percentiles
 from weekledger.operators.salting import salted_join
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 
 
 def _visits(events: DataFrame) -> DataFrame:

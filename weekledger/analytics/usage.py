@@ -11,7 +11,7 @@ from weekledger.operators.keyed import last_per_key, top_per_key
 from weekledger.operators.ordered import previous, slice_in_order
 from weekledger.operators.series import on_spine, week_spine
 from weekledger.period import ReportPeriod
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 from weekledger.warehouse.events import dated
 from weekledger.warehouse.metering import METER, READING_ORDER, counted_readings, transformed
 

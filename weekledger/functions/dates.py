@@ -60,8 +60,7 @@ def hours(count: int) -> Column:
     return F.make_dt_interval(hours=F.lit(count))
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """`end` minus `start` in whole seconds, rounded down also when negative."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    per_second = F.lit(1_000_000)
-    return F.call_function("div", micros - F.pmod(micros, per_second), per_second)
+    # `timestamp_diff` would pass through the session's time zone and its daylight-saving gaps.
+    return F.floor((F.col(end) - F.col(start)).cast("decimal(19,6)")).cast("long")

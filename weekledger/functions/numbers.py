@@ -4,6 +4,8 @@ Metered amounts reach the 64-bit limit, so they are summed as decimals. Ratios a
 from exact values, with halves going away from zero.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -38,3 +40,9 @@ def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """Convert every decimal column for delivery, once no more arithmetic is to be done."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+
+def is_among(column: str, numbers: Collection[int]) -> Column:
+    """`isin` for many whole numbers, which reach Spark in one call instead of one call each."""
+    listed = ", ".join(f"{number:d}" for number in sorted(numbers))
+    return F.expr(f"`{column}` IN ({listed})") if numbers else F.lit(False)

@@ -15,7 +15,7 @@ from weekledger.operators.series import fill_gaps
 from weekledger.period import ReportPeriod
 from weekledger.reports.facts import activity_counts
 from weekledger.reports.periodic import COUNT_LABELS
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 from weekledger.warehouse.calendar import WEEKS_PER_YEAR
 from weekledger.warehouse.events import dated
 

@@ -16,7 +16,7 @@ from weekledger.functions.dates import week_start
 from weekledger.functions.numbers import percent_change
 from weekledger.functions.trends import Trend
 from weekledger.operators.salting import salted_join
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 
 # Common causes and the lower-case phrases that name them, most specific cause first.
 GLOSSARY = {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.models.fitting import fit_probability
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 
 # An account is scored if it was active in the last RECENT_DAYS, and has churned if it shows no
 # activity in the next HORIZON_DAYS. Its features look back MEMORY_DAYS.

@@ -9,7 +9,7 @@ from weekledger.analytics.jobs import HOURS_PER_WEEK, completed_within, job_span
 from weekledger.functions.dates import date_of, is_weekend
 from weekledger.models.fitting import fit_probability
 from weekledger.operators.salting import salted_join
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 
 # A type's or account's record counts half once it rests on this many jobs.
 PRIOR_JOBS = 20

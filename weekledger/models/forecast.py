@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weekledger.analytics.accounts import weekly_starts
 from weekledger.models.fitting import STABLE_DECIMALS, fit_blend
 from weekledger.period import sunday_of
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 
 HORIZON_WEEKS = 4
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.dates import week_start
 from weekledger.models.fitting import feature_vector
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 
 ACCOUNTS_PER_TASK = 250_000
 _SEED = 1

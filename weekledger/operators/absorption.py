@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.operators.salting import salted_join
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 
 # Equations in up to this many states are solved as one matrix, of 8 MB at most.
 MAX_MATRIX_STATES = 1000

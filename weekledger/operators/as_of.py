@@ -28,7 +28,7 @@ def as_of_join(
 
     def on_timeline(side: DataFrame, order: tuple[str, str], asks: bool) -> DataFrame:
         moment, identifier = order
-        at = F.timestamp_diff("MICROSECOND", moment, epoch) if forward else F.col(moment)
+        at = epoch - F.col(moment) if forward else F.col(moment)
         return side.withColumns({"_at": at, "_asks": F.lit(asks), "_id": F.col(identifier)})
 
     order = ["_at", "_asks", "_id"]

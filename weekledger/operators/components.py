@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.operators.salting import salted_join
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 
 
 def component_roots(pairs: DataFrame) -> DataFrame:

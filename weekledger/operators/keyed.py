@@ -6,26 +6,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that comes first in `order`, which must be unique and never null."""
-    return _pick(rows, keys, order, F.min_by)
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], taken: DataFrame | None = None
+) -> DataFrame:
+    """The row of each key that comes first in `order`, which must be unique and never null.
+
+    Keys that occur in `taken` get no row. They go through the same aggregation, which saves the
+    second shuffle of an anti-join. Throughout, null equals null.
+    """
+    picked = _picks(rows, keys, order, F.min_by)
+    if taken is None:
+        return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    marks = taken.select(*keys, F.lit(True).alias("_taken"))
+    return (
+        rows.unionByName(marks, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*picked, F.count("_taken").alias("_marks"))
+        .where(F.col("_marks") == 0)
+        .select(*rows.columns)
+    )
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in `order`, which must be unique and never null."""
-    return _pick(rows, keys, order, F.max_by)
+    return rows.groupBy(*keys).agg(*_picks(rows, keys, order, F.max_by)).select(*rows.columns)
 
 
-def _pick(
+def _picks(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     choose: Callable[[str, Column], Column],
-) -> DataFrame:
+) -> list[Column]:
     # One aggregate per column, so that columns nobody asks for are pruned from the scan.
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = [choose(name, position).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    return [choose(name, position).alias(name) for name in rows.columns if name not in keys]
 
 
 def top_per_key(
@@ -40,6 +55,6 @@ def top_per_key(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def highest(rows: DataFrame, column: str):
+def highest(rows: DataFrame, column: Column | str):
     """The greatest value of a column, or None without rows."""
     return rows.agg(F.max(column)).first()[0]

@@ -1,4 +1,4 @@
-"""The two ways to load into a keyed table: insert what is absent, or update and insert."""
+"""Merging new rows into a keyed table."""
 
 from collections.abc import Sequence
 
@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from weekledger.operators.salting import salted_join
 
 
-def absent_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key no stored row has. Here null equals null."""
-    taken = stored.select(*[F.col(key).alias(f"_stored_{key}") for key in keys])
-    same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
-    return rows.join(taken, same_key, "left_anti")
-
-
 def upsert(
     stored: DataFrame, source: DataFrame, keys: Sequence[str], update: Sequence[str]
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """Window functions over keys that are too large for one task.
 
-An ordinary window sends all rows of a key to one task. Here the rows are cut into slices of
-about equal size along (key, order), so a large key covers as many slices as it needs, however
-its rows bunch up in time. Each window runs inside one slice, and is then corrected by what the
-key's other slices carry over. Only a slice's first and last key can continue elsewhere, so there
-are at most two rows to carry per slice, and these are broadcast.
+An ordinary window sends all rows of a key to one task. Here a large key is cut along its order
+into slices of about equal size, however its rows bunch up in time. Each window runs inside one
+slice and is then corrected by what the key's other slices carry over. A sample only decides
+where the cuts fall: every row is used, and the result is that of the ordinary window.
+
+The number of cuts follows the number of shuffle partitions, not of rows. That bounds the two
+tables that are broadcast: the cuts, and one carried row per slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +15,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weekledger.sources.folders import pin
+from weekledger import tuning
+from weekledger.operators.keyed import highest
+from weekledger.sources.scratch import pin
+
+SLICES_PER_PARTITION = 4
+SAMPLED_ROWS_PER_SLICE = 20
 
 _SLICE = "_slice"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -93,13 +100,13 @@ def last_known(value: Column) -> SplitWindow:
 
 @dataclass(frozen=True)
 class Slices:
-    """Rows cut into slices. Scans and filters can be chained without shuffling the rows again."""
+    """Rows cut into slices. Scans and filters can be chained over one partitioning."""
 
     sliced: DataFrame
+    """The rows with the number of their slice, which is null for keys that stay whole."""
     keys: Sequence[str]
     order: Sequence[str]
-    edges: DataFrame | None
-    """Each slice's first and last key, or None if there is only one slice."""
+    has_cuts: bool
 
     @property
     def rows(self) -> DataFrame:
@@ -116,7 +123,7 @@ class Slices:
         scanned = self.sliced.withColumns(
             {name: window.within(in_slice) for name, window in columns.items()}
         )
-        if self.edges is None:
+        if not self.has_cuts:
             return replace(self, sliced=scanned)
 
         is_own = (F.col(_SLICE) == F.col("_to_slice")) & (_key(self.keys) == F.col("_to_key"))
@@ -128,11 +135,10 @@ class Slices:
         return replace(self, sliced=joined.withColumns(corrected).select(*scanned.columns))
 
     def _carried(self, columns: Mapping[str, SplitWindow]) -> DataFrame:
-        key, position = _key(self.keys), F.struct(*self.order)
+        position = F.struct(*self.order)
         summaries = (
-            self.sliced.join(F.broadcast(self.edges), _SLICE)
-            .where((key == F.col("_first_key")) | (key == F.col("_last_key")))
-            .groupBy(F.col(_SLICE).alias("_to_slice"), key.alias("_to_key"))
+            self.sliced.where(F.col(_SLICE).isNotNull())
+            .groupBy(F.col(_SLICE).alias("_to_slice"), _key(self.keys).alias("_to_key"))
             .agg(*[window.summarise(position).alias(name) for name, window in columns.items()])
         )
         slices = Window.partitionBy("_to_key").orderBy("_to_slice")
@@ -144,18 +150,43 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """Prepare rows for window functions partitioned by `keys` and sorted ascending by `order`.
 
     Null is a key like any other, and no keys mean one sequence over all rows. `order` must tell
-    a key's rows apart. Spark chooses the cuts anew on every run, so the slices are pinned to
-    make all later steps agree on them.
+    a key's rows apart. The rows are read several times, so they are pinned first.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    pinned = pin(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    count = len(pinned.inputFiles())
-    if count <= 1:
-        return Slices(pinned, keys, order, edges=None)
-    edges = pinned.groupBy(_SLICE).agg(
-        F.min(_key(keys)).alias("_first_key"), F.max(_key(keys)).alias("_last_key")
+    pinned = pin(rows)
+    cuts = _cuts(pinned, keys, order)
+    most_cuts = None if cuts is None else highest(cuts, F.size("_cuts"))
+    if not most_cuts:
+        return Slices(pinned.withColumn(_SLICE, F.lit(None)), keys, order, has_cuts=False)
+    with_cuts = pinned.join(F.broadcast(cuts), _key(keys) == F.col("_key"), "left")
+    sliced = _number_slices(with_cuts, F.struct(*order), most_cuts).select(*rows.columns, _SLICE)
+    return Slices(sliced, keys, order, has_cuts=True)
+
+
+def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Each large key with the ascending positions at which to cut it; None for a small table."""
+    spark, count = rows.sparkSession, rows.count()
+    slice_count = SLICES_PER_PARTITION * tuning.shuffle_partitions(spark)
+    slice_rows = max(count // slice_count, tuning.min_slice_rows(spark))
+    if count <= slice_rows:
+        return None
+    per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
+    sample = rows.sample(fraction=per_slice / slice_rows, seed=0).select(
+        _key(keys).alias("_key"), F.struct(*order).alias("position")
     )
-    return Slices(pinned.repartitionById(count, _SLICE), keys, order, edges)
+    number = F.row_number().over(Window.partitionBy("_key").orderBy("position"))
+    cuts = sample.withColumn("number", number).where(F.col("number") % per_slice == 0)
+    return pin(cuts.groupBy("_key").agg(F.sort_array(F.collect_list("position")).alias("_cuts")))
+
+
+def _number_slices(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+    """Count the key's `_cuts` that lie before each row, by binary search."""
+    passed = F.col(_SLICE)
+    rows = rows.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        step = 2**bit
+        is_beyond = position > F.get("_cuts", passed + (step - 1))
+        rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, step).otherwise(0))
+    return rows
 
 
 def _key(keys: Sequence[str]) -> Column:

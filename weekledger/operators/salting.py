@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekledger import tuning
+from weekledger.functions.numbers import is_among
+
 # At most this many keys are salted; adaptive execution splits whatever skew is left after them.
 MAX_SALTED_KEYS = 1000
 
@@ -25,12 +28,12 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows: {how!r}")
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
+    ways = tuning.shuffle_partitions(rows.sparkSession)
+    rows, lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     support = 1 / min(4 * ways, MAX_SALTED_KEYS)
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], support).first()[0]
-    salts = F.when(key_hash.isin(sorted(frequent)), ways).otherwise(1).cast("long")
+    frequent = rows.freqItems(["_key_hash"], support).first()[0]
+    salts = F.when(is_among("_key_hash", frequent), ways).otherwise(1).cast("long")
 
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_key_hash")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies.drop("_key_hash"), [*keys, "_salt"], how).drop("_salt")

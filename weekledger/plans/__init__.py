@@ -1,8 +1,9 @@
-"""Ready-to-run jobs. Each takes a session and an input folder, and returns its result.
+"""Ready-to-run jobs. Each takes a session and a source, and returns its result.
 
-A plan only wires input tables to the library's transformations and loads. Its dates default to
-the review of 28 February 2026 and can be given as arguments. A plan that stores tables does so
-in `warehouse_dir`, or else in a new folder under the session's shared checkpoint folder.
+A plan only wires tables to the library's transformations and loads. Its source is a `Warehouse`,
+whose stored tables it reads and adds to, or just the path of an input folder. With a path it
+starts from the raw tables, and stores into a scratch warehouse that ends with the application.
+Dates default to the review of 28 February 2026 and can be given as arguments.
 """
 
 import inspect

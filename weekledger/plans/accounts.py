@@ -5,56 +5,56 @@ from pyspark.sql import DataFrame, SparkSession
 from weekledger.analytics import accounts
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.period import ReportPeriod
-from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, open_warehouse
+from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 
 
 def weekly_review_by_account(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     period: ReportPeriod = DEFAULT_PERIOD,
-    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Write the weekly review of every single account, idle weeks included."""
-    rows = decimals_as_doubles(accounts.review_by_account(Inputs(spark, data_dir).events, period))
-    return open_warehouse(spark, warehouse_dir).publish("weekly_review_by_account", rows)
+    inputs = Inputs(spark, source)
+    rows = decimals_as_doubles(accounts.review_by_account(inputs.events, period))
+    return inputs.warehouse.publish("weekly_review_by_account", rows)
 
 
 def distinct_active_accounts(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Exact distinct active accounts over the week, four weeks and the year to date."""
-    return accounts.distinct_active(Inputs(spark, data_dir).events, period)
+    return accounts.distinct_active(Inputs(spark, source).events, period)
 
 
 def account_growth_weekly(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each week's new, retained, returned and lapsed accounts."""
-    return accounts.growth(Inputs(spark, data_dir).events, period)
+    return accounts.growth(Inputs(spark, source).events, period)
 
 
 def account_retention_cohorts(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """For the accounts first active in each week, the share still active in each later week."""
-    return decimals_as_doubles(accounts.retention_cohorts(Inputs(spark, data_dir).events, period))
+    return decimals_as_doubles(accounts.retention_cohorts(Inputs(spark, source).events, period))
 
 
 def weekly_change_drivers(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The five accounts behind each week's rise in started jobs, and the five behind its fall."""
-    return accounts.largest_changes(Inputs(spark, data_dir).events, period)
+    return accounts.largest_changes(Inputs(spark, source).events, period)
 
 
 def account_volume_alerts(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The weeks in which an account's started jobs spike or stop."""
-    return accounts.volume_alerts(Inputs(spark, data_dir).events, period)
+    return accounts.volume_alerts(Inputs(spark, source).events, period)
 
 
-def shared_agent_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_agent_account_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of accounts connected through shared agents."""
-    return accounts.shared_agent_groups(Inputs(spark, data_dir).raw_events)
+    return accounts.shared_agent_groups(Inputs(spark, source).raw_events)

@@ -4,61 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.analytics import deliveries, values
 from weekledger.period import ReportPeriod
-from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs
+from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 from weekledger.warehouse.feeds import EVENT_FEED, FEEDS, LOC_FEED
 
 
-def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per landed file, its deliveries and its accepted and rejected lines."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     events, loc = (deliveries.file_audit(inputs.lines(feed), feed) for feed in FEEDS)
     return events.unionByName(loc)
 
 
-def raw_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_column_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every text column of both raw tables against its declared width and id format."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     events = values.column_audit(inputs.raw_events, EVENT_FEED.raw_table)
     return events.unionByName(values.column_audit(inputs.raw_loc, LOC_FEED.raw_table))
 
 
-def duplicate_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_event_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The events delivered more than once, and where their copies disagree."""
-    return deliveries.duplicate_keys(Inputs(spark, data_dir).raw_events)
+    return deliveries.duplicate_keys(Inputs(spark, source).raw_events)
 
 
 def event_row_reconciliation(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Per load date, how many raw rows were duplicates, out of range or reported."""
-    return deliveries.row_reconciliation(Inputs(spark, data_dir).raw_events, period)
+    return deliveries.row_reconciliation(Inputs(spark, source).raw_events, period)
 
 
-def source_file_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_file_replays(spark: SparkSession, source: Source) -> DataFrame:
     """Per source file, where its duplicates came from and whether it was loaded again in full."""
-    return deliveries.file_replays(Inputs(spark, data_dir).raw_events)
+    return deliveries.file_replays(Inputs(spark, source).raw_events)
 
 
-def ingestion_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingestion_lag_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Per feed and load date, how long rows took to arrive."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     return deliveries.ingestion_lag(
         {EVENT_FEED.name: inputs.raw_events, LOC_FEED.name: inputs.raw_loc}
     )
 
 
-def spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def spelling_map(spark: SparkSession, source: Source) -> DataFrame:
     """Every raw spelling of status, agent type and event name, with its standard value."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     return values.spellings(inputs.raw_events, inputs.raw_loc)
 
 
-def agent_type_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_type_typo_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """Likely misspellings of agent types, each with a suggested correction."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     return values.agent_type_typos(inputs.raw_events, inputs.raw_loc)
 
 
-def padded_name_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
+def padded_name_undercount(spark: SparkSession, source: Source) -> DataFrame:
     """Per week, the starts and completions that the review misses for their padded names."""
-    return values.padding_undercount(Inputs(spark, data_dir).events)
+    return values.padding_undercount(Inputs(spark, source).events)

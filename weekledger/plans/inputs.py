@@ -1,13 +1,13 @@
-"""What all plans start from: the tables of an input folder, and the default dates."""
+"""What all plans start from: the tables of an input folder or a warehouse, and default dates."""
 
-from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.period import ReportPeriod
-from weekledger.sources.folders import fresh_path
-from weekledger.sources.inputs import read_input
+from weekledger.sources.inputs import STORED_LOC_TABLE, read_input
+from weekledger.sources.scratch import scratch_folder
 from weekledger.warehouse.calendar import build_calendar
 from weekledger.warehouse.events import clean_events
 from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED, Feed
@@ -16,49 +16,67 @@ from weekledger.warehouse.metering import latest_readings
 
 DEFAULT_PERIOD = ReportPeriod(as_of=date(2026, 2, 28))
 
+# The path of an input folder, or a warehouse.
+Source = str | Warehouse
+
 
-@dataclass(frozen=True)
 class Inputs:
-    """An input folder's tables, and the warehouse tables derived from them without storing."""
+    """The tables of a source. What a warehouse has stored is read; the rest is derived."""
+
+    def __init__(self, spark: SparkSession, source: Source):
+        self.spark = spark
+        self._kept = source if isinstance(source, Warehouse) else None
+        self.input_dir = self._kept.input_dir if self._kept else str(source)
 
-    spark: SparkSession
-    data_dir: str
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """Where to store tables: the given warehouse, or else a new one in a scratch folder."""
+        return self._kept or Warehouse(self.spark, scratch_folder(self.spark), self.input_dir)
 
     def lines(self, feed: Feed) -> DataFrame:
         """The feed's landed lines."""
-        return read_input(self.spark, self.data_dir, feed.lines_table)
+        if self._kept:
+            return self._kept.arrived_lines(feed)
+        return read_input(self.spark, self.input_dir, feed.lines_table)
+
+    def raw(self, feed: Feed) -> DataFrame:
+        """The feed's raw table."""
+        if self._kept:
+            return self._kept.raw_rows(feed)
+        return read_input(self.spark, self.input_dir, feed.raw_table)
 
     @property
     def raw_events(self) -> DataFrame:
         """The raw event log."""
-        return read_input(self.spark, self.data_dir, EVENT_FEED.raw_table)
+        return self.raw(EVENT_FEED)
 
     @property
     def raw_loc(self) -> DataFrame:
         """The raw meter readings."""
-        return read_input(self.spark, self.data_dir, LOC_FEED.raw_table)
+        return self.raw(LOC_FEED)
 
     @property
     def stored_loc(self) -> DataFrame:
-        """The latest-reading table as earlier loads left it."""
-        return read_input(self.spark, self.data_dir, "stored_agent_loc")
+        """The latest-reading table as it was before the warehouse began."""
+        return read_input(self.spark, self.input_dir, STORED_LOC_TABLE)
 
     @property
     def events(self) -> DataFrame:
         """The clean events."""
+        if self._kept and self._kept.clean_events.load_count():
+            return self._kept.clean_events.read()
         return clean_events(self.raw_events)
 
     @property
     def agent_loc(self) -> DataFrame:
         """The latest reading of each meter."""
+        if self._kept and self._kept.agent_loc.load_count():
+            return self._kept.agent_loc.read().drop("action")
         return latest_readings(self.raw_loc)
 
     @property
     def calendar(self) -> DataFrame:
-        """The standard calendar."""
+        """One row per day."""
+        if self._kept and self._kept.calendar.load_count():
+            return self._kept.calendar.read()
         return build_calendar(self.spark)
-
-
-def open_warehouse(spark: SparkSession, folder: str | None = None) -> Warehouse:
-    """The warehouse in `folder`, or a new one in the shared folder."""
-    return Warehouse(spark, folder or fresh_path(spark, "warehouse"))

@@ -5,70 +5,70 @@ from pyspark.sql import DataFrame, SparkSession
 from weekledger.analytics import errors, jobs, statuses
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.period import ReportPeriod
-from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, open_warehouse
+from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 
 
 def job_summary(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, source: Source
 ) -> DataFrame:
     """Write one row per job with its account, span, last status, errors and transformed lines."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     rows = jobs.summarise_jobs(inputs.events, inputs.agent_loc)
-    return open_warehouse(spark, warehouse_dir).publish("job_summary", rows)
+    return inputs.warehouse.publish("job_summary", rows)
 
 
-def cohort_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_success_rate(spark: SparkSession, source: Source) -> DataFrame:
     """A success rate that follows each week's started jobs to their own completion."""
-    return decimals_as_doubles(jobs.cohort_success(Inputs(spark, data_dir).events))
+    return decimals_as_doubles(jobs.cohort_success(Inputs(spark, source).events))
 
 
-def job_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact percentiles of the time from start to completion, per week and agent type."""
-    return jobs.duration_percentiles(Inputs(spark, data_dir).events)
+    return jobs.duration_percentiles(Inputs(spark, source).events)
 
 
-def job_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """Each job's attempts, from one start to the next, with their outcomes."""
-    return jobs.attempts(Inputs(spark, data_dir).events)
+    return jobs.attempts(Inputs(spark, source).events)
 
 
 def stuck_jobs(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The jobs that started, never ended and have been silent for over a week."""
-    return jobs.stuck(Inputs(spark, data_dir).events, period.as_of)
+    return jobs.stuck(Inputs(spark, source).events, period.as_of)
 
 
 def peak_concurrent_jobs(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """For each day, the most jobs alive at one instant."""
-    return jobs.peak_concurrency(Inputs(spark, data_dir).raw_events, period)
+    return jobs.peak_concurrency(Inputs(spark, source).raw_events, period)
 
 
 def job_status_history(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, source: Source
 ) -> DataFrame:
     """Write each job's status periods with their valid-from and valid-to times."""
-    rows = statuses.status_history(Inputs(spark, data_dir).events)
-    return open_warehouse(spark, warehouse_dir).publish("job_status_history", rows)
+    inputs = Inputs(spark, source)
+    return inputs.warehouse.publish("job_status_history", statuses.status_history(inputs.events))
 
 
-def job_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How often jobs move from one status to another, and how long they stay before."""
-    return statuses.status_transitions(Inputs(spark, data_dir).events)
+    return statuses.status_transitions(Inputs(spark, source).events)
 
 
-def status_completion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_completion_chance(spark: SparkSession, source: Source) -> DataFrame:
     """The chance that a job in each status eventually completes, retries included."""
-    return statuses.completion_chances(Inputs(spark, data_dir).events)
+    return statuses.completion_chances(Inputs(spark, source).events)
 
 
-def weekly_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_error_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Errors and timeouts per week and agent type."""
-    return decimals_as_doubles(errors.weekly_error_rates(Inputs(spark, data_dir).events))
+    return decimals_as_doubles(errors.weekly_error_rates(Inputs(spark, source).events))
 
 
-def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_signatures(spark: SparkSession, source: Source) -> DataFrame:
     """The kinds of error that remain once numbers and ids are masked, and how far each spreads."""
-    return errors.error_signatures(Inputs(spark, data_dir).events)
+    return errors.error_signatures(Inputs(spark, source).events)

@@ -1,102 +1,103 @@
 """Plans that fill the warehouse tables."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.period import ReportPeriod
-from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, open_warehouse
+from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 from weekledger.refresh import refresh_warehouse
 from weekledger.reports.history import loaded_before
 from weekledger.sources import schemas
 from weekledger.warehouse.calendar import extend_calendar, load_calendar
 from weekledger.warehouse.events import load_clean_events
 from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED, Feed
-from weekledger.warehouse.landing import land_lines, landing_outcomes
+from weekledger.warehouse.landing import land_feed, landing_outcomes
 from weekledger.warehouse.metering import adopt_stored_readings, load_latest_readings
 
 
-def _land(feed: Feed, inputs: Inputs, warehouse_dir: str | None) -> DataFrame:
-    warehouse = replace(open_warehouse(inputs.spark, warehouse_dir), history_dir=inputs.data_dir)
-    land_lines(inputs.lines(feed), feed, warehouse)
-    return landing_outcomes(feed, warehouse)
+def _land(feed: Feed, inputs: Inputs) -> DataFrame:
+    land_feed(feed, inputs.warehouse)
+    return landing_outcomes(feed, inputs.warehouse)
 
 
 def land_raw_agent_events(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, source: Source
 ) -> DataFrame:
     """Land JSON event lines in the raw table or the quarantine, and show each line's outcome."""
-    return _land(EVENT_FEED, Inputs(spark, data_dir), warehouse_dir)
+    return _land(EVENT_FEED, Inputs(spark, source))
 
 
 def land_raw_agent_loc(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, source: Source
 ) -> DataFrame:
     """Land CSV meter lines in the raw table or the quarantine, and show each line's outcome."""
-    return _land(LOC_FEED, Inputs(spark, data_dir), warehouse_dir)
+    return _land(LOC_FEED, Inputs(spark, source))
 
 
 def agent_events_clean(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, source: Source
 ) -> DataFrame:
     """Load the clean event table: standard spellings, dates and flags, and no redeliveries."""
-    table = open_warehouse(spark, warehouse_dir).clean_events
-    load_clean_events(Inputs(spark, data_dir).raw_events, table)
+    inputs = Inputs(spark, source)
+    table = inputs.warehouse.clean_events
+    load_clean_events(inputs.raw_events, table)
     return table.read().select(*schemas.CLEAN_EVENTS.names)
 
 
 def agent_events_clean_incremental(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     load_dates: tuple[date | None, ...] = (date(2025, 7, 1), None, None),
-    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Fill the clean table in several loads, and show which load inserted each event.
 
     Each load sees the raw rows ingested before its date, or all of them if its date is None.
     """
-    raw = Inputs(spark, data_dir).raw_events
-    table = open_warehouse(spark, warehouse_dir).clean_events
+    inputs = Inputs(spark, source)
+    raw, table = inputs.raw_events, inputs.warehouse.clean_events
     for day in load_dates:
         load_clean_events(loaded_before(raw, day) if day else raw, table)
     return table.read_with_load_no().select(*schemas.CLEAN_EVENTS.names, "load_no")
 
 
-def agent_loc(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def agent_loc(spark: SparkSession, source: Source) -> DataFrame:
     """Load the latest metered lines of code per job and agent type."""
-    table = open_warehouse(spark, warehouse_dir).agent_loc
-    load_latest_readings(Inputs(spark, data_dir).raw_loc, table)
+    inputs = Inputs(spark, source)
+    table = inputs.warehouse.agent_loc
+    load_latest_readings(inputs.raw_loc, table)
     return table.read().drop("action")
 
 
 def agent_loc_upsert(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, source: Source
 ) -> DataFrame:
     """Merge the latest readings into a copy of the stored table, and show each row's action."""
-    inputs, table = Inputs(spark, data_dir), open_warehouse(spark, warehouse_dir).agent_loc
+    inputs = Inputs(spark, source)
+    table = inputs.warehouse.agent_loc
     adopt_stored_readings(inputs.stored_loc, table)
     load_latest_readings(inputs.raw_loc, table)
     return table.read()
 
 
 def dim_calendar_extend(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, source: Source
 ) -> DataFrame:
     """Store the standard calendar, then widen it until it covers every event."""
-    table = open_warehouse(spark, warehouse_dir).calendar
+    inputs = Inputs(spark, source)
+    table = inputs.warehouse.calendar
     load_calendar(table)
-    extend_calendar(table, Inputs(spark, data_dir).raw_events)
+    extend_calendar(table, inputs.raw_events)
     return table.read_with_load_no()
 
 
 def warehouse_refresh(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     period: ReportPeriod = DEFAULT_PERIOD,
-    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Run every load from the landed files on, and write the weekly review."""
-    return refresh_warehouse(spark, data_dir, open_warehouse(spark, warehouse_dir).folder, period)
+    inputs = Inputs(spark, source)
+    return refresh_warehouse(spark, inputs.input_dir, inputs.warehouse.folder, period)

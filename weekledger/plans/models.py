@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.models import anomalies, causes, churn, completion, forecast, segments
 from weekledger.period import ReportPeriod
-from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs
+from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 
 # Four whole weeks before the end of the default period, so that outcomes can be shown.
 DEFAULT_CUTOFF = date(2026, 1, 25)
@@ -15,42 +15,42 @@ DEFAULT_CUTOFF = date(2026, 1, 25)
 
 def job_completion_model(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     first: date = date(2025, 7, 1),
     last: date = date(2026, 2, 20),
 ) -> DataFrame:
     """For each job started in a span, the chance at its start of completing within a week."""
-    return completion.score_jobs(Inputs(spark, data_dir).events, first, last)
+    return completion.score_jobs(Inputs(spark, source).events, first, last)
 
 
 def account_churn_model(
-    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, source: Source, *, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """For each recently active account, the chance of no activity in the next four weeks."""
-    return churn.score_accounts(Inputs(spark, data_dir).events, cutoff)
+    return churn.score_accounts(Inputs(spark, source).events, cutoff)
 
 
 def account_jobs_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, source: Source, *, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Each active account's forecast of started jobs for four weeks, beside what happened."""
-    return forecast.forecast_started_jobs(Inputs(spark, data_dir).events, cutoff)
+    return forecast.forecast_started_jobs(Inputs(spark, source).events, cutoff)
 
 
-def account_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_usage_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Every account in one of five segments of similar use."""
-    return segments.usage_segments(Inputs(spark, data_dir).events)
+    return segments.usage_segments(Inputs(spark, source).events)
 
 
-def error_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_cause_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Errors grouped by underlying cause, across wordings and languages, week by week."""
-    return decimals_as_doubles(causes.weekly_causes(Inputs(spark, data_dir).events))
+    return decimals_as_doubles(causes.weekly_causes(Inputs(spark, source).events))
 
 
 def metric_anomaly_callouts(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The days on which an agent type's metric breaks its trend, weekday and holiday pattern."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     return anomalies.callouts(inputs.events, inputs.agent_loc, period)

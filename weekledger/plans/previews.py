@@ -4,34 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.analytics import sketches
 from weekledger.period import ReportPeriod
-from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, open_warehouse
+from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 
 
 def approx_weekly_facts(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Estimated weekly job and account counts, straight from the raw log."""
-    return sketches.weekly_preview(Inputs(spark, data_dir).raw_events, period)
+    return sketches.weekly_preview(Inputs(spark, source).raw_events, period)
 
 
 def approx_rolling_active_accounts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     period: ReportPeriod = DEFAULT_PERIOD,
-    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store a sketch of each day's accounts, and estimate rolling distinct counts from those."""
-    daily = sketches.daily_account_sketches(Inputs(spark, data_dir).raw_events)
-    stored = open_warehouse(spark, warehouse_dir).publish("daily_account_sketches", daily)
+    inputs = Inputs(spark, source)
+    daily = sketches.daily_account_sketches(inputs.raw_events)
+    stored = inputs.warehouse.publish("daily_account_sketches", daily)
     return sketches.rolling_active_accounts(stored, period)
 
 
-def approx_job_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_job_size_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated quantiles of the metered lines per job, by month and agent type."""
-    return sketches.job_size_quantiles(Inputs(spark, data_dir).agent_loc)
+    return sketches.job_size_quantiles(Inputs(spark, source).agent_loc)
 
 
-def approx_noisy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_noisy_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The accounts, jobs and agents that each fill at least one percent of the event log."""
-    return sketches.noisy_keys(Inputs(spark, data_dir).raw_events)
+    return sketches.noisy_keys(Inputs(spark, source).raw_events)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.period import ReportPeriod
-from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, open_warehouse
+from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 from weekledger.reports import detail, facts, history, periodic, review
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 from weekledger.warehouse.events import clean_events
 from weekledger.warehouse.metering import latest_readings
 
@@ -23,53 +23,53 @@ def _delivered(exact_facts: DataFrame) -> DataFrame:
 
 
 def weekly_facts(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Jobs, accounts, transformed lines and success rate for every completed week."""
-    return _delivered(_facts(Inputs(spark, data_dir), period))
+    return _delivered(_facts(Inputs(spark, source), period))
 
 
 def weekly_comparisons(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The weekly facts against the week before, the trailing four weeks and the year to date."""
-    return decimals_as_doubles(review.weekly_comparisons(_facts(Inputs(spark, data_dir), period)))
+    return decimals_as_doubles(review.weekly_comparisons(_facts(Inputs(spark, source), period)))
 
 
 def weekly_review(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The weekly business review: one row per week and metric, newest first."""
-    return review.weekly_review(_facts(Inputs(spark, data_dir), period))
+    return review.weekly_review(_facts(Inputs(spark, source), period))
 
 
 def weekly_review_whole_weeks(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The weekly review without splitting the week of New Year."""
-    return review.weekly_review(_facts(Inputs(spark, data_dir), period, whole_weeks=True))
+    return review.weekly_review(_facts(Inputs(spark, source), period, whole_weeks=True))
 
 
 def weekly_review_loc_per_job(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The weekly review with a job's lines counted once per week instead of once per event."""
-    return review.weekly_review(_facts(Inputs(spark, data_dir), period, loc_once_per_job=True))
+    return review.weekly_review(_facts(Inputs(spark, source), period, loc_once_per_job=True))
 
 
 def weekly_facts_restate(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     period: ReportPeriod = DEFAULT_PERIOD,
     published_on: date = date(2026, 1, 4),
-    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored weekly facts up to date, and show which published weeks changed.
 
     A warehouse without facts first gets them as they stood on `published_on`.
     """
-    inputs, table = Inputs(spark, data_dir), open_warehouse(spark, warehouse_dir).restated_facts
+    inputs = Inputs(spark, source)
+    table = inputs.warehouse.restated_facts
     if not table.load_count():
         events = clean_events(history.loaded_before(inputs.raw_events, published_on))
         readings = latest_readings(history.loaded_before(inputs.raw_loc, published_on))
@@ -80,49 +80,49 @@ def weekly_facts_restate(
 
 
 def weekly_facts_first_published(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each week's facts as they stood on the Monday after it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     return _delivered(
         history.facts_as_first_published(inputs.raw_events, inputs.raw_loc, inputs.calendar, period)
     )
 
 
 def weekly_year_over_year(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each week and its year to date against the same weeks a year earlier."""
-    return decimals_as_doubles(periodic.year_over_year(Inputs(spark, data_dir).events, period))
+    return decimals_as_doubles(periodic.year_over_year(Inputs(spark, source).events, period))
 
 
 def monthly_review(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Jobs and accounts for each completed month, against the month before."""
-    return decimals_as_doubles(periodic.monthly_review(Inputs(spark, data_dir).events, period))
+    return decimals_as_doubles(periodic.monthly_review(Inputs(spark, source).events, period))
 
 
 def daily_facts(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Events, errors, jobs and accounts for every day, beside the same weekday a week before."""
-    return periodic.daily_facts(Inputs(spark, data_dir).events, period)
+    return periodic.daily_facts(Inputs(spark, source).events, period)
 
 
 def weekly_review_by_agent_type(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Weekly jobs and accounts per agent type, with a total over all types."""
-    events = Inputs(spark, data_dir).events
+    events = Inputs(spark, source).events
     return decimals_as_doubles(periodic.review_by_agent_type(events, period))
 
 
 def event_detail_with_loc(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, source: Source
 ) -> DataFrame:
     """Write the drill-down table: each event with its week and its job's latest readings."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     events = pin(inputs.events.select(*detail.EVENT_COLUMNS))
     rows = detail.event_detail(events, inputs.agent_loc, inputs.calendar)
-    return open_warehouse(spark, warehouse_dir).publish("event_detail", rows)
+    return inputs.warehouse.publish("event_detail", rows)

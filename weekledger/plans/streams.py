@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.period import ReportPeriod
-from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, open_warehouse
+from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 from weekledger.sources import schemas
 from weekledger.streaming import jobs, views
 from weekledger.streaming.facts import LiveFacts
@@ -14,63 +14,63 @@ from weekledger.streaming.runner import replay
 from weekledger.warehouse.feeds import EVENT_FEED
 
 
-def _backfilled(view_type: type[views.LiveView], inputs: Inputs) -> DataFrame:
-    warehouse = open_warehouse(inputs.spark)
-    view = view_type(warehouse)
-    start = partial(jobs.start_event_stream, warehouse=warehouse, views=[view])
+def _backfilled(view_type: type[views.EventView], inputs: Inputs) -> DataFrame:
+    view = view_type(inputs.warehouse)
+    start = partial(jobs.start_event_stream, warehouse=inputs.warehouse, views=[view])
     replay({"raw_event_id": inputs.raw_events}, start)
     return view.read()
 
 
-def stream_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landed_events(spark: SparkSession, source: Source) -> DataFrame:
     """Stream landed event lines through validation and cleaning into the clean table."""
-    warehouse = open_warehouse(spark)
-    lines = Inputs(spark, data_dir).lines(EVENT_FEED)
-    replay({"line_id": lines}, partial(jobs.start_landing_stream, warehouse=warehouse))
-    return warehouse.clean_events.read().select(*schemas.CLEAN_EVENTS.names)
+    inputs = Inputs(spark, source)
+    start = partial(jobs.start_landing_stream, warehouse=inputs.warehouse)
+    replay({"line_id": inputs.lines(EVENT_FEED)}, start)
+    return inputs.warehouse.clean_events.read().select(*schemas.CLEAN_EVENTS.names)
 
 
-def stream_events_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_events_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Stream raw events into the clean table, dropping redeliveries however late they come."""
-    warehouse = open_warehouse(spark)
-    raw = Inputs(spark, data_dir).raw_events
-    replay({"raw_event_id": raw}, partial(jobs.start_event_stream, warehouse=warehouse))
-    return warehouse.clean_events.read().select(*schemas.CLEAN_EVENTS.names)
+    inputs = Inputs(spark, source)
+    start = partial(jobs.start_event_stream, warehouse=inputs.warehouse)
+    replay({"raw_event_id": inputs.raw_events}, start)
+    return inputs.warehouse.clean_events.read().select(*schemas.CLEAN_EVENTS.names)
 
 
-def stream_loc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loc_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Stream readings into the latest metered amount per job and agent type."""
-    readings = views.LatestReadings(open_warehouse(spark))
-    raw = Inputs(spark, data_dir).raw_loc
-    replay({"raw_loc_id": raw}, partial(jobs.start_loc_stream, readings=readings))
+    inputs = Inputs(spark, source)
+    readings = views.LatestReadings(inputs.warehouse)
+    replay({"raw_loc_id": inputs.raw_loc}, partial(jobs.start_loc_stream, readings=readings))
     return readings.read()
 
 
 def stream_weekly_facts(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Stream both feeds into the weekly facts, correcting past weeks as late rows arrive."""
-    inputs, facts = Inputs(spark, data_dir), LiveFacts(open_warehouse(spark))
+    inputs = Inputs(spark, source)
+    facts = LiveFacts(inputs.warehouse)
     tables = {"raw_event_id": inputs.raw_events, "raw_loc_id": inputs.raw_loc}
     replay(tables, partial(jobs.start_facts_stream, facts=facts))
     return decimals_as_doubles(facts.read(period).drop("week_start"))
 
 
-def stream_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_job_state(spark: SparkSession, source: Source) -> DataFrame:
     """Stream events into a live table of each job's status and progress."""
-    return _backfilled(views.JobStates, Inputs(spark, data_dir))
+    return _backfilled(views.JobStates, Inputs(spark, source))
 
 
-def stream_completion_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_completion_deadlines(spark: SparkSession, source: Source) -> DataFrame:
     """Stream events into a table of starts, marking those that don't complete within a day."""
-    return _backfilled(views.CompletionDeadlines, Inputs(spark, data_dir))
+    return _backfilled(views.CompletionDeadlines, Inputs(spark, source))
 
 
-def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_windows(spark: SparkSession, source: Source) -> DataFrame:
     """Stream events into error and timeout counts per agent type and sliding hour."""
-    return _backfilled(views.ErrorWindows, Inputs(spark, data_dir))
+    return _backfilled(views.ErrorWindows, Inputs(spark, source))
 
 
-def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_events(spark: SparkSession, source: Source) -> DataFrame:
     """Stream events that missed their week into a side table, and count them per week."""
-    return _backfilled(views.LateArrivals, Inputs(spark, data_dir))
+    return _backfilled(views.LateArrivals, Inputs(spark, source))

@@ -5,49 +5,49 @@ from pyspark.sql import DataFrame, SparkSession
 from weekledger.analytics import usage
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.period import ReportPeriod
-from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, open_warehouse
+from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 
 
-def top_accounts_by_loc(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_accounts_by_loc(spark: SparkSession, source: Source) -> DataFrame:
     """Each week's ten accounts with the most transformed lines, with their share."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     return decimals_as_doubles(usage.top_accounts(inputs.events, inputs.agent_loc))
 
 
 def weekly_loc_attribution(
-    spark: SparkSession, data_dir: str, *, period: ReportPeriod = DEFAULT_PERIOD
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The review's per-event count of transformed lines beside counts that take each job once."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     return decimals_as_doubles(usage.weekly_attribution(inputs.events, inputs.agent_loc, period))
 
 
 def account_monthly_loc(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, source: Source
 ) -> DataFrame:
     """Write the monthly usage statement per account and agent type."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     rows = decimals_as_doubles(usage.monthly_statement(inputs.events, inputs.agent_loc))
-    return open_warehouse(spark, warehouse_dir).publish("account_monthly_loc", rows)
+    return inputs.warehouse.publish("account_monthly_loc", rows)
 
 
-def loc_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+def loc_increments(spark: SparkSession, source: Source) -> DataFrame:
     """What each reading added to its meter, and where a meter went backwards."""
-    return decimals_as_doubles(usage.increments(Inputs(spark, data_dir).raw_loc))
+    return decimals_as_doubles(usage.increments(Inputs(spark, source).raw_loc))
 
 
-def loc_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def loc_as_of_event(spark: SparkSession, source: Source) -> DataFrame:
     """Each event with the meter reading in force when it happened."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     return usage.reading_at_each_event(inputs.events, inputs.raw_loc)
 
 
-def job_loc_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_loc_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The jobs on which the event log and the meter disagree."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     return usage.reconcile_jobs(inputs.events, inputs.raw_loc)
 
 
-def loc_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def loc_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The meters whose latest amount is in doubt, through several spellings or tied readings."""
-    return usage.doubtful_meters(Inputs(spark, data_dir).raw_loc)
+    return usage.doubtful_meters(Inputs(spark, source).raw_loc)

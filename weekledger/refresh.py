@@ -1,19 +1,21 @@
 """One run from landed files to the finished weekly review."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.operators.keyed import highest
 from weekledger.period import ReportPeriod
 from weekledger.reports.facts import weekly_facts
 from weekledger.reports.review import in_report_order, weekly_review
 from weekledger.sources.folders import exists
-from weekledger.sources.inputs import input_path, read_input
-from weekledger.sources.text_files import collect_new_files
+from weekledger.sources.inputs import STORED_LOC_TABLE, has_input, read_input
+from weekledger.sources.table import progress_label
 from weekledger.warehouse.calendar import load_calendar
-from weekledger.warehouse.events import load_clean_events, stored_events
-from weekledger.warehouse.feeds import EVENT_FEED, FEEDS, LOC_FEED, Feed
-from weekledger.warehouse.landing import land_lines
+from weekledger.warehouse.events import load_clean_events
+from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED
+from weekledger.warehouse.landing import land_feed, last_raw_id
 from weekledger.warehouse.layout import Warehouse
 from weekledger.warehouse.metering import adopt_stored_readings, load_latest_readings
 
@@ -30,38 +32,38 @@ def refresh_warehouse(
     """
     if not exists(spark, input_dir):
         raise FileNotFoundError(f"No input folder at {input_dir}")
-    warehouse = Warehouse(spark, warehouse_dir, history_dir=input_dir)
-    for feed in FEEDS:
-        land_lines(_arrived_lines(input_dir, feed, warehouse), feed, warehouse)
-    load_calendar(warehouse.calendar)
-    load_clean_events(_uncleaned_events(warehouse), warehouse.clean_events)
-    if exists(spark, input_path(input_dir, "stored_agent_loc")):
-        adopt_stored_readings(read_input(spark, input_dir, "stored_agent_loc"), warehouse.agent_loc)
-    load_latest_readings(warehouse.raw_rows(LOC_FEED), warehouse.agent_loc)
-    return _publish_review(warehouse, period or ReportPeriod())
+    warehouse = Warehouse(spark, warehouse_dir, input_dir)
 
+    # The branches share no table, so the small ones run in the gaps of the large one.
+    branches = (_refresh_events, _refresh_readings, _refresh_calendar)
+    with ThreadPoolExecutor(len(branches)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(one), warehouse) for one in branches]
+    for run in runs:
+        run.result()
 
-def _arrived_lines(input_dir: str, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    spark, text_files = warehouse.spark, f"{input_dir}/{feed.name}"
-    has_table = exists(spark, input_path(input_dir, feed.lines_table))
-    has_files = exists(spark, text_files)
-    if has_table and has_files:
-        raise ValueError(f"Line ids of {feed.lines_table} and of {text_files} would collide.")
-    if has_table:
-        return read_input(spark, input_dir, feed.lines_table)
-    if has_files:
-        collect_new_files(text_files, warehouse.collected_lines(feed))
-    return warehouse.collected_lines(feed).read()
+    tables = (warehouse.clean_events, warehouse.agent_loc, warehouse.calendar)
+    facts = weekly_facts(*(table.read() for table in tables), period)
+    return in_report_order(warehouse.publish("weekly_review", weekly_review(facts)))
 
 
-def _uncleaned_events(warehouse: Warehouse) -> DataFrame:
-    """Raw ids only grow, so all rows up to the last clean event have been dealt with."""
-    raw = warehouse.raw_rows(EVENT_FEED)
-    last_cleaned = highest(warehouse.clean_events.read(), "raw_event_id")
-    return raw if last_cleaned is None else raw.where(F.col("raw_event_id") > last_cleaned)
+def _refresh_events(warehouse: Warehouse) -> None:
+    land_feed(EVENT_FEED, warehouse)
+    last_id = last_raw_id(EVENT_FEED, warehouse)
+    if last_id is None:
+        return
+    raw, table = warehouse.raw_rows(EVENT_FEED), warehouse.clean_events
+    if (done := table.progress("raw_id")) is not None:
+        raw = raw.where(F.col("raw_event_id") > done)
+    load_clean_events(raw, table, progress_label(raw_id=last_id))
 
 
-def _publish_review(warehouse: Warehouse, period: ReportPeriod) -> DataFrame:
-    events = stored_events(warehouse.clean_events, period.first_day, period.last_day)
-    facts = weekly_facts(events, warehouse.agent_loc.read(), warehouse.calendar.read(), period)
-    return in_report_order(warehouse.publish("weekly_review", weekly_review(facts)))
+def _refresh_readings(warehouse: Warehouse) -> None:
+    land_feed(LOC_FEED, warehouse)
+    spark, input_dir = warehouse.spark, warehouse.input_dir
+    if has_input(spark, input_dir, STORED_LOC_TABLE):
+        adopt_stored_readings(read_input(spark, input_dir, STORED_LOC_TABLE), warehouse.agent_loc)
+    load_latest_readings(warehouse.raw_rows(LOC_FEED), warehouse.agent_loc)
+
+
+def _refresh_calendar(warehouse: Warehouse) -> None:
+    load_calendar(warehouse.calendar)

@@ -69,9 +69,9 @@ def member_events(events: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def merge_members(members: DataFrame) -> DataFrame:
+def merge_members(members: DataFrame, *also_by: str) -> DataFrame:
     """Reduce member rows, single events or earlier results alike, to one per week and member."""
-    return members.groupBy(*WEEK, *MEMBER).agg(
+    return members.groupBy(*WEEK, *MEMBER, *also_by).agg(
         F.sum("events").alias("events"),
         F.bool_or("started").alias("started"),
         F.bool_or("completed").alias("completed"),
@@ -85,17 +85,18 @@ def lines_per_job(agent_loc: DataFrame) -> DataFrame:
     return lines.withColumn("is_job", F.lit(True))
 
 
-def member_shares(members: DataFrame, loc_once_per_job: bool = False) -> DataFrame:
-    """What each member, with its `lines`, adds to the sums of its week."""
+def member_shares(
+    members: DataFrame, loc_once_per_job: bool = False, weight: Column | int = 1
+) -> DataFrame:
+    """What each member, with its `lines`, adds to the sums of its week. Weight -1 withdraws it."""
     is_job = F.col("is_job")
-    times = F.lit(1) if loc_once_per_job else F.col("events")
-    return members.select(
-        *WEEK,
-        (is_job & F.col("started")).cast("long").alias("jobs_started"),
-        (is_job & F.col("completed")).cast("long").alias("jobs_completed"),
-        (~is_job).cast("long").alias("active_accounts_weekly"),
-        (exact("lines") * times).alias("loc_transformed"),
-    )
+    shares = {
+        "jobs_started": (is_job & F.col("started")).cast("long"),
+        "jobs_completed": (is_job & F.col("completed")).cast("long"),
+        "active_accounts_weekly": (~is_job).cast("long"),
+        "loc_transformed": exact("lines") * (1 if loc_once_per_job else F.col("events")),
+    }
+    return members.select(*WEEK, *[(share * weight).alias(name) for name, share in shares.items()])
 
 
 def total_by_week(shares: DataFrame, days: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weekledger.functions.dates import date_of, midnight, week_start
 from weekledger.period import ReportPeriod
 from weekledger.reports import facts
-from weekledger.sources.folders import pin
+from weekledger.sources.scratch import pin
 from weekledger.sources.table import Table
 from weekledger.warehouse.events import clean_events, dated
 from weekledger.warehouse.metering import READING_ORDER, counted_readings, transformed

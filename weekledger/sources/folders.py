@@ -1,14 +1,9 @@
-"""Folders on whatever file system the cluster uses, and scratch space for intermediate results."""
+"""Folders on whatever file system the cluster uses."""
 
-import tempfile
-import uuid
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -16,49 +11,12 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders under `path` that a Spark write has marked as successful."""
-    file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
+    file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return [marker.getPath().getParent().getName() for marker in found]
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="weekledger-"))
-    return context.getCheckpointDir()
-
-
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/weekledger/{name}-{uuid.uuid4().hex}"
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in the shared folder that lasts until the application exits."""
-    path = fresh_path(spark, "scratch")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read them from there.
-
-    This cuts the lineage, and unlike a cache the table outlives the loss of any executor.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

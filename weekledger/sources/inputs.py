@@ -1,23 +1,53 @@
-"""The input folder: one Parquet file or dataset per table, named `<table>.parquet`."""
+"""The input folder: one file or dataset per table, named `<table>.<format>`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.sources import schemas
+from weekledger.sources.folders import exists
+
+STORED_LOC_TABLE = "stored_agent_loc"
 
 INPUT_SCHEMAS = {
     "raw_agent_events": schemas.RAW_EVENTS,
     "raw_agent_loc": schemas.RAW_LOC,
-    "stored_agent_loc": schemas.AGENT_LOC,
+    STORED_LOC_TABLE: schemas.AGENT_LOC,
     "landed_event_lines": schemas.LANDED_LINES,
     "landed_loc_lines": schemas.LANDED_LINES,
 }
 
+# The formats in the order they are looked for, with their reader options. CSV is read the way
+# databases export it: a header, doubled quotes, line breaks inside quotes, and \N for null.
+INPUT_FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        "multiLine": "true",
+        "nullValue": r"\N",
+    },
+}
+
+
+def _format_of(spark: SparkSession, input_dir: str | None, table: str) -> str | None:
+    if input_dir is None:
+        return None
+    present = (kind for kind in INPUT_FORMATS if exists(spark, f"{input_dir}/{table}.{kind}"))
+    return next(present, None)
+
 
-def input_path(data_dir: str, table: str) -> str:
-    """Where an input table lies."""
-    return f"{data_dir}/{table}.parquet"
+def has_input(spark: SparkSession, input_dir: str | None, table: str) -> bool:
+    """Whether there is an input folder and it holds the table."""
+    return _format_of(spark, input_dir, table) is not None
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_input(spark: SparkSession, input_dir: str | None, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
+    kind = _format_of(spark, input_dir, table)
+    if kind is None:
+        raise FileNotFoundError(f"No table {table} in the input folder {input_dir}")
+    reader = spark.read.schema(INPUT_SCHEMAS[table]).options(**INPUT_FORMATS[kind])
+    return reader.load(f"{input_dir}/{table}.{kind}", kind)

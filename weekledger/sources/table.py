@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,15 +22,19 @@ class _Load(NamedTuple):
     folder: str
 
 
-def _last_replacement(loads: Sequence[_Load]) -> int:
-    """The index of the first load that still counts."""
-    return max((index for index, load in enumerate(loads) if load.replaces), default=0)
+def _in_force(loads: Sequence[_Load]) -> Sequence[_Load]:
+    """The loads from the last replacement on."""
+    return loads[max((index for index, load in enumerate(loads) if load.replaces), default=0) :]
+
+
+def progress_label(**positions: int) -> str:
+    """A label that says how far a load has got in each of its sources; see `Table.progress`."""
+    return "_".join(f"{source}_{position}" for source, position in positions.items())
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
@@ -49,38 +53,61 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to the table."""
-        self._write(rows, "append", label)
+        if not self.has(label):
+            self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows`, which may be computed from the table itself, its whole content."""
-        self._write(rows, "replace", label)
+        if not self.has(label):
+            self._write(rows, "replace", label)
+
+    def compact(self, same_content: DataFrame) -> None:
+        """Store the current content as one load, which takes over the latest label."""
+        labels = self._labels()
+        self._write(same_content, "replace", labels[-1] if labels else "")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current content, or that of an earlier version."""
+        loads = [load for load in self._loads() if version is None or load.number <= version]
+        return self._scan(_in_force(loads)).select(*self.schema.names)
+
+    def added_since(self, version: int) -> DataFrame:
+        """The rows appended after that version."""
+        if not version:
+            return self.read()
+        loads = [load for load in self._loads() if load.number > version and not load.replaces]
+        return self._scan(loads).select(*self.schema.names)
 
-    def has(self, label: str) -> bool:
-        """Whether a load with this label has finished."""
-        return bool(label) and any(load.label == label for load in self._loads())
+    def read_with_load_no(self) -> DataFrame:
+        """The current content with `load_no`: which load, counted from 1, wrote each row."""
+        load_no = F.substring_index("load", ".", 1).cast("int").alias("load_no")
+        return self._scan(_in_force(self._loads())).select(*self.schema.names, load_no)
+
+    def newest_loads_first(self) -> Iterator[DataFrame]:
+        """The current content, load by load. A load's files are listed only once it is reached."""
+        return (self._scan([load]) for load in reversed(_in_force(self._loads())))
+
+    def version(self) -> int:
+        """The number of the last finished load; 0 before the first."""
+        return max((load.number for load in self._loads()), default=0)
 
     def load_count(self) -> int:
         """The number of loads that make up the current content."""
-        return len(self._current())
+        return len(_in_force(self._loads()))
 
-    def read(self, before: str = "") -> DataFrame:
-        """The current content or, given a label, the content that load found or will find."""
-        return self._scan(self._current(before)).select(*self.schema.names)
+    def has(self, label: str) -> bool:
+        """Whether a load with this label has finished."""
+        return bool(label) and label in self._labels()
 
-    def read_load(self, label: str) -> DataFrame:
-        """The rows that the load with this label wrote."""
-        loads = [load for load in self._loads() if load.label == label]
-        return self._scan(loads).select(*self.schema.names)
-
-    def read_with_load_no(self) -> DataFrame:
-        """The current content with `load_no`: which load, counted from 1, wrote each row."""
-        load_no = F.substring_index("load", ".", 1).cast("int").alias("load_no")
-        return self._scan(self._current()).select(*self.schema.names, load_no)
+    def progress(self, source: str) -> int | None:
+        """The position in `source` that the latest progress label to name it gives."""
+        marks = (re.search(rf"(?:^|_){source}_(-?\d+)", label) for label in self._labels()[::-1])
+        return next((int(mark[1]) for mark in marks if mark), None)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced loads, which a retention job may expire once no reader needs them."""
         loads = self._loads()
-        return [f"{self.path}/{load.folder}" for load in loads[: _last_replacement(loads)]]
+        return [f"{self.path}/{load.folder}" for load in loads[: -len(_in_force(loads))]]
 
     def _loads(self) -> list[_Load]:
         matches = map(_LOAD_FOLDER.fullmatch, finished_subfolders(self.spark, self.path))
@@ -90,12 +117,8 @@ class Table:
             if match
         )
 
-    def _current(self, before: str = "") -> list[_Load]:
-        loads = self._loads()
-        labels = [load.label for load in loads]
-        if before and before in labels:
-            loads = loads[: labels.index(before)]
-        return loads[_last_replacement(loads) :]
+    def _labels(self) -> list[str]:
+        return [load.label for load in self._loads() if load.label]
 
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
         schema = StructType(list(self.schema)).add("load", "string")
@@ -105,14 +128,10 @@ class Table:
         return reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        loads = self._loads()
-        if label and any(load.label == label for load in loads):
-            return
-        number = loads[-1].number + 1 if loads else 1
-        folder = f"load={number:06d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
+        folder = f"load={self.version() + 1:06d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
         if not _LOAD_FOLDER.fullmatch(folder):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        writer = rows.select(*typed).write.partitionBy(*self.partition_by)
+        typed = rows.select(*self.schema.names).to(self.schema)
+        writer = typed.write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}")

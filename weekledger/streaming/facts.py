@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from weekledger.period import ReportPeriod
 from weekledger.reports import facts
 from weekledger.sources import schemas
-from weekledger.streaming.views import LatestReadings, LiveView
+from weekledger.sources.table import progress_label
+from weekledger.streaming.views import COMPACT_AFTER, EventView, LatestReadings
 from weekledger.warehouse.calendar import build_calendar
 from weekledger.warehouse.layout import Warehouse
+from weekledger.warehouse.metering import transformed
 
 _EVERY_WEEK = ReportPeriod(as_of=date.max, first_week_id=101)
 
 
-class _Members(LiveView):
-    """From clean events: one row per calendar week and job, and per calendar week and account."""
+class _Members(EventView):
+    """One row per calendar week and job, and per calendar week and account."""
 
     name = "live_week_members"
     columns = """
@@ -38,39 +40,53 @@ class _Members(LiveView):
 class LiveFacts:
     """The facts of all calendar weeks; which of them are complete is decided on reading."""
 
-    def __init__(self, warehouse: Warehouse, compact_after: int = 32):
+    def __init__(self, warehouse: Warehouse, compact_after: int = COMPACT_AFTER):
         self.warehouse = warehouse
         self.table = warehouse.table("live_weekly_facts", schemas.WEEKLY_FACTS)
+        self.readings = LatestReadings(warehouse, compact_after)
         self._days = facts.report_days(build_calendar(warehouse.spark), _EVERY_WEEK)
         self._members = _Members(warehouse, self._days, compact_after)
-        self._readings = LatestReadings(warehouse, compact_after)
-
-    def update(self, new_events: DataFrame, raw_loc: DataFrame, label: str) -> None:
-        """Take in one batch: withdraw what its jobs and accounts added so far, and add it anew."""
-        if self.table.has(label):
-            return
-        self._members.update(new_events, label)
-        self._readings.update(raw_loc, label)
-
-        metered = facts.lines_per_job(self._readings.present(self._readings.table.read_load(label)))
-        active = self._members.table.read_load(label)
-        touched = active.select(*facts.MEMBER).union(metered.select(*facts.MEMBER)).distinct()
-        withdrawn = self._shares(touched, before=label).withColumns(
-            {name: -F.col(name) for name in facts.SUMS}
+
+    def catch_up(self) -> None:
+        """Take in what the clean events and `readings` have gained since the last call."""
+        self._members.catch_up()
+        label = progress_label(
+            members=self._members.table.version(), readings=self.readings.table.version()
         )
-        stored = self.table.read().select(*facts.WEEK, *facts.SUMS)
-        shares = stored.unionByName(withdrawn).unionByName(self._shares(touched))
-        self.table.replace(facts.total_by_week(shares, self._days), label)
+        if not self.table.has(label):
+            stored = self.table.read().select(*facts.WEEK, *facts.SUMS)
+            shares = stored.unionByName(self._corrections())
+            self.table.replace(facts.total_by_week(shares, self._days), label)
 
     def read(self, period: ReportPeriod) -> DataFrame:
         """The facts of the period's weeks as of the last finished batch."""
-        return self.table.read().where(F.col("week_start").between(period.first_day, period.last_day))
+        in_period = F.col("week_start").between(period.first_day, period.last_day)
+        return self.table.read().where(in_period)
 
-    def _shares(self, touched: DataFrame, before: str = "") -> DataFrame:
-        """What the `touched` members add to their weeks now, or did before the labelled batch."""
+    def _corrections(self) -> DataFrame:
+        """For each job and account with news: its earlier shares withdrawn, and its new ones."""
         member = list(facts.MEMBER)
-        jobs = touched.where("is_job").select(F.col("member").alias("job_id"))
-        members = self._members.table.read(before).join(touched, member, "left_semi")
-        readings = self._readings.table.read(before).join(jobs, "job_id", "left_semi")
-        lines = facts.lines_per_job(self._readings.present(self._readings.merge(readings)))
-        return facts.member_shares(facts.merge_members(members).join(lines, member, "left"))
+        members_seen, readings_seen = (self.table.progress(s) or 0 for s in ("members", "readings"))
+        new_members = self._members.table.added_since(members_seen)
+        new_readings = _as_members(self.readings.table.added_since(readings_seen))
+        touched = new_members.select(member).union(new_readings.select(member)).distinct()
+
+        def before_and_after(old: DataFrame, new: DataFrame) -> DataFrame:
+            affected = old.join(touched, member, "left_semi")
+            both = affected.withColumn("sign", F.explode(F.lit([-1, 1])))
+            return both.unionByName(new.withColumn("sign", F.lit(1)))
+
+        members = before_and_after(self._members.table.read(members_seen), new_members)
+        lines = (
+            before_and_after(_as_members(self.readings.table.read(readings_seen)), new_readings)
+            .groupBy("sign", *member)
+            .agg(F.max("latest")["metered_amount"].alias("lines"))
+        )
+        metered = facts.merge_members(members, "sign").join(lines, ["sign", *member], "left")
+        return facts.member_shares(metered, weight=F.col("sign"))
+
+
+def _as_members(readings: DataFrame) -> DataFrame:
+    return transformed(readings).select(
+        F.col("job_id").alias("member"), F.lit(True).alias("is_job"), "latest"
+    )

@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps its checkpoint in the warehouse folder that it fills.
 
 A job ends when it has caught up with its input, unless `every` names an interval to keep running.
-The three that write the clean event table are alternatives: run one of them per warehouse.
+Three of them write the clean event table, so run only one of those at a time per warehouse.
 """
 
 from collections.abc import Sequence
@@ -10,24 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weekledger.sources.scratch import cached
 from weekledger.streaming.facts import LiveFacts
 from weekledger.streaming.runner import start_batches
-from weekledger.streaming.views import LatestReadings, LiveView
+from weekledger.streaming.views import EventView, LatestReadings
 from weekledger.warehouse.events import load_clean_events
-from weekledger.warehouse.feeds import EVENT_FEED, judge_lines
+from weekledger.warehouse.feeds import EVENT_FEED, is_accepted, judge_lines
 from weekledger.warehouse.layout import Warehouse
 
 
 def start_event_stream(
     raw_events: DataFrame,
     warehouse: Warehouse,
-    views: Sequence[LiveView] = (),
+    views: Sequence[EventView] = (),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Insert absent events into the clean table, and pass only those on to the `views`."""
+    """Insert absent events into the clean table, and keep the `views` of that table current."""
 
     def handle(batch: DataFrame, label: str) -> None:
-        _take_events(batch, warehouse, views, label)
+        load_clean_events(batch, warehouse.clean_events, label)
+        for view in views:
+            view.catch_up()
 
     return start_batches(raw_events, handle, _checkpoint_dir(warehouse, "events"), every)
 
@@ -35,16 +38,22 @@ def start_event_stream(
 def start_landing_stream(
     event_lines: DataFrame,
     warehouse: Warehouse,
-    views: Sequence[LiveView] = (),
+    views: Sequence[EventView] = (),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Like the event stream, but from landed lines: bad ones are quarantined on the way."""
+    """Like the event stream, but from landed lines: bad ones are quarantined on the way.
+
+    A line's id serves as its event's `raw_event_id`.
+    """
 
     def handle(batch: DataFrame, label: str) -> None:
-        judged, is_accepted = judge_lines(batch, EVENT_FEED), F.col("reject_reason").isNull()
-        warehouse.quarantine(EVENT_FEED).append(judged.where(~is_accepted), label)
-        accepted = judged.where(is_accepted).withColumnRenamed("line_id", EVENT_FEED.raw_id)
-        _take_events(accepted.select(*EVENT_FEED.raw_schema.names), warehouse, views, label)
+        with cached(judge_lines(batch, EVENT_FEED)) as judged:
+            warehouse.quarantine(EVENT_FEED).append(judged.where(~is_accepted()), label)
+            accepted = judged.where(is_accepted()).withColumnRenamed("line_id", EVENT_FEED.raw_id)
+            raw = accepted.select(*EVENT_FEED.raw_schema.names)
+            load_clean_events(raw, warehouse.clean_events, label)
+        for view in views:
+            view.catch_up()
 
     return start_batches(event_lines, handle, _checkpoint_dir(warehouse, "landing"), every)
 
@@ -63,25 +72,17 @@ def start_facts_stream(
     """Keep the weekly facts current from both feeds, in one query so that they have one writer."""
 
     def handle(batch: DataFrame, label: str) -> None:
-        is_event = F.col("raw_event_id").isNotNull()
+        is_event = F.col("is_event")
         events = batch.where(is_event).select(*raw_events.columns)
-        readings = batch.where(~is_event).select(*raw_loc.columns)
-        facts.update(_take_events(events, facts.warehouse, (), label), readings, label)
+        load_clean_events(events, facts.warehouse.clean_events, label)
+        facts.readings.update(batch.where(~is_event).select(*raw_loc.columns), label)
+        facts.catch_up()
 
-    both = raw_events.unionByName(raw_loc, allowMissingColumns=True)
+    both = raw_events.withColumn("is_event", F.lit(True)).unionByName(
+        raw_loc.withColumn("is_event", F.lit(False)), allowMissingColumns=True
+    )
     return start_batches(both, handle, _checkpoint_dir(facts.warehouse, "facts"), every)
 
 
-def _take_events(
-    raw: DataFrame, warehouse: Warehouse, views: Sequence[LiveView], label: str
-) -> DataFrame:
-    """Store and return a batch's new events. Read back by label, they are the same on a retry."""
-    load_clean_events(raw, warehouse.clean_events, label)
-    new_events = warehouse.clean_events.read_load(label)
-    for view in views:
-        view.update(new_events, label)
-    return new_events
-
-
 def _checkpoint_dir(warehouse: Warehouse, job: str) -> str:
     return f"{warehouse.folder}/checkpoints/{job}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from weekledger.sources.folders import scratch_folder
+from weekledger.sources.scratch import scratch_folder, scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -37,7 +37,8 @@ def start_batches(
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{query_id}-{batch_id}")
+        with scratch_scope(rows.sparkSession):
+            handle(rows, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     trigger = {"processingTime": every} if every else {"availableNow": True}

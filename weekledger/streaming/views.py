@@ -7,6 +7,7 @@ many batches they are merged for good.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,13 @@ from weekledger.functions.vocabulary import is_timeout
 from weekledger.operators.as_of import as_of_join
 from weekledger.operators.salting import salted_join
 from weekledger.sources import schemas
+from weekledger.sources.table import Table, progress_label
 from weekledger.warehouse import metering
-from weekledger.warehouse.events import stored_on_days
+from weekledger.warehouse.events import rows_per_day, stored_on_days
 from weekledger.warehouse.layout import Warehouse
 
+COMPACT_AFTER = 32
+
 
 class LiveView(ABC):
     """An aggregate whose partial results can be merged in any order and grouping."""
@@ -31,7 +35,7 @@ class LiveView(ABC):
     columns: str
     """That table's schema."""
 
-    def __init__(self, warehouse: Warehouse, compact_after: int = 32):
+    def __init__(self, warehouse: Warehouse, compact_after: int = COMPACT_AFTER):
         self.warehouse = warehouse
         self.table = warehouse.table(self.name, StructType.fromDDL(self.columns))
         self.compact_after = compact_after
@@ -53,7 +57,7 @@ class LiveView(ABC):
         if self.table.has(label):
             return
         if self.table.load_count() >= self.compact_after:
-            self.table.replace(self.merge(self.table.read()))
+            self.table.compact(self.merge(self.table.read()))
         self.table.append(self.merge(self.parts(rows)), label)
 
     def read(self) -> DataFrame:
@@ -61,6 +65,20 @@ class LiveView(ABC):
         return self.present(self.merge(self.table.read()))
 
 
+class EventView(LiveView):
+    """A view of the clean event table. It can be added late, and any load may fill that table."""
+
+    def catch_up(self) -> None:
+        """Take in the events that the clean table has gained since the last call."""
+        self._follow(self.table, self.update)
+
+    def _follow(self, follower: Table, load: Callable[[DataFrame, str], None]) -> None:
+        events = self.warehouse.clean_events
+        seen, latest = follower.progress("events") or 0, events.version()
+        if latest > seen:
+            load(events.added_since(seen), progress_label(events=latest))
+
+
 class LatestReadings(LiveView):
     """From raw readings: each meter's latest amount, under the agent that first reported on it."""
 
@@ -86,8 +104,8 @@ class LatestReadings(LiveView):
         return metering.as_agent_loc(merged.select(*metering.METER, "first.agent_id", "latest.*"))
 
 
-class JobStates(LiveView):
-    """From clean events: each job's current status, first start, last completion and counts."""
+class JobStates(EventView):
+    """Each job's current status, first start, last completion and counts."""
 
     name = "live_job_states"
     columns = """
@@ -129,8 +147,8 @@ class JobStates(LiveView):
         )
 
 
-class ErrorWindows(LiveView):
-    """From clean events: the sliding hours in which an agent type had errors.
+class ErrorWindows(EventView):
+    """The sliding hours in which an agent type had errors.
 
     Counts are stored per quarter hour, and each is added to its four hours on reading.
     """
@@ -164,8 +182,8 @@ class ErrorWindows(LiveView):
         return counts.groupBy(time, "agent_type").agg(*sums)
 
 
-class LateArrivals(LiveView):
-    """From clean events: per week, how many came in time and how many after it had closed.
+class LateArrivals(EventView):
+    """Per week, how many came in time and how many after it had closed.
 
     The late events themselves are kept in the side table `late_events`.
     """
@@ -175,15 +193,18 @@ class LateArrivals(LiveView):
         week_start date, on_time_events bigint, late_events bigint, last_late_at timestamp_ntz
     """
 
-    def __init__(self, warehouse: Warehouse, compact_after: int = 32):
+    def __init__(self, warehouse: Warehouse, compact_after: int = COMPACT_AFTER):
         super().__init__(warehouse, compact_after)
         self.late_events = warehouse.table("late_events", schemas.STORED_CLEAN_EVENTS)
         after_close = F.col("ingested_at") >= week_close("event_timestamp")
         self._is_late = F.coalesce(after_close, F.lit(False))
 
-    def update(self, rows: DataFrame, label: str) -> None:
+    def catch_up(self) -> None:
+        self._follow(self.late_events, self._set_aside)
+        super().catch_up()
+
+    def _set_aside(self, rows: DataFrame, label: str) -> None:
         self.late_events.append(rows.where(self._is_late), label)
-        super().update(rows, label)
 
     def parts(self, rows: DataFrame) -> DataFrame:
         return rows.select(
@@ -201,8 +222,8 @@ class LateArrivals(LiveView):
         )
 
 
-class CompletionDeadlines(LiveView):
-    """From clean events: each start with its job's first completion within a day, if any.
+class CompletionDeadlines(EventView):
+    """Each start with its job's first completion within a day, if any.
 
     A batch's starts and completions are matched with those stored for the same job on the same
     and the neighbouring days. Whichever of a pair comes last thus finds the other, and of all
@@ -239,7 +260,8 @@ class CompletionDeadlines(LiveView):
         job_days = marks.withColumn("offset", F.explode(offsets)).select(
             "job_id", F.date_add("event_date", "offset").alias("event_date")
         )
-        stored = milestones(stored_on_days(self.warehouse.clean_events, job_days))
+        days = rows_per_day(job_days, "event_date")
+        stored = milestones(stored_on_days(self.warehouse.clean_events, days))
         keys = ["job_id", "event_date"]
         return salted_join(stored, job_days.distinct(), keys, ["raw_event_id"], "left_semi")
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions import dates
-from weekledger.operators.merge import absent_rows
 from weekledger.operators.series import date_spine
 from weekledger.period import sunday_of
 from weekledger.sources import schemas
@@ -16,7 +15,8 @@ from weekledger.sources.table import Table
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2035, 12, 31)
 
-# Day names are padded with spaces to the length of the longest one.
+# The names of weekdays 0 to 6. The calendar pads them with spaces to the length of the longest.
+DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 DAY_NAME_WIDTH = 9
 
 # "Last year" is 364 days back, which keeps the weekday but not always the week's number.
@@ -44,7 +44,7 @@ def build_calendar(
         "year": F.year(day),
         "month": F.month(day),
         "day": F.dayofmonth(day),
-        "day_name": F.rpad(F.date_format(dates.midnight(day), "EEEE"), DAY_NAME_WIDTH, " "),
+        "day_name": F.rpad(F.get(F.lit(DAY_NAMES), dates.weekday(day)), DAY_NAME_WIDTH, " "),
         "weekday": dates.weekday(day),
         "is_weekend": dates.is_weekend(day),
         "week_id": dates.week_id(sunday),
@@ -68,14 +68,14 @@ def build_calendar(
 
 def load_calendar(table: Table, first: date = FIRST_DAY, last: date = LAST_DAY) -> None:
     """Insert the days from `first` through `last` that the table lacks. Stored days stay as is."""
-    table.append(absent_rows(build_calendar(table.spark, first, last), table.read(), ["date_key"]))
+    absent = build_calendar(table.spark, first, last).join(table.read(), "date_key", "left_anti")
+    table.append(absent, label=f"{first}_through_{last}")
 
 
 def extend_calendar(table: Table, events: DataFrame) -> None:
     """Widen the stored calendar by whole years until it covers every `event_timestamp`."""
-    day = dates.date_of("event_timestamp")
-    years = events.select(F.trunc(day, "year"), F.make_date(F.year(day), F.lit(12), F.lit(31)))
-    spans = years.union(table.read().select("full_date", "full_date")).toDF("first", "last")
-    first, last = spans.agg(F.min("first"), F.max("last")).first()
+    event_years = events.select(F.year(dates.date_of("event_timestamp")).alias("year"))
+    years = event_years.union(table.read().select("year"))
+    first, last = years.agg(F.min("year"), F.max("year")).first()
     if first is not None:
-        load_calendar(table, first, last)
+        load_calendar(table, date(first, 1, 1), date(last, 12, 31))

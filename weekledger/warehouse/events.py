@@ -1,14 +1,16 @@
 """Cleaning the event log: standard spellings, dates and flags, and one row per event."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekledger import tuning
 from weekledger.functions import vocabulary
 from weekledger.functions.dates import date_key, date_of
+from weekledger.functions.numbers import is_among
 from weekledger.operators.keyed import first_per_key
-from weekledger.operators.merge import absent_rows
 from weekledger.sources import schemas
 from weekledger.sources.table import Table
 
@@ -28,9 +30,11 @@ def _with_identity(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_own_id", F.when(~has_event_key(), F.col("raw_event_id")))
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
+def clean_events(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Keep the first delivery of each event, standardised and flagged, with its `ingested_at`.
 
+    Events that are among the `stored` clean ones are left out.
+
     The start and completion flags judge the name untrimmed, so a padded name has neither, and
     `is_error` is true or null but never false. Published figures rest on both rules.
 
@@ -54,7 +58,8 @@ def clean_events(raw: DataFrame) -> DataFrame:
         "is_job_complete": name.isin(*vocabulary.COMPLETION_NAMES) & ~F.col("_padded"),
         "is_error": F.when(F.col("error").isNotNull(), True),
     }
-    firsts = first_per_key(_with_identity(deliveries), _IDENTITY, ["raw_event_id"])
+    taken = None if stored is None else _with_identity(stored)
+    firsts = first_per_key(_with_identity(deliveries), _IDENTITY, ["raw_event_id"], taken)
     return firsts.withColumns(derived).select(*schemas.CLEAN_EVENTS.names, "ingested_at")
 
 
@@ -62,29 +67,48 @@ def load_clean_events(raw: DataFrame, table: Table, label: str = "") -> None:
     """Insert the events of `raw` that the clean table lacks. Stored rows never change."""
     if table.has(label):
         return
-    events = clean_events(raw)
-    if table.load_count():
-        # Copies share their timestamp, so only stored events of the same days can conflict.
-        stored = stored_on_days(table, raw.select(date_of("event_timestamp").alias("event_date")))
-        events = absent_rows(_with_identity(events), _with_identity(stored), _IDENTITY)
+    events = clean_events(raw, _stored_at_same_times(table, raw) if table.load_count() else None)
     by_month = events.withColumn("event_month", (F.col("date_key") / 100).cast("int"))
-    clustered = by_month.hint("rebalance", "event_month")
-    table.append(clustered.sortWithinPartitions("event_month", "date_key"), label)
+    table.append(_clustered(by_month), label)
+
+
+def compact_clean_events(table: Table) -> None:
+    """Rewrite the clean table's many small loads as one, with few large files per month."""
+    table.compact(_clustered(table.read()))
+
+
+def _clustered(events: DataFrame) -> DataFrame:
+    """Gather each month's rows for writing. Adaptive execution splits the months that are large."""
+    return events.hint("rebalance", "event_month").sortWithinPartitions("event_month", "date_key")
+
+
+def _stored_at_same_times(table: Table, raw: DataFrame) -> DataFrame:
+    """At least those stored events that can be copies of a raw row, having its timestamp.
+
+    The timestamps of a small load are broadcast, so the stored events around it aren't shuffled.
+    """
+    times = raw.select("event_timestamp")
+    per_day = rows_per_day(times, date_of("event_timestamp"))
+    stored = stored_on_days(table, per_day)
+    if sum(per_day.values()) > tuning.max_broadcast_rows(table.spark):
+        return stored
+    return stored.join(F.broadcast(times), "event_timestamp", "left_semi")
 
 
-def stored_on_days(table: Table, rows: DataFrame) -> DataFrame:
-    """The clean table's events on any `event_date` of `rows`, skipping files of other days."""
-    days = sorted(day for (day,) in rows.select(date_key("event_date")).distinct().collect())
-    months = sorted({day // 100 for day in days})
-    return table.read().where(F.col("event_month").isin(months) & F.col("date_key").isin(days))
+def rows_per_day(rows: DataFrame, day: Column | str) -> dict[int, int]:
+    """The number of rows for each date key that occurs; no longer than the calendar."""
+    return dict(rows.groupBy(date_key(day)).count().collect())
 
 
-def stored_events(table: Table, first: date, last: date) -> DataFrame:
-    """The clean table's events dated `first` through `last`; other months' files stay unread."""
-    months = [day.year * 100 + day.month for day in (first, last)]
-    return dated(table.read().where(F.col("event_month").between(*months)), first, last)
+def stored_on_days(table: Table, date_keys: Collection[int]) -> DataFrame:
+    """The clean table's events on the given days. Files of other days stay unread."""
+    months = {key // 100 for key in date_keys}
+    return table.read().where(is_among("event_month", months) & is_among("date_key", date_keys))
 
 
-def dated(events: DataFrame, first: date, last: date) -> DataFrame:
-    """The clean events dated `first` through `last`."""
-    return events.where(F.col("event_date").between(first, last))
+def dated(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows dated `first` through `last`. Of a stored table, other months stay unread."""
+    if "event_month" in rows.columns:
+        months = [day.year * 100 + day.month for day in (first, last)]
+        rows = rows.where(F.col("event_month").between(*months))
+    return rows.where(F.col("event_date").between(first, last))

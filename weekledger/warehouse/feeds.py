@@ -102,15 +102,19 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         {name: _typed(name, record[name]) for name in feed.fields}
     )
     judged = typed.withColumn("reject_reason", _reject_reason(feed))
-    accepted = F.col("reject_reason").isNull()
     return judged.select(
         *lines.columns,
-        *[F.when(accepted, F.col(name)).alias(name) for name in feed.fields],
+        *[F.when(is_accepted(), F.col(name)).alias(name) for name in feed.fields],
         F.col("arrived_at").alias("ingested_at"),
         "reject_reason",
     )
 
 
+def is_accepted() -> Column:
+    """Whether a judged line has passed every rule."""
+    return F.col("reject_reason").isNull()
+
+
 def _typed(name: str, text: Column) -> Column:
     """The field's value, or null if its text isn't in the required format."""
     if name == "event_timestamp":

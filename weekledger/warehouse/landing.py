@@ -4,11 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.operators.keyed import highest
-from weekledger.sources.table import Table
-from weekledger.warehouse.feeds import Feed, judge_lines
+from weekledger.sources.folders import exists
+from weekledger.sources.inputs import has_input
+from weekledger.sources.scratch import cached
+from weekledger.sources.text_files import collect_new_files
+from weekledger.warehouse.feeds import Feed, is_accepted, judge_lines
 from weekledger.warehouse.layout import Warehouse
 
 
+def land_feed(feed: Feed, warehouse: Warehouse) -> None:
+    """Land what the input folder holds of a feed: a table of lines, or a folder of text files."""
+    spark, text_files = warehouse.spark, f"{warehouse.input_dir}/{feed.name}"
+    if warehouse.input_dir and exists(spark, text_files):
+        if has_input(spark, warehouse.input_dir, feed.lines_table):
+            raise ValueError(f"Line ids of {feed.lines_table} and of {text_files} would collide.")
+        collect_new_files(text_files, warehouse.collected_lines(feed))
+    land_lines(warehouse.arrived_lines(feed), feed, warehouse)
+
+
 def land_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     """Store every line that isn't stored yet, so a rerun or a restart lands no line twice.
 
@@ -17,17 +30,23 @@ def land_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     first_line_id = lines.agg(F.min("line_id")).first()[0]
     if first_line_id is None:
         return
-
-    def judge_absent_from(table: Table) -> DataFrame:
-        stored = table.read().where(F.col("line_id") >= first_line_id).select("line_id")
-        return judge_lines(lines.join(stored, "line_id", "left_anti"), feed)
-
     landed, quarantine = warehouse.landed_rows(feed), warehouse.quarantine(feed)
-    is_accepted = F.col("reject_reason").isNull()
-    last_raw_id = highest(warehouse.raw_rows(feed), feed.raw_id) or 0
-    raw_id = F.col("line_id") - first_line_id + (last_raw_id + 1)
-    landed.append(judge_absent_from(landed).where(is_accepted).withColumn(feed.raw_id, raw_id))
-    quarantine.append(judge_absent_from(quarantine).where(~is_accepted))
+    stored = landed.read().select("line_id").union(quarantine.read().select("line_id"))
+    new = lines.join(stored.where(F.col("line_id") >= first_line_id), "line_id", "left_anti")
+
+    raw_id = F.col("line_id") - first_line_id + (last_raw_id(feed, warehouse) or 0) + 1
+    text_if_rejected = F.when(~is_accepted(), F.col("line"))
+    with cached(judge_lines(new, feed).withColumn("line", text_if_rejected)) as judged:
+        landed.append(judged.where(is_accepted()).withColumn(feed.raw_id, raw_id))
+        quarantine.append(judged.where(~is_accepted()))
+
+
+def last_raw_id(feed: Feed, warehouse: Warehouse) -> int | None:
+    """The highest id in the feed's raw table. Ids only grow, so older loads needn't be read."""
+    for load in warehouse.landed_rows(feed).newest_loads_first():
+        if (last := highest(load, feed.raw_id)) is not None:
+            return last
+    return highest(warehouse.raw_rows(feed), feed.raw_id)
 
 
 def landing_outcomes(feed: Feed, warehouse: Warehouse) -> DataFrame:

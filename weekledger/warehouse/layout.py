@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weekledger.sources import schemas
-from weekledger.sources.folders import exists
-from weekledger.sources.inputs import input_path, read_input
+from weekledger.sources.inputs import has_input, read_input
 from weekledger.sources.table import Table
-from weekledger.warehouse.feeds import Feed
+from weekledger.warehouse.feeds import FEEDS, Feed
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of tables, each created with its declared schema by its first load.
 
-    Raw rows from before the warehouse began stay where they are, in `history_dir`, and must not
-    change there. They are read together with the rows landed since, instead of being copied.
+    New lines arrive in `input_dir`. Raw tables from before the warehouse began stay there too, and
+    must not change. They are read together with the rows landed since, instead of being copied.
     """
 
     spark: SparkSession
     folder: str
-    history_dir: str | None = None
+    input_dir: str | None = None
 
     def table(self, name: str, schema: StructType, *partition_by: str) -> Table:
         """Any table of this warehouse."""
@@ -46,13 +45,26 @@ class Warehouse:
         """The feed's rejected lines, with their original text and the reason."""
         return self.table(f"quarantined_{feed.name}", schemas.QUARANTINED_LINES)
 
+    def arrived_lines(self, feed: Feed) -> DataFrame:
+        """The feed's lines: the input folder's table of them, or else those of its text files."""
+        if has_input(self.spark, self.input_dir, feed.lines_table):
+            return read_input(self.spark, self.input_dir, feed.lines_table)
+        return self.collected_lines(feed).read()
+
     def raw_rows(self, feed: Feed) -> DataFrame:
         """The feed's whole raw table: its history, if any, and all rows landed since."""
         landed = self.landed_rows(feed).read().drop("line_id")
-        if self.history_dir and exists(self.spark, input_path(self.history_dir, feed.raw_table)):
-            return read_input(self.spark, self.history_dir, feed.raw_table).unionByName(landed)
+        if has_input(self.spark, self.input_dir, feed.raw_table):
+            return read_input(self.spark, self.input_dir, feed.raw_table).unionByName(landed)
         return landed
 
+    def create_views(self) -> None:
+        """Offer the raw, clean, latest-reading and calendar tables, as they are now, to SQL."""
+        for feed in FEEDS:
+            self.raw_rows(feed).createOrReplaceTempView(feed.raw_table)
+        for table in (self.clean_events, self.agent_loc, self.calendar):
+            table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+
     @property
     def clean_events(self) -> Table:
         """One row per distinct event, in one folder per month (YYYYMM)."""
