@@ -42,3 +42,14 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert got_row == wanted_row or all(map(_same_value, got_row, wanted_row)), (
             f"{got_row} != {wanted_row}"
         )
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns, or all, as tuples in ascending order with nulls first."""
+    rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(result: DataFrame, column: str, *order: str) -> list:
+    """One column's values, in the order of the other named columns or else in their own."""
+    return [row[-1] for row in rows_of(result, *order, column)]

@@ -1,0 +1,54 @@
+"""The rules that a database would enforce on the input tables, and that plain files cannot."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weekledger.sources.inputs import STORED_LOC_TABLE
+from weekledger.sources.schemas import WIDTHS
+from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED
+from weekledger.warehouse.metering import METER
+
+
+class Constraints(NamedTuple):
+    """A table's unique key and the columns that it must fill."""
+
+    table_name: str
+    key: Sequence[str]
+    required: Sequence[str]
+
+
+RAW_EVENTS, RAW_LOC = (
+    Constraints(feed.raw_table, [feed.raw_id], [feed.raw_id, "event_timestamp"])
+    for feed in (EVENT_FEED, LOC_FEED)
+)
+STORED_LOC = Constraints(STORED_LOC_TABLE, METER, ["metered_amount", "event_date", "date_key"])
+
+
+def violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
+    """Per rule (`unique`, `not_null` or `width`) and its columns, the number of rows that break it.
+
+    Of the rows that share a key all but one count; a key with a null is nobody's duplicate.
+    """
+    key, limited = constraints.key, [name for name in rows.columns if name in WIDTHS]
+    faults = {("not_null", name): F.col(name).isNull() for name in constraints.required}
+    faults |= {("width", name): F.length(name) > WIDTHS[name] for name in limited}
+    tallies = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.lit(name).alias("column_names"),
+            F.count_if(is_broken).alias("violations"),
+        )
+        for (rule, name), is_broken in faults.items()
+    ]
+    by_row = rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    surplus = F.coalesce(F.sum(F.col("count") - 1), F.lit(0))
+    by_key = (
+        rows.dropna(subset=list(key))
+        .groupBy(*key)
+        .count()
+        .agg(F.lit("unique"), F.lit(", ".join(key)), surplus)
+    )
+    return by_row.union(by_key).select(F.lit(constraints.table_name).alias("table_name"), "*")

@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekledger.functions import vocabulary
-from weekledger.functions.dates import date_of, seconds_between, week_close
+from weekledger.functions.dates import date_of, hours, seconds_between, week_close
 from weekledger.operators.percentiles import exact_percentiles
 from weekledger.operators.repeats import possible_repeats
 from weekledger.operators.salting import salted_join
@@ -165,3 +165,27 @@ def ingestion_lag(raw_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     return exact_percentiles(counts, keys, ["lag"], percents, sums).select(
         "feed", "ingest_date", "raw_rows", *percents, "from_future", "after_week_close"
     )
+
+
+def silences(raw: DataFrame, feed: Feed, min_hours: int = 6) -> DataFrame:
+    """The stretches of at least `min_hours` inside the calendar for which a feed has no row.
+
+    Only the first and last row of a clock hour can border one, so the rows are reduced to those
+    before they are put in order.
+    """
+    if min_hours < 1:
+        raise ValueError("A silence lasts at least an hour.")
+    moment = F.col("event_timestamp")
+    return (
+        raw.where(date_of(moment).between(calendar.FIRST_DAY, calendar.LAST_DAY))
+        .groupBy(date_of(moment), F.hour(moment))
+        .agg(F.min(moment).alias("silent_until"), F.max(moment).alias("last"))
+        .withColumn("silent_since", F.lag("last").over(Window.orderBy("last")))
+        .where(F.col("silent_until") >= F.col("silent_since") + hours(min_hours))
+        .select(
+            F.lit(feed.name).alias("feed"),
+            "silent_since",
+            "silent_until",
+            seconds_between("silent_since", "silent_until").alias("seconds"),
+        )
+    )

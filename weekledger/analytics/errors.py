@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from weekledger.functions.dates import week_start
 from weekledger.functions.numbers import percent
 from weekledger.functions.vocabulary import fold, is_timeout
+from weekledger.operators.salting import salted_join
 from weekledger.reports.facts import jobs_where
+from weekledger.sources.scratch import pin
 
 # A whole run of ASCII letters and digits with a digit in it. Anchoring the match at the start of
 # the run keeps the search linear in the length of the text.
@@ -47,3 +49,31 @@ def error_signatures(events: DataFrame) -> DataFrame:
         F.max("event_timestamp").alias("last_seen"),
         F.min("raw_event_id").alias("example_raw_event_id"),
     )
+
+
+def agent_scorecard(events: DataFrame, min_score: float = 4, min_errors: int = 5) -> DataFrame:
+    """Each agent's errors per type of work, against those of the other agents doing that work.
+
+    `score` is the two-proportion z statistic, null where there is nothing to compare. An agent
+    `is_suspect` if it has both the score and the number of errors asked for.
+    """
+    count, errors = F.col("events"), F.col("errors")
+    agents = pin(
+        events.dropna(subset=["agent_id", "agent_type"])
+        .groupBy("agent_id", "agent_type")
+        .agg(F.count("*").alias("events"), F.count("is_error").alias("errors"))
+    )
+    types = agents.groupBy("agent_type").agg(
+        F.sum(count).alias("type_events"), F.sum(errors).alias("type_errors")
+    )
+    peer_events = F.nullif(F.col("type_events") - count, F.lit(0))
+    peer_rate = (F.col("type_errors") - errors) / peer_events
+    pooled = F.col("type_errors") / F.col("type_events")
+    spread = F.sqrt(pooled * (1 - pooled) * (1 / count + 1 / peer_events))
+    score = F.try_divide(errors / count - peer_rate, spread)
+    return salted_join(agents, types, ["agent_type"], ["agent_id"]).select(
+        *agents.columns,
+        (peer_rate * count).alias("expected_errors"),
+        score.alias("score"),
+        F.coalesce((score >= min_score) & (errors >= min_errors), F.lit(False)).alias("is_suspect"),
+    )

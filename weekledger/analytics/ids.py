@@ -1,0 +1,59 @@
+"""Ids that differ only in how they were written down, and what they do to the review's counts.
+
+The warehouse compares ids as they are, so each variant counts as an account or job of its own.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from weekledger.functions.dates import week_start
+from weekledger.operators.salting import salted_join
+from weekledger.reports.facts import COUNT_LABELS, counted_ids
+from weekledger.sources.schemas import ACCOUNT_ID_DIGITS, GUID_FORMAT, ID_FORMATS
+from weekledger.sources.scratch import pin
+
+
+def canonical_id(value: str, is_account: Column) -> Column:
+    """An account number without dashes and with its leading zeros, or a GUID in lower case.
+
+    Any other text is returned as it is.
+    """
+    digits = F.translate(value, "- ", "")
+    is_number = digits.rlike(rf"\A[0-9]{{1,{ACCOUNT_ID_DIGITS}}}\z")
+    return (
+        F.when(is_account & is_number, F.lpad(digits, ACCOUNT_ID_DIGITS, "0"))
+        .when(~is_account & F.col(value).rlike(GUID_FORMAT), F.lower(value))
+        .otherwise(F.col(value))
+    )
+
+
+def variants(raw_events: DataFrame) -> DataFrame:
+    """Each id that isn't in its canonical form, with its rows and the rows of that form."""
+    counts = pin(
+        raw_events.unpivot([], list(ID_FORMATS), "column_name", "raw_value")
+        .groupBy("column_name", "raw_value")
+        .agg(F.count("*").alias("raw_rows"))
+    )
+    canonical = canonical_id("raw_value", F.col("column_name") == "account_id")
+    deviant = counts.withColumn("canonical_value", canonical).where(canonical != F.col("raw_value"))
+    forms = counts.toDF("column_name", "canonical_value", "canonical_rows")
+    return (
+        salted_join(deviant, forms, ["column_name", "canonical_value"], ["raw_value"], "left")
+        .select("column_name", "raw_value", "canonical_value", "raw_rows", "canonical_rows")
+        .fillna(0, ["canonical_rows"])
+    )
+
+
+def overcount(events: DataFrame) -> DataFrame:
+    """Per active week and metric: the count as reported, and as it is with variants merged."""
+    is_account = F.col("metric_type") == COUNT_LABELS["active_accounts"]
+    return (
+        counted_ids(events.withColumn("week_start", week_start("event_date")), "week_start")
+        .distinct()
+        .groupBy("week_start", "metric_type")
+        .agg(
+            F.count("*").alias("reported"),
+            F.count_distinct(canonical_id("id", is_account)).alias("merged"),
+        )
+        .withColumn("overcount", F.col("reported") - F.col("merged"))
+    )

@@ -1,5 +1,6 @@
 """The life of each job: when it started, whether it completed, and how long that took."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -60,19 +61,29 @@ def job_spans(events: DataFrame) -> DataFrame:
 
     `agent_type` and `account_id` are those of that start.
     """
-    order = ["event_timestamp", "is_job_complete", "raw_event_id"]
-    marks = milestones(events).select("job_id", *order, "agent_type", "account_id")
-    is_start = ~F.col("is_job_complete")
-    counted = slice_in_order(marks, ["job_id"], order).scan(starts=running_sum(is_start.cast("int")))
+    of_start = ["agent_type", "account_id"]
+    return first_spans(milestones(events), ["job_id"], "is_job_complete", of_start)
+
+
+def first_spans(
+    marks: DataFrame, keys: Sequence[str], completes: str, of_start: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, `started_at` and `completed_at`, and the columns `of_start` of that start.
+
+    `marks` are events that either start something or, if the flag `completes` is set, end it.
+    """
+    order = ["event_timestamp", completes, "raw_event_id"]
+    is_start = ~F.col(completes)
+    timeline = slice_in_order(marks.select(*keys, *order, *of_start), keys, order)
     is_first_start = is_start & (F.col("starts") == 1)
     return (
-        counted.rows.where(F.col("starts") > 0)
-        .groupBy("job_id")
+        timeline.scan(starts=running_sum(is_start.cast("int")))
+        .rows.where(F.col("starts") > 0)
+        .groupBy(*keys)
         .agg(
             F.min("event_timestamp").alias("started_at"),
-            F.min(time_if("is_job_complete")).alias("completed_at"),
-            F.max(F.when(is_first_start, F.col("agent_type"))).alias("agent_type"),
-            F.max(F.when(is_first_start, F.col("account_id"))).alias("account_id"),
+            F.min(time_if(completes)).alias("completed_at"),
+            *[F.max(F.when(is_first_start, F.col(name))).alias(name) for name in of_start],
         )
     )
 

@@ -9,6 +9,7 @@ from weekledger.functions.numbers import exact
 from weekledger.operators.as_of import as_of_join
 from weekledger.operators.keyed import last_per_key, top_per_key
 from weekledger.operators.ordered import previous, slice_in_order
+from weekledger.operators.salting import salted_join
 from weekledger.operators.series import on_spine, week_spine
 from weekledger.period import ReportPeriod
 from weekledger.sources.scratch import pin
@@ -54,15 +55,22 @@ def monthly_statement(events: DataFrame, agent_loc: DataFrame) -> DataFrame:
     )
 
 
+def _metered_job_weeks(events: DataFrame, agent_loc: DataFrame, period: ReportPeriod) -> DataFrame:
+    """Per week and metered job: its `count` of events and its transformed `metered_amount`."""
+    return (
+        dated(job_events(events), period.first_day, period.last_day)
+        .groupBy(week_start("event_date").alias("week_start"), "job_id")
+        .count()
+        .join(transformed(agent_loc).select("job_id", "metered_amount"), "job_id")
+    )
+
+
 def weekly_attribution(events: DataFrame, agent_loc: DataFrame, period: ReportPeriod) -> DataFrame:
     """Each week's transformed lines counted three ways: per event, per job and by reading date."""
     readings, lines = transformed(agent_loc), exact("metered_amount")
     week = week_start("event_date").alias("week_start")
     by_activity = (
-        dated(job_events(events), period.first_day, period.last_day)
-        .groupBy(week, "job_id")
-        .count()
-        .join(readings.select("job_id", "metered_amount"), "job_id")
+        _metered_job_weeks(events, agent_loc, period)
         .groupBy("week_start")
         .agg(
             F.count("*").alias("metered_jobs"),
@@ -75,6 +83,44 @@ def weekly_attribution(events: DataFrame, agent_loc: DataFrame, period: ReportPe
     return on_spine(on_spine(weeks, by_activity, ["week_start"]), by_reading, ["week_start"])
 
 
+def weekly_top_job(events: DataFrame, agent_loc: DataFrame, period: ReportPeriod) -> DataFrame:
+    """Per week with metered jobs: the job that adds most to the review's lines, and the rest.
+
+    The review counts a job's lines once per event, so a single busy job or absurd reading can
+    make the whole figure. Of equal jobs the first in code point order is named.
+    """
+    lines = F.col("lines")
+    top = F.min_by(F.struct("job_id", "count", "metered_amount"), F.struct(-lines, "job_id"))
+    return (
+        _metered_job_weeks(events, agent_loc, period)
+        .withColumn("lines", exact("metered_amount") * F.col("count"))
+        .groupBy("week_start")
+        .agg(
+            F.sum(lines).alias("loc_transformed"),
+            top["job_id"].alias("top_job_id"),
+            top["count"].alias("top_job_events"),
+            top["metered_amount"].alias("top_job_reading"),
+            (F.sum(lines) - F.max(lines)).alias("loc_of_other_jobs"),
+        )
+    )
+
+
+def questionable_updates(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """A dry run of the metering merge: the stored rows that it would harm or leave half updated.
+
+    The merge takes the new amount and date even if they are older, and never changes the agent.
+    """
+    news = ["agent_id", "metered_amount", "event_date"]
+    changes = latest.select(*METER, *[F.col(name).alias(f"new_{name}") for name in news])
+    doubts = {
+        "goes_back_in_time": F.col("new_event_date") < F.col("event_date"),
+        "lowers_amount": F.col("new_metered_amount") < F.col("metered_amount"),
+        "keeps_stale_agent": ~F.col("new_agent_id").eqNullSafe(F.col("agent_id")),
+    }
+    matched = salted_join(stored.select(*METER, *news), changes, METER, news)
+    return matched.withColumns(doubts).where(F.greatest(*doubts))
+
+
 def increments(raw_loc: DataFrame) -> DataFrame:
     """What each reading adds to its meter's previous one, and whether the meter went backwards.
 

@@ -7,11 +7,7 @@ from weekledger.functions import vocabulary
 from weekledger.functions.dates import week_start
 from weekledger.operators.spelling import commoner_neighbours
 from weekledger.reports.facts import jobs_where
-from weekledger.sources.schemas import WIDTHS
-
-# What a well-formed id looks like: twelve digits for accounts, a GUID for jobs and agents.
-_GUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
-ID_FORMATS = {"account_id": r"\A[0-9]{12}\z", "job_id": _GUID, "agent_id": _GUID}
+from weekledger.sources.schemas import ID_FORMATS, WIDTHS
 
 _CLEANERS = {
     "job_status": vocabulary.standard_status,

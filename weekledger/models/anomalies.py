@@ -13,8 +13,7 @@ from weekledger.functions.dates import weekday
 from weekledger.functions.numbers import exact
 from weekledger.operators.series import fill_gaps
 from weekledger.period import ReportPeriod
-from weekledger.reports.facts import activity_counts
-from weekledger.reports.periodic import COUNT_LABELS
+from weekledger.reports.facts import COUNT_LABELS, activity_counts
 from weekledger.sources.scratch import pin
 from weekledger.warehouse.calendar import WEEKS_PER_YEAR
 from weekledger.warehouse.events import dated

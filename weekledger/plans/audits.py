@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekledger.analytics import deliveries, values
+from weekledger.analytics import constraints, deliveries, ids, values
 from weekledger.period import ReportPeriod
 from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 from weekledger.warehouse.feeds import EVENT_FEED, FEEDS, LOC_FEED
@@ -62,3 +62,30 @@ def agent_type_typo_candidates(spark: SparkSession, source: Source) -> DataFrame
 def padded_name_undercount(spark: SparkSession, source: Source) -> DataFrame:
     """Per week, the starts and completions that the review misses for their padded names."""
     return values.padding_undercount(Inputs(spark, source).events)
+
+
+def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
+    """Per input table, the rows that break its unique key, a required column or a width."""
+    inputs = Inputs(spark, source)
+    return (
+        constraints.violations(inputs.raw_events, constraints.RAW_EVENTS)
+        .unionByName(constraints.violations(inputs.raw_loc, constraints.RAW_LOC))
+        .unionByName(constraints.violations(inputs.stored_loc, constraints.STORED_LOC))
+    )
+
+
+def feed_silences(spark: SparkSession, source: Source) -> DataFrame:
+    """The stretches of six hours or more for which a feed has no rows: outages or lost files."""
+    inputs = Inputs(spark, source)
+    events, loc = (deliveries.silences(inputs.raw(feed), feed) for feed in FEEDS)
+    return events.unionByName(loc)
+
+
+def id_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """The ids that lost leading zeros, gained dashes or changed case, with their canonical form."""
+    return ids.variants(Inputs(spark, source).raw_events)
+
+
+def id_variant_overcount(spark: SparkSession, source: Source) -> DataFrame:
+    """Per week, the accounts and jobs that the review counts again under a variant of their id."""
+    return ids.overcount(Inputs(spark, source).events)

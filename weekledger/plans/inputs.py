@@ -6,8 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.period import ReportPeriod
-from weekledger.sources.inputs import STORED_LOC_TABLE, read_input
+from weekledger.sources import schemas
+from weekledger.sources.inputs import STORED_LOC_TABLE, has_input, read_input
 from weekledger.sources.scratch import scratch_folder
+from weekledger.sources.table import no_rows
 from weekledger.warehouse.calendar import build_calendar
 from weekledger.warehouse.events import clean_events
 from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED, Feed
@@ -57,8 +59,12 @@ class Inputs:
 
     @property
     def stored_loc(self) -> DataFrame:
-        """The latest-reading table as it was before the warehouse began."""
-        return read_input(self.spark, self.input_dir, STORED_LOC_TABLE)
+        """The latest-reading table that the next merge will find; empty if there is none."""
+        if self._kept and self._kept.agent_loc.load_count():
+            return self.agent_loc
+        if has_input(self.spark, self.input_dir, STORED_LOC_TABLE):
+            return read_input(self.spark, self.input_dir, STORED_LOC_TABLE)
+        return no_rows(self.spark, schemas.AGENT_LOC)
 
     @property
     def events(self) -> DataFrame:

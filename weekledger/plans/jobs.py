@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekledger.analytics import errors, jobs, statuses
+from weekledger.analytics import errors, jobs, stages, statuses
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.period import ReportPeriod
 from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
@@ -27,6 +27,18 @@ def job_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     return jobs.duration_percentiles(Inputs(spark, source).events)
 
 
+def job_stage_durations(spark: SparkSession, source: Source) -> DataFrame:
+    """Per week and stage, the jobs that entered it, those that finished it, and how fast."""
+    return stages.stage_durations(Inputs(spark, source).events)
+
+
+def job_completion_curve(
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """Per agent type, the share of jobs completed by each hour, allowing for jobs still open."""
+    return stages.completion_curve(Inputs(spark, source).events, period.as_of)
+
+
 def job_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """Each job's attempts, from one start to the next, with their outcomes."""
     return jobs.attempts(Inputs(spark, source).events)
@@ -72,3 +84,8 @@ def weekly_error_rates(spark: SparkSession, source: Source) -> DataFrame:
 def error_signatures(spark: SparkSession, source: Source) -> DataFrame:
     """The kinds of error that remain once numbers and ids are masked, and how far each spreads."""
     return errors.error_signatures(Inputs(spark, source).events)
+
+
+def agent_error_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Each agent's errors against its peers', marking those that fail far too often."""
+    return errors.agent_scorecard(Inputs(spark, source).events)

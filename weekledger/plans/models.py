@@ -1,6 +1,6 @@
 """Plans that learn from the events."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,33 +9,36 @@ from weekledger.models import anomalies, causes, churn, completion, forecast, se
 from weekledger.period import ReportPeriod
 from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 
-# Four whole weeks before the end of the default period, so that outcomes can be shown.
-DEFAULT_CUTOFF = date(2026, 1, 25)
+
+def _cutoff(period: ReportPeriod) -> date:
+    """The Sunday four weeks before the period ends, so that predictions meet known outcomes."""
+    return period.last_week_start - timedelta(weeks=3)
 
 
 def job_completion_model(
     spark: SparkSession,
     source: Source,
     *,
-    first: date = date(2025, 7, 1),
-    last: date = date(2026, 2, 20),
+    period: ReportPeriod = DEFAULT_PERIOD,
+    scored_from: date = date(2025, 7, 1),
 ) -> DataFrame:
-    """For each job started in a span, the chance at its start of completing within a week."""
-    return completion.score_jobs(Inputs(spark, source).events, first, last)
+    """For each recent job whose first week is over, the chance at its start of completing in it."""
+    last = period.as_of - timedelta(weeks=1, days=1)
+    return completion.score_jobs(Inputs(spark, source).events, scored_from, last)
 
 
 def account_churn_model(
-    spark: SparkSession, source: Source, *, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """For each recently active account, the chance of no activity in the next four weeks."""
-    return churn.score_accounts(Inputs(spark, source).events, cutoff)
+    return churn.score_accounts(Inputs(spark, source).events, _cutoff(period))
 
 
 def account_jobs_forecast(
-    spark: SparkSession, source: Source, *, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each active account's forecast of started jobs for four weeks, beside what happened."""
-    return forecast.forecast_started_jobs(Inputs(spark, source).events, cutoff)
+    return forecast.forecast_started_jobs(Inputs(spark, source).events, _cutoff(period))
 
 
 def account_usage_segments(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.period import ReportPeriod
 from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
-from weekledger.reports import detail, facts, history, periodic, review
+from weekledger.reports import detail, facts, history, periodic, review, spans
 from weekledger.sources.scratch import pin
 from weekledger.warehouse.events import clean_events
 from weekledger.warehouse.metering import latest_readings
@@ -89,6 +89,28 @@ def weekly_facts_first_published(
     )
 
 
+def weekly_facts_maturity(
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """How much of each week's counts was known on its Monday, and how the rest trickled in."""
+    return decimals_as_doubles(history.maturity(Inputs(spark, source).events, period))
+
+
+def weekly_lookback_spans(
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """Each week's counts beside the calendar's last week, four weeks, month and year."""
+    inputs = Inputs(spark, source)
+    return spans.lookbacks(inputs.events, inputs.calendar, period)
+
+
+def review_weeks_and_months(
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """The review's trend chart: the last six weeks and twelve months, against a year earlier."""
+    return decimals_as_doubles(spans.recent_weeks_and_months(Inputs(spark, source).events, period))
+
+
 def weekly_year_over_year(
     spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:

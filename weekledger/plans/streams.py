@@ -74,3 +74,11 @@ def stream_error_windows(spark: SparkSession, source: Source) -> DataFrame:
 def stream_late_events(spark: SparkSession, source: Source) -> DataFrame:
     """Stream events that missed their week into a side table, and count them per week."""
     return _backfilled(views.LateArrivals, Inputs(spark, source))
+
+
+def stream_load_monitor(spark: SparkSession, source: Source) -> DataFrame:
+    """Stream both feeds into daily counts of loaded, jobless, early and late rows."""
+    inputs = Inputs(spark, source)
+    tables = {"raw_event_id": inputs.raw_events, "raw_loc_id": inputs.raw_loc}
+    replay(tables, partial(jobs.start_load_monitor, warehouse=inputs.warehouse))
+    return inputs.warehouse.load_counts.read()

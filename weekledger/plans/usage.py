@@ -6,6 +6,7 @@ from weekledger.analytics import usage
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.period import ReportPeriod
 from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
+from weekledger.warehouse.metering import latest_readings
 
 
 def top_accounts_by_loc(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,6 +23,14 @@ def weekly_loc_attribution(
     return decimals_as_doubles(usage.weekly_attribution(inputs.events, inputs.agent_loc, period))
 
 
+def weekly_loc_top_job(
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """The job that adds most to each week's transformed lines, and what is left without it."""
+    inputs = Inputs(spark, source)
+    return decimals_as_doubles(usage.weekly_top_job(inputs.events, inputs.agent_loc, period))
+
+
 def account_monthly_loc(
     spark: SparkSession, source: Source
 ) -> DataFrame:
@@ -51,3 +60,9 @@ def job_loc_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 def loc_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The meters whose latest amount is in doubt, through several spellings or tied readings."""
     return usage.doubtful_meters(Inputs(spark, source).raw_loc)
+
+
+def loc_upsert_dry_run(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored meters that the merge would set back, lower, or leave with a stale agent."""
+    inputs = Inputs(spark, source)
+    return usage.questionable_updates(inputs.stored_loc, latest_readings(inputs.raw_loc))

@@ -19,6 +19,13 @@ WEEK = ("week_id", "year", "week_start")
 MEMBER = ("member", "is_job")
 SUMS = ("jobs_started", "jobs_completed", "active_accounts_weekly", "loc_transformed")
 
+# The activity counts and their labels in reports with one row per metric.
+COUNT_LABELS = {
+    "jobs_started": "job_started",
+    "jobs_completed": "job_completed",
+    "active_accounts": "active_account",
+}
+
 
 def weekly_facts(
     events: DataFrame,
@@ -125,3 +132,14 @@ def activity_counts() -> list[Column]:
         jobs_where("is_job_complete").alias("jobs_completed"),
         F.count_distinct("account_id").alias("active_accounts"),
     ]
+
+
+def counted_ids(events: DataFrame, *keep: str) -> DataFrame:
+    """For each event and `metric_type` that it counts in, the `id` that the metric counts."""
+    ids = {
+        "jobs_started": F.when(F.col("is_job_start"), F.col("job_id")),
+        "jobs_completed": F.when(F.col("is_job_complete"), F.col("job_id")),
+        "active_accounts": F.col("account_id"),
+    }
+    wide = events.select(*keep, *[one.alias(COUNT_LABELS[count]) for count, one in ids.items()])
+    return wide.unpivot(list(keep), None, "metric_type", "id").where(F.col("id").isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekledger.functions.dates import date_of, midnight, week_start
+from weekledger.functions.numbers import percent
 from weekledger.period import ReportPeriod
 from weekledger.reports import facts
 from weekledger.sources.scratch import pin
@@ -25,7 +26,7 @@ _PREVIOUS = {
 
 
 def loaded_before(raw: DataFrame, day: Column | date) -> DataFrame:
-    """The rows that a raw table held at 00:00 on `day`; rows without a load time aren't among them."""
+    """The rows that a raw table held at 00:00 on `day`. Rows without a load time don't count."""
     return raw.where(F.col("ingested_at") < midnight(day))
 
 
@@ -73,6 +74,33 @@ def facts_as_first_published(
     return published.withColumn("published_on", _published_on("week_start"))
 
 
+def maturity(events: DataFrame, period: ReportPeriod) -> DataFrame:
+    """How much of each week's count was known on its Monday, and one, four and twelve weeks on.
+
+    An id counts from the load of its first event that week. Weeks without any are left out.
+    """
+    weekly = dated(events, period.first_day, period.last_day).withColumn(
+        "week_start", week_start("event_date")
+    )
+
+    def known_after(weeks: int) -> Column:
+        deadline = midnight(F.date_add(_published_on("week_start"), 7 * weeks))
+        return F.count_if(F.col("known_at") < deadline)
+
+    return (
+        facts.counted_ids(weekly, "week_start", "ingested_at")
+        .groupBy("week_start", "metric_type", "id")
+        .agg(F.min("ingested_at").alias("known_at"))
+        .groupBy("week_start", "metric_type")
+        .agg(
+            known_after(0).alias("on_monday"),
+            *[known_after(weeks).alias(f"after_{weeks}w") for weeks in (1, 4, 12)],
+            F.count("*").alias("latest"),
+        )
+        .withColumn("on_monday_pct", percent("on_monday", "latest"))
+    )
+
+
 def _published_on(sunday: Column | str) -> Column:
     return F.date_add(sunday, _PUBLICATION_LAG_DAYS)
 

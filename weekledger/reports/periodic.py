@@ -10,17 +10,10 @@ from weekledger.functions.numbers import percent_change
 from weekledger.functions.trends import Trend
 from weekledger.operators.series import date_spine, on_spine, week_spine
 from weekledger.period import ReportPeriod
-from weekledger.reports.facts import activity_counts, success_rate
+from weekledger.reports.facts import COUNT_LABELS, activity_counts, success_rate
 from weekledger.warehouse.calendar import WEEKS_PER_YEAR
 from weekledger.warehouse.events import dated
 
-# The activity counts and their labels in reports with one row per metric.
-COUNT_LABELS = {
-    "jobs_started": "job_started",
-    "jobs_completed": "job_completed",
-    "active_accounts": "active_account",
-}
-
 
 def daily_facts(events: DataFrame, period: ReportPeriod) -> DataFrame:
     """Counts for every day of the period, beside the jobs started seven days earlier."""

@@ -36,6 +36,15 @@ WIDTHS = {
     "source_file": 255,
 }
 
+# What a well-formed id looks like: twelve digits for accounts, a GUID for jobs and agents.
+ACCOUNT_ID_DIGITS = 12
+GUID_FORMAT = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+ID_FORMATS = {
+    "account_id": rf"\A[0-9]{{{ACCOUNT_ID_DIGITS}}}\z",
+    "job_id": GUID_FORMAT,
+    "agent_id": GUID_FORMAT,
+}
+
 LANDED_LINES = _table(line_id=_LONG, source_file=_TEXT, line_no=_INT, arrived_at=_TIME, line=_TEXT)
 
 QUARANTINED_LINES = _table(*LANDED_LINES, reject_reason=_TEXT)
@@ -139,3 +148,13 @@ RESTATED_FACTS = _table(
     previous_loc_transformed=DecimalType(38, 0),
     status=_TEXT,
 )
+
+LOAD_COUNTS = _table(
+    feed=_TEXT,
+    ingest_date=_DATE,
+    raw_rows=_LONG,
+    without_job=_LONG,
+    from_future=_LONG,
+    after_week_close=_LONG,
+    last_ingested_at=_TIME,
+)

@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weekledger.sources.scratch import cached
 from weekledger.streaming.facts import LiveFacts
+from weekledger.streaming.monitor import load_counts
 from weekledger.streaming.runner import start_batches
 from weekledger.streaming.views import EventView, LatestReadings
 from weekledger.warehouse.events import load_clean_events
-from weekledger.warehouse.feeds import EVENT_FEED, is_accepted, judge_lines
+from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED, is_accepted, judge_lines
 from weekledger.warehouse.layout import Warehouse
 
 
@@ -84,5 +85,17 @@ def start_facts_stream(
     return start_batches(both, handle, _checkpoint_dir(facts.warehouse, "facts"), every)
 
 
+def start_load_monitor(
+    raw_events: DataFrame, raw_loc: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep the daily load counts current. This job can run beside any of the others."""
+
+    def handle(all_counts: DataFrame, _label: str) -> None:
+        warehouse.load_counts.replace(all_counts)
+
+    counts = load_counts({EVENT_FEED.name: raw_events, LOC_FEED.name: raw_loc})
+    return start_batches(counts, handle, _checkpoint_dir(warehouse, "monitor"), every, "complete")
+
+
 def _checkpoint_dir(warehouse: Warehouse, job: str) -> str:
     return f"{warehouse.folder}/checkpoints/{job}"

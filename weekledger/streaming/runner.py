@@ -27,6 +27,7 @@ def start_batches(
     handle: Callable[[DataFrame, str], None],
     checkpoint_dir: str,
     every: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle(rows, label)` for each micro-batch.
 
@@ -42,7 +43,7 @@ def start_batches(
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    return writer.outputMode(output_mode).trigger(**trigger).start()
 
 
 def replay(

@@ -84,3 +84,8 @@ class Warehouse:
     def restated_facts(self) -> Table:
         """The weekly facts, beside their values before the last restatement."""
         return self.table("weekly_facts", schemas.RESTATED_FACTS)
+
+    @property
+    def load_counts(self) -> Table:
+        """What each day's loads have brought in, as the load monitor last saw it."""
+        return self.table("live_load_counts", schemas.LOAD_COUNTS)
