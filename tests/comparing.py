@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from weekledger.plans.sql import with_subqueries
 from weekledger.sources.inputs import INPUT_SCHEMAS
 
 
@@ -20,10 +21,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may name the library's statements as subqueries."""
+    return _tuples(run_sql(with_subqueries(sql), data_dir))
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return _tuples(table.sort_by([(field.name, "ascending") for field in exact_first]))
 
 
 def _same_value(one, other) -> bool:
@@ -32,10 +41,9 @@ def _same_value(one, other) -> bool:
     return one == other
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal column names, types and rows."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = (one.toArrow() if isinstance(one, DataFrame) else one for one in (actual, expected))
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert got.num_rows == wanted.num_rows
     for got_row, wanted_row in zip(_sorted_rows(got), _sorted_rows(wanted)):

@@ -13,6 +13,14 @@ from weekledger.warehouse.layout import Warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# These make small tables take the plans of large ones, in a time zone with daylight saving.
+AS_IF_LARGE = {
+    tuning.MIN_SLICE_ROWS: "10",
+    tuning.MAX_BROADCAST_ROWS: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -47,15 +55,7 @@ def configure(spark) -> Iterator[Callable[[Mapping[str, object]], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small tables take the plans of large ones, in a time zone with daylight saving."""
-    configure(
-        {
-            tuning.MIN_SLICE_ROWS: 10,
-            tuning.MAX_BROADCAST_ROWS: 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

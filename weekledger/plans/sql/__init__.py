@@ -18,5 +18,10 @@ def statement_names() -> list[str]:
 def statement(name: str) -> str:
     """The named statement, with every subquery that it names filled in."""
     own = _FOLDER / f"{name}.sql"
-    text = (own if own.exists() else _FOLDER / "shared" / own.name).read_text(encoding="utf-8")
+    path = own if own.exists() else _FOLDER / "shared" / own.name
+    return with_subqueries(path.read_text(encoding="utf-8"))
+
+
+def with_subqueries(text: str) -> str:
+    """Any SQL text with each `{{name}}` replaced by that statement."""
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)

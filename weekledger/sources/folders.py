@@ -1,5 +1,7 @@
 """Folders on whatever file system the cluster uses."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,11 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches only this path. Readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = locate(spark, path)
@@ -17,6 +24,6 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders under `path` that a Spark write has marked as successful."""
-    file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
+    file_system, markers = locate(spark, f"{literal(path)}/*/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return [marker.getPath().getParent().getName() for marker in found]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weekledger.sources.folders import finished_subfolders
+from weekledger.sources.folders import finished_subfolders, literal
 
 _LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace)\.([\w-]*)\.\w+", re.ASCII)
 
@@ -125,7 +125,7 @@ class Table:
         if not loads:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
+        return reader.parquet(*(f"{literal(self.path)}/{load.folder}" for load in loads))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         folder = f"load={self.version() + 1:06d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
