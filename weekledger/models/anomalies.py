@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.dates import weekday
 from weekledger.functions.numbers import exact
+from weekledger.operators.percentiles import exact_percentiles
 from weekledger.operators.series import fill_gaps
 from weekledger.period import ReportPeriod
 from weekledger.reports.facts import COUNT_LABELS, activity_counts
@@ -29,12 +30,15 @@ MAX_LEARNED_RATIO = 4
 # A date is a holiday if, in every year seen and at least two, activity fell to this share or less.
 HOLIDAY_SHARE = 0.8
 
+# Lines of code come in lumps, so their noise is judged in jobs of this percentile in size.
+LARGE_JOB_PERCENTILE = 95
+
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD_PER_SIGMA = 0.6745
 
 
 def daily_metrics(events: DataFrame, agent_loc: DataFrame, first: date, last: date) -> DataFrame:
-    """The review's four metrics per agent type and active day. Lines count on their reading's day."""
+    """The review's metrics per agent type and active day. Lines count on their reading's day."""
     day = F.col("event_date").alias("full_date")
     counts = (
         dated(events, first, last)
@@ -61,7 +65,8 @@ def callouts(
     the expectation are shown so that a call-out can be explained.
     """
     active = daily_metrics(events, agent_loc, period.weeks_before(WEEKS_PER_YEAR), period.last_day)
-    series = pin(_with_trend_and_weekday(fill_gaps(active, SERIES, "full_date", period.last_day, 1)))
+    every_day = fill_gaps(active, SERIES, "full_date", period.last_day, step_days=1)
+    series = pin(_with_trend_and_weekday(every_day))
     factors = ["trend", "weekday_factor", "holiday_factor"]
     modelled = (
         series.withColumn("month_day", _month_day())
@@ -70,7 +75,7 @@ def callouts(
         .withColumn("expected", F.col("trend") * F.col("weekday_factor") * F.col("holiday_factor"))
     )
     return (
-        _with_score(modelled)
+        _with_score(modelled, _large_job_lines(agent_loc))
         .where((F.abs("score") >= threshold) & (F.col("full_date") >= period.first_day))
         .select(
             "full_date",
@@ -94,7 +99,7 @@ def _with_trend_and_weekday(series: DataFrame) -> DataFrame:
     by_day = Window.partitionBy(*SERIES).orderBy("full_date")
     around = by_day.rowsBetween(-TREND_REACH_DAYS, TREND_REACH_DAYS)
     same_weekday = Window.partitionBy(*SERIES, weekday("full_date"))
-    factor = F.try_divide(F.sum(_tamed_value()).over(same_weekday), F.sum("trend").over(same_weekday))
+    factor = F.try_divide(*[F.sum(part).over(same_weekday) for part in (_tamed_value(), "trend")])
     return (
         series.withColumn("week_mean", F.avg("value").over(by_day.rowsBetween(-3, 3)))
         .withColumn("trend", F.greatest(F.percentile("week_mean", 0.5).over(around), F.lit(0.0)))
@@ -119,16 +124,23 @@ def _holidays(series: DataFrame) -> DataFrame:
     )
 
 
-def _with_score(modelled: DataFrame) -> DataFrame:
+def _large_job_lines(agent_loc: DataFrame) -> int:
+    sizes = agent_loc.where(F.col("metered_amount") > 0).groupBy("metered_amount").count()
+    found = exact_percentiles(sizes, [], ["metered_amount"], {"lines": LARGE_JOB_PERCENTILE})
+    return found.first().lines or 1
+
+
+def _with_score(modelled: DataFrame, large_job_lines: int) -> DataFrame:
     """Measure each day's miss in the series' usual misses, on a scale where noise is even.
 
     Counts go by twice their square root, where pure chance has deviation 1; no series is taken
-    to be steadier than that. Lines of code span many magnitudes and go by their logarithm.
+    to be steadier than that. Lines go by the number of large jobs that they amount to, so one
+    ordinary job of a rare type is no spike.
     """
+    unit = F.when(F.col("metric_type") == "loc", large_job_lines).otherwise(1)
 
     def evened(value: str) -> Column:
-        is_lines = F.col("metric_type") == "loc"
-        return F.when(is_lines, F.asinh(value)).otherwise(2 * F.sqrt(F.col(value) + 3 / 8))
+        return 2 * F.sqrt(F.greatest(value, F.lit(0.0)) / unit + 3 / 8)
 
     usual_miss = F.percentile(F.abs("miss"), 0.5).over(Window.partitionBy(*SERIES))
     deviation = F.greatest(usual_miss / _MAD_PER_SIGMA, F.lit(1.0))

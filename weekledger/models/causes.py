@@ -3,7 +3,8 @@
 An error is reduced in three steps. Its *template* is its whole text without stack frames, and
 with numbers, ids, paths and quoted values masked. Its *wording* also masks a name that the data
 shows to vary, such as a module's. Its *cause* is what a glossary of several languages makes of
-the wording; a wording that the glossary doesn't know is a cause of its own.
+the wording. Wordings that the glossary doesn't know are clustered by the words they share, and
+each cluster is a cause named after one of them.
 """
 
 from collections.abc import Mapping
@@ -16,6 +17,7 @@ from weekledger.functions.dates import week_start
 from weekledger.functions.numbers import percent_change
 from weekledger.functions.trends import Trend
 from weekledger.operators.salting import salted_join
+from weekledger.operators.similarity import similar_groups
 from weekledger.sources.scratch import pin
 
 # Common causes and the lower-case phrases that name them, most specific cause first.
@@ -63,7 +65,7 @@ def label_errors(events: DataFrame, glossary: Mapping[str, str] = GLOSSARY) -> D
             error_template("error_message").alias("template"),
         )
     )
-    labels = _wordings(errors.select("template").distinct()).withColumn("cause", _cause(glossary))
+    labels = _with_causes(_wordings(errors.select("template").distinct()), glossary)
     return salted_join(errors, labels, ["template"], ["raw_event_id"]).drop("template")
 
 
@@ -118,13 +120,20 @@ def _wordings(templates: DataFrame) -> DataFrame:
     )
 
 
-def _cause(glossary: Mapping[str, str]) -> Column:
-    """In a chain of exceptions the last one is the root, so it is looked up first."""
+def _with_causes(wordings: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
+    """Add each wording's `cause`. In a chain of exceptions the last one decides, if it can."""
     wording = F.col("wording")
-    root = F.substring_index(wording, "caused by ", -1)
+    innermost = F.substring_index(wording, "caused by ", -1)
     named = [
         F.when(text.rlike(phrases), cause)
-        for text in (root, wording)
+        for text in (innermost, wording)
         for cause, phrases in glossary.items()
     ]
-    return F.coalesce(F.when(wording == "", NO_MESSAGE), *named, root)
+    known = F.coalesce(F.when(wording == "", NO_MESSAGE), *named)
+    looked_up = pin(wordings.withColumns({"cause": known, "text": innermost}))
+    unknown = looked_up.where(F.col("cause").isNull()).select("text")
+    if unknown.isEmpty():
+        return looked_up.drop("text")
+    clusters = similar_groups(unknown.distinct())
+    clustered = salted_join(looked_up, clusters, ["text"], ["template"], "left")
+    return clustered.select(*wordings.columns, F.coalesce("cause", "root", "text").alias("cause"))
