@@ -66,7 +66,7 @@ def test_a_dominant_key_is_cut_even_where_its_rows_share_an_instant(skewed, as_i
     assert max(sizes) < 2000 / 12
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "full"])
 def test_a_salted_join_equals_the_plain_join(spark, skewed, as_if_large, how):
     entries = [("hot", 1), ("hot", 2), ("k1", 3), (None, 4), ("unused", 5)]
     lookup = frame(spark, "key string, found int", entries)

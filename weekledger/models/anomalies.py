@@ -21,8 +21,8 @@ from weekledger.warehouse.events import dated
 
 SERIES = ("metric_type", "agent_type")
 
-# The trend is a median over this many days to either side, so weeks of outage don't bend it.
-TREND_REACH_DAYS = 42
+# The trend is a median over this many weeks to either side, so weeks of outage don't bend it.
+TREND_REACH_WEEKS = 6
 
 # A day weighs on the weekday and holiday factors with at most this multiple of its trend.
 MAX_LEARNED_RATIO = 4
@@ -97,12 +97,16 @@ def _tamed_value() -> Column:
 
 def _with_trend_and_weekday(series: DataFrame) -> DataFrame:
     by_day = Window.partitionBy(*SERIES).orderBy("full_date")
-    around = by_day.rowsBetween(-TREND_REACH_DAYS, TREND_REACH_DAYS)
+    offsets = range(-7 * TREND_REACH_WEEKS, 7 * TREND_REACH_WEEKS + 1, 7)
+    around = F.array(*[F.lag("week_mean", days).over(by_day) for days in offsets])
+    median = F.get("around", (F.size("around") / 2).cast("int"))
     same_weekday = Window.partitionBy(*SERIES, weekday("full_date"))
     factor = F.try_divide(*[F.sum(part).over(same_weekday) for part in (_tamed_value(), "trend")])
     return (
         series.withColumn("week_mean", F.avg("value").over(by_day.rowsBetween(-3, 3)))
-        .withColumn("trend", F.greatest(F.percentile("week_mean", 0.5).over(around), F.lit(0.0)))
+        .withColumn("around", F.sort_array(F.array_compact(around)))
+        .withColumn("trend", F.greatest(median, F.lit(0.0)))
+        .drop("week_mean", "around")
         .withColumn("weekday_factor", F.coalesce(factor, F.lit(1.0)))
     )
 

@@ -2,35 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.operators.salting import salted_join
 
 
 def upsert(
-    stored: DataFrame, source: DataFrame, keys: Sequence[str], update: Sequence[str]
+    stored: DataFrame, source: DataFrame, keys: Sequence[str], keep: Sequence[str], version: str
 ) -> DataFrame:
-    """The whole table after merging in `source`, which has one row per key.
+    """The whole table after merging in `source`, which has the same columns and one row per key.
 
-    Stored rows that match take the source's `update` columns and keep their other ones. Here a
-    key with a null matches nothing. `action` says whether a row was updated, inserted or kept.
+    A stored row that matches takes the source's values but for the columns to `keep`, unless its
+    own `version` column is the greater. A key with a null matches nothing. `action` says whether
+    a row was updated, inserted or kept.
     """
-    has_key = F.lit(True)
-    for key in keys:
-        has_key &= F.col(key).isNotNull()
-    keyed = stored.where(has_key)
-
-    changes = source.select(*keys, F.struct(*update).alias("_new"))
-    matched = F.col("_new").isNotNull()
-    values = {name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in update}
-    revisited = (
-        salted_join(keyed, changes, keys, stored.columns, "left")
-        .withColumns(values)
-        .select(*stored.columns, F.when(matched, "updated").otherwise("kept").alias("action"))
+    values = [name for name in stored.columns if name not in keys]
+    old, new = F.col("_old"), F.col("_new")
+    paired = salted_join(
+        stored.select(*keys, F.struct(*values).alias("_old")),
+        source.select(*keys, F.struct(*values).alias("_new")),
+        keys,
+        spread_by=["_old"],
+        how="full",
     )
-    keyless = stored.where(~has_key).withColumn("action", F.lit("kept"))
-    inserted = source.join(keyed.select(*keys).distinct(), list(keys), "left_anti")
-    return revisited.unionByName(keyless).unionByName(
-        inserted.select(*stored.columns, F.lit("inserted").alias("action"))
+    action = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull() | (old[version] > new[version]), "kept")
+        .otherwise("updated")
     )
+
+    def merged(name: str) -> Column:
+        is_new = action == "inserted" if name in keep else action != "kept"
+        return F.when(is_new, new[name]).otherwise(old[name])
+
+    rows = paired.withColumns({name: merged(name) for name in values})
+    return rows.select(*stored.columns, action.alias("action"))

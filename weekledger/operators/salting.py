@@ -21,19 +21,21 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows`, in which any key may be very frequent, to a `lookup` with few rows per key.
 
-    The result is that of `rows.join(lookup, keys, how)` for the inner and left join types. One
-    extra pass over `rows` finds the frequent keys with a sketch of fixed size. Their rows are
-    dealt out by the hash of `spread_by`, which is the same on every retry of a task, and only
-    their lookup rows are replicated.
+    The result is that of `rows.join(lookup, keys, how)`. One extra pass over `rows` finds the
+    frequent keys with a sketch of fixed size. Their rows are dealt out by the hash of `spread_by`,
+    which is the same on every retry of a task, and only their lookup rows are replicated.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A salted join cannot keep unmatched lookup rows: {how!r}")
     ways = tuning.shuffle_partitions(rows.sparkSession)
     rows, lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     support = 1 / min(4 * ways, MAX_SALTED_KEYS)
-    frequent = rows.freqItems(["_key_hash"], support).first()[0]
-    salts = F.when(is_among("_key_hash", frequent), ways).otherwise(1).cast("long")
-
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_key_hash")
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies.drop("_key_hash"), [*keys, "_salt"], how).drop("_salt")
+    is_frequent = is_among("_key_hash", rows.freqItems(["_key_hash"], support).first()[0])
+    salts = F.when(is_frequent, ways).otherwise(1).cast("long")
+
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    if how in ("inner", "left", "left_semi", "left_anti"):
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    else:
+        # An unmatched copy would show in the result, so there is one only for each salt in use.
+        in_use = dealt.where(is_frequent).select(*keys, "_salt").distinct()
+        copies = lookup.join(in_use, list(keys), "left").fillna(0, ["_salt"])
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt", "_key_hash")

@@ -77,7 +77,7 @@ class Inputs:
     def agent_loc(self) -> DataFrame:
         """The latest reading of each meter."""
         if self._kept and self._kept.agent_loc.load_count():
-            return self._kept.agent_loc.read().drop("action")
+            return self._kept.agent_loc.read().select(*schemas.AGENT_LOC.names)
         return latest_readings(self.raw_loc)
 
     @property

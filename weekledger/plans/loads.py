@@ -67,7 +67,7 @@ def agent_loc(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs(spark, source)
     table = inputs.warehouse.agent_loc
     load_latest_readings(inputs.raw_loc, table)
-    return table.read().drop("action")
+    return table.read().select(*schemas.AGENT_LOC.names)
 
 
 def agent_loc_upsert(
@@ -78,7 +78,7 @@ def agent_loc_upsert(
     table = inputs.warehouse.agent_loc
     adopt_stored_readings(inputs.stored_loc, table)
     load_latest_readings(inputs.raw_loc, table)
-    return table.read()
+    return table.read().select(*schemas.AGENT_LOC.names, "action")
 
 
 def dim_calendar_extend(

@@ -4,18 +4,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekledger.period import ReportPeriod
 from weekledger.reports.facts import weekly_facts
 from weekledger.reports.review import in_report_order, weekly_review
 from weekledger.sources.folders import exists
 from weekledger.sources.inputs import STORED_LOC_TABLE, has_input, read_input
-from weekledger.sources.table import progress_label
 from weekledger.warehouse.calendar import load_calendar
 from weekledger.warehouse.events import load_clean_events
 from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED
-from weekledger.warehouse.landing import land_feed, last_raw_id
+from weekledger.warehouse.landing import land_feed
 from weekledger.warehouse.layout import Warehouse
 from weekledger.warehouse.metering import adopt_stored_readings, load_latest_readings
 
@@ -48,13 +46,9 @@ def refresh_warehouse(
 
 def _refresh_events(warehouse: Warehouse) -> None:
     land_feed(EVENT_FEED, warehouse)
-    last_id = last_raw_id(EVENT_FEED, warehouse)
-    if last_id is None:
-        return
-    raw, table = warehouse.raw_rows(EVENT_FEED), warehouse.clean_events
-    if (done := table.progress("raw_id")) is not None:
-        raw = raw.where(F.col("raw_event_id") > done)
-    load_clean_events(raw, table, progress_label(raw_id=last_id))
+    new, label = warehouse.clean_events.unseen(warehouse.raw_rows(EVENT_FEED), "raw_event_id")
+    if label:
+        load_clean_events(new, warehouse.clean_events, label)
 
 
 def _refresh_readings(warehouse: Warehouse) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.sources import schemas
-from weekledger.sources.folders import exists
+from weekledger.sources.folders import exists, literal
 
 STORED_LOC_TABLE = "stored_agent_loc"
 
@@ -50,4 +50,4 @@ def read_input(spark: SparkSession, input_dir: str | None, table: str) -> DataFr
     if kind is None:
         raise FileNotFoundError(f"No table {table} in the input folder {input_dir}")
     reader = spark.read.schema(INPUT_SCHEMAS[table]).options(**INPUT_FORMATS[kind])
-    return reader.load(f"{input_dir}/{table}.{kind}", kind)
+    return reader.load(f"{literal(input_dir)}/{table}.{kind}", kind)

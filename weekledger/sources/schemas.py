@@ -102,7 +102,8 @@ AGENT_LOC = _table(
     date_key=_INT,
 )
 
-MERGED_AGENT_LOC = _table(*AGENT_LOC, action=_TEXT)
+# `event_timestamp` is the time of the reading; it is null in rows that came without one.
+MERGED_AGENT_LOC = _table(*AGENT_LOC, event_timestamp=_TIME, action=_TEXT)
 
 CALENDAR = _table(
     date_key=_INT,

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekledger.sources.folders import locate
+from weekledger.sources.folders import literal, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -66,7 +66,7 @@ def pin(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 @contextmanager

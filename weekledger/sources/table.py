@@ -104,6 +104,16 @@ class Table:
         marks = (re.search(rf"(?:^|_){source}_(-?\d+)", label) for label in self._labels()[::-1])
         return next((int(mark[1]) for mark in marks if mark), None)
 
+    def unseen(self, log: DataFrame, id_column: str) -> tuple[DataFrame, str]:
+        """Of a log with ever growing ids, the rows beyond this table's progress in it.
+
+        They come with the label to load them under, which is empty if there are none.
+        """
+        done = self.progress(id_column)
+        new = log if done is None else log.where(F.col(id_column) > done)
+        last = new.agg(F.max(id_column)).first()[0]
+        return new, "" if last is None else progress_label(**{id_column: last})
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced loads, which a retention job may expire once no reader needs them."""
         loads = self._loads()

@@ -1,16 +1,18 @@
 """Taking in the text files of a landing folder as numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.operators.keyed import highest
 from weekledger.operators.ordered import running_count, slice_in_order
 from weekledger.operators.salting import salted_join
+from weekledger.sources.folders import literal
 from weekledger.sources.scratch import pin
 from weekledger.sources.table import Table
 
 _DELIVERY = ["arrived_at", "source_file"]
 _PLACE = ["block_start", "place_in_block"]
+_MODIFIED = "_metadata.file_modification_time"
 
 
 def collect_new_files(folder: str, lines: Table) -> None:
@@ -19,22 +21,37 @@ def collect_new_files(folder: str, lines: Table) -> None:
     A delivery is a path with its modification time, so a file sent again counts again. Line ids
     continue from the stored ones in order of arrival. Large files are read and numbered in parts.
     """
-    stored = lines.read()
-    known = stored.select(*_DELIVERY).distinct()
-    unseen = salted_join(_read_lines(lines.spark, folder), known, _DELIVERY, _PLACE, "left_anti")
-    new = pin(unseen)
-    if not new.isEmpty():
-        lines.append(_number_lines(new, after=highest(stored, "line_id") or 0))
+    spark, stored = lines.spark, lines.read()
+    known = stored.where(F.col("line_no") == 1).select(*_DELIVERY)
+    new = _list_deliveries(spark, folder).join(known, _DELIVERY, "left_anti")
+    since = new.agg(F.min("modified_micros")).first()[0]
+    if since is not None:
+        recent = _read_lines(spark, folder, since)
+        unseen = salted_join(recent, known, _DELIVERY, _PLACE, "left_anti")
+        lines.append(_number_lines(unseen, after=highest(stored, "line_id") or 0))
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder, recursiveFileLookup=True).select(
+def _delivery() -> list[Column]:
+    """The path of a row's file, and its modification time in UTC."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return [
         F.col("_metadata.file_path").alias("source_file"),
-        F.timestamp_add(
-            "MICROSECOND",
-            F.unix_micros("_metadata.file_modification_time"),
-            F.lit("1970-01-01").cast("timestamp_ntz"),
-        ).alias("arrived_at"),
+        F.timestamp_add("MICROSECOND", F.unix_micros(_MODIFIED), epoch).alias("arrived_at"),
+    ]
+
+
+def _list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file that isn't empty. No file is opened."""
+    files = spark.read.load(literal(folder), "binaryFile", recursiveFileLookup=True)
+    modified = F.unix_micros(_MODIFIED).alias("modified_micros")
+    return files.where(F.col("length") > 0).select(*_delivery(), modified)
+
+
+def _read_lines(spark: SparkSession, folder: str, since_micros: int) -> DataFrame:
+    """The lines of the files modified from then on. Older files aren't opened."""
+    lines = spark.read.text(literal(folder), recursiveFileLookup=True)
+    return lines.where(F.col(_MODIFIED) >= F.timestamp_micros(F.lit(since_micros))).select(
+        *_delivery(),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("place_in_block"),
         F.col("value").alias("line"),

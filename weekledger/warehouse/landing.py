@@ -34,14 +34,14 @@ def land_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     stored = landed.read().select("line_id").union(quarantine.read().select("line_id"))
     new = lines.join(stored.where(F.col("line_id") >= first_line_id), "line_id", "left_anti")
 
-    raw_id = F.col("line_id") - first_line_id + (last_raw_id(feed, warehouse) or 0) + 1
+    raw_id = F.col("line_id") - first_line_id + (_last_raw_id(feed, warehouse) or 0) + 1
     text_if_rejected = F.when(~is_accepted(), F.col("line"))
     with cached(judge_lines(new, feed).withColumn("line", text_if_rejected)) as judged:
         landed.append(judged.where(is_accepted()).withColumn(feed.raw_id, raw_id))
         quarantine.append(judged.where(~is_accepted()))
 
 
-def last_raw_id(feed: Feed, warehouse: Warehouse) -> int | None:
+def _last_raw_id(feed: Feed, warehouse: Warehouse) -> int | None:
     """The highest id in the feed's raw table. Ids only grow, so older loads needn't be read."""
     for load in warehouse.landed_rows(feed).newest_loads_first():
         if (last := highest(load, feed.raw_id)) is not None:

@@ -22,16 +22,16 @@ def counted_readings(raw: DataFrame) -> DataFrame:
     return with_amount.withColumn("agent_type", standard_agent_type("agent_type"))
 
 
-def latest_readings(raw: DataFrame) -> DataFrame:
+def latest_readings(raw: DataFrame, *also: str) -> DataFrame:
     """Each meter's latest reading. Null is a job and a type of its own."""
-    return as_agent_loc(last_per_key(counted_readings(raw), METER, READING_ORDER))
+    return as_agent_loc(last_per_key(counted_readings(raw), METER, READING_ORDER), *also)
 
 
-def as_agent_loc(readings: DataFrame) -> DataFrame:
-    """Readings in the columns of the latest-reading table."""
+def as_agent_loc(readings: DataFrame, *also: str) -> DataFrame:
+    """Readings in the columns of the latest-reading table, and `also` any of their own."""
     day = date_of("event_timestamp")
     with_dates = readings.withColumns({"event_date": day, "date_key": date_key(day)})
-    return with_dates.select(*schemas.AGENT_LOC.names)
+    return with_dates.select(*schemas.AGENT_LOC.names, *also)
 
 
 def transformed(readings: DataFrame) -> DataFrame:
@@ -40,26 +40,28 @@ def transformed(readings: DataFrame) -> DataFrame:
 
 
 def load_latest_readings(raw: DataFrame, table: Table) -> None:
-    """Merge the latest readings of the whole raw table into the latest-reading table.
+    """Merge into the latest-reading table what the raw table has gained since the last merge.
 
     A matched row takes the new amount and date, and keeps the agent it was first stored with.
-    Rows with a null key never match, so a repeated merge would add them again. Each merge is
-    therefore labelled with the extent of the raw table, and a retry of it is skipped.
+    A reading that is older than the one merged before it changes nothing. Rows with a null key
+    never match and are added; since no reading is merged twice, a retry doesn't add them again.
     """
-    count, last_id = raw.agg(F.count("*"), F.max("raw_loc_id")).first()
-    label = f"readings-{count}-through-{last_id}"
-    if table.has(label):
+    new, label = table.unseen(raw, "raw_loc_id")
+    if not label:
         return
-    latest = latest_readings(raw)
+    latest = latest_readings(new, "event_timestamp")
     if table.load_count():
         stored = table.read().drop("action")
-        merged = upsert(stored, latest, METER, ["metered_amount", "event_date", "date_key"])
+        merged = upsert(stored, latest, METER, keep=["agent_id"], version="event_timestamp")
     else:
         merged = latest.withColumn("action", F.lit("inserted"))
     table.replace(merged, label)
 
 
 def adopt_stored_readings(stored: DataFrame, table: Table) -> None:
-    """Start a still empty latest-reading table from the rows that an earlier system left."""
+    """Start a still empty latest-reading table from the rows that an earlier system left.
+
+    These rows have no reading time, so any raw reading replaces them, even one of an earlier day.
+    """
     if not table.load_count():
-        table.replace(stored.withColumn("action", F.lit("kept")))
+        table.replace(stored.withColumns({"event_timestamp": F.lit(None), "action": F.lit("kept")}))
