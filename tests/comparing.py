@@ -43,7 +43,8 @@ def _same_value(one, other) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal column names, types and rows."""
-    got, wanted = (one.toArrow() if isinstance(one, DataFrame) else one for one in (actual, expected))
+    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert got.num_rows == wanted.num_rows
     for got_row, wanted_row in zip(_sorted_rows(got), _sorted_rows(wanted)):

@@ -33,7 +33,8 @@ NAMES = [None, "", "job created", "job_started", "Job Start", "STARTED", " start
 NAMES += ["job_finished", "Job Complete", "completed", "completed ", "completed\t", "progress"]
 NAMES += ["analysis_started", "analysis_completed", "transformation_started", "job_completed"]
 NAMES += ["Transformation_Completed"]
-ERRORS = [None] * 12 + ["", "Timeout after 30s", "step 4a timed out", " OOM at 512MB\n\tat x.y(Z:1)"]
+ERRORS = [None] * 12
+ERRORS += ["", "Timeout after 30s", "step 4a timed out", " OOM at 512MB\n\tat x.y(Z:1)"]
 FILES = [None, *(f"landing/{number}.jsonl" for number in range(25))]
 AMOUNTS = [None, 0, -40, 50, 1249, 1250, 7000, 394_500_005_304, LONG_MAX, -LONG_MAX - 1]
 
@@ -123,7 +124,8 @@ class _Draws(Random):
 
 
 def _json_line(row: dict) -> str:
-    return json.dumps({name: value for name, value in row.items() if value is not None}, default=str)
+    fields = {name: value for name, value in row.items() if value is not None}
+    return json.dumps(fields, default=str)
 
 
 def _csv_line(row: dict) -> str:

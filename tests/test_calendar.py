@@ -66,6 +66,14 @@ def test_weeks_are_whole_but_for_the_ends(days):
     assert [week for week in lengths if week % 100 == 53] == [202353, 202853, 203453]
 
 
+def test_the_calendar_can_begin_in_the_year_one(spark):
+    first_days = build_calendar(spark, date.min, date(1, 1, 7))
+    assert rows_of(first_days, "date_key", "day_name", "last_1_week_id")[-2:] == [
+        (10106, "Saturday ", None),
+        (10107, "Sunday   ", 53),
+    ]
+
+
 def test_an_overlapping_load_adds_only_absent_days(warehouse):
     table = warehouse.calendar
     load_calendar(table, date(2024, 1, 7), date(2024, 1, 8))

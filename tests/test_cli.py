@@ -40,7 +40,7 @@ def test_a_plan_needs_a_source():
 def test_a_plan_runs_straight_on_an_input_folder(run, tmp_path):
     folder = write_inputs(tmp_path, raw_agent_events=EVENTS, raw_agent_loc=READINGS)
     (week,) = run("run", "weekly_facts", "--input", folder)
-    assert (week["week_id"], week["loc_transformed"], week["success_rate_pct"]) == (202401, 3000, 100)
+    assert list(week.values()) == [202401, 2024, 1, 1, 1, 3000, 100]
 
 
 def test_a_refreshed_warehouse_answers_plans_and_sql(run, warehouse):

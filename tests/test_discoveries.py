@@ -50,11 +50,13 @@ def test_errors_are_grouped_just_as_their_true_causes(spark):
 def test_a_name_that_varies_is_masked(spark):
     texts = [f"Timeout waiting for module {name}" for name in ("alpha", "beta", "gamma")]
     events = cleaned(spark, *[event("2024-01-08", job=None, error=text) for text in texts])
-    assert set(values_of(causes.label_errors(events), "wording")) == {"timeout waiting for module *"}
+    wordings = values_of(causes.label_errors(events), "wording")
+    assert set(wordings) == {"timeout waiting for module *"}
 
 
 def test_every_error_has_exactly_one_cause(spark, messy_dir):
-    weekly = models.error_cause_clusters(spark, messy_dir).groupBy("week_start").agg(F.sum("errors"))
+    clusters = models.error_cause_clusters(spark, messy_dir)
+    weekly = clusters.groupBy("week_start").agg(F.sum("errors"))
     exact = "SELECT week_start, count(*) FROM {{events}} WHERE error IS NOT NULL GROUP BY ALL"
     assert rows_of(weekly) == sorted(sql_rows(exact, messy_dir))
 
@@ -113,7 +115,8 @@ def test_a_young_open_job_does_not_count_against_later_hours(spark):
         event("2024-01-01 05:00", "completed", job="slow"),
         event("2024-01-01 23:00", "started", job="young"),
     )
-    assert rows_of(stages.completion_curve(events, date(2024, 1, 2)), "hour", "running", "share") == [
+    curve = stages.completion_curve(events, date(2024, 1, 2))
+    assert rows_of(curve, "hour", "running", "share") == [
         (0, 4, pytest.approx(1 / 4)),
         (5, 2, pytest.approx(1 - 3 / 4 * 1 / 2)),
     ]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import LONG_MAX, at, frame
-from tests.comparing import rows_of, values_of
+from tests.comparing import values_of
 from weekledger.functions import dates, numbers, vocabulary
 from weekledger.operators.series import date_spine
 from weekledger.period import ReportPeriod

@@ -45,7 +45,8 @@ LABELS = {
         QUALIFY week >= 0 AND sum(jobs_started) FILTER (week BETWEEN -8 AND -1) OVER account > 0
     """,
     "account_usage_segments": """
-        SELECT account_id, count(DISTINCT job_id), count(DISTINCT week_start), count(error) / count(*)
+        SELECT account_id, count(DISTINCT job_id), count(DISTINCT week_start),
+               count(error) / count(*)
         FROM {{events}} WHERE account_id IS NOT NULL GROUP BY account_id
     """,
 }
@@ -60,7 +61,8 @@ def test_on_messy_logs_every_row_has_its_facts_and_a_prediction(spark, messy_dir
 
 def test_job_scores_are_calibrated_and_beat_the_rate_of_the_agent_type(spark, large_dir):
     by_type = """
-        SELECT job_id, avg(done::INT) FILTER (started_at < '2025-06-24') OVER (PARTITION BY agent_type)
+        SELECT job_id,
+               avg(done::INT) FILTER (started_at < '2025-06-24') OVER (PARTITION BY agent_type)
         FROM (SELECT *, (completed_at <= started_at + INTERVAL 168 HOUR) IS TRUE AS done
               FROM {{job_spans}})
     """
@@ -74,8 +76,8 @@ def test_job_scores_are_calibrated_and_beat_the_rate_of_the_agent_type(spark, la
 def test_job_scores_ignore_what_happens_after_the_start(events):
     first, last = date(2025, 7, 1), date(2026, 2, 20)
     only_starts = events.where((F.col("event_date") < first) | F.col("is_job_start"))
-    scores = [completion.score_jobs(known, first, last) for known in (events, only_starts)]
-    assert rows_of(scores[0], "job_id", "probability") == rows_of(scores[1], "job_id", "probability")
+    full, blind = (completion.score_jobs(known, first, last) for known in (events, only_starts))
+    assert rows_of(full, "job_id", "probability") == rows_of(blind, "job_id", "probability")
 
 
 def test_churn_scores_beat_the_days_of_idleness(spark, large_dir):

@@ -3,7 +3,6 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from functools import cache
 from random import Random
 
 import pytest
@@ -21,7 +20,7 @@ from weekledger.operators.percentiles import exact_percentiles
 from weekledger.operators.repeats import possible_repeats
 from weekledger.operators.salting import salted_join
 from weekledger.operators.series import fill_gaps
-from weekledger.operators.spelling import LONGEST_PATTERNED_WORD, commoner_neighbours
+from weekledger.operators.spelling import commoner_neighbours
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +43,8 @@ def test_sliced_windows_equal_ordinary_ones(skewed, configure, keys, min_slice_r
     stays = (F.col("time") == 0) | (F.col("id") > 1900)
     sliced = (
         ordered.slice_in_order(skewed, keys, ["time", "id"])
-        .scan(sum=ordered.running_sum(value), all=ordered.total(value), rare=ordered.last_known(rare))
+        .scan(sum=ordered.running_sum(value), all=ordered.total(value))
+        .scan(rare=ordered.last_known(rare))
         .where(stays)
         .scan(before=ordered.previous(value), after=ordered.following(value))
     )
@@ -66,6 +66,15 @@ def test_a_dominant_key_is_cut_even_where_its_rows_share_an_instant(skewed, as_i
     assert max(sizes) < 2000 / 12
 
 
+def test_thousands_of_cuts_keep_the_plan_small(skewed, configure, capsys):
+    configure({tuning.MIN_SLICE_ROWS: 1, "spark.sql.shuffle.partitions": 1000})
+    numbered = ordered.slice_in_order(skewed, [], ["id"]).scan(place=ordered.running_count())
+    chained = numbered.where(F.col("place") > 1).scan(again=ordered.running_count()).rows
+    chained.explain()
+    assert len(capsys.readouterr().out) < 50_000
+    assert values_of(chained, "again", "id") == list(range(1, 2000))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "full"])
 def test_a_salted_join_equals_the_plain_join(spark, skewed, as_if_large, how):
     entries = [("hot", 1), ("hot", 2), ("k1", 3), (None, 4), ("unused", 5)]
@@ -112,8 +121,11 @@ def test_the_as_of_join_finds_the_nearest_row(spark, as_if_large, forward):
         return [(number, draw.choice(keys), draw.choice(times)) for number in range(count)]
 
     def nearest(key, moment):
-        gaps = [(seen - moment if forward else moment - seen, -n) for n, k, seen in past if k == key]
-        eligible = [gap for gap in gaps if key is not None and gap[0] >= timedelta(0)]
+        eligible = [
+            (abs(seen - moment), -number)
+            for number, other, seen in past
+            if key is not None and other == key and (seen >= moment if forward else seen <= moment)
+        ]
         return -min(eligible)[1] if eligible else None
 
     asked, past = timeline(300), timeline(40)
@@ -172,18 +184,18 @@ def test_absorption_chances_equal_those_of_endless_walking(spark, max_matrix_sta
     assert chances["trap"] == chances["pit"] == 0
 
 
-@cache
 def _edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for place, letter in enumerate(one, 1):
         above, costs = costs, [place]
-        for column, theirs in enumerate(other):
-            costs.append(min(above[column] + (letter != theirs), above[column + 1] + 1, costs[-1] + 1))
+        for theirs, diagonal, upper in zip(other, above, above[1:]):
+            costs.append(min(diagonal + (letter != theirs), upper + 1, costs[-1] + 1))
     return costs[-1]
 
 
-def test_spelling_suggestions_equal_those_from_all_pairs(spark):
-    draw, letters = Random(5), "abü\U0001f600"
+@pytest.mark.parametrize(("letters", "per_stem"), [("ab", 2), ("ab", 12), ("aü\t\U0001f600", 6)])
+def test_spelling_suggestions_equal_those_from_all_pairs(spark, letters, per_stem):
+    draw = Random(5)
 
     def mistyped(word: str) -> str:
         for _ in range(draw.randint(0, 3)):
@@ -191,14 +203,21 @@ def test_spelling_suggestions_equal_those_from_all_pairs(spark):
             word = word[:place] + draw.choice(["", *letters]) + word[place + draw.randint(0, 1) :]
         return word
 
-    lengths = [1, 2, 5, 9, 9, LONGEST_PATTERNED_WORD, LONGEST_PATTERNED_WORD + 1, 90]
-    stems = ["".join(draw.choices(letters, k=length)) for length in lengths]
-    counts = {mistyped(stem) or "a": draw.randint(1, 4) for stem in stems * 10}
+    stems = ["".join(draw.choices(letters, k=draw.randint(1, 20))) for _ in range(240 // per_stem)]
+    counts = {mistyped(stem): draw.randint(1, 4) for stem in stems * per_stem}
     expected = {}
     for word, count in counts.items():
-        commoner = [(-n, _edit_distance(word, other), other) for other, n in counts.items() if n > count]
-        if near := [candidate for candidate in commoner if candidate[1] <= 2]:
-            expected[word] = min(near)[1:]
+        commoner = [other for other in counts if counts[other] > count]
+        ranked = sorted((-counts[other], _edit_distance(word, other), other) for other in commoner)
+        if near := [candidate for candidate in ranked if candidate[1] <= 2]:
+            expected[word] = near[0][1:]
 
     found = commoner_neighbours(frame(spark, "word string, count bigint", counts.items())).collect()
     assert {row.word: (row.distance, row.suggestion) for row in found} == expected
+
+
+def test_very_long_words_are_compared_whole(spark):
+    word = "ab" * 2500
+    counts = [(word, 9), (f"x{word[:-1]}", 1), (f"x{word}yz", 1)]
+    found = commoner_neighbours(frame(spark, "word string, count bigint", counts))
+    assert rows_of(found, "word", "suggestion", "distance") == [(counts[1][0], word, 2)]

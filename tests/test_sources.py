@@ -24,7 +24,8 @@ def table(spark, tmp_path) -> Table:
 
 
 def test_a_table_is_empty_before_its_first_load(table):
-    assert (table.read().dtypes, table.read().count(), table.version()) == ([("id", "bigint")], 0, 0)
+    assert table.read().dtypes == [("id", "bigint")]
+    assert table.read().count() == table.version() == 0
     assert table.superseded_folders() == []
 
 

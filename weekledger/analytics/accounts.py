@@ -32,7 +32,8 @@ def by_account_week(events: DataFrame, first: date, last: date) -> GroupedData:
 def weekly_starts(events: DataFrame, first: date, last: date) -> DataFrame:
     """`jobs_started` for each account and week in which it started any job."""
     starts = events.where(F.col("is_job_start") & F.col("job_id").isNotNull())
-    return by_account_week(starts, first, last).agg(F.count_distinct("job_id").alias("jobs_started"))
+    started = F.count_distinct("job_id").alias("jobs_started")
+    return by_account_week(starts, first, last).agg(started)
 
 
 def _with_idle_weeks(weekly: DataFrame, period: ReportPeriod, most: int | None = None) -> DataFrame:

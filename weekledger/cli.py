@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -31,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if not (args.input or args.warehouse):
         parser.error("give --input, --warehouse or both")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("weekledger").setLevel(logging.INFO)
     _deliver(args.action(build_session(args.master), args), args)
 
 

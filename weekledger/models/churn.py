@@ -35,7 +35,8 @@ def _snapshots(events: DataFrame, cutoff: date, past_cutoffs: int) -> DataFrame:
     oldest = past_cutoffs * HORIZON_DAYS + MEMORY_DAYS
     active_days = (
         events.select("account_id", F.datediff(F.lit(cutoff), "event_date").alias("days_ago"))
-        .where(F.col("account_id").isNotNull() & F.col("days_ago").between(1 - HORIZON_DAYS, oldest))
+        .where(F.col("account_id").isNotNull())
+        .where(F.col("days_ago").between(1 - HORIZON_DAYS, oldest))
         .distinct()
     )
     # A day is the outcome of one cutoff, and is remembered by the few that follow it.

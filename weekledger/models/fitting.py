@@ -28,7 +28,8 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: st
     count, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
-    training = examples.select(feature_vector(features), F.col(outcome).cast("double").alias("label"))
+    label = F.col(outcome).cast("double").alias("label")
+    training = examples.select(feature_vector(features), label)
     model = LogisticRegression(regParam=1 / count, maxIter=50).fit(training)
     log_odds = _weighted_sum(features, model.coefficients, model.intercept)
     return F.round(1 / (1 + F.exp(-log_odds)), STABLE_DECIMALS)

@@ -79,8 +79,9 @@ def _snapshots(weekly: DataFrame, newest: int, oldest: int) -> DataFrame:
         return F.sum(F.when(step.between(first, last), F.col("jobs_started")).otherwise(0))
 
     spans = sorted({*SHARE_SPANS, RECENT_WEEKS, HORIZON_WEEKS})
+    cutoffs = F.sequence(F.lit(newest), F.lit(oldest), F.lit(1))
     return (
-        weekly.withColumn("cutoffs_ago", F.explode(F.sequence(F.lit(newest), F.lit(oldest), F.lit(1))))
+        weekly.withColumn("cutoffs_ago", F.explode(cutoffs))
         .where(step.between(-spans[-1], HORIZON_WEEKS - 1))
         .groupBy("account_id", "cutoffs_ago")
         .agg(

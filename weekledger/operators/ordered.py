@@ -23,6 +23,7 @@ SLICES_PER_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 20
 
 _SLICE = "_slice"
+_IS_CUT = "_is_cut"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -103,7 +104,7 @@ class Slices:
     """Rows cut into slices. Scans and filters can be chained over one partitioning."""
 
     sliced: DataFrame
-    """The rows with the number of their slice, which is null for keys that stay whole."""
+    """The rows with the number of their slice, and whether their key has been cut at all."""
     keys: Sequence[str]
     order: Sequence[str]
     has_cuts: bool
@@ -111,7 +112,7 @@ class Slices:
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_IS_CUT, _SLICE)
 
     def where(self, condition: Column) -> "Slices":
         """Keep only some rows; later scans don't see the others."""
@@ -126,7 +127,8 @@ class Slices:
         if not self.has_cuts:
             return replace(self, sliced=scanned)
 
-        is_own = (F.col(_SLICE) == F.col("_to_slice")) & (_key(self.keys) == F.col("_to_key"))
+        cut_key = F.when(F.col(_IS_CUT), _key(self.keys))
+        is_own = (cut_key == F.col("_to_key")) & (F.col(_SLICE) == F.col("_to_slice"))
         corrected = {
             name: window.combine(F.col(name), F.col("_carried")[name])
             for name, window in columns.items()
@@ -137,7 +139,7 @@ class Slices:
     def _carried(self, columns: Mapping[str, SplitWindow]) -> DataFrame:
         position = F.struct(*self.order)
         summaries = (
-            self.sliced.where(F.col(_SLICE).isNotNull())
+            self.sliced.where(_IS_CUT)
             .groupBy(F.col(_SLICE).alias("_to_slice"), _key(self.keys).alias("_to_key"))
             .agg(*[window.summarise(position).alias(name) for name, window in columns.items()])
         )
@@ -156,10 +158,10 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     cuts = _cuts(pinned, keys, order)
     most_cuts = None if cuts is None else highest(cuts, F.size("_cuts"))
     if not most_cuts:
-        return Slices(pinned.withColumn(_SLICE, F.lit(None)), keys, order, has_cuts=False)
-    with_cuts = pinned.join(F.broadcast(cuts), _key(keys) == F.col("_key"), "left")
-    sliced = _number_slices(with_cuts, F.struct(*order), most_cuts).select(*rows.columns, _SLICE)
-    return Slices(sliced, keys, order, has_cuts=True)
+        return Slices(pinned.withColumn(_SLICE, F.lit(0)), keys, order, has_cuts=False)
+    with_cuts = pinned.join(F.broadcast(cuts), _key_hash(keys) == F.col("_key_hash"), "left")
+    sliced = _number_slices(with_cuts.withColumn("_position", F.struct(*order)), most_cuts)
+    return Slices(sliced.select(*rows.columns, _IS_CUT, _SLICE), keys, order, has_cuts=True)
 
 
 def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
@@ -171,24 +173,34 @@ def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFra
         return None
     per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
     sample = rows.sample(fraction=per_slice / slice_rows, seed=0).select(
-        _key(keys).alias("_key"), F.struct(*order).alias("position")
+        _key_hash(keys).alias("_key_hash"), F.struct(*order).alias("position")
     )
-    number = F.row_number().over(Window.partitionBy("_key").orderBy("position"))
+    number = F.row_number().over(Window.partitionBy("_key_hash").orderBy("position"))
     cuts = sample.withColumn("number", number).where(F.col("number") % per_slice == 0)
-    return pin(cuts.groupBy("_key").agg(F.sort_array(F.collect_list("position")).alias("_cuts")))
+    positions = F.sort_array(F.collect_list("position"))
+    return pin(cuts.groupBy("_key_hash").agg(positions.alias("_cuts")))
 
 
-def _number_slices(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Count the key's `_cuts` that lie before each row, by binary search."""
+def _number_slices(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Count the key's `_cuts` that lie before each row's `_position`, by binary search.
+
+    Filter on the flag and never on the number: pushed through these steps, a filter on the
+    number would double in size at each of them.
+    """
     passed = F.col(_SLICE)
-    rows = rows.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+    rows = rows.withColumns({_IS_CUT: F.col("_cuts").isNotNull(), _SLICE: F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         step = 2**bit
-        is_beyond = position > F.get("_cuts", passed + (step - 1))
-        rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, step).otherwise(0))
+        is_before = F.get("_cuts", passed + (step - 1)) < F.col("_position")
+        rows = rows.withColumn(_SLICE, passed + F.when(is_before, step).otherwise(0))
     return rows
 
 
 def _key(keys: Sequence[str]) -> Column:
     """The key as one value, which equals itself even when parts of it are null."""
     return F.struct(*keys) if keys else F.lit(True)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Keys with one hash share their cuts. That does no harm, since any cuts will do."""
+    return F.xxhash64(F.lit(0), *keys)

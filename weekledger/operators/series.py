@@ -11,8 +11,9 @@ def date_spine(
     spark: SparkSession, name: str, first: date, last: date, step_days: int = 1
 ) -> DataFrame:
     """The dates from `first` through `last` in one column; no rows if `last` comes first."""
-    offsets = spark.range(0, max((last - first).days + 1, 0), step_days, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
+    start, end = ((day - date(1970, 1, 1)).days for day in (first, last))
+    days = spark.range(start, max(start, end + 1), step_days, numPartitions=1)
+    return days.select(F.date_from_unix_date(F.col("id").cast("int")).alias(name))
 
 
 def week_spine(spark: SparkSession, first_sunday: date, last: date) -> DataFrame:

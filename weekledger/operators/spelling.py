@@ -1,4 +1,11 @@
-"""For each word, the most frequent word within two edits, without comparing all pairs."""
+"""For each word, the most frequent word within two edits, without comparing pairs of words.
+
+A *pattern* is what is left of a word around one or two gaps, each hiding one character or none.
+Words that share a pattern with k gaps are within k edits of each other, so only a pattern's best
+word needs to be looked at. Conversely, the first edit between two words can be made where they
+part ways reading forwards, and the last where they do so reading backwards. Gaps are placed at
+such *forks* only, of which even a very long word has few.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +13,7 @@ from pyspark.sql import functions as F
 from weekledger.operators.salting import salted_join
 from weekledger.sources.scratch import pin
 
-MAX_DISTANCE = 2
-
-# A word of n characters has about 2n² gap patterns, so longer words are matched by their thirds.
-LONGEST_PATTERNED_WORD = 64
+_MAX_DISTANCE = 2
 
 
 def commoner_neighbours(counts: DataFrame) -> DataFrame:
@@ -19,87 +23,74 @@ def commoner_neighbours(counts: DataFrame) -> DataFrame:
     `suggestion_count` and `distance`. The most frequent candidate wins, then the nearest, then
     the first in code point order.
     """
-    words = pin(counts)
-    length = F.length("word")
-    candidates = _best_by_pattern(words.where(length <= LONGEST_PATTERNED_WORD))
-    if not words.where(length > LONGEST_PATTERNED_WORD).isEmpty():
-        long_words = words.where(length > LONGEST_PATTERNED_WORD - MAX_DISTANCE)
-        candidates = candidates.unionByName(_sharing_a_third(long_words))
-
+    patterns = pin(_patterns(_with_forks(pin(counts))))
+    best = patterns.groupBy("pattern").agg(
+        F.min_by("word", F.struct(-F.col("count"), "word")).alias("suggestion"),
+        F.max("count").alias("suggestion_count"),
+    )
     merit = F.struct(-F.col("suggestion_count"), "distance", "suggestion")
     choice = F.min_by(F.struct("suggestion", "suggestion_count", "distance"), merit)
     return (
-        candidates.where(F.col("suggestion_count") > F.col("count"))
-        .withColumn("distance", F.levenshtein("word", "suggestion", MAX_DISTANCE))
-        .where(F.col("distance") > 0)
+        salted_join(patterns, best, ["pattern"], ["word"])
+        .where(F.col("suggestion_count") > F.col("count"))
+        .withColumn("distance", F.levenshtein("word", "suggestion", _MAX_DISTANCE))
         .groupBy("word", "count")
         .agg(choice.alias("choice"))
         .select("word", "count", "choice.*")
     )
 
 
-def _piece(start: Column, end: Column) -> Column:
-    """The characters of `word` from offset `start` up to, but not including, offset `end`."""
-    return F.substr("word", start + 1, end - start)
-
-
-def _best_by_pattern(words: DataFrame) -> DataFrame:
-    """Pair each word with the most frequent word of each of its gap patterns.
-
-    A pattern is what is left of a word around one or two gaps, each hiding one character or
-    none. Two words are within k edits exactly if they share a pattern with k gaps. All words of
-    a pattern are thus candidates for each other, and only its best one needs to be looked at.
-    """
-    # Gap 2i lies before character i and hides nothing; gap 2i + 1 hides character i.
-    first, second, length = F.col("first_gap"), F.col("second_gap"), F.length("word")
-
-    def opens(gap: Column) -> Column:
-        return F.shiftright(gap, 1)
-
-    def closes(gap: Column) -> Column:
-        return F.shiftright(gap + 1, 1)
-
-    second_gaps = F.array_append(F.sequence(closes(first) * 2, length * 2), F.lit(None).cast("int"))
-    pattern = F.struct(
-        _piece(F.lit(0), opens(first)).alias("head"),
-        _piece(closes(first), opens(second)).alias("middle"),
-        _piece(closes(F.coalesce(second, first)), length).alias("tail"),
+def _with_forks(words: DataFrame) -> DataFrame:
+    """Add the offsets at which each word parts ways with another: `forward` and `backward`."""
+    words = words.withColumn("word_hash", F.xxhash64("word"))
+    is_backward, read, length = F.col("is_backward"), F.col("read"), F.length("word")
+    steps = (
+        words.withColumn("is_backward", F.explode(F.lit([False, True])))
+        .withColumn("text", F.when(is_backward, F.reverse("word")).otherwise(F.col("word")))
+        .withColumn("read", F.explode(F.sequence(F.lit(0), length)))
+        .select(
+            "word_hash",
+            is_backward,
+            F.when(is_backward, length - read).otherwise(read).alias("offset"),
+            F.xxhash64(is_backward, F.left("text", read)).alias("stem"),
+            F.xxhash64(F.substr("text", read + 1, F.lit(1))).alias("next"),
+        )
     )
-    patterns = (
-        words.withColumn("first_gap", F.explode(F.sequence(F.lit(0), length * 2)))
-        .repartition("word", "first_gap")
-        .withColumn("second_gap", F.explode(second_gaps))
-        .select("word", "count", pattern.alias("pattern"))
+    stems = steps.groupBy("stem").agg((F.min("next") != F.max("next")).alias("forks"))
+    forks = (
+        salted_join(steps, stems.where("forks"), ["stem"], ["word_hash"], "left_semi")
+        .groupBy("word_hash")
+        .agg(
+            F.collect_list(F.when(~is_backward, F.col("offset"))).alias("forward"),
+            F.collect_list(F.when(is_backward, F.col("offset"))).alias("backward"),
+        )
     )
-    best = patterns.groupBy("pattern").agg(
-        F.min_by("word", F.struct(-F.col("count"), "word")).alias("suggestion"),
-        F.max("count").alias("suggestion_count"),
-        F.min("count").alias("lowest_count"),
-    )
-    contested = best.where(F.col("lowest_count") < F.col("suggestion_count")).drop("lowest_count")
-    return salted_join(patterns, contested, ["pattern"], ["word"]).drop("pattern")
+    return words.join(forks, "word_hash")
 
 
-def _sharing_a_third(words: DataFrame) -> DataFrame:
-    """Pair long words by their thirds: two edits leave one third intact, two places off at most."""
-    parts = MAX_DISTANCE + 1
-    nearby = F.sequence(F.lit(-MAX_DISTANCE), F.lit(MAX_DISTANCE))
-    start = (F.col("part") * F.col("length") / parts).cast("int")
-    end = ((F.col("part") + 1) * F.col("length") / parts).cast("int")
-    thirds = words.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+def _patterns(words: DataFrame) -> DataFrame:
+    """Each word's patterns whose first gap opens at a forward fork."""
+    start, end = F.col("start"), F.col("end")
 
-    offered = thirds.withColumn("length", F.length("word")).select(
-        "length",
-        "part",
-        F.xxhash64(_piece(start, end)).alias("third"),
-        F.col("word").alias("suggestion"),
-        F.col("count").alias("suggestion_count"),
-    )
-    sought = (
-        thirds.withColumn("growth", F.explode(nearby))
-        .withColumn("shift", F.explode(nearby))
-        .withColumn("length", F.length("word") + F.col("growth"))
-        .withColumn("third", F.xxhash64(_piece(start + F.col("shift"), end + F.col("shift"))))
+    def piece(first: Column | int, stop: Column) -> Column:
+        return F.substr("word", F.lit(first) + 1, stop - first)
+
+    def pattern(middle: Column) -> Column:
+        head, tail = piece(0, start), piece(end, F.length("word"))
+        return F.struct(head.alias("head"), middle.alias("middle"), tail.alias("tail"))
+
+    one_gap = F.when(end - start <= 1, pattern(F.lit(None).cast("string")))
+    two_gaps = [
+        F.when(start + front <= end - back, pattern(piece(start + front, end - back)))
+        for front in (0, 1)
+        for back in (0, 1)
+    ]
+    # Where one word only inserts into the other, the backward fork can lie before the forward one.
+    ends = F.array_union("backward", F.sequence(start, start + _MAX_DISTANCE))
+    return (
+        words.withColumn("start", F.explode("forward"))
+        .withColumn("end", F.explode(ends))
+        .where(end.between(start, F.length("word")))
+        .select("word", "count", F.explode(F.array(one_gap, *two_gaps)).alias("pattern"))
+        .where(F.col("pattern").isNotNull())
     )
-    pairs = salted_join(sought, offered, ["length", "part", "third"], ["word"])
-    return pairs.select("word", "count", "suggestion", "suggestion_count")

@@ -11,7 +11,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from weekledger.plans import accounts, audits, jobs, loads, models, previews, reports, streams, usage
+from weekledger.plans import (
+    accounts,
+    audits,
+    jobs,
+    loads,
+    models,
+    previews,
+    reports,
+    streams,
+    usage,
+)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

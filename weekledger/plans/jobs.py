@@ -8,9 +8,7 @@ from weekledger.period import ReportPeriod
 from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 
 
-def job_summary(
-    spark: SparkSession, source: Source
-) -> DataFrame:
+def job_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Write one row per job with its account, span, last status, errors and transformed lines."""
     inputs = Inputs(spark, source)
     rows = jobs.summarise_jobs(inputs.events, inputs.agent_loc)
@@ -58,9 +56,7 @@ def peak_concurrent_jobs(
     return jobs.peak_concurrency(Inputs(spark, source).raw_events, period)
 
 
-def job_status_history(
-    spark: SparkSession, source: Source
-) -> DataFrame:
+def job_status_history(spark: SparkSession, source: Source) -> DataFrame:
     """Write each job's status periods with their valid-from and valid-to times."""
     inputs = Inputs(spark, source)
     return inputs.warehouse.publish("job_status_history", statuses.status_history(inputs.events))

@@ -21,23 +21,17 @@ def _land(feed: Feed, inputs: Inputs) -> DataFrame:
     return landing_outcomes(feed, inputs.warehouse)
 
 
-def land_raw_agent_events(
-    spark: SparkSession, source: Source
-) -> DataFrame:
+def land_raw_agent_events(spark: SparkSession, source: Source) -> DataFrame:
     """Land JSON event lines in the raw table or the quarantine, and show each line's outcome."""
     return _land(EVENT_FEED, Inputs(spark, source))
 
 
-def land_raw_agent_loc(
-    spark: SparkSession, source: Source
-) -> DataFrame:
+def land_raw_agent_loc(spark: SparkSession, source: Source) -> DataFrame:
     """Land CSV meter lines in the raw table or the quarantine, and show each line's outcome."""
     return _land(LOC_FEED, Inputs(spark, source))
 
 
-def agent_events_clean(
-    spark: SparkSession, source: Source
-) -> DataFrame:
+def agent_events_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Load the clean event table: standard spellings, dates and flags, and no redeliveries."""
     inputs = Inputs(spark, source)
     table = inputs.warehouse.clean_events
@@ -70,9 +64,7 @@ def agent_loc(spark: SparkSession, source: Source) -> DataFrame:
     return table.read().select(*schemas.AGENT_LOC.names)
 
 
-def agent_loc_upsert(
-    spark: SparkSession, source: Source
-) -> DataFrame:
+def agent_loc_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the latest readings into a copy of the stored table, and show each row's action."""
     inputs = Inputs(spark, source)
     table = inputs.warehouse.agent_loc
@@ -81,9 +73,7 @@ def agent_loc_upsert(
     return table.read().select(*schemas.AGENT_LOC.names, "action")
 
 
-def dim_calendar_extend(
-    spark: SparkSession, source: Source
-) -> DataFrame:
+def dim_calendar_extend(spark: SparkSession, source: Source) -> DataFrame:
     """Store the standard calendar, then widen it until it covers every event."""
     inputs = Inputs(spark, source)
     table = inputs.warehouse.calendar
@@ -93,10 +83,7 @@ def dim_calendar_extend(
 
 
 def warehouse_refresh(
-    spark: SparkSession,
-    source: Source,
-    *,
-    period: ReportPeriod = DEFAULT_PERIOD,
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Run every load from the landed files on, and write the weekly review."""
     inputs = Inputs(spark, source)

@@ -140,9 +140,7 @@ def weekly_review_by_agent_type(
     return decimals_as_doubles(periodic.review_by_agent_type(events, period))
 
 
-def event_detail_with_loc(
-    spark: SparkSession, source: Source
-) -> DataFrame:
+def event_detail_with_loc(spark: SparkSession, source: Source) -> DataFrame:
     """Write the drill-down table: each event with its week and its job's latest readings."""
     inputs = Inputs(spark, source)
     events = pin(inputs.events.select(*detail.EVENT_COLUMNS))

@@ -14,7 +14,8 @@ WITH cells AS (
     VALUES ('account_id', 20), ('job_id', 50), ('agent_id', 50), ('job_status', 50),
            ('agent_type', 50), ('job_event_name', 100), ('source_file', 255)
 )
-SELECT table_name, 'width' AS rule, column_names, count(*) FILTER (length(value) > width) AS violations
+SELECT table_name, 'width' AS rule, column_names,
+       count(*) FILTER (length(value) > width) AS violations
 FROM cells JOIN widths USING (column_names)
 GROUP BY ALL
 UNION ALL
@@ -24,12 +25,14 @@ WHERE column_names IN ('raw_event_id', 'raw_loc_id', 'event_timestamp', 'event_d
    OR (table_name = 'stored_agent_loc' AND column_names = 'metered_amount')
 GROUP BY ALL
 UNION ALL
-SELECT 'raw_agent_events', 'unique', 'raw_event_id', count(raw_event_id) - count(DISTINCT raw_event_id)
+SELECT 'raw_agent_events', 'unique', 'raw_event_id',
+       count(raw_event_id) - count(DISTINCT raw_event_id)
 FROM raw_agent_events
 UNION ALL
 SELECT 'raw_agent_loc', 'unique', 'raw_loc_id', count(raw_loc_id) - count(DISTINCT raw_loc_id)
 FROM raw_agent_loc
 UNION ALL
-SELECT 'stored_agent_loc', 'unique', 'job_id, agent_type', count(*) - count(DISTINCT (job_id, agent_type))
+SELECT 'stored_agent_loc', 'unique', 'job_id, agent_type',
+       count(*) - count(DISTINCT (job_id, agent_type))
 FROM stored_agent_loc
 WHERE job_id IS NOT NULL AND agent_type IS NOT NULL

@@ -8,7 +8,8 @@ WITH arrivals AS (
                                 * 0.000001)::BIGINT)) AS lags,
            count(*) FILTER (ingested_at < event_timestamp) AS from_future,
            count(*) FILTER (ingested_at >= event_timestamp::DATE
-                                           + (7 - dayofweek(event_timestamp))::INT) AS after_week_close
+                                           + (7 - dayofweek(event_timestamp))::INT)
+               AS after_week_close
     FROM arrivals
     WHERE ingested_at IS NOT NULL
     GROUP BY ALL

@@ -4,7 +4,8 @@ WITH numbered AS (
     FROM {{events}}
     WHERE job_id IS NOT NULL
 )
-SELECT job_id, attempt_no, min(event_timestamp) AS started_at, max(event_timestamp) AS last_event_at,
+SELECT job_id, attempt_no, min(event_timestamp) AS started_at,
+       max(event_timestamp) AS last_event_at,
        count(*) AS events,
        CASE WHEN bool_or(is_end) THEN 'completed' WHEN count(error) > 0 THEN 'errored'
             ELSE 'open' END AS outcome,

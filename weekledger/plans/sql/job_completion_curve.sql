@@ -1,5 +1,6 @@
 WITH known AS (
-    FROM raw_agent_events WHERE event_timestamp::DATE BETWEEN DATE '2020-01-01' AND DATE '2026-02-27'
+    FROM raw_agent_events
+    WHERE event_timestamp::DATE BETWEEN DATE '2020-01-01' AND DATE '2026-02-27'
 ), ages AS (
     WITH raw_agent_events AS (FROM known)
     SELECT agent_type, completed_at,

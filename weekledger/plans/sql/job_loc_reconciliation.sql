@@ -8,6 +8,7 @@ WITH logged AS (
 )
 SELECT job_id, CASE WHEN last_event_at IS NULL THEN 'no_events'
                     WHEN has_ended THEN 'unmetered' ELSE 'unfinished' END AS finding,
-       coalesce(events, 0) AS events, coalesce(readings, 0) AS readings, last_event_at, last_reading_at
+       coalesce(events, 0) AS events, coalesce(readings, 0) AS readings,
+       last_event_at, last_reading_at
 FROM logged FULL JOIN metered USING (job_id)
 WHERE job_id IS NOT NULL AND (has_ended IS TRUE) = (last_reading_at IS NULL)

@@ -1,5 +1,6 @@
 WITH events AS {{events}}, entries AS (
-    SELECT job_id, name[:-9] AS stage, min(event_timestamp) AS entered_at, min(week_start) AS week_start
+    SELECT job_id, name[:-9] AS stage, min(event_timestamp) AS entered_at,
+           min(week_start) AS week_start
     FROM events
     WHERE regexp_full_match(name, '\w+_started') AND NOT starts_with(name, 'job_')
       AND job_id IS NOT NULL

@@ -1,10 +1,12 @@
 WITH changes AS (
     SELECT *, job_status IS DISTINCT FROM
-              lag(job_status) OVER (PARTITION BY job_id ORDER BY event_timestamp, raw_event_id) AS opens
+              lag(job_status) OVER (PARTITION BY job_id ORDER BY event_timestamp, raw_event_id)
+              AS opens
     FROM {{events}}
     WHERE job_id IS NOT NULL AND job_status IS NOT NULL
 ), numbered AS (
-    SELECT *, (sum(opens::INT) OVER (PARTITION BY job_id ORDER BY event_timestamp, raw_event_id))::INT
+    SELECT *, (sum(opens::INT)
+               OVER (PARTITION BY job_id ORDER BY event_timestamp, raw_event_id))::INT
               AS period_no
     FROM changes
 )

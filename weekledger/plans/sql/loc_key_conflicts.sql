@@ -1,6 +1,9 @@
 WITH marked AS (
-    SELECT *, event_timestamp = max(event_timestamp) OVER (PARTITION BY job_id, agent_type) AS is_latest,
-           event_timestamp = max(event_timestamp) OVER (PARTITION BY job_id, spelling) AS is_candidate
+    SELECT *,
+           event_timestamp = max(event_timestamp) OVER (PARTITION BY job_id, agent_type)
+               AS is_latest,
+           event_timestamp = max(event_timestamp) OVER (PARTITION BY job_id, spelling)
+               AS is_candidate
     FROM {{readings}}
     WHERE job_id IS NOT NULL AND agent_type IS NOT NULL
 )

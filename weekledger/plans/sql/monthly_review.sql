@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT date_trunc('month', full_date)::DATE AS month_start,
-           count(DISTINCT job_id) FILTER (is_start) AS s, count(DISTINCT job_id) FILTER (is_end) AS c,
+           count(DISTINCT job_id) FILTER (is_start) AS s,
+           count(DISTINCT job_id) FILTER (is_end) AS c,
            count(DISTINCT account_id) AS a
     FROM {{days}} LEFT JOIN {{events}} ON event_date = full_date
     GROUP BY ALL

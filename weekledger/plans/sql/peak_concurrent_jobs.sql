@@ -10,7 +10,8 @@ WITH lives AS (
     GROUP BY instant
 )
 SELECT full_date,
-       (SELECT count(*) FROM lives WHERE full_date BETWEEN birth::DATE AND death::DATE) AS jobs_alive,
+       (SELECT count(*) FROM lives WHERE full_date BETWEEN birth::DATE AND death::DATE)
+           AS jobs_alive,
        max(alive) AS peak_jobs, first(instant ORDER BY alive DESC, instant) AS peak_at
 FROM {{report_days}} JOIN levels ON instant::DATE = full_date
 GROUP BY full_date

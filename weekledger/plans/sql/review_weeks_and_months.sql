@@ -11,7 +11,8 @@ WITH periods AS (
            unnest([week_start, date_trunc('month', event_date)::DATE]) AS seen_in
     FROM {{counted_ids}}
 )
-SELECT grain, period_start, metric_type, count(DISTINCT id) FILTER (seen_in = period_start) AS value,
+SELECT grain, period_start, metric_type,
+       count(DISTINCT id) FILTER (seen_in = period_start) AS value,
        count(DISTINCT id) FILTER (seen_in = year_before) AS last_year_value,
        round(1000 * (value - last_year_value) / nullif(last_year_value, 0)) / 10 AS yoy_pct
 FROM spine LEFT JOIN ids USING (grain, metric_type)

@@ -6,7 +6,8 @@ WITH series AS (
     FROM review_facts
 ), sums AS (
     SELECT *, if(metric_type = 'loc', 1000, 1) AS unit, lag(value) OVER by_week AS before,
-           if(metric_type = 'active_account', NULL, sum(value) OVER (by_week ROWS 3 PRECEDING)) AS four,
+           if(metric_type = 'active_account', NULL, sum(value) OVER (by_week ROWS 3 PRECEDING))
+               AS four,
            sum(value) OVER (by_week ROWS 7 PRECEDING) - four AS four_before,
            sum(value) OVER (PARTITION BY metric_type, year ORDER BY week_id) AS so_far
     FROM series

@@ -13,7 +13,8 @@ SELECT raw_event_id, account_id, job_id, agent_id, event_timestamp, event_date,
        if(type = 'transfomration', 'transformation', type) AS agent_type,
        event_date - dayofweek(event_date)::INT AS week_start,
        list_contains(['job_started', 'job start', 'started'], lower(job_event_name)) AS is_start,
-       list_contains(['job_finished', 'job complete', 'completed'], lower(job_event_name)) AS is_end,
+       list_contains(['job_finished', 'job complete', 'completed'], lower(job_event_name))
+           AS is_end,
        job_id IS NOT NULL AND agent_id IS NOT NULL AND name IS NOT NULL AS is_keyed,
        if(is_keyed, row_number() OVER (PARTITION BY event_timestamp, job_id, agent_id, name
                                        ORDER BY raw_event_id), 1) AS delivery_no

@@ -1,7 +1,8 @@
 WITH RECURSIVE uses AS (
     SELECT DISTINCT account_id, agent_id FROM raw_agent_events WHERE account_id IS NOT NULL
 ), links AS (
-    SELECT DISTINCT a.account_id AS one, b.account_id AS other FROM uses a JOIN uses b USING (agent_id)
+    SELECT DISTINCT a.account_id AS one, b.account_id AS other
+    FROM uses a JOIN uses b USING (agent_id)
 ), reached(account_id, other) AS (
     SELECT account_id, account_id FROM uses
     UNION

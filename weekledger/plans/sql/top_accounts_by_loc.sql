@@ -4,7 +4,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT week_start,
-       (row_number() OVER (PARTITION BY week_start ORDER BY lines DESC, account_id))::INT AS position,
+       (row_number() OVER (PARTITION BY week_start ORDER BY lines DESC, account_id))::INT
+           AS position,
        account_id, jobs, lines::DOUBLE AS loc_transformed,
        lines / nullif(sum(lines) OVER (PARTITION BY week_start), 0) AS share
 FROM totals

@@ -5,7 +5,8 @@ WITH facts AS (
 ), sums AS (
     SELECT *, lag(COLUMNS('^.$')) OVER by_week AS "before_\0",
            sum(COLUMNS('^.$')) OVER (by_week ROWS 3 PRECEDING) AS "four_\0",
-           sum(COLUMNS('^.$')) OVER (by_week ROWS BETWEEN 7 PRECEDING AND 4 PRECEDING) AS "prior_\0",
+           sum(COLUMNS('^.$')) OVER (by_week ROWS BETWEEN 7 PRECEDING AND 4 PRECEDING)
+               AS "prior_\0",
            sum(COLUMNS('^.$')) OVER in_year AS "year_\0",
            count(*) OVER (by_week ROWS 3 PRECEDING) AS four_rows, count(*) OVER in_year AS year_rows
     FROM facts

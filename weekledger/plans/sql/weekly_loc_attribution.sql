@@ -1,5 +1,6 @@
 WITH lines AS {{job_lines}},
-     per_event AS (SELECT week_start, job_id, metered_amount FROM {{events}} JOIN lines USING (job_id)),
+     per_event AS (SELECT week_start, job_id, metered_amount
+                   FROM {{events}} JOIN lines USING (job_id)),
      per_job AS (SELECT DISTINCT * FROM per_event)
 SELECT week_start,
        (SELECT count(*) FROM per_job j WHERE j.week_start = w.week_start) AS metered_jobs,

@@ -13,5 +13,6 @@ SELECT week_start, new.metric_type, new.n AS t1w, old.n AS last_year_t1w,
        round(1000 * (ytd - last_year_ytd) / nullif(last_year_ytd, 0)) / 10 AS ytd_pct
 FROM {{report_weeks}}
 JOIN counts new USING (week_start)
-JOIN (SELECT * REPLACE (week_start + 364 AS week_start) FROM counts) old USING (week_start, metric_type)
+JOIN (SELECT * REPLACE (week_start + 364 AS week_start) FROM counts) old
+    USING (week_start, metric_type)
 WINDOW in_year AS (PARTITION BY new.metric_type, year(week_start) ORDER BY week_start)

@@ -31,9 +31,7 @@ def weekly_loc_top_job(
     return decimals_as_doubles(usage.weekly_top_job(inputs.events, inputs.agent_loc, period))
 
 
-def account_monthly_loc(
-    spark: SparkSession, source: Source
-) -> DataFrame:
+def account_monthly_loc(spark: SparkSession, source: Source) -> DataFrame:
     """Write the monthly usage statement per account and agent type."""
     inputs = Inputs(spark, source)
     rows = decimals_as_doubles(usage.monthly_statement(inputs.events, inputs.agent_loc))

@@ -1,5 +1,6 @@
 """A folder convention that makes loads into plain Parquet safe to interrupt and to repeat."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from weekledger.sources.folders import finished_subfolders, literal
 
+_log = logging.getLogger(__name__)
+
 _LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace)\.([\w-]*)\.\w+", re.ASCII)
 
 
@@ -145,3 +148,4 @@ class Table:
         writer = typed.write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}")
+        _log.info("Stored %s/%s", self.path, folder)

@@ -7,7 +7,6 @@ from weekledger.operators.keyed import highest
 from weekledger.operators.ordered import running_count, slice_in_order
 from weekledger.operators.salting import salted_join
 from weekledger.sources.folders import literal
-from weekledger.sources.scratch import pin
 from weekledger.sources.table import Table
 
 _DELIVERY = ["arrived_at", "source_file"]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from weekledger.functions import dates
 from weekledger.operators.series import date_spine
-from weekledger.period import sunday_of
 from weekledger.sources import schemas
 from weekledger.sources.table import Table
 
@@ -36,7 +35,7 @@ def build_calendar(
 
     def weeks_back(weeks: int) -> Column:
         start = F.date_sub(sunday, 7 * weeks)
-        return F.when(start >= sunday_of(first), start)
+        return F.when(F.date_add(start, 6) >= F.lit(str(first)).cast("date"), start)
 
     last_week, four_weeks_ago, last_year = map(weeks_back, (1, 4, WEEKS_PER_YEAR))
     columns = {

@@ -101,7 +101,7 @@ def rows_per_day(rows: DataFrame, day: Column | str) -> dict[int, int]:
 
 
 def stored_on_days(table: Table, date_keys: Collection[int]) -> DataFrame:
-    """The clean table's events on the given days. Files of other days stay unread."""
+    """The clean table's events on the given days. Files of other months stay unopened."""
     months = {key // 100 for key in date_keys}
     return table.read().where(is_among("event_month", months) & is_among("date_key", date_keys))
 
