@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.building import cleaned, event, metered, raw_events, reading
 from tests.comparing import rows_of, sql_rows, values_of
-from weekledger.analytics import errors, ids, stages
+from weekledger.analytics import errors, stages
+from weekledger.audits import ids
 from weekledger.models import anomalies, causes
 from weekledger.period import ReportPeriod
 from weekledger.plans import models

@@ -27,6 +27,8 @@ EVENT_VERDICTS = {
     "": "malformed",
     "null": "malformed",
     "42": "malformed",
+    '""': "malformed",
+    "[" * 5000: "malformed",
     _json()[:-1]: "malformed",
     f"[{_json()}]": "malformed",
     f"{_json()} trailing": "malformed",
@@ -52,9 +54,11 @@ LOC_VERDICTS = {
     f"#j,g,analysis,{-LONG_MAX - 1},{NOON}": None,
     f"j,g,analysis,{'0' * 30}7,{NOON}": None,
     f',"",,"","{NOON}"': None,
+    f"\0j,g,analysis,5,{NOON}": None,
     None: "malformed",
     "": "malformed",
     "   ": "malformed",
+    "," * 30_000: "malformed",
     f"j,g,5,{NOON}": "malformed",
     f"j,g,analysis,5,{NOON},": "malformed",
     ",,,,": "bad_timestamp",
@@ -64,6 +68,7 @@ LOC_VERDICTS = {
     f"j,g,analysis,٥,{NOON}": "bad_amount",
     f"{'j' * 51},g,analysis,{LONG_MAX + 1},{NOON}": "bad_amount",
     f"j,g,{'t' * 51},5,{NOON}": "too_long",
+    '"' + ',""' * 30_000 + f'",g,analysis,5,{NOON}': "too_long",
 }
 
 

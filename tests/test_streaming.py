@@ -7,16 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import at, event, landed, line, raw_events, raw_loc, reading
+from tests.building import at, event, landed, line, raw_events, raw_loc, reading, write_inputs
 from tests.comparing import assert_same_rows, rows_of, run_sql, values_of
 from tests.interrupting import interrupt_write
 from weekledger.period import ReportPeriod
-from weekledger.plans import sql
+from weekledger.plans import sql, streams
 from weekledger.sources import schemas
 from weekledger.sources.inputs import read_input
 from weekledger.streaming import jobs, views
 from weekledger.streaming.facts import LiveFacts
-from weekledger.streaming.runner import read_arrivals, replay
+from weekledger.streaming.runner import StreamJob, read_arrivals, replay
 from weekledger.warehouse.events import compact_clean_events, load_clean_events
 from weekledger.warehouse.feeds import EVENT_FEED
 
@@ -43,10 +43,10 @@ def readings(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path / "readings", schemas.RAW_LOC)
 
 
-def _crash(start, table_name: str) -> None:
+def _crash(job: StreamJob, table_name: str) -> None:
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         with interrupt_write(table_name, after_it=True):
-            start().awaitTermination()
+            job.catch_up()
 
 
 def test_views_of_one_stream_survive_other_batches_and_compaction(spark, warehouse, messy_dir):
@@ -57,15 +57,15 @@ def test_views_of_one_stream_survive_other_batches_and_compaction(spark, warehou
         "stream_completion_deadlines": views.CompletionDeadlines,
     }
     live = [view(warehouse, compact_after=2) for view in statements.values()]
-    start = partial(jobs.start_event_stream, warehouse=warehouse, views=live)
-    replay({"raw_event_id": read_input(spark, messy_dir, "raw_agent_events")}, start, batches=4)
+    job = partial(jobs.event_stream, warehouse=warehouse, views=live)
+    replay({"raw_event_id": read_input(spark, messy_dir, "raw_agent_events")}, job, batches=4)
     for view, name in zip(live, statements):
         assert_same_rows(view.read(), run_sql(sql.statement(name), messy_dir))
 
 
 def test_a_batch_that_is_repeated_after_crashes_counts_once(spark, warehouse, events):
     view = views.LateArrivals(warehouse)
-    start = partial(jobs.start_event_stream, events.stream, warehouse, [view])
+    job = jobs.event_stream(events.stream, warehouse, [view])
     events.deliver(
         raw_events(
             spark,
@@ -75,8 +75,8 @@ def test_a_batch_that_is_repeated_after_crashes_counts_once(spark, warehouse, ev
         )
     )
     for table_name in ("agent_events_clean", "late_events", view.name):
-        _crash(start, table_name)
-    start().awaitTermination()
+        _crash(job, table_name)
+    job.catch_up()
     assert rows_of(view.read()) == [(date(2024, 1, 7), 1, 1, at("2024-01-14"))]
     assert values_of(view.late_events.read(), "raw_event_id") == [1]
 
@@ -86,7 +86,7 @@ def test_a_late_completion_corrects_an_earlier_miss(spark, warehouse, events):
 
     def after(*rows: dict) -> list[tuple]:
         events.deliver(raw_events(spark, *rows))
-        jobs.start_event_stream(events.stream, warehouse, [view]).awaitTermination()
+        jobs.event_stream(events.stream, warehouse, [view]).catch_up()
         return rows_of(view.read(), "raw_event_id", "seconds", "missed")
 
     starts = event("2024-01-31 11:59:59.9", "started"), event("2024-01-31 12:00", "started")
@@ -97,10 +97,10 @@ def test_a_late_completion_corrects_an_earlier_miss(spark, warehouse, events):
 
 def test_a_new_reading_corrects_every_week_of_its_job(spark, warehouse, events, readings):
     facts = LiveFacts(warehouse, compact_after=1)
-    start = partial(jobs.start_facts_stream, events.stream, readings.stream, facts)
+    job = jobs.facts_stream(events.stream, readings.stream, facts)
 
     def weekly() -> list[tuple]:
-        start().awaitTermination()
+        job.catch_up()
         reported = facts.read(ReportPeriod(date(2024, 1, 21)))
         return rows_of(reported, "week_id", "jobs_started", "loc_transformed")
 
@@ -112,7 +112,7 @@ def test_a_new_reading_corrects_every_week_of_its_job(spark, warehouse, events,
     events.deliver(raw_events(spark, event("2024-01-09", "started", raw_event_id=3)))
     readings.deliver(raw_loc(spark, reading("2024-03-01", 25, raw_loc_id=2)))
     for table_name in ("live_agent_loc", "live_weekly_facts"):
-        _crash(start, table_name)
+        _crash(job, table_name)
     assert weekly() == [(202401, 1, 50), (202402, 0, 25)]
 
 
@@ -121,7 +121,7 @@ def test_an_older_reading_that_comes_late_changes_nothing(spark, warehouse, read
     for number, (day, agent) in enumerate([(2, None), (3, "g2"), (1, "g3")]):
         arrival = reading(f"2024-01-0{day}", day, agent_id=agent, raw_loc_id=number)
         readings.deliver(raw_loc(spark, arrival))
-        jobs.start_loc_stream(readings.stream, latest).awaitTermination()
+        jobs.loc_stream(readings.stream, latest).catch_up()
     assert rows_of(latest.read(), "agent_id", "metered_amount") == [(None, 3)]
 
 
@@ -129,9 +129,9 @@ def test_bad_lines_are_quarantined_once_and_stop_nothing(spark, warehouse, tmp_p
     lines = Inbox(spark, tmp_path / "lines", schemas.LANDED_LINES)
     # The cut-off line is made up for the test.
     lines.deliver(landed(spark, line('{"job_'), line('{"event_timestamp": "2024-01-08 09:00:00"}')))
-    start = partial(jobs.start_landing_stream, lines.stream, warehouse)
-    _crash(start, "quarantined_events")
-    start().awaitTermination()
+    job = jobs.landing_stream(lines.stream, warehouse)
+    _crash(job, "quarantined_events")
+    job.catch_up()
     assert values_of(warehouse.quarantine(EVENT_FEED).read(), "reject_reason") == ["malformed"]
     assert values_of(warehouse.clean_events.read(), "raw_event_id") == [2]
 
@@ -148,11 +148,29 @@ def test_a_view_follows_batch_loads_and_may_be_added_late(spark, warehouse):
 
 
 def test_the_load_monitor_keeps_its_state_through_a_crash(spark, warehouse, events, readings):
-    start = partial(jobs.start_load_monitor, events.stream, readings.stream, warehouse)
+    job = jobs.load_monitor(events.stream, readings.stream, warehouse)
     arrival = raw_events(spark, event("2024-01-08", ingested="2024-01-20"))
     events.deliver(arrival)
-    _crash(start, "live_load_counts")
+    _crash(job, "live_load_counts")
     events.deliver(arrival)
-    start().awaitTermination()
+    job.catch_up()
     counts = warehouse.load_counts.read()
     assert rows_of(counts, "feed", "raw_rows", "after_week_close") == [("events", 2, 2)]
+
+
+def test_a_running_job_picks_up_what_arrives(spark, warehouse, events):
+    query = jobs.event_stream(events.stream, warehouse).start(every="100 milliseconds")
+    try:
+        events.deliver(raw_events(spark, event("2024-01-08")))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.clean_events.read().count() == 1
+
+
+def test_backfilling_twice_stores_nothing_twice(spark, warehouse):
+    lines = [line(None), line('{"event_timestamp": "2024-01-08 09:00:00"}')]
+    write_inputs(warehouse.input_dir, landed_event_lines=lines)
+    for _ in range(2):
+        assert streams.stream_landed_events(spark, warehouse).count() == 1
+    assert warehouse.quarantine(EVENT_FEED).read().count() == 1

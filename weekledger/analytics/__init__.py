@@ -1 +1 @@
-"""Analyses of accounts, jobs, errors, usage and data quality behind the review."""
+"""Analyses of accounts, jobs, errors and usage that explain the review's figures."""

@@ -14,7 +14,7 @@ from weekledger.refresh import refresh_warehouse
 from weekledger.session import build_session
 from weekledger.sources import schemas
 from weekledger.streaming.facts import LiveFacts
-from weekledger.streaming.jobs import start_facts_stream
+from weekledger.streaming.jobs import facts_stream
 from weekledger.streaming.runner import read_arrivals
 from weekledger.warehouse.events import compact_clean_events
 from weekledger.warehouse.layout import Warehouse
@@ -54,7 +54,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     facts = LiveFacts(_warehouse(spark, args))
     events = read_arrivals(spark, args.events, schemas.RAW_EVENTS, args.batch_bytes)
     readings = read_arrivals(spark, args.loc, schemas.RAW_LOC, args.batch_bytes)
-    start_facts_stream(events, readings, facts, args.every).awaitTermination()
+    job = facts_stream(events, readings, facts)
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        job.catch_up()
     return facts.read(_period(args))
 
 

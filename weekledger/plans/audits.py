@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekledger.analytics import constraints, deliveries, ids, values
+from weekledger.audits import constraints, deliveries, ids, values
 from weekledger.period import ReportPeriod
 from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
 from weekledger.warehouse.feeds import EVENT_FEED, FEEDS, LOC_FEED

@@ -1,5 +1,6 @@
 """Plans that backfill a streaming job from an input table and return the table that it keeps."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +13,33 @@ from weekledger.streaming import jobs, views
 from weekledger.streaming.facts import LiveFacts
 from weekledger.streaming.runner import replay
 from weekledger.warehouse.feeds import EVENT_FEED
+from weekledger.warehouse.layout import Warehouse
 
 
 def _backfilled(view_type: type[views.EventView], inputs: Inputs) -> DataFrame:
     view = view_type(inputs.warehouse)
-    start = partial(jobs.start_event_stream, warehouse=inputs.warehouse, views=[view])
-    replay({"raw_event_id": inputs.raw_events}, start)
+    job = partial(jobs.event_stream, warehouse=inputs.warehouse, views=[view])
+    replay({"raw_event_id": inputs.raw_events}, job)
     return view.read()
 
 
 def stream_landed_events(spark: SparkSession, source: Source) -> DataFrame:
-    """Stream landed event lines through validation and cleaning into the clean table."""
+    """Stream landed event lines through validation and cleaning into the clean table.
+
+    Given only an input folder, it starts from nothing and leaves that folder's raw table aside.
+    """
     inputs = Inputs(spark, source)
-    start = partial(jobs.start_landing_stream, warehouse=inputs.warehouse)
-    replay({"line_id": inputs.lines(EVENT_FEED)}, start)
-    return inputs.warehouse.clean_events.read().select(*schemas.CLEAN_EVENTS.names)
+    is_kept = isinstance(source, Warehouse)
+    warehouse = source if is_kept else replace(inputs.warehouse, input_dir=None)
+    replay({"line_id": inputs.lines(EVENT_FEED)}, partial(jobs.landing_stream, warehouse=warehouse))
+    return warehouse.clean_events.read().select(*schemas.CLEAN_EVENTS.names)
 
 
 def stream_events_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Stream raw events into the clean table, dropping redeliveries however late they come."""
     inputs = Inputs(spark, source)
-    start = partial(jobs.start_event_stream, warehouse=inputs.warehouse)
-    replay({"raw_event_id": inputs.raw_events}, start)
+    job = partial(jobs.event_stream, warehouse=inputs.warehouse)
+    replay({"raw_event_id": inputs.raw_events}, job)
     return inputs.warehouse.clean_events.read().select(*schemas.CLEAN_EVENTS.names)
 
 
@@ -41,7 +47,7 @@ def stream_loc_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Stream readings into the latest metered amount per job and agent type."""
     inputs = Inputs(spark, source)
     readings = views.LatestReadings(inputs.warehouse)
-    replay({"raw_loc_id": inputs.raw_loc}, partial(jobs.start_loc_stream, readings=readings))
+    replay({"raw_loc_id": inputs.raw_loc}, partial(jobs.loc_stream, readings=readings))
     return readings.read()
 
 
@@ -52,7 +58,7 @@ def stream_weekly_facts(
     inputs = Inputs(spark, source)
     facts = LiveFacts(inputs.warehouse)
     tables = {"raw_event_id": inputs.raw_events, "raw_loc_id": inputs.raw_loc}
-    replay(tables, partial(jobs.start_facts_stream, facts=facts))
+    replay(tables, partial(jobs.facts_stream, facts=facts))
     return decimals_as_doubles(facts.read(period).drop("week_start"))
 
 
@@ -80,5 +86,5 @@ def stream_load_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Stream both feeds into daily counts of loaded, jobless, early and late rows."""
     inputs = Inputs(spark, source)
     tables = {"raw_event_id": inputs.raw_events, "raw_loc_id": inputs.raw_loc}
-    replay(tables, partial(jobs.start_load_monitor, warehouse=inputs.warehouse))
+    replay(tables, partial(jobs.load_monitor, warehouse=inputs.warehouse))
     return inputs.warehouse.load_counts.read()

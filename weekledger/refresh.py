@@ -11,7 +11,7 @@ from weekledger.reports.review import in_report_order, weekly_review
 from weekledger.sources.folders import exists
 from weekledger.sources.inputs import STORED_LOC_TABLE, has_input, read_input
 from weekledger.warehouse.calendar import load_calendar
-from weekledger.warehouse.events import load_clean_events
+from weekledger.warehouse.events import load_new_events
 from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED
 from weekledger.warehouse.landing import land_feed
 from weekledger.warehouse.layout import Warehouse
@@ -46,9 +46,7 @@ def refresh_warehouse(
 
 def _refresh_events(warehouse: Warehouse) -> None:
     land_feed(EVENT_FEED, warehouse)
-    new, label = warehouse.clean_events.unseen(warehouse.raw_rows(EVENT_FEED), "raw_event_id")
-    if label:
-        load_clean_events(new, warehouse.clean_events, label)
+    load_new_events(warehouse.raw_rows(EVENT_FEED), warehouse.clean_events)
 
 
 def _refresh_readings(warehouse: Warehouse) -> None:

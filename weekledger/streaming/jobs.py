@@ -1,75 +1,57 @@
 """The streaming jobs. Each keeps its checkpoint in the warehouse folder that it fills.
 
-A job ends when it has caught up with its input, unless `every` names an interval to keep running.
-Three of them write the clean event table, so run only one of those at a time per warehouse.
+A table has one writer at a time, so of the three jobs that fill the clean event table, and the
+batch refresh, only one may be running per warehouse.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from weekledger.sources.scratch import cached
 from weekledger.streaming.facts import LiveFacts
 from weekledger.streaming.monitor import load_counts
-from weekledger.streaming.runner import start_batches
+from weekledger.streaming.runner import StreamJob
 from weekledger.streaming.views import EventView, LatestReadings
-from weekledger.warehouse.events import load_clean_events
-from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED, is_accepted, judge_lines
+from weekledger.warehouse.events import load_clean_events, load_new_events
+from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED
+from weekledger.warehouse.landing import land_lines
 from weekledger.warehouse.layout import Warehouse
 
 
-def start_event_stream(
-    raw_events: DataFrame,
-    warehouse: Warehouse,
-    views: Sequence[EventView] = (),
-    every: str | None = None,
-) -> StreamingQuery:
+def event_stream(
+    raw_events: DataFrame, warehouse: Warehouse, views: Sequence[EventView] = ()
+) -> StreamJob:
     """Insert absent events into the clean table, and keep the `views` of that table current."""
 
     def handle(batch: DataFrame, label: str) -> None:
         load_clean_events(batch, warehouse.clean_events, label)
-        for view in views:
-            view.catch_up()
+        _catch_up(views)
 
-    return start_batches(raw_events, handle, _checkpoint_dir(warehouse, "events"), every)
+    return StreamJob(raw_events, handle, _checkpoint_dir(warehouse, "events"))
 
 
-def start_landing_stream(
-    event_lines: DataFrame,
-    warehouse: Warehouse,
-    views: Sequence[EventView] = (),
-    every: str | None = None,
-) -> StreamingQuery:
-    """Like the event stream, but from landed lines: bad ones are quarantined on the way.
+def landing_stream(
+    event_lines: DataFrame, warehouse: Warehouse, views: Sequence[EventView] = ()
+) -> StreamJob:
+    """Like the event stream, but from lines, which first go to the raw table or the quarantine."""
 
-    A line's id serves as its event's `raw_event_id`.
-    """
+    def handle(batch: DataFrame, _label: str) -> None:
+        land_lines(batch, EVENT_FEED, warehouse)
+        load_new_events(warehouse.raw_rows(EVENT_FEED), warehouse.clean_events)
+        _catch_up(views)
 
-    def handle(batch: DataFrame, label: str) -> None:
-        with cached(judge_lines(batch, EVENT_FEED)) as judged:
-            warehouse.quarantine(EVENT_FEED).append(judged.where(~is_accepted()), label)
-            accepted = judged.where(is_accepted()).withColumnRenamed("line_id", EVENT_FEED.raw_id)
-            raw = accepted.select(*EVENT_FEED.raw_schema.names)
-            load_clean_events(raw, warehouse.clean_events, label)
-        for view in views:
-            view.catch_up()
-
-    return start_batches(event_lines, handle, _checkpoint_dir(warehouse, "landing"), every)
+    return StreamJob(event_lines, handle, _checkpoint_dir(warehouse, "landing"))
 
 
-def start_loc_stream(
-    raw_loc: DataFrame, readings: LatestReadings, every: str | None = None
-) -> StreamingQuery:
+def loc_stream(raw_loc: DataFrame, readings: LatestReadings) -> StreamJob:
     """Keep each meter's latest amount current. Repeated or older readings change nothing."""
-    checkpoint_dir = _checkpoint_dir(readings.warehouse, "loc")
-    return start_batches(raw_loc, readings.update, checkpoint_dir, every)
+    return StreamJob(raw_loc, readings.update, _checkpoint_dir(readings.warehouse, "loc"))
 
 
-def start_facts_stream(
-    raw_events: DataFrame, raw_loc: DataFrame, facts: LiveFacts, every: str | None = None
-) -> StreamingQuery:
+def facts_stream(
+    raw_events: DataFrame, raw_loc: DataFrame, facts: LiveFacts, views: Sequence[EventView] = ()
+) -> StreamJob:
     """Keep the weekly facts current from both feeds, in one query so that they have one writer."""
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -78,23 +60,27 @@ def start_facts_stream(
         load_clean_events(events, facts.warehouse.clean_events, label)
         facts.readings.update(batch.where(~is_event).select(*raw_loc.columns), label)
         facts.catch_up()
+        _catch_up(views)
 
     both = raw_events.withColumn("is_event", F.lit(True)).unionByName(
         raw_loc.withColumn("is_event", F.lit(False)), allowMissingColumns=True
     )
-    return start_batches(both, handle, _checkpoint_dir(facts.warehouse, "facts"), every)
+    return StreamJob(both, handle, _checkpoint_dir(facts.warehouse, "facts"))
 
 
-def start_load_monitor(
-    raw_events: DataFrame, raw_loc: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+def load_monitor(raw_events: DataFrame, raw_loc: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the daily load counts current. This job can run beside any of the others."""
 
     def handle(all_counts: DataFrame, _label: str) -> None:
         warehouse.load_counts.replace(all_counts)
 
     counts = load_counts({EVENT_FEED.name: raw_events, LOC_FEED.name: raw_loc})
-    return start_batches(counts, handle, _checkpoint_dir(warehouse, "monitor"), every, "complete")
+    return StreamJob(counts, handle, _checkpoint_dir(warehouse, "monitor"), "complete")
+
+
+def _catch_up(views: Sequence[EventView]) -> None:
+    for view in views:
+        view.catch_up()
 
 
 def _checkpoint_dir(warehouse: Warehouse, job: str) -> str:

@@ -1,10 +1,11 @@
 """Running a handler on each micro-batch of a stream, and replaying stored tables as streams."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from weekledger.sources.scratch import scratch_folder, scratch_scope
@@ -22,49 +23,59 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    checkpoint_dir: str,
-    every: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call `handle(rows, label)` for each micro-batch.
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream, and the `handle(rows, label)` to call for each of its micro-batches.
 
     After a stop, Spark repeats the unfinished batch with the same rows and the same label. A
-    handler that labels its loads with it therefore applies each batch exactly once. The query
-    ends when it has caught up, unless `every` names an interval such as "1 minute".
+    handler that labels its loads with it therefore applies each batch exactly once.
     """
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope(rows.sparkSession):
-            handle(rows, f"{query_id}-{batch_id}")
+    stream: DataFrame
+    handle: Callable[[DataFrame, str], None]
+    checkpoint_dir: str
+    output_mode: str = "append"
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.outputMode(output_mode).trigger(**trigger).start()
+    def start(self, every: str) -> StreamingQuery:
+        """Keep running in the background, at an interval such as "1 minute"."""
+        return self._writer().trigger(processingTime=every).start()
+
+    def catch_up(self) -> None:
+        """Work off everything that has arrived, and return."""
+        self._writer().trigger(availableNow=True).start().awaitTermination()
+
+    def _writer(self) -> DataStreamWriter:
+        writer = self.stream.writeStream.option("checkpointLocation", self.checkpoint_dir)
+        return writer.outputMode(self.output_mode).foreachBatch(self._on_batch)
+
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope(spark):
+            self.handle(rows, f"{query_id}-{batch_id}")
 
 
 def replay(
     tables_by_id: Mapping[str, DataFrame],
-    start: Callable[..., StreamingQuery],
+    job_for: Callable[..., StreamJob],
     batches: int = REPLAY_BATCHES,
 ) -> None:
     """Backfill a streaming job from stored tables, each in the order of its id column.
 
-    `start` gets one stream per table and must start a query that ends when it has caught up. It
-    is called once per batch, so every batch but the first resumes from the checkpoint.
+    `job_for` gets one stream per table. The backfill has a checkpoint of its own, from which it
+    resumes for each batch, and leaves that of the live job alone.
     """
-    feeds = [
-        (table, _id_ranges(table, id_column, batches), scratch_folder(table.sparkSession))
+    spark = next(iter(tables_by_id.values())).sparkSession
+    inboxes = {
+        scratch_folder(spark): _id_ranges(table, id_column, batches)
         for id_column, table in tables_by_id.items()
-    ]
-    streams = [read_arrivals(table.sparkSession, inbox, table.schema) for table, _, inbox in feeds]
+    }
+    streams = [read_arrivals(spark, inbox, parts[0].schema) for inbox, parts in inboxes.items()]
+    job = replace(job_for(*streams), checkpoint_dir=scratch_folder(spark))
     for batch in range(batches):
-        for _, ranges, inbox in feeds:
-            ranges[batch].write.mode("append").parquet(inbox)
-        start(*streams).awaitTermination()
+        for inbox, parts in inboxes.items():
+            parts[batch].write.mode("append").parquet(inbox)
+        job.catch_up()
 
 
 def _id_ranges(table: DataFrame, id_column: str, count: int) -> list[DataFrame]:

@@ -72,6 +72,13 @@ def load_clean_events(raw: DataFrame, table: Table, label: str = "") -> None:
     table.append(_clustered(by_month), label)
 
 
+def load_new_events(raw: DataFrame, table: Table) -> None:
+    """Load only those rows that the whole raw table has gained since the last such call."""
+    new, label = table.unseen(raw, "raw_event_id")
+    if label:
+        load_clean_events(new, table, label)
+
+
 def compact_clean_events(table: Table) -> None:
     """Rewrite the clean table's many small loads as one, with few large files per month."""
     table.compact(_clustered(table.read()))

@@ -15,7 +15,8 @@ REJECT_REASONS = ("malformed", "bad_timestamp", "bad_amount", "too_long")
 _TIMESTAMP_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _AMOUNT_FORMAT = r"\A-?\d+\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_DOUBLED_QUOTES_CSV = {"escape": '"', "columnNameOfCorruptRecord": "_corrupt"}
+_DOUBLED_QUOTES_CSV = {"escape": '"'}
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
 def _all_text(fields: Sequence[str]) -> StructType:
@@ -36,10 +37,13 @@ def _parse_json(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _parse_csv(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add `record`: the line's fields as text, or null unless it has just as many."""
-    parsed = F.from_csv("line", _all_text([*fields, "_corrupt"]).toDDL(), _DOUBLED_QUOTES_CSV)
-    is_whole = (F.col("line") != "") & F.col("parsed._corrupt").isNull()
-    return _with_parsed(lines, parsed).withColumn("record", F.when(is_whole, F.col("parsed")))
+    """Add `record`: the line's fields as text, or null unless it has just as many.
+
+    The fields are counted first, because Spark's parser fails on a line with very many of them.
+    """
+    is_whole = F.col("line").rlike(rf"\A{','.join([_CSV_FIELD] * len(fields))}\z")
+    parsed = F.from_csv("line", _all_text(fields).toDDL(), _DOUBLED_QUOTES_CSV)
+    return _with_parsed(lines, F.when(is_whole, parsed)).withColumnRenamed("parsed", "record")
 
 
 def _with_parsed(lines: DataFrame, parsed: Column) -> DataFrame:

@@ -25,7 +25,7 @@ def land_feed(feed: Feed, warehouse: Warehouse) -> None:
 def land_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     """Store every line that isn't stored yet, so a rerun or a restart lands no line twice.
 
-    Accepted rows get raw ids above all earlier ones, in the order of their line ids.
+    Accepted rows take their line ids as raw ids, shifted up if need be to follow all earlier ones.
     """
     first_line_id = lines.agg(F.min("line_id")).first()[0]
     if first_line_id is None:
@@ -34,7 +34,9 @@ def land_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     stored = landed.read().select("line_id").union(quarantine.read().select("line_id"))
     new = lines.join(stored.where(F.col("line_id") >= first_line_id), "line_id", "left_anti")
 
-    raw_id = F.col("line_id") - first_line_id + (_last_raw_id(feed, warehouse) or 0) + 1
+    last_raw_id = _last_raw_id(feed, warehouse)
+    first_raw_id = first_line_id if last_raw_id is None else max(first_line_id, last_raw_id + 1)
+    raw_id = F.col("line_id") + (first_raw_id - first_line_id)
     text_if_rejected = F.when(~is_accepted(), F.col("line"))
     with cached(judge_lines(new, feed).withColumn("line", text_if_rejected)) as judged:
         landed.append(judged.where(is_accepted()).withColumn(feed.raw_id, raw_id))
