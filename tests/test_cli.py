@@ -32,9 +32,9 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     assert [name for name, _purpose in listed] == list(all_plans())
 
 
-def test_a_plan_needs_a_source():
-    with pytest.raises(SystemExit):
-        main(["run", "weekly_review"])
+def test_a_mistyped_warehouse_gives_no_report(run, warehouse):
+    with pytest.raises(FileNotFoundError, match="warehouse"):
+        run("run", "weekly_review", "--input", warehouse.input_dir, "--warehouse", warehouse.folder)
 
 
 def test_a_plan_runs_straight_on_an_input_folder(run, tmp_path):
@@ -45,8 +45,8 @@ def test_a_plan_runs_straight_on_an_input_folder(run, tmp_path):
 
 def test_a_refreshed_warehouse_answers_plans_and_sql(run, warehouse):
     write_inputs(warehouse.input_dir, raw_agent_events=EVENTS, raw_agent_loc=READINGS)
-    stored = ("--warehouse", warehouse.folder)
-    assert len(run("refresh", "--input", warehouse.input_dir, *stored)) == 4
+    stored = ("--input", warehouse.input_dir, "--warehouse", warehouse.folder)
+    assert len(run("refresh", *stored)) == 4
     assert len(run("compact", *stored)) == 1
     assert [job["events"] for job in run("run", "job_summary", *stored)] == [2]
     query = "SELECT DISTINCT week_id FROM agent_events_clean JOIN dim_calendar USING (date_key)"

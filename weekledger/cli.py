@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from weekledger.plans import all_plans
 from weekledger.refresh import refresh_warehouse
 from weekledger.session import build_session
 from weekledger.sources import schemas
+from weekledger.sources.folders import require_folder
 from weekledger.streaming.facts import LiveFacts
 from weekledger.streaming.jobs import facts_stream
 from weekledger.streaming.runner import read_arrivals
@@ -24,14 +25,11 @@ _OUTPUT_FORMATS = {"parquet": {}, "orc": {}, "json": {}, "csv": {"header": "true
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    parser = _parser()
-    args = parser.parse_args(arguments)
+    args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, plan in all_plans().items():
             print(f"{name:32} {inspect.getdoc(plan).splitlines()[0]}")
         return
-    if not (args.input or args.warehouse):
-        parser.error("give --input, --warehouse or both")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("weekledger").setLevel(logging.INFO)
     _deliver(args.action(build_session(args.master), args), args)
@@ -46,12 +44,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one plan on a warehouse, or straight on an input folder."""
     plan = all_plans()[args.plan]
     dates = {"period": _period(args)} if "period" in inspect.signature(plan).parameters else {}
-    return plan(spark, _warehouse(spark, args) if args.warehouse else args.input, **dates)
+    return plan(spark, _existing_warehouse(spark, args) if args.warehouse else args.input, **dates)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep the clean events, latest readings and weekly facts current from arriving raw rows."""
-    facts = LiveFacts(_warehouse(spark, args))
+    facts = LiveFacts(Warehouse(spark, args.warehouse))
     events = read_arrivals(spark, args.events, schemas.RAW_EVENTS, args.batch_bytes)
     readings = read_arrivals(spark, args.loc, schemas.RAW_LOC, args.batch_bytes)
     job = facts_stream(events, readings, facts)
@@ -64,18 +62,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse's tables."""
-    _warehouse(spark, args).create_views()
+    _existing_warehouse(spark, args).create_views()
     return spark.sql(args.statement)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite the clean events in large files, and list the folders that may then be expired."""
-    table = _warehouse(spark, args).clean_events
+    table = _existing_warehouse(spark, args).clean_events
     compact_clean_events(table)
     return spark.createDataFrame([(path,) for path in table.superseded_folders()], "folder string")
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """A mistyped folder would pass for an empty one, and give reports full of zeros."""
+    for folder in filter(None, (args.warehouse, args.input)):
+        require_folder(spark, folder)
     return Warehouse(spark, args.warehouse, args.input)
 
 
@@ -95,15 +96,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the plans.")
 
-    def command(name: str, action, required: Sequence[str]) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, required: Sequence[str]) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         _add_shared_options(sub, required)
         return sub
 
     command("refresh", _refresh, ["input", "warehouse"])
-    command("run", _run, []).add_argument("plan", choices=all_plans(), metavar="PLAN")
-    command("sql", _sql, ["warehouse"]).add_argument("statement")
+    command("run", _run, ["input"]).add_argument("plan", choices=all_plans(), metavar="PLAN")
+    command("sql", _sql, ["input", "warehouse"]).add_argument("statement")
     command("compact", _compact, ["warehouse"])
     stream = command("stream", _stream, ["warehouse"]).add_argument
     stream("--events", required=True, help="folder in which Parquet files of raw events appear")

@@ -24,11 +24,11 @@ def absorption_chances(
     """
     steps = _as_probabilities(moves.where(F.col("source") != goal))
     substituted = []
-    while steps.select("source").distinct().count() > max_matrix_states:
+    while (states := _sources_if_few(steps, max_matrix_states)) is None:
         exits, steps = _substitute(steps, _least_connected(steps))
         substituted.append(exits)
 
-    chances = _solve(steps, goal)
+    chances = _solve(steps, [*states, goal], goal)
     for exits in reversed(substituted):
         known = chances.withColumnRenamed("state", "target")
         expected = F.sum(F.col("weight") * F.coalesce("chance", F.lit(0.0))).alias("chance")
@@ -47,6 +47,12 @@ def _as_probabilities(moves: DataFrame) -> DataFrame:
     return pin(salted_join(steps, totals, ["source"], ["target"]).select("source", "target", share))
 
 
+def _sources_if_few(steps: DataFrame, most: int) -> list[str] | None:
+    """All states that are left by a step, or None if there are more than `most`."""
+    found = steps.select("source").distinct().take(most + 1)
+    return sorted(row.source for row in found) if len(found) <= most else None
+
+
 def _least_connected(steps: DataFrame) -> DataFrame:
     """The states with fewer paths through them than all their neighbours. No two are adjacent."""
     ends = steps.unpivot([], ["source", "target"], "end", "state")
@@ -80,15 +86,12 @@ def _substitute(steps: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFra
     return exits, _as_probabilities(rerouted)
 
 
-def _solve(steps: DataFrame, goal: str) -> DataFrame:
+def _solve(steps: DataFrame, states: list[str], goal: str) -> DataFrame:
     """Solve the equations of a checked, small number of states directly."""
-    rows = steps.collect()
-    states = [*sorted({row.source for row in rows}), goal]
     index = {state: position for position, state in enumerate(states)}
     matrix = np.zeros((len(states), len(states)))
-    for row in rows:
-        if row.target in index:
-            matrix[index[row.source], index[row.target]] = row.weight
+    for step in steps.where(F.col("target").isin(states)).collect():
+        matrix[index[step.source], index[step.target]] = step.weight
 
     # States with no path to the goal stay out of the equations, so that they get exactly 0.
     is_goal = np.arange(len(states)) == index[goal]

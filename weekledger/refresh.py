@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekledger.period import ReportPeriod
 from weekledger.reports.facts import weekly_facts
 from weekledger.reports.review import in_report_order, weekly_review
-from weekledger.sources.folders import exists
+from weekledger.sources.folders import require_folder
 from weekledger.sources.inputs import STORED_LOC_TABLE, has_input, read_input
 from weekledger.warehouse.calendar import load_calendar
 from weekledger.warehouse.events import load_new_events
@@ -28,8 +28,7 @@ def refresh_warehouse(
     Every load is all-or-nothing and skips what is stored, so after a stop at any point the same
     call finishes the work. The period defaults to all completed weeks as of today.
     """
-    if not exists(spark, input_dir):
-        raise FileNotFoundError(f"No input folder at {input_dir}")
+    require_folder(spark, input_dir)
     warehouse = Warehouse(spark, warehouse_dir, input_dir)
 
     # The branches share no table, so the small ones run in the gaps of the large one.

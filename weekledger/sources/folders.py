@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Raise `FileNotFoundError` unless there is something at `path`."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No folder at {path}")
+
+
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders under `path` that a Spark write has marked as successful."""
     file_system, markers = locate(spark, f"{literal(path)}/*/_SUCCESS")
