@@ -7,23 +7,23 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from weekledger.plans.sql import with_subqueries
+from weekledger.plans.sql import statement
 from weekledger.sources.inputs import INPUT_SCHEMAS
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement with the folder's input tables as views."""
+def run_sql(name: str, data_dir: str) -> pa.Table:
+    """Run the library's named statement with the folder's input tables as views."""
     with duckdb.connect() as database:
         for table in INPUT_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 database.read_parquet(str(path)).create_view(table)
-        return database.sql(sql).to_arrow_table()
+        return database.sql(statement(name)).to_arrow_table()
 
 
-def sql_rows(sql: str, data_dir: str) -> list[tuple]:
-    """The rows of a statement that may name the library's statements as subqueries."""
-    return _tuples(run_sql(with_subqueries(sql), data_dir))
+def sql_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows of the named statement."""
+    return _tuples(run_sql(name, data_dir))
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

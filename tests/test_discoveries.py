@@ -58,8 +58,7 @@ def test_a_name_that_varies_is_masked(spark):
 def test_every_error_has_exactly_one_cause(spark, messy_dir):
     clusters = models.error_cause_clusters(spark, messy_dir)
     weekly = clusters.groupBy("week_start").agg(F.sum("errors"))
-    exact = "SELECT week_start, count(*) FROM {{events}} WHERE error IS NOT NULL GROUP BY ALL"
-    assert rows_of(weekly) == sorted(sql_rows(exact, messy_dir))
+    assert rows_of(weekly) == sql_rows("weekly_error_counts", messy_dir)
 
 
 def test_incidents_are_called_out_but_not_growth_weekends_holidays_or_rare_types(spark):

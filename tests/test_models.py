@@ -27,47 +27,24 @@ def events(spark, medium_dir):
     return Inputs(spark, medium_dir).events
 
 
-LABELS = {
-    "job_completion_model": """
-        SELECT job_id, started_at, (completed_at <= started_at + INTERVAL 168 HOUR) IS TRUE
-        FROM {{job_spans}} WHERE started_at::DATE BETWEEN '2025-07-01' AND '2026-02-20'
-    """,
-    "account_churn_model": """
-        SELECT account_id, min(ago) FILTER (ago > 0) AS idle, NOT bool_or(ago BETWEEN -27 AND 0)
-        FROM (SELECT account_id, DATE '2026-01-25' - event_date AS ago FROM {{events}})
-        WHERE account_id IS NOT NULL GROUP BY account_id HAVING idle <= 56
-    """,
-    "account_jobs_forecast": """
-        SELECT account_id, week_start, jobs_started,
-               avg(jobs_started) FILTER (week BETWEEN -4 AND -1) OVER account
-        FROM (SELECT *, (week_start - DATE '2026-01-25') // 7 AS week FROM {{account_week_starts}})
-        WINDOW account AS (PARTITION BY account_id)
-        QUALIFY week >= 0 AND sum(jobs_started) FILTER (week BETWEEN -8 AND -1) OVER account > 0
-    """,
-    "account_usage_segments": """
-        SELECT account_id, count(DISTINCT job_id), count(DISTINCT week_start),
-               count(error) / count(*)
-        FROM {{events}} WHERE account_id IS NOT NULL GROUP BY account_id
-    """,
-}
-
-
-@pytest.mark.parametrize("name", LABELS)
-def test_on_messy_logs_every_row_has_its_facts_and_a_prediction(spark, messy_dir, name):
-    rows = rows_of(getattr(models, name)(spark, messy_dir))
-    assert [row[:-1] for row in rows] == sorted(sql_rows(LABELS[name], messy_dir))
+@pytest.mark.parametrize(
+    ("plan", "facts"),
+    [
+        (models.job_completion_model, "job_outcomes"),
+        (models.account_churn_model, "account_outcomes"),
+        (models.account_jobs_forecast, "forecast_weeks"),
+        (models.account_usage_segments, "account_usage"),
+    ],
+)
+def test_on_messy_logs_every_row_has_its_facts_and_a_prediction(spark, messy_dir, plan, facts):
+    rows = rows_of(plan(spark, messy_dir))
+    assert [row[:-1] for row in rows] == sorted(sql_rows(facts, messy_dir))
     assert rows and all(0 <= row[-1] < float("inf") for row in rows)
 
 
 def test_job_scores_are_calibrated_and_beat_the_rate_of_the_agent_type(spark, large_dir):
-    by_type = """
-        SELECT job_id,
-               avg(done::INT) FILTER (started_at < '2025-06-24') OVER (PARTITION BY agent_type)
-        FROM (SELECT *, (completed_at <= started_at + INTERVAL 168 HOUR) IS TRUE AS done
-              FROM {{job_spans}})
-    """
     scored = models.job_completion_model(spark, large_dir).toArrow().to_pandas()
-    baseline = scored.job_id.map(dict(sql_rows(by_type, large_dir)))
+    baseline = scored.job_id.map(dict(sql_rows("completion_rate_by_type", large_dir)))
     baseline_auc = _auc(scored.completed, baseline.fillna(baseline.mean()))
     assert _auc(scored.completed, scored.probability) > baseline_auc
     assert scored.probability.mean() == pytest.approx(scored.completed.mean(), abs=0.05)
@@ -127,14 +104,7 @@ def test_equal_accounts_share_one_segment(spark):
 
 
 def test_completion_chances_solve_their_equations(spark, messy_dir):
-    visits = """
-        SELECT job_status, lead(job_status) OVER job
-        FROM {{job_status_history}}
-        WINDOW job AS (PARTITION BY job_id ORDER BY period_no)
-        QUALIFY count(*) FILTER (job_status = 'completed')
-                OVER (job ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0
-    """
-    moves = sql_rows(visits, messy_dir)
+    moves = sql_rows("status_moves", messy_dir)
     rows = jobs.status_completion_chance(spark, messy_dir).collect()
     chances = {row.job_status: row.chance for row in rows}
     assert set(chances) == {status for status, _ in moves}

@@ -16,6 +16,7 @@ from weekledger.operators import ordered
 from weekledger.operators.absorption import absorption_chances
 from weekledger.operators.as_of import as_of_join
 from weekledger.operators.components import component_roots
+from weekledger.operators.merge import upsert
 from weekledger.operators.percentiles import exact_percentiles
 from weekledger.operators.repeats import possible_repeats
 from weekledger.operators.salting import salted_join
@@ -90,6 +91,16 @@ def test_a_salted_join_spreads_the_dominant_key(spark, skewed, configure, as_if_
     assert max(per_task) < sum(per_task) / 2
 
 
+def test_an_upsert_spreads_stored_rows_that_are_all_alike(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    stored = spark.range(3200, numPartitions=32).selectExpr("'hot' AS key", "0 AS version")
+    source = frame(spark, "key string, version int", [("hot", 1)])
+    merged = upsert(stored, source, ["key"], keep=[], version="version")
+    per_task = rows_of(merged.groupBy(F.spark_partition_id(), "action").count(), "action", "count")
+    assert sum(count for _, count in per_task) == 3200
+    assert all(action == "updated" and count < 2000 for action, count in per_task)
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
 def test_possible_repeats_are_the_rows_of_repeated_keys(skewed, configure, max_broadcast_rows):
     configure({tuning.MAX_BROADCAST_ROWS: max_broadcast_rows})

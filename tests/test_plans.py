@@ -37,7 +37,7 @@ class TestOnSampleLogs:
 
     @pytest.mark.parametrize("name", sql.statement_names())
     def test_plan_matches_its_statement(self, name, results, small_dir):
-        assert_same_rows(results[name].result(), run_sql(sql.statement(name), small_dir))
+        assert_same_rows(results[name].result(), run_sql(name, small_dir))
 
 
 class TestOnMessyLogsAsIfLarge:
@@ -51,7 +51,7 @@ class TestOnMessyLogsAsIfLarge:
 
     @pytest.mark.parametrize("name", sql.statement_names())
     def test_plan_matches_its_statement(self, name, results, messy_dir):
-        assert_same_rows(results[name].result(), run_sql(sql.statement(name), messy_dir))
+        assert_same_rows(results[name].result(), run_sql(name, messy_dir))
 
 
 class TestOnEmptyLogs:

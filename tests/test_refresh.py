@@ -10,7 +10,7 @@ from tests.building import line, write_inputs
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.interrupting import Interrupted, interrupt_write
 from weekledger import ReportPeriod, Warehouse, refresh_warehouse
-from weekledger.plans import all_plans, sql
+from weekledger.plans import all_plans
 from weekledger.plans.inputs import DEFAULT_PERIOD
 from weekledger.warehouse.feeds import EVENT_FEED, FEEDS
 
@@ -42,7 +42,7 @@ def test_stopping_at_any_stage_and_restarting_gives_the_same_tables(
         with pytest.raises(Interrupted), interrupt_write(table_name):
             refresh_warehouse(spark, messy_dir, str(tmp_path), DEFAULT_PERIOD)
     report = refresh_warehouse(spark, messy_dir, str(tmp_path), DEFAULT_PERIOD)
-    assert_same_rows(report, run_sql(sql.statement("warehouse_refresh"), messy_dir))
+    assert_same_rows(report, run_sql("warehouse_refresh", messy_dir))
     restarted = Warehouse(spark, str(tmp_path))
     for table, undisturbed in zip(_stored_tables(restarted), _stored_tables(refreshed)):
         assert_same_rows(table.read(), undisturbed.read())
@@ -88,4 +88,4 @@ def test_a_mistyped_input_folder_publishes_nothing(spark, tmp_path):
 def test_reports_on_a_warehouse_read_its_stored_tables_only(spark, refreshed, messy_dir):
     report = all_plans()["weekly_review"](spark, refreshed)
     assert all(refreshed.folder in path for path in report.inputFiles())
-    assert_same_rows(report, run_sql(sql.statement("warehouse_refresh"), messy_dir))
+    assert_same_rows(report, run_sql("warehouse_refresh", messy_dir))

@@ -28,28 +28,13 @@ def _assert_estimates(estimated: list[tuple], exact: list[tuple]) -> None:
 
 
 def test_the_weekly_preview_is_within_its_bound(spark, input_dir):
-    exact = """
-        SELECT week_start, count(DISTINCT job_id) FILTER (is_start),
-               count(DISTINCT job_id) FILTER (is_end), count(DISTINCT account_id)
-        FROM {{report_weeks}} LEFT JOIN {{standardised_events}} USING (week_start)
-        GROUP BY ALL ORDER BY ALL
-    """
     estimated = previews.approx_weekly_facts(spark, input_dir)
-    _assert_estimates(rows_of(estimated), sql_rows(exact, input_dir))
+    _assert_estimates(rows_of(estimated), sql_rows("exact_weekly_counts", input_dir))
 
 
 def test_rolling_accounts_are_within_their_bound(spark, input_dir):
-    exact = """
-        SELECT full_date, count(DISTINCT account_id) FILTER (event_date > full_date - 7),
-               count(DISTINCT account_id) FILTER (event_date > full_date - 28),
-               count(DISTINCT account_id) FILTER (year(event_date) = year)
-        FROM {{report_days}}
-        LEFT JOIN (SELECT DISTINCT account_id, event_date FROM {{standardised_events}})
-            ON event_date BETWEEN full_date - 366 AND full_date
-        GROUP BY full_date ORDER BY ALL
-    """
     estimated = previews.approx_rolling_active_accounts(spark, input_dir)
-    _assert_estimates(rows_of(estimated), sql_rows(exact, input_dir))
+    _assert_estimates(rows_of(estimated), sql_rows("exact_rolling_accounts", input_dir))
 
 
 def test_estimates_hold_far_beyond_the_size_of_a_sketch(spark):
@@ -70,11 +55,8 @@ def test_estimates_hold_far_beyond_the_size_of_a_sketch(spark):
 
 
 def test_job_size_quantiles_are_within_half_a_percent_in_rank(spark, input_dir):
-    exact = """
-        SELECT date_trunc('month', event_date)::DATE, agent_type, list_sort(list(metered_amount))
-        FROM {{agent_loc}} WHERE job_id IS NOT NULL GROUP BY ALL
-    """
-    groups = {(month, kind): amounts for month, kind, amounts in sql_rows(exact, input_dir)}
+    sizes = sql_rows("sorted_job_sizes", input_dir)
+    groups = {(month, kind): amounts for month, kind, amounts in sizes}
     estimated = previews.approx_job_size_quantiles(spark, input_dir).collect()
     assert len(estimated) == len(groups)
     for month, kind, jobs, *estimates in estimated:
@@ -98,9 +80,5 @@ def test_quantiles_of_many_huge_amounts_stay_in_rank(spark):
 
 
 def test_noisy_keys_are_just_those_with_a_hundredth_of_the_rows(spark, input_dir):
-    exact = """
-        SELECT column_name, key_value, count(*), (SELECT count(*) FROM raw_agent_events) AS total
-        FROM raw_agent_events UNPIVOT (key_value FOR column_name IN (account_id, job_id, agent_id))
-        GROUP BY column_name, key_value HAVING 100 * count(*) >= total ORDER BY ALL
-    """
-    assert rows_of(previews.approx_noisy_keys(spark, input_dir)) == sql_rows(exact, input_dir)
+    found = previews.approx_noisy_keys(spark, input_dir)
+    assert rows_of(found) == sql_rows("exact_noisy_keys", input_dir)

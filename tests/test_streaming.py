@@ -11,7 +11,7 @@ from tests.building import at, event, landed, line, raw_events, raw_loc, reading
 from tests.comparing import assert_same_rows, rows_of, run_sql, values_of
 from tests.interrupting import interrupt_write
 from weekledger.period import ReportPeriod
-from weekledger.plans import sql, streams
+from weekledger.plans import streams
 from weekledger.sources import schemas
 from weekledger.sources.inputs import read_input
 from weekledger.streaming import jobs, views
@@ -60,7 +60,7 @@ def test_views_of_one_stream_survive_other_batches_and_compaction(spark, warehou
     job = partial(jobs.event_stream, warehouse=warehouse, views=live)
     replay({"raw_event_id": read_input(spark, messy_dir, "raw_agent_events")}, job, batches=4)
     for view, name in zip(live, statements):
-        assert_same_rows(view.read(), run_sql(sql.statement(name), messy_dir))
+        assert_same_rows(view.read(), run_sql(name, messy_dir))
 
 
 def test_a_batch_that_is_repeated_after_crashes_counts_once(spark, warehouse, events):

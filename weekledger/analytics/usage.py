@@ -117,7 +117,8 @@ def questionable_updates(stored: DataFrame, latest: DataFrame) -> DataFrame:
         "lowers_amount": F.col("new_metered_amount") < F.col("metered_amount"),
         "keeps_stale_agent": ~F.col("new_agent_id").eqNullSafe(F.col("agent_id")),
     }
-    matched = salted_join(stored.select(*METER, *news), changes, METER, news)
+    spread_by = [*news, F.spark_partition_id()]
+    matched = salted_join(stored.select(*METER, *news), changes, METER, spread_by)
     return matched.withColumns(doubts).where(F.greatest(*doubts))
 
 

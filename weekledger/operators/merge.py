@@ -23,7 +23,8 @@ def upsert(
         stored.select(*keys, F.struct(*values).alias("_old")),
         source.select(*keys, F.struct(*values).alias("_new")),
         keys,
-        spread_by=["_old"],
+        # Stored rows can be equal in all columns. Only the part of the table tells those apart.
+        spread_by=["_old", F.spark_partition_id()],
         how="full",
     )
     action = (

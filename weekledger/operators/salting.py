@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger import tuning
@@ -16,7 +16,7 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
 ) -> DataFrame:
     """Join `rows`, in which any key may be very frequent, to a `lookup` with few rows per key.
@@ -30,12 +30,19 @@ def salted_join(
     support = 1 / min(4 * ways, MAX_SALTED_KEYS)
     is_frequent = is_among("_key_hash", rows.freqItems(["_key_hash"], support).first()[0])
     salts = F.when(is_frequent, ways).otherwise(1).cast("long")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     if how in ("inner", "left", "left_semi", "left_anti"):
-        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = dealt.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
     else:
-        # An unmatched copy would show in the result, so there is one only for each salt in use.
-        in_use = dealt.where(is_frequent).select(*keys, "_salt").distinct()
-        copies = lookup.join(in_use, list(keys), "left").fillna(0, ["_salt"])
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt", "_key_hash")
+        # Only keys known to occur in `rows` are replicated, so an unmatched copy is a spare one.
+        occurring = rows.where(is_frequent).select(*keys, "_key_hash").distinct()
+        wanted = occurring.select(*keys, every_salt.alias("_copy"))
+        copies = lookup.join(wanted, list(keys), "left")
+        joined = (
+            dealt.withColumn("_is_row", F.lit(True))
+            .join(copies.withColumn("_salt", F.coalesce("_copy", F.lit(0))), [*keys, "_salt"], how)
+            .where(F.col("_is_row") | F.col("_copy").isNull())
+        )
+    return joined.drop("_salt", "_key_hash", "_is_row", "_copy")

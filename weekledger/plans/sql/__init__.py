@@ -1,7 +1,8 @@
 """DuckDB statements of what the plans return with their default dates, for testing them.
 
-Each is written the direct way, with no regard for scale. `{{name}}` stands for another statement
-of this folder or of `shared`, as a subquery. The input tables are expected as views.
+Each is written the direct way, with no regard for scale. `baselines` holds the exact figures that
+sketches and models are measured against, and `shared` the parts that statements have in common.
+`{{name}}` stands for another statement as a subquery. The input tables are expected as views.
 """
 
 import re
@@ -17,11 +18,6 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """The named statement, with every subquery that it names filled in."""
-    own = _FOLDER / f"{name}.sql"
-    path = own if own.exists() else _FOLDER / "shared" / own.name
-    return with_subqueries(path.read_text(encoding="utf-8"))
-
-
-def with_subqueries(text: str) -> str:
-    """Any SQL text with each `{{name}}` replaced by that statement."""
+    (path,) = _FOLDER.rglob(f"{name}.sql")
+    text = path.read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)
