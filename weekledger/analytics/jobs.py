@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.functions.dates import date_of, hours, midnight, seconds_between, week_start
-from weekledger.functions.numbers import percent
 from weekledger.functions.vocabulary import COMPLETION_NAMES, FINAL_STATUSES, START_NAMES
 from weekledger.operators.ordered import running_sum, slice_in_order, total
 from weekledger.operators.percentiles import exact_percentiles
@@ -120,22 +119,6 @@ def summarise_jobs(events: DataFrame, agent_loc: DataFrame) -> DataFrame:
     )
 
 
-def cohort_success(events: DataFrame) -> DataFrame:
-    """For the jobs first started in each week, how many completed and how soon."""
-    same_week = week_start("completed_at") == week_start("started_at")
-    return (
-        job_spans(events)
-        .groupBy(week_start("started_at").alias("week_start"))
-        .agg(
-            F.count("*").alias("jobs_started"),
-            F.count_if(same_week).alias("completed_same_week"),
-            F.count_if(completed_within(HOURS_PER_WEEK)).alias("completed_in_7_days"),
-            F.count("completed_at").alias("completed_ever"),
-        )
-        .withColumn("success_rate_pct", percent("completed_ever", "jobs_started"))
-    )
-
-
 def duration_percentiles(events: DataFrame) -> DataFrame:
     """Exact percentiles of seconds from start to completion, per completion week and type."""
     counts = (

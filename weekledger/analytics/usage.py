@@ -1,6 +1,6 @@
-"""Metered lines of code by account, week and job, and checks of the meter against the log."""
+"""Metered lines of code by account, week, job and reading."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekledger.analytics.jobs import EVENT_ORDER, job_accounts, job_events
@@ -9,12 +9,12 @@ from weekledger.functions.numbers import exact
 from weekledger.operators.as_of import as_of_join
 from weekledger.operators.keyed import last_per_key, top_per_key
 from weekledger.operators.ordered import previous, slice_in_order
-from weekledger.operators.salting import salted_join
+from weekledger.operators.percentiles import exact_percentiles
 from weekledger.operators.series import on_spine, week_spine
 from weekledger.period import ReportPeriod
 from weekledger.sources.scratch import pin
 from weekledger.warehouse.events import dated
-from weekledger.warehouse.metering import METER, READING_ORDER, counted_readings, transformed
+from weekledger.warehouse.metering import METER, counted_readings, transformed
 
 
 def top_accounts(events: DataFrame, agent_loc: DataFrame, count: int = 10) -> DataFrame:
@@ -105,23 +105,6 @@ def weekly_top_job(events: DataFrame, agent_loc: DataFrame, period: ReportPeriod
     )
 
 
-def questionable_updates(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """A dry run of the metering merge: the stored rows that it would harm or leave half updated.
-
-    The merge takes the new amount and date even if they are older, and never changes the agent.
-    """
-    news = ["agent_id", "metered_amount", "event_date"]
-    changes = latest.select(*METER, *[F.col(name).alias(f"new_{name}") for name in news])
-    doubts = {
-        "goes_back_in_time": F.col("new_event_date") < F.col("event_date"),
-        "lowers_amount": F.col("new_metered_amount") < F.col("metered_amount"),
-        "keeps_stale_agent": ~F.col("new_agent_id").eqNullSafe(F.col("agent_id")),
-    }
-    spread_by = [*news, F.spark_partition_id()]
-    matched = salted_join(stored.select(*METER, *news), changes, METER, spread_by)
-    return matched.withColumns(doubts).where(F.greatest(*doubts))
-
-
 def increments(raw_loc: DataFrame) -> DataFrame:
     """What each reading adds to its meter's previous one, and whether the meter went backwards.
 
@@ -143,84 +126,35 @@ def increments(raw_loc: DataFrame) -> DataFrame:
     )
 
 
-def reading_at_each_event(events: DataFrame, raw_loc: DataFrame) -> DataFrame:
-    """Every event with the reading that its job's meter for that agent type showed at the time."""
-    readings = counted_readings(raw_loc).select(
-        *METER, "raw_loc_id", "metered_amount", F.col("event_timestamp").alias("metered_at")
-    )
-    moments = events.select("raw_event_id", *METER, "event_timestamp")
-    return as_of_join(moments, readings, METER, EVENT_ORDER, ("metered_at", "raw_loc_id"))
-
+def weekly_accrual(raw_loc: DataFrame) -> DataFrame:
+    """Lines per agent type in the week in which the meters actually advanced or were corrected.
 
-def reconcile_jobs(events: DataFrame, raw_loc: DataFrame) -> DataFrame:
-    """The jobs that are metered but unknown, metered but unfinished, or finished but unmetered."""
-    logged = job_events(events).groupBy("job_id").agg(
-        F.count("*").alias("events"),
-        F.max("event_timestamp").alias("last_event_at"),
-        F.count_if("is_job_complete").alias("completions"),
-    )
-    metered = (
-        counted_readings(raw_loc)
-        .where(F.col("job_id").isNotNull())
-        .groupBy("job_id")
-        .agg(F.count("*").alias("readings"), F.max("event_timestamp").alias("last_reading_at"))
-    )
-    has_readings, has_completed = F.col("readings") > 0, F.col("completions") > 0
-    finding = (
-        F.when(F.col("events") == 0, "no_events")
-        .when(has_readings & ~has_completed, "unfinished")
-        .when(~has_readings & has_completed, "unmetered")
-        .alias("finding")
-    )
+    Unlike the review's figure these add up: over all weeks, to the sum of the latest readings.
+    """
+    added = F.col("added_lines")
     return (
-        logged.join(metered, "job_id", "full")
-        .fillna(0, ["events", "readings"])
-        .select("job_id", finding, "events", "readings", "last_event_at", "last_reading_at")
-        .dropna(subset=["finding"])
-    )
-
-
-def doubtful_meters(raw_loc: DataFrame) -> DataFrame:
-    """The meters whose latest amount depends on how spellings are merged or ties are broken."""
-    readings = counted_readings(
-        raw_loc.dropna(subset=list(METER)).withColumn("spelling", F.col("agent_type"))
-    )
-    amount = F.col("metered_amount")
-
-    def latest_amount(preferring: Column) -> Column:
-        return F.max_by(amount, F.struct("event_timestamp", preferring))
-
-    candidates = (
-        readings.groupBy(*METER, "spelling")
+        increments(raw_loc)
+        .groupBy(week_start("event_timestamp").alias("week_start"), "agent_type")
         .agg(
-            F.max(F.struct(*READING_ORDER, amount)).alias("latest"),
-            # Flipping the bits reverses the order and, unlike negation, cannot overflow.
-            latest_amount(preferring=F.bitwise_not(amount)).alias("lowest"),
-            latest_amount(preferring=amount).alias("highest"),
-        )
-        .groupBy(*METER)
-        .agg(
-            F.count("*").alias("spellings"),
-            F.max("latest")["metered_amount"].alias("chosen_amount"),
-            F.min("lowest").alias("lowest_candidate"),
-            F.max("highest").alias("highest_candidate"),
+            F.count_distinct("job_id").alias("jobs"),
+            F.sum(F.greatest(added, F.lit(0))).alias("lines_added"),
+            F.sum(F.greatest(-added, F.lit(0))).alias("lines_taken_back"),
+            F.sum(added).alias("net_lines"),
         )
     )
-    amounts = ["chosen_amount", "lowest_candidate", "highest_candidate"]
-    return (
-        candidates.join(_tied_amounts(readings), list(METER))
-        .where((F.col("spellings") > 1) | (F.col("tied_amounts") > 1))
-        .select(*METER, "spellings", "tied_amounts", *amounts)
-    )
 
 
-def _tied_amounts(readings: DataFrame) -> DataFrame:
-    """Per meter, how many distinct amounts were last read at its very latest instant."""
-    return (
-        readings.groupBy(*METER, "metered_amount")
-        .agg(F.max("event_timestamp").alias("last_read_at"))
-        .groupBy(*METER, "last_read_at")
-        .count()
-        .groupBy(*METER)
-        .agg(F.max_by("count", "last_read_at").alias("tied_amounts"))
+def size_percentiles(agent_loc: DataFrame, *percents: int) -> list[int]:
+    """Exact percentiles of all positive latest readings; 1 if there are none."""
+    sizes = agent_loc.where(F.col("metered_amount") > 0).groupBy("metered_amount").count()
+    named = {f"p{percent}": percent for percent in percents}
+    return [size or 1 for size in exact_percentiles(sizes, [], ["metered_amount"], named).first()]
+
+
+def reading_at_each_event(events: DataFrame, raw_loc: DataFrame) -> DataFrame:
+    """Every event with the reading that its job's meter for that agent type showed at the time."""
+    readings = counted_readings(raw_loc).select(
+        *METER, "raw_loc_id", "metered_amount", F.col("event_timestamp").alias("metered_at")
     )
+    moments = events.select("raw_event_id", *METER, "event_timestamp")
+    return as_of_join(moments, readings, METER, EVENT_ORDER, ("metered_at", "raw_loc_id"))

@@ -6,6 +6,7 @@ The warehouse compares ids as they are, so each variant counts as an account or
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekledger.analytics.jobs import EVENT_ORDER
 from weekledger.functions.dates import week_start
 from weekledger.operators.salting import salted_join
 from weekledger.reports.facts import COUNT_LABELS, counted_ids
@@ -57,3 +58,25 @@ def overcount(events: DataFrame) -> DataFrame:
         )
         .withColumn("overcount", F.col("reported") - F.col("merged"))
     )
+
+
+def account_conflicts(events: DataFrame) -> DataFrame:
+    """The jobs whose events name several accounts, so that their usage may be booked wrongly.
+
+    `booked_account` is the earliest one, which statements go by. `main_account` has the most
+    events, or is the first of those in code point order.
+    """
+    canonical = canonical_id("account_id", is_account=F.lit(True))
+    return (
+        events.dropna(subset=["job_id", "account_id"])
+        .groupBy("job_id", "account_id")
+        .agg(F.count("*").alias("events"), F.min(F.struct(*EVENT_ORDER)).alias("first"))
+        .groupBy("job_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.min_by("account_id", "first").alias("booked_account"),
+            F.min_by("account_id", F.struct(-F.col("events"), "account_id")).alias("main_account"),
+            (F.min(canonical) == F.max(canonical)).alias("are_variants"),
+        )
+        .where(F.col("accounts") > 1)
+    )

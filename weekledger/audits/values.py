@@ -8,6 +8,16 @@ from weekledger.functions.dates import week_start
 from weekledger.operators.spelling import commoner_neighbours
 from weekledger.reports.facts import jobs_where
 from weekledger.sources.schemas import ID_FORMATS, WIDTHS
+from weekledger.warehouse.feeds import EVENT_FEED, judge_lines
+
+# Spark's names for the types of JSON values, and JSON's own. All others are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
 
 _CLEANERS = {
     "job_status": vocabulary.standard_status,
@@ -55,6 +65,30 @@ def column_audit(raw: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def field_drift(event_lines: DataFrame) -> DataFrame:
+    """Each field and JSON type that senders write in well-formed lines, and when they did.
+
+    Landing silently ignores fields that aren't declared and reads numbers as text, so a change on
+    the sender's side shows only here.
+    """
+    spark_type = F.substring_index(F.coalesce(F.schema_of_variant("value"), F.lit("VOID")), "<", 1)
+    return (
+        judge_lines(event_lines, EVENT_FEED)
+        .where(~F.col("reject_reason").eqNullSafe("malformed"))
+        .select("arrived_at", F.explode(F.from_json("line", "map<string, variant>")))
+        .groupBy(
+            F.col("key").alias("field"),
+            F.coalesce(vocabulary.look_up(spark_type, _JSON_TYPES), F.lit("number")).alias("type"),
+        )
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+        .withColumn("is_declared", F.col("field").isin(EVENT_FEED.fields))
+    )
+
+
 def spellings(raw_events: DataFrame, raw_loc: DataFrame) -> DataFrame:
     """Every raw spelling of a status, agent type or event name, with what it is cleaned to."""
 

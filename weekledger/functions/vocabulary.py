@@ -37,10 +37,15 @@ def is_padded(text: Column | str) -> Column:
     return F.startswith(text, F.lit(" ")) | F.endswith(text, F.lit(" "))
 
 
+def look_up(word: Column, table: Mapping[str, str]) -> Column:
+    """The word's entry in a short table; null if it has none."""
+    entries = F.create_map(*[F.lit(text) for pair in table.items() for text in pair])
+    return F.try_element_at(entries, word)
+
+
 def _respell(text: Column | str, spellings: Mapping[str, str]) -> Column:
     folded = fold(text)
-    lookup = F.create_map(*[F.lit(word) for pair in spellings.items() for word in pair])
-    return F.coalesce(F.try_element_at(lookup, folded), folded)
+    return F.coalesce(look_up(folded, spellings), folded)
 
 
 def standard_status(status: Column | str) -> Column:

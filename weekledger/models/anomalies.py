@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekledger.analytics.usage import size_percentiles
 from weekledger.functions.dates import weekday
 from weekledger.functions.numbers import exact
-from weekledger.operators.percentiles import exact_percentiles
 from weekledger.operators.series import fill_gaps
 from weekledger.period import ReportPeriod
 from weekledger.reports.facts import COUNT_LABELS, activity_counts
@@ -74,8 +74,9 @@ def callouts(
         .fillna(1.0, ["holiday_factor"])
         .withColumn("expected", F.col("trend") * F.col("weekday_factor") * F.col("holiday_factor"))
     )
+    (large_job_lines,) = size_percentiles(agent_loc, LARGE_JOB_PERCENTILE)
     return (
-        _with_score(modelled, _large_job_lines(agent_loc))
+        _with_score(modelled, large_job_lines)
         .where((F.abs("score") >= threshold) & (F.col("full_date") >= period.first_day))
         .select(
             "full_date",
@@ -128,12 +129,6 @@ def _holidays(series: DataFrame) -> DataFrame:
     )
 
 
-def _large_job_lines(agent_loc: DataFrame) -> int:
-    sizes = agent_loc.where(F.col("metered_amount") > 0).groupBy("metered_amount").count()
-    found = exact_percentiles(sizes, [], ["metered_amount"], {"lines": LARGE_JOB_PERCENTILE})
-    return found.first().lines or 1
-
-
 def _with_score(modelled: DataFrame, large_job_lines: int) -> DataFrame:
     """Measure each day's miss in the series' usual misses, on a scale where noise is even.
 

@@ -15,6 +15,11 @@ def landing_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     return events.unionByName(loc)
 
 
+def landed_field_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """The fields and JSON types in landed event lines, to notice when senders change them."""
+    return values.field_drift(Inputs(spark, source).lines(EVENT_FEED))
+
+
 def raw_column_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every text column of both raw tables against its declared width and id format."""
     inputs = Inputs(spark, source)
@@ -89,3 +94,8 @@ def id_variants(spark: SparkSession, source: Source) -> DataFrame:
 def id_variant_overcount(spark: SparkSession, source: Source) -> DataFrame:
     """Per week, the accounts and jobs that the review counts again under a variant of their id."""
     return ids.overcount(Inputs(spark, source).events)
+
+
+def job_account_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """The jobs that name several accounts, with the one they are booked on and the likeliest."""
+    return ids.account_conflicts(Inputs(spark, source).events)

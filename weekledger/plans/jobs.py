@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekledger.analytics import errors, jobs, stages, statuses
+from weekledger.analytics import errors, jobs, stages, statuses, success
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.period import ReportPeriod
 from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
@@ -17,7 +17,12 @@ def job_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def cohort_success_rate(spark: SparkSession, source: Source) -> DataFrame:
     """A success rate that follows each week's started jobs to their own completion."""
-    return decimals_as_doubles(jobs.cohort_success(Inputs(spark, source).events))
+    return decimals_as_doubles(success.cohort_success(Inputs(spark, source).events))
+
+
+def success_rate_mix_shift(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether the success rate moved because agent types did, or because the mix of them did."""
+    return success.mix_shift(Inputs(spark, source).events)
 
 
 def job_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.analytics import usage
+from weekledger.audits import meters
 from weekledger.functions.numbers import decimals_as_doubles
 from weekledger.period import ReportPeriod
 from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
@@ -43,6 +44,11 @@ def loc_increments(spark: SparkSession, source: Source) -> DataFrame:
     return decimals_as_doubles(usage.increments(Inputs(spark, source).raw_loc))
 
 
+def weekly_loc_accrual(spark: SparkSession, source: Source) -> DataFrame:
+    """Lines per agent type in the week they were metered, so that weeks add up to the totals."""
+    return decimals_as_doubles(usage.weekly_accrual(Inputs(spark, source).raw_loc))
+
+
 def loc_as_of_event(spark: SparkSession, source: Source) -> DataFrame:
     """Each event with the meter reading in force when it happened."""
     inputs = Inputs(spark, source)
@@ -52,15 +58,20 @@ def loc_as_of_event(spark: SparkSession, source: Source) -> DataFrame:
 def job_loc_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The jobs on which the event log and the meter disagree."""
     inputs = Inputs(spark, source)
-    return usage.reconcile_jobs(inputs.events, inputs.raw_loc)
+    return meters.reconcile_jobs(inputs.events, inputs.raw_loc)
 
 
 def loc_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The meters whose latest amount is in doubt, through several spellings or tied readings."""
-    return usage.doubtful_meters(Inputs(spark, source).raw_loc)
+    return meters.doubtful_meters(Inputs(spark, source).raw_loc)
 
 
 def loc_upsert_dry_run(spark: SparkSession, source: Source) -> DataFrame:
     """The stored meters that the merge would set back, lower, or leave with a stale agent."""
     inputs = Inputs(spark, source)
-    return usage.questionable_updates(inputs.stored_loc, latest_readings(inputs.raw_loc))
+    return meters.questionable_updates(inputs.stored_loc, latest_readings(inputs.raw_loc))
+
+
+def loc_implausible_readings(spark: SparkSession, source: Source) -> DataFrame:
+    """The latest readings that are negative or absurdly large, to check before they are billed."""
+    return meters.implausible_readings(Inputs(spark, source).agent_loc)
