@@ -51,6 +51,7 @@ def test_a_refreshed_warehouse_answers_plans_and_sql(run, warehouse):
     assert [job["events"] for job in run("run", "job_summary", *stored)] == [2]
     query = "SELECT DISTINCT week_id FROM agent_events_clean JOIN dim_calendar USING (date_key)"
     assert run("sql", query, *stored) == [{"week_id": 202401}]
+    assert run("sql", "SELECT max(t1w) AS lines FROM weekly_review", *stored) == [{"lines": 3.0}]
 
 
 def test_the_stream_catches_up_and_reports(spark, run, warehouse):

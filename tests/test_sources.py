@@ -66,6 +66,15 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, table):
     assert values_of(table.read(), "id") == [0, 1, 2]
 
 
+def test_results_are_the_last_finished_publications(spark, warehouse):
+    for count in (3, 0):
+        warehouse.publish("report", spark.range(count))
+    for name in ("report", "never_finished"):
+        with pytest.raises(PySparkException, match="disk full"):
+            warehouse.publish(name, spark.range(1).where(F.raise_error("disk full").isNull()))
+    assert {name: rows.count() for name, rows in warehouse.results().items()} == {"report": 0}
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = scratch.pin(spark.range(3))

@@ -47,6 +47,7 @@ def mix_shift(events: DataFrame) -> DataFrame:
         .groupBy("week_start", "agent_type")
         .agg(*[count.alias(name) for name, count in counts.items()])
     )
+    # One row per week, so these totals can be broadcast.
     weeks = types.groupBy("week_start").agg(*[F.sum(name).alias(f"all_{name}") for name in counts])
     compared = weeks.where(F.least("all_jobs", "all_previous_jobs") > 0)
     with_totals = types.join(F.broadcast(compared), "week_start")

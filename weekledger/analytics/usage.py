@@ -20,7 +20,7 @@ from weekledger.warehouse.metering import METER, counted_readings, transformed
 def top_accounts(events: DataFrame, agent_loc: DataFrame, count: int = 10) -> DataFrame:
     """Per week, the `count` accounts with the most transformed lines, and their share of all.
 
-    A job counts once, in the week of its latest reading.
+    A job counts once, in the week of its latest reading. Only the weekly totals are broadcast.
     """
     usage = pin(
         transformed(agent_loc)

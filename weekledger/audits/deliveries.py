@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from weekledger.functions import vocabulary
 from weekledger.functions.dates import date_of, hours, seconds_between, week_close
+from weekledger.functions.logic import first_that_holds
 from weekledger.operators.percentiles import exact_percentiles
 from weekledger.operators.repeats import possible_repeats
 from weekledger.operators.salting import salted_join
@@ -125,8 +126,8 @@ def row_reconciliation(raw_events: DataFrame, period: ReportPeriod) -> DataFrame
         "week_not_complete": day > period.last_day,
         "reported": F.lit(True),
     }
-    fate = F.coalesce(*[F.when(applies, name) for name, applies in fates.items()])
-    kept = clean_events(raw_events).select(ingest_date, fate.alias("fate"))
+    kept = clean_events(raw_events).select(ingest_date, first_that_holds(fates).alias("fate"))
+    # Every raw row enters once without a fate, and once more with one if it is kept.
     delivered = F.count_if(F.col("fate").isNull())
     return (
         kept.unionByName(raw_events.select(ingest_date), allowMissingColumns=True)

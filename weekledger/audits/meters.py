@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weekledger.analytics.jobs import job_events
 from weekledger.analytics.usage import size_percentiles
+from weekledger.functions.logic import any_of, first_that_holds
 from weekledger.operators.salting import salted_join
 from weekledger.sources.scratch import pin
 from weekledger.warehouse.metering import METER, READING_ORDER, counted_readings
@@ -98,7 +99,7 @@ def questionable_updates(stored: DataFrame, latest: DataFrame) -> DataFrame:
     }
     spread_by = [*news, F.spark_partition_id()]
     matched = salted_join(stored.select(*METER, *news), changes, METER, spread_by)
-    return matched.withColumns(doubts).where(F.greatest(*doubts))
+    return matched.withColumns(doubts).where(any_of(doubts.values()))
 
 
 def implausible_readings(agent_loc: DataFrame, spreads: int = 3) -> DataFrame:
@@ -110,6 +111,6 @@ def implausible_readings(agent_loc: DataFrame, spreads: int = 3) -> DataFrame:
     readings, amount = pin(agent_loc), F.col("metered_amount")
     lower, upper = size_percentiles(readings, 25, 75)
     limit = upper * max(upper / lower, 2.0) ** spreads
-    fault = F.when(amount < 0, "negative").when(amount > limit, "too_large")
+    fault = first_that_holds({"negative": amount < 0, "too_large": amount > limit})
     judged = readings.drop("date_key").withColumns({"fault": fault, "max_plausible": F.lit(limit)})
     return judged.dropna(subset=["fault"])

@@ -11,7 +11,8 @@ EVENT_COLUMNS = ("raw_event_id", "account_id", "job_id", "date_key")
 def event_detail(events: DataFrame, agent_loc: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every clean event with its calendar week, once for each latest reading of its job.
 
-    Events outside the calendar or without a reading stay, with nulls.
+    Events outside the calendar or without a reading stay, with nulls. The calendar, with its
+    one row per day, is broadcast; the readings grow with the log and are not.
     """
     weeks = calendar.select("date_key", "week_id", "year")
     readings = agent_loc.select(

@@ -61,7 +61,10 @@ def report_days(calendar: DataFrame, period: ReportPeriod, whole_weeks: bool = F
 
 
 def member_events(events: DataFrame, days: DataFrame) -> DataFrame:
-    """Each event of a reported day, once under its job and once under its account."""
+    """Each event of a reported day, once under its job and once under its account.
+
+    `days` has a row per calendar day at most, which lets it be broadcast.
+    """
     both = F.stack(F.lit(2), "job_id", F.lit(True), "account_id", F.lit(False))
     return (
         events.join(F.broadcast(days), "date_key")

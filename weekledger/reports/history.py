@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekledger.functions.dates import date_of, midnight, week_start
+from weekledger.functions.logic import any_of
 from weekledger.functions.numbers import percent
 from weekledger.period import ReportPeriod
 from weekledger.reports import facts
@@ -42,7 +43,7 @@ def restate_facts(current: DataFrame, table: Table) -> None:
     *counts_differ, loc_differs = [F.col(new) != F.col(old) for new, old in _PREVIOUS.items()]
     status = (
         F.when(F.col("previous_jobs_started").isNull(), "new")
-        .when(F.greatest(*counts_differ), "counts_changed")
+        .when(any_of(counts_differ), "counts_changed")
         .when(loc_differs, "loc_changed")
         .otherwise("unchanged")
     )

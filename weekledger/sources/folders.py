@@ -2,10 +2,11 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -28,8 +29,18 @@ def require_folder(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No folder at {path}")
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders under `path`; none if there is no such folder."""
+    entries = _matching(spark, f"{literal(path)}/*")
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders under `path` that a Spark write has marked as successful."""
-    file_system, markers = locate(spark, f"{literal(path)}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return [marker.getPath().getParent().getName() for marker in found]
+    markers = _matching(spark, f"{literal(path)}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in markers]
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    file_system, location = locate(spark, pattern)
+    return list(file_system.globStatus(location) or [])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from weekledger import tuning
 from weekledger.functions import vocabulary
 from weekledger.functions.dates import date_key, date_of
+from weekledger.functions.logic import all_of
 from weekledger.functions.numbers import is_among
 from weekledger.operators.keyed import first_per_key
 from weekledger.sources import schemas
@@ -23,7 +24,7 @@ _IDENTITY = (*EVENT_KEY, "_own_id")
 
 def has_event_key() -> Column:
     """Whether no part of the row's event key is null."""
-    return F.least(*[F.col(name).isNotNull() for name in EVENT_KEY])
+    return all_of(F.col(name).isNotNull() for name in EVENT_KEY)
 
 
 def _with_identity(rows: DataFrame) -> DataFrame:

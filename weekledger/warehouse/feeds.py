@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from weekledger.functions.logic import any_of, first_that_holds
 from weekledger.sources import schemas
 
 # In order of precedence: a line gets the first reason that applies.
@@ -133,9 +134,9 @@ def _reject_reason(feed: Feed) -> Column:
     faults = {
         "malformed": F.col("record").isNull(),
         "bad_timestamp": F.col("event_timestamp").isNull(),
-        "too_long": F.greatest(*[F.length(name) > schemas.WIDTHS[name] for name in limited]),
+        "too_long": any_of(F.length(name) > schemas.WIDTHS[name] for name in limited),
     }
     if "metered_amount" in feed.fields:
         was_given = F.col("record.metered_amount").isNotNull()
         faults["bad_amount"] = was_given & F.col("metered_amount").isNull()
-    return F.coalesce(*[F.when(faults[name], name) for name in REJECT_REASONS if name in faults])
+    return first_that_holds({name: faults[name] for name in REJECT_REASONS if name in faults})

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weekledger.sources import schemas
+from weekledger.sources.folders import finished_subfolders, literal, subfolders
 from weekledger.sources.inputs import has_input, read_input
 from weekledger.sources.table import Table
 from weekledger.warehouse.feeds import FEEDS, Feed
 
+_RESULTS = "results"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -29,10 +32,19 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of a result table, and read it back."""
-        table = self.table(name, rows.schema)
+        table = self.table(f"{_RESULTS}/{name}", rows.schema)
         table.replace(rows)
         return table.read()
 
+    def results(self) -> dict[str, DataFrame]:
+        """The current content of every result table that has been published, by name."""
+        found = {}
+        for name in subfolders(self.spark, f"{self.folder}/{_RESULTS}"):
+            path = f"{self.folder}/{_RESULTS}/{name}"
+            if loads := finished_subfolders(self.spark, path):
+                found[name] = self.spark.read.parquet(literal(f"{path}/{max(loads)}"))
+        return found
+
     def collected_lines(self, feed: Feed) -> Table:
         """The numbered lines of the feed's text files."""
         return self.table(feed.lines_table, schemas.LANDED_LINES)
@@ -59,11 +71,17 @@ class Warehouse:
         return landed
 
     def create_views(self) -> None:
-        """Offer the raw, clean, latest-reading and calendar tables, as they are now, to SQL."""
-        for feed in FEEDS:
-            self.raw_rows(feed).createOrReplaceTempView(feed.raw_table)
-        for table in (self.clean_events, self.agent_loc, self.calendar):
-            table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+        """Offer the raw, clean, calendar and result tables, as they are now, to Spark SQL."""
+        views = {
+            **{feed.raw_table: self.raw_rows(feed) for feed in FEEDS},
+            **{f"quarantined_{feed.name}": self.quarantine(feed).read() for feed in FEEDS},
+            "agent_events_clean": self.clean_events.read(),
+            "agent_loc": self.agent_loc.read(),
+            "dim_calendar": self.calendar.read(),
+            **self.results(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
 
     @property
     def clean_events(self) -> Table:
