@@ -48,6 +48,12 @@ def test_stopping_at_any_stage_and_restarting_gives_the_same_tables(
         assert_same_rows(table.read(), undisturbed.read())
 
 
+def test_a_refresh_without_news_loads_nothing(spark, refreshed):
+    versions = [table.version() for table in _stored_tables(refreshed)]
+    refresh_warehouse(spark, refreshed.input_dir, refreshed.folder, DEFAULT_PERIOD)
+    assert [table.version() for table in _stored_tables(refreshed)] == versions
+
+
 def test_each_refresh_takes_in_the_text_files_that_have_arrived(spark, warehouse):
     def deliver(path: str, *lines: str) -> None:
         Path(warehouse.input_dir, path).parent.mkdir(exist_ok=True)

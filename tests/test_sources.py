@@ -13,7 +13,7 @@ from tests.building import at
 from tests.comparing import assert_same_rows, rows_of, values_of
 from weekledger.sources import scratch
 from weekledger.sources.inputs import read_input
-from weekledger.sources.table import Table, progress_label
+from weekledger.sources.table import ConcurrentLoadError, Table, progress_label
 from weekledger.sources.text_files import collect_new_files
 from weekledger.warehouse.feeds import EVENT_FEED
 
@@ -66,6 +66,14 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, table):
     assert values_of(table.read(), "id") == [0, 1, 2]
 
 
+def test_loads_that_overlapped_are_reported_instead_of_doubled(spark, table, monkeypatch):
+    table.append(spark.range(1))
+    monkeypatch.setattr(Table, "version", lambda _: 0)
+    table.append(spark.range(1))
+    with pytest.raises(ConcurrentLoadError):
+        table.read()
+
+
 def test_results_are_the_last_finished_publications(spark, warehouse):
     for count in (3, 0):
         warehouse.publish("report", spark.range(count))

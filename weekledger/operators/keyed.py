@@ -55,6 +55,11 @@ def top_per_key(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def highest(rows: DataFrame, column: Column | str):
-    """The greatest value of a column, or None without rows."""
+def highest(rows: DataFrame, column: Column | str) -> int | None:
+    """The greatest value of a whole-number column, or None without rows."""
     return rows.agg(F.max(column)).first()[0]
+
+
+def lowest(rows: DataFrame, column: Column | str) -> int | None:
+    """The least value of a whole-number column, or None without rows."""
+    return rows.agg(F.min(column)).first()[0]

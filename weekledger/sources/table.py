@@ -5,12 +5,14 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weekledger.operators.keyed import highest
 from weekledger.sources.folders import finished_subfolders, literal
 
 _log = logging.getLogger(__name__)
@@ -18,6 +20,10 @@ _log = logging.getLogger(__name__)
 _LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace)\.([\w-]*)\.\w+", re.ASCII)
 
 
+class ConcurrentLoadError(RuntimeError):
+    """Two loads ran at once, each unaware of the other. Take one folder away and run again."""
+
+
 class _Load(NamedTuple):
     number: int
     replaces: bool
@@ -114,7 +120,7 @@ class Table:
         """
         done = self.progress(id_column)
         new = log if done is None else log.where(F.col(id_column) > done)
-        last = new.agg(F.max(id_column)).first()[0]
+        last = highest(new, id_column)
         return new, "" if last is None else progress_label(**{id_column: last})
 
     def superseded_folders(self) -> list[str]:
@@ -124,11 +130,15 @@ class Table:
 
     def _loads(self) -> list[_Load]:
         matches = map(_LOAD_FOLDER.fullmatch, finished_subfolders(self.spark, self.path))
-        return sorted(
+        loads = sorted(
             _Load(int(match[1]), match[2] == "replace", match[3], match[0])
             for match in matches
             if match
         )
+        for one, other in pairwise(loads):
+            if one.number == other.number:
+                raise ConcurrentLoadError(f"{self.path}: {one.folder} and {other.folder}")
+        return loads
 
     def _labels(self) -> list[str]:
         return [load.label for load in self._loads() if load.label]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.operators.keyed import highest
+from weekledger.operators.keyed import highest, lowest
 from weekledger.operators.ordered import running_count, slice_in_order
 from weekledger.operators.salting import salted_join
 from weekledger.sources.folders import literal
@@ -23,7 +23,7 @@ def collect_new_files(folder: str, lines: Table) -> None:
     spark, stored = lines.spark, lines.read()
     known = stored.where(F.col("line_no") == 1).select(*_DELIVERY)
     new = _list_deliveries(spark, folder).join(known, _DELIVERY, "left_anti")
-    since = new.agg(F.min("modified_micros")).first()[0]
+    since = lowest(new, "modified_micros")
     if since is not None:
         recent = _read_lines(spark, folder, since)
         unseen = salted_join(recent, known, _DELIVERY, _PLACE, "left_anti")

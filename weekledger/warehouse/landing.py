@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.operators.keyed import highest
+from weekledger.operators.keyed import highest, lowest
 from weekledger.sources.folders import exists
 from weekledger.sources.inputs import has_input
 from weekledger.sources.scratch import cached
+from weekledger.sources.table import Table
 from weekledger.sources.text_files import collect_new_files
 from weekledger.warehouse.feeds import Feed, is_accepted, judge_lines
 from weekledger.warehouse.layout import Warehouse
@@ -27,12 +28,13 @@ def land_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
 
     Accepted rows take their line ids as raw ids, shifted up if need be to follow all earlier ones.
     """
-    first_line_id = lines.agg(F.min("line_id")).first()[0]
+    landed, quarantine = warehouse.landed_rows(feed), warehouse.quarantine(feed)
+    new = _unstored_lines(lines, landed, quarantine)
+    first_line_id = lowest(new, "line_id")
     if first_line_id is None:
         return
-    landed, quarantine = warehouse.landed_rows(feed), warehouse.quarantine(feed)
-    stored = landed.read().select("line_id").union(quarantine.read().select("line_id"))
-    new = lines.join(stored.where(F.col("line_id") >= first_line_id), "line_id", "left_anti")
+    # So far only ids were read. This filter keeps the text of earlier lines unread as well.
+    new = new.where(F.col("line_id") >= first_line_id)
 
     last_raw_id = _last_raw_id(feed, warehouse)
     first_raw_id = first_line_id if last_raw_id is None else max(first_line_id, last_raw_id + 1)
@@ -43,6 +45,15 @@ def land_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
         quarantine.append(judged.where(~is_accepted()))
 
 
+def _unstored_lines(lines: DataFrame, landed: Table, quarantine: Table) -> DataFrame:
+    """The lines that neither table holds. Stored ids below those on offer stay unread."""
+    is_first_load = not (landed.version() or quarantine.version())
+    if is_first_load or (first_offered := lowest(lines, "line_id")) is None:
+        return lines
+    stored = landed.read().select("line_id").union(quarantine.read().select("line_id"))
+    return lines.join(stored.where(F.col("line_id") >= first_offered), "line_id", "left_anti")
+
+
 def _last_raw_id(feed: Feed, warehouse: Warehouse) -> int | None:
     """The highest id in the feed's raw table. Ids only grow, so older loads needn't be read."""
     for load in warehouse.landed_rows(feed).newest_loads_first():
