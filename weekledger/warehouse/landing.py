@@ -29,7 +29,7 @@ def land_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     Accepted rows take their line ids as raw ids, shifted up if need be to follow all earlier ones.
     """
     landed, quarantine = warehouse.landed_rows(feed), warehouse.quarantine(feed)
-    new = _unstored_lines(lines, landed, quarantine)
+    new = _unstored_lines(lines.where(~feed.is_header()), landed, quarantine)
     first_line_id = lowest(new, "line_id")
     if first_line_id is None:
         return
