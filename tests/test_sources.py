@@ -1,5 +1,6 @@
 """Stored tables, scratch space, input formats and text files."""
 
+import gzip
 import os
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from tests.building import at
 from tests.comparing import assert_same_rows, rows_of, values_of
 from weekledger.sources import scratch
+from weekledger.sources.exports import EXPORT_FORMATS, export
 from weekledger.sources.inputs import read_input
 from weekledger.sources.table import ConcurrentLoadError, Table, progress_label
 from weekledger.sources.text_files import collect_new_files
@@ -99,11 +101,10 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("kind", ["orc", "json"])
-def test_other_formats_read_like_parquet(spark, messy_dir, tmp_path, kind):
+@pytest.mark.parametrize("kind", EXPORT_FORMATS)
+def test_an_export_reads_back_unchanged(spark, messy_dir, tmp_path, kind):
     raw = read_input(spark, messy_dir, "raw_agent_events")
-    writer = raw.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.save(str(tmp_path / f"raw_agent_events.{kind}"), kind)
+    export(raw, str(tmp_path / f"raw_agent_events.{kind}"), kind, nullValue=r"\N")
     assert_same_rows(read_input(spark, str(tmp_path), "raw_agent_events"), raw)
 
 
@@ -128,6 +129,16 @@ def _deliver(path: Path, lines: list[str], second: int) -> None:
     os.utime(path, (second, second))
 
 
+def test_files_collected_earlier_stay_unopened(warehouse):
+    folder, lines = Path(warehouse.input_dir), warehouse.collected_lines(EVENT_FEED)
+    for content in (gzip.compress(b"old"), b"no longer readable"):
+        (folder / "a.gz").write_bytes(content)
+        os.utime(folder / "a.gz", (10, 10))
+        collect_new_files(str(folder), lines)
+        _deliver(folder / "b.txt", ["new"], second=20)
+    assert values_of(lines.read(), "line", "line_id") == ["old", "new"]
+
+
 def test_text_files_are_numbered_once_per_delivery(warehouse, configure, as_if_large):
     configure({"spark.sql.files.maxPartitionBytes": 200})
     folder, lines = Path(warehouse.input_dir), warehouse.collected_lines(EVENT_FEED)

@@ -19,6 +19,7 @@ from weekledger.streaming.facts import LiveFacts
 from weekledger.streaming.runner import StreamJob, read_arrivals, replay
 from weekledger.warehouse.events import compact_clean_events, load_clean_events
 from weekledger.warehouse.feeds import EVENT_FEED
+from weekledger.warehouse.landing import land_feed
 
 
 class Inbox:
@@ -136,6 +137,22 @@ def test_bad_lines_are_quarantined_once_and_stop_nothing(spark, warehouse, tmp_p
     assert values_of(warehouse.clean_events.read(), "raw_event_id") == [2]
 
 
+def test_text_files_land_once_whether_streamed_or_loaded(warehouse):
+    folder = Path(warehouse.input_dir, EVENT_FEED.name)
+    folder.mkdir()
+    job = jobs.text_file_stream(str(folder), warehouse)
+    keyless = '{"event_timestamp": "2024-01-08 09:00:00"}\n'
+    (folder / "1.jsonl").write_text(keyless)
+    land_feed(EVENT_FEED, warehouse)
+    (folder / "2.jsonl").write_text(keyless * 2)
+    (folder / "_unfinished.jsonl").write_text(keyless)
+    _crash(job, EVENT_FEED.lines_table)
+    job.catch_up()
+    land_feed(EVENT_FEED, warehouse)
+    assert values_of(warehouse.collected_lines(EVENT_FEED).read(), "line_no") == [1, 1, 2]
+    assert values_of(warehouse.clean_events.read(), "raw_event_id") == [1, 2, 3]
+
+
 def test_a_view_follows_batch_loads_and_may_be_added_late(spark, warehouse):
     table, view = warehouse.clean_events, views.JobStates(warehouse)
     load_clean_events(raw_events(spark, event("2024-01-09", job_status="failed")), table)

@@ -13,6 +13,7 @@ from weekledger.plans import all_plans
 from weekledger.refresh import refresh_warehouse
 from weekledger.session import build_session
 from weekledger.sources import schemas
+from weekledger.sources.exports import EXPORT_FORMATS, export
 from weekledger.sources.folders import require_folder
 from weekledger.streaming.facts import LiveFacts
 from weekledger.streaming.jobs import facts_stream
@@ -20,8 +21,6 @@ from weekledger.streaming.runner import read_arrivals
 from weekledger.warehouse.events import compact_clean_events
 from weekledger.warehouse.layout import Warehouse
 
-_OUTPUT_FORMATS = {"parquet": {}, "orc": {}, "json": {}, "csv": {"header": "true", "escape": '"'}}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -86,7 +85,7 @@ def _period(args: argparse.Namespace) -> ReportPeriod:
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        result.write.options(**_OUTPUT_FORMATS[args.format]).save(args.output, args.format)
+        export(result, args.output, args.format)
     else:
         result.show(args.show, truncate=False)
 
@@ -121,6 +120,6 @@ def _add_shared_options(parser: argparse.ArgumentParser, required: Sequence[str]
     option("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
     option("--first-week", type=int, default=DEFAULT_FIRST_WEEK_ID, help="default: %(default)s")
     option("--output", help="write the result to this new folder instead of showing it")
-    option("--format", choices=_OUTPUT_FORMATS, default="parquet", help="format of --output")
+    option("--format", choices=EXPORT_FORMATS, default="parquet", help="format of --output")
     option("--show", type=int, default=20, help="rows to show; default: %(default)s")
     option("--master", help="Spark master; default: that of the environment")

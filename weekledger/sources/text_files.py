@@ -17,17 +17,37 @@ _MODIFIED = "_metadata.file_modification_time"
 def collect_new_files(folder: str, lines: Table) -> None:
     """Append the lines of every delivery under `folder` that `lines` doesn't hold yet.
 
-    A delivery is a path with its modification time, so a file sent again counts again. Line ids
-    continue from the stored ones in order of arrival. Large files are read and numbered in parts.
+    A delivery is a path with its modification time, so a file sent again counts again. Files
+    older than the oldest new one aren't opened.
     """
-    spark, stored = lines.spark, lines.read()
-    known = stored.where(F.col("line_no") == 1).select(*_DELIVERY)
-    new = _list_deliveries(spark, folder).join(known, _DELIVERY, "left_anti")
+    new = _list_deliveries(lines.spark, folder).join(_known(lines), _DELIVERY, "left_anti")
     since = lowest(new, "modified_micros")
     if since is not None:
-        recent = _read_lines(spark, folder, since)
-        unseen = salted_join(recent, known, _DELIVERY, _PLACE, "left_anti")
-        lines.append(_number_lines(unseen, after=highest(stored, "line_id") or 0))
+        text = lines.spark.read.text(literal(folder), recursiveFileLookup=True)
+        recent = text.where(F.col(_MODIFIED) >= F.timestamp_micros(F.lit(since)))
+        collect_lines(_located(recent), lines)
+
+
+def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the lines of the files that appear under `folder`, for `collect_lines`.
+
+    Spark streams a path only once. A file sent again is left to `collect_new_files`.
+    """
+    return _located(spark.readStream.text(folder, recursiveFileLookup=True))
+
+
+def collect_lines(located: DataFrame, lines: Table) -> None:
+    """Number the lines of whole files, as they were read, and append those of new deliveries.
+
+    Line ids continue from the stored ones in order of arrival. Large files are numbered in parts.
+    """
+    placed = located.withColumn("place_in_block", F.monotonically_increasing_id())
+    unseen = salted_join(placed, _known(lines), _DELIVERY, _PLACE, "left_anti")
+    lines.append(_number_lines(unseen, after=highest(lines.read(), "line_id") or 0))
+
+
+def _known(lines: Table) -> DataFrame:
+    return lines.read().where(F.col("line_no") == 1).select(*_DELIVERY)
 
 
 def _delivery() -> list[Column]:
@@ -46,15 +66,9 @@ def _list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(F.col("length") > 0).select(*_delivery(), modified)
 
 
-def _read_lines(spark: SparkSession, folder: str, since_micros: int) -> DataFrame:
-    """The lines of the files modified from then on. Older files aren't opened."""
-    lines = spark.read.text(literal(folder), recursiveFileLookup=True)
-    return lines.where(F.col(_MODIFIED) >= F.timestamp_micros(F.lit(since_micros))).select(
-        *_delivery(),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("place_in_block"),
-        F.col("value").alias("line"),
-    )
+def _located(text: DataFrame) -> DataFrame:
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    return text.select(*_delivery(), block_start, F.col("value").alias("line"))
 
 
 def _number_lines(lines: DataFrame, after: int) -> DataFrame:

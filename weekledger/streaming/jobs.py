@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps its checkpoint in the warehouse folder that it fills.
 
-A table has one writer at a time, so of the three jobs that fill the clean event table, and the
-batch refresh, only one may be running per warehouse.
+A table has one writer at a time, so of the batch refresh and the jobs that fill the clean event
+table, only one may be running per warehouse.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekledger.sources.text_files import collect_lines, stream_text_files
 from weekledger.streaming.facts import LiveFacts
 from weekledger.streaming.monitor import load_counts
 from weekledger.streaming.runner import StreamJob
@@ -37,13 +38,24 @@ def landing_stream(
     """Like the event stream, but from lines, which first go to the raw table or the quarantine."""
 
     def handle(batch: DataFrame, _label: str) -> None:
-        land_lines(batch, EVENT_FEED, warehouse)
-        load_new_events(warehouse.raw_rows(EVENT_FEED), warehouse.clean_events)
-        _catch_up(views)
+        _land_and_clean(batch, warehouse, views)
 
     return StreamJob(event_lines, handle, _checkpoint_dir(warehouse, "landing"))
 
 
+def text_file_stream(
+    folder: str, warehouse: Warehouse, views: Sequence[EventView] = ()
+) -> StreamJob:
+    """Like the landing stream, but straight from the JSON-lines files that appear in `folder`."""
+    lines, text = warehouse.collected_lines(EVENT_FEED), stream_text_files(warehouse.spark, folder)
+
+    def handle(batch: DataFrame, _label: str) -> None:
+        collect_lines(batch, lines)
+        _land_and_clean(lines.read(), warehouse, views)
+
+    return StreamJob(text, handle, _checkpoint_dir(warehouse, "text_files"))
+
+
 def loc_stream(raw_loc: DataFrame, readings: LatestReadings) -> StreamJob:
     """Keep each meter's latest amount current. Repeated or older readings change nothing."""
     return StreamJob(raw_loc, readings.update, _checkpoint_dir(readings.warehouse, "loc"))
@@ -78,6 +90,12 @@ def load_monitor(raw_events: DataFrame, raw_loc: DataFrame, warehouse: Warehouse
     return StreamJob(counts, handle, _checkpoint_dir(warehouse, "monitor"), "complete")
 
 
+def _land_and_clean(lines: DataFrame, warehouse: Warehouse, views: Sequence[EventView]) -> None:
+    land_lines(lines, EVENT_FEED, warehouse)
+    load_new_events(warehouse.raw_rows(EVENT_FEED), warehouse.clean_events)
+    _catch_up(views)
+
+
 def _catch_up(views: Sequence[EventView]) -> None:
     for view in views:
         view.catch_up()
