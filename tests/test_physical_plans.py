@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.building import event, raw_events
-from weekledger.plans import accounts, reports
+from weekledger.plans import accounts, jobs, reports
 from weekledger.warehouse.events import dated, load_clean_events
 
 
@@ -43,6 +43,11 @@ def test_the_review_shuffles_only_aggregates_and_stays_in_the_jvm(spark, messy_d
     assert not _nodes(plan, "Python|Cartesian|NestedLoop|Exchange SinglePartition")
 
 
+def test_counting_errors_does_not_shuffle_their_texts(spark, messy_dir, plan_of):
+    plan = plan_of(jobs.weekly_error_rates(spark, messy_dir))
+    assert _nodes(plan, r"min_by\(is_error#") and not _nodes(plan, r"min_by\(error#")
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, messy_dir, plan_of):
     plan = plan_of(accounts.weekly_change_drivers(spark, messy_dir))
     assert _nodes(plan, "WindowGroupLimit.*Partial")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.dates import week_start
 from weekledger.functions.numbers import percent
-from weekledger.functions.vocabulary import fold, is_timeout
+from weekledger.functions.vocabulary import fold
 from weekledger.operators.salting import salted_join
 from weekledger.reports.facts import jobs_where
 from weekledger.sources.scratch import pin
@@ -23,7 +23,7 @@ def weekly_error_rates(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             F.count("is_error").alias("errors"),
-            F.count_if(is_timeout("error_message")).alias("timeouts"),
+            F.count_if("is_timeout").alias("timeouts"),
             F.count_distinct("job_id").alias("jobs"),
             jobs_where("is_error").alias("jobs_with_errors"),
             F.count_distinct(account_if_error).alias("accounts_with_errors"),

@@ -6,41 +6,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], taken: DataFrame | None = None
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that comes first in `order`, which must be unique and never null."""
+    return _pick(rows, keys, order, F.min_by)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that comes last in `order`, which must be unique and never null."""
+    return _pick(rows, keys, order, F.max_by)
+
+
+def first_per_absent_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: DataFrame
 ) -> DataFrame:
-    """The row of each key that comes first in `order`, which must be unique and never null.
+    """What to insert into `stored`: the first row of each key that it lacks. Null equals null.
 
-    Keys that occur in `taken` get no row. They go through the same aggregation, which saves the
-    second shuffle of an anti-join. Throughout, null equals null.
+    The stored keys go through the same aggregation, which saves the shuffle of an anti-join.
+    An insert needs all columns, so rows are picked whole, which is faster than column by column.
     """
-    picked = _picks(rows, keys, order, F.min_by)
-    if taken is None:
-        return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
-    marks = taken.select(*keys, F.lit(True).alias("_taken"))
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    taken = stored.select(*keys, F.lit(True).alias("_taken"))
     return (
-        rows.unionByName(marks, allowMissingColumns=True)
+        rows.unionByName(taken, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*picked, F.count("_taken").alias("_marks"))
-        .where(F.col("_marks") == 0)
-        .select(*rows.columns)
+        .agg(F.min_by(values, _position(order)).alias("_first"), F.count("_taken").alias("_stored"))
+        .where(F.col("_stored") == 0)
+        .select(*keys, "_first.*")
     )
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that comes last in `order`, which must be unique and never null."""
-    return rows.groupBy(*keys).agg(*_picks(rows, keys, order, F.max_by)).select(*rows.columns)
-
-
-def _picks(
+def _pick(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     choose: Callable[[str, Column], Column],
-) -> list[Column]:
+) -> DataFrame:
     # One aggregate per column, so that columns nobody asks for are pruned from the scan.
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    return [choose(name, position).alias(name) for name in rows.columns if name not in keys]
+    position = _position(order)
+    picked = [choose(name, position).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+
+
+def _position(order: Sequence[str]) -> Column:
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
 def top_per_key(

@@ -91,7 +91,9 @@ CLEAN_EVENTS = _table(
     is_error=_FLAG,
 )
 
-STORED_CLEAN_EVENTS = _table(*CLEAN_EVENTS, ingested_at=_TIME, event_month=_INT)
+FULL_CLEAN_EVENTS = _table(*CLEAN_EVENTS, is_timeout=_FLAG, ingested_at=_TIME)
+
+STORED_CLEAN_EVENTS = _table(*FULL_CLEAN_EVENTS, event_month=_INT)
 
 AGENT_LOC = _table(
     job_id=_TEXT,

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from weekledger.analytics.jobs import EVENT_ORDER, job_events, milestones, time_if
 from weekledger.functions.dates import hours, seconds_between, week_close, week_start
-from weekledger.functions.vocabulary import is_timeout
 from weekledger.operators.as_of import as_of_join
 from weekledger.operators.salting import salted_join
 from weekledger.sources import schemas
@@ -165,7 +164,7 @@ class ErrorWindows(EventView):
             "agent_type",
             F.lit(1).alias("events"),
             F.col("is_error").isNotNull().cast("int").alias("errors"),
-            F.when(is_timeout("error_message"), 1).otherwise(0).alias("timeouts"),
+            F.when(F.col("is_timeout"), 1).otherwise(0).alias("timeouts"),
         )
 
     def merge(self, parts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from weekledger.functions import vocabulary
 from weekledger.functions.dates import date_key, date_of
 from weekledger.functions.logic import all_of
 from weekledger.functions.numbers import is_among
-from weekledger.operators.keyed import first_per_key
+from weekledger.operators.keyed import first_per_absent_key, first_per_key
 from weekledger.sources import schemas
 from weekledger.sources.table import Table
 
@@ -31,23 +31,29 @@ def _with_identity(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_own_id", F.when(~has_event_key(), F.col("raw_event_id")))
 
 
-def clean_events(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Keep the first delivery of each event, standardised and flagged, with its `ingested_at`.
-
-    Events that are among the `stored` clean ones are left out.
+def clean_events(raw: DataFrame) -> DataFrame:
+    """Keep the first delivery of each event, standardised and flagged.
 
     The start and completion flags judge the name untrimmed, so a padded name has neither, and
-    `is_error` is true or null but never false. Published figures rest on both rules.
-
-    Dates and flags are derived from the key after duplicates are gone. That way a later filter
-    on them is applied before the shuffle.
+    `is_error` is true or null but never false. Published figures rest on both rules. Besides the
+    published columns, each event has its `is_timeout` and `ingested_at`.
     """
-    deliveries = raw.drop("source_file").withColumns(
-        {
-            "job_event_name": vocabulary.fold("job_event_name"),
-            "_padded": vocabulary.is_padded("job_event_name"),
-        }
-    )
+    return _standardised(first_per_key(_deliveries(raw), _IDENTITY, ["raw_event_id"]))
+
+
+def _deliveries(raw: DataFrame) -> DataFrame:
+    """Raw rows ready to be deduplicated. With these flags, counting errors shuffles no texts."""
+    prepared = {
+        "job_event_name": vocabulary.fold("job_event_name"),
+        "_padded": vocabulary.is_padded("job_event_name"),
+        "is_error": F.when(F.col("error").isNotNull(), True),
+        "is_timeout": vocabulary.is_timeout("error"),
+    }
+    return _with_identity(raw.drop("source_file").withColumns(prepared))
+
+
+def _standardised(first_deliveries: DataFrame) -> DataFrame:
+    """Dates are derived from the key only now, so a filter on them can run before the shuffle."""
     name, day = F.col("job_event_name"), date_of("event_timestamp")
     derived = {
         "job_status": vocabulary.standard_status("job_status"),
@@ -57,20 +63,20 @@ def clean_events(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         "error_message": F.col("error"),
         "is_job_start": name.isin(*vocabulary.START_NAMES) & ~F.col("_padded"),
         "is_job_complete": name.isin(*vocabulary.COMPLETION_NAMES) & ~F.col("_padded"),
-        "is_error": F.when(F.col("error").isNotNull(), True),
     }
-    taken = None if stored is None else _with_identity(stored)
-    firsts = first_per_key(_with_identity(deliveries), _IDENTITY, ["raw_event_id"], taken)
-    return firsts.withColumns(derived).select(*schemas.CLEAN_EVENTS.names, "ingested_at")
+    return first_deliveries.withColumns(derived).select(*schemas.FULL_CLEAN_EVENTS.names)
 
 
 def load_clean_events(raw: DataFrame, table: Table, label: str = "") -> None:
     """Insert the events of `raw` that the clean table lacks. Stored rows never change."""
     if table.has(label):
         return
-    events = clean_events(raw, _stored_at_same_times(table, raw) if table.load_count() else None)
-    by_month = events.withColumn("event_month", (F.col("date_key") / 100).cast("int"))
-    table.append(_clustered(by_month), label)
+    stored = _stored_at_same_times(table, raw) if table.load_count() else table.read()
+    absent = first_per_absent_key(
+        _deliveries(raw), _IDENTITY, ["raw_event_id"], _with_identity(stored)
+    )
+    month = (F.col("date_key") / 100).cast("int")
+    table.append(_clustered(_standardised(absent).withColumn("event_month", month)), label)
 
 
 def load_new_events(raw: DataFrame, table: Table) -> None:
