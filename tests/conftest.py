@@ -58,6 +58,15 @@ def as_if_large(configure) -> None:
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark) -> SparkSession:
+    """A session of its own with those settings, for work that outlasts a test."""
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse with an empty input folder."""

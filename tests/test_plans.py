@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from tests.building import write_inputs
 from tests.comparing import assert_same_rows, run_sql
-from tests.conftest import AS_IF_LARGE
 from weekledger.plans import all_plans, sql
 from weekledger.sources.inputs import INPUT_SCHEMAS
 
@@ -43,11 +42,8 @@ class TestOnSampleLogs:
 class TestOnMessyLogsAsIfLarge:
     @pytest.fixture(scope="class")
     @staticmethod
-    def results(request, spark, messy_dir):
-        session = spark.newSession()
-        for setting, value in AS_IF_LARGE.items():
-            session.conf.set(setting, value)
-        yield from _run_selected(request, session, messy_dir)
+    def results(request, spark_as_if_large, messy_dir):
+        yield from _run_selected(request, spark_as_if_large, messy_dir)
 
     @pytest.mark.parametrize("name", sql.statement_names())
     def test_plan_matches_its_statement(self, name, results, messy_dir):

@@ -81,7 +81,10 @@ def facts_stream(
 
 
 def load_monitor(raw_events: DataFrame, raw_loc: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep the daily load counts current. This job can run beside any of the others."""
+    """Keep the daily load counts current. This job can run beside any of the others.
+
+    Spark keeps a state store per shuffle partition, so give its session only a few.
+    """
 
     def handle(all_counts: DataFrame, _label: str) -> None:
         warehouse.load_counts.replace(all_counts)
