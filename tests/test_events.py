@@ -12,7 +12,7 @@ from weekledger.warehouse.events import compact_clean_events, load_clean_events
 NOON = "2024-06-12 12:00"
 
 
-def test_flags_judge_the_untrimmed_name(spark):
+def test_flags_look_at_the_untrimmed_name(spark):
     names = ["Job Start", " job_started ", "COMPLETED", "completed\t", "job started", None]
     events = cleaned(spark, *[event(NOON, name) for name in names])
     assert rows_of(events, "raw_event_id", "job_event_name", "is_job_start", "is_job_complete") == [

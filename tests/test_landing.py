@@ -1,4 +1,4 @@
-"""Judging and landing the lines of both feeds. The broken lines are made up for the tests."""
+"""Validating and landing the lines of both feeds. The broken lines are made up for the tests."""
 
 import json
 
@@ -7,7 +7,7 @@ import pytest
 from tests.building import LONG_MAX, at, event, landed, line, write_inputs
 from tests.comparing import rows_of, values_of
 from tests.interrupting import Interrupted, interrupt_write
-from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED, judge_lines
+from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED, validate_lines
 from weekledger.warehouse.landing import land_lines
 
 NOON = "2026-01-05 12:00:00"
@@ -76,21 +76,21 @@ LOC_VERDICTS = {
     ("feed", "verdicts"), [(EVENT_FEED, EVENT_VERDICTS), (LOC_FEED, LOC_VERDICTS)]
 )
 def test_each_line_gets_the_first_reason_that_applies(spark, feed, verdicts):
-    judged = judge_lines(landed(spark, *map(line, verdicts)), feed).collect()
-    assert {row.line: row.reject_reason for row in judged} == verdicts
-    assert all(row[name] is None for row in judged if row.reject_reason for name in feed.fields)
+    checked = validate_lines(landed(spark, *map(line, verdicts)), feed).collect()
+    assert {row.line: row.reject_reason for row in checked} == verdicts
+    assert all(row[name] is None for row in checked if row.reject_reason for name in feed.fields)
 
 
 def test_json_fields_arrive_unaltered(spark):
     lines = landed(spark, line(_json(account_id=42, job_id="", job_status=" Start\t")))
-    assert rows_of(judge_lines(lines, EVENT_FEED), *EVENT_FEED.fields) == [
+    assert rows_of(validate_lines(lines, EVENT_FEED), *EVENT_FEED.fields) == [
         ("42", "", None, " Start\t", None, at(NOON), None, None)
     ]
 
 
 def test_csv_fields_are_unquoted_and_headers_skipped(spark):
     lines = landed(spark, line("anything", line_no=1), line(f'"a,""b""\\","", Analysis ,-3,{NOON}'))
-    assert rows_of(judge_lines(lines, LOC_FEED), *LOC_FEED.fields) == [
+    assert rows_of(validate_lines(lines, LOC_FEED), *LOC_FEED.fields) == [
         ('a,"b"\\', None, " Analysis ", -3, at(NOON))
     ]
 

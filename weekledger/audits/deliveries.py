@@ -16,7 +16,7 @@ from weekledger.period import ReportPeriod
 from weekledger.sources.scratch import pin
 from weekledger.warehouse import calendar
 from weekledger.warehouse.events import EVENT_KEY, clean_events, has_event_key
-from weekledger.warehouse.feeds import REJECT_REASONS, Feed, judge_lines
+from weekledger.warehouse.feeds import REJECT_REASONS, Feed, validate_lines
 
 
 def file_audit(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -26,7 +26,7 @@ def file_audit(lines: DataFrame, feed: Feed) -> DataFrame:
     fate = F.coalesce("reject_reason", F.lit("accepted")).alias("fate")
     fates = ("headers", "accepted", *REJECT_REASONS)
     return (
-        judge_lines(lines, feed)
+        validate_lines(lines, feed)
         .select(*delivery, fate)
         .unionByName(headers)
         .groupBy(F.lit(feed.name).alias("feed"), "source_file")

@@ -112,5 +112,5 @@ def implausible_readings(agent_loc: DataFrame, spreads: int = 3) -> DataFrame:
     lower, upper = size_percentiles(readings, 25, 75)
     limit = upper * max(upper / lower, 2.0) ** spreads
     fault = first_that_holds({"negative": amount < 0, "too_large": amount > limit})
-    judged = readings.drop("date_key").withColumns({"fault": fault, "max_plausible": F.lit(limit)})
-    return judged.dropna(subset=["fault"])
+    checked = readings.drop("date_key").withColumns({"fault": fault, "max_plausible": F.lit(limit)})
+    return checked.dropna(subset=["fault"])

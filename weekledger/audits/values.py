@@ -8,7 +8,7 @@ from weekledger.functions.dates import week_start
 from weekledger.operators.spelling import commoner_neighbours
 from weekledger.reports.facts import jobs_where
 from weekledger.sources.schemas import ID_FORMATS, WIDTHS
-from weekledger.warehouse.feeds import EVENT_FEED, judge_lines
+from weekledger.warehouse.feeds import EVENT_FEED, validate_lines
 
 # Spark's names for the types of JSON values, and JSON's own. All others are numbers.
 _JSON_TYPES = {
@@ -73,7 +73,7 @@ def field_drift(event_lines: DataFrame) -> DataFrame:
     """
     spark_type = F.substring_index(F.coalesce(F.schema_of_variant("value"), F.lit("VOID")), "<", 1)
     return (
-        judge_lines(event_lines, EVENT_FEED)
+        validate_lines(event_lines, EVENT_FEED)
         .where(~F.col("reject_reason").eqNullSafe("malformed"))
         .select("arrived_at", F.explode(F.from_json("line", "map<string, variant>")))
         .groupBy(

@@ -30,7 +30,7 @@ MAX_LEARNED_RATIO = 4
 # A date is a holiday if, in every year seen and at least two, activity fell to this share or less.
 HOLIDAY_SHARE = 0.8
 
-# Lines of code come in lumps, so their noise is judged in jobs of this percentile in size.
+# Lines of code come in lumps, so their noise is measured in jobs of this percentile in size.
 LARGE_JOB_PERCENTILE = 95
 
 # The median absolute deviation of a normal distribution, in standard deviations.

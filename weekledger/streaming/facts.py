@@ -14,6 +14,7 @@ from weekledger.warehouse.calendar import build_calendar
 from weekledger.warehouse.layout import Warehouse
 from weekledger.warehouse.metering import transformed
 
+# From week 01 of the year 1 on, so that no week of the calendar is left out.
 _EVERY_WEEK = ReportPeriod(as_of=date.max, first_week_id=101)
 
 

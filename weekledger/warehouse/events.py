@@ -34,7 +34,7 @@ def _with_identity(rows: DataFrame) -> DataFrame:
 def clean_events(raw: DataFrame) -> DataFrame:
     """Keep the first delivery of each event, standardised and flagged.
 
-    The start and completion flags judge the name untrimmed, so a padded name has neither, and
+    The start and completion flags look at the name untrimmed, so a padded name has neither, and
     `is_error` is true or null but never false. Published figures rest on both rules. Besides the
     published columns, each event has its `is_timeout` and `ingested_at`.
     """

@@ -96,7 +96,7 @@ LOC_FEED = Feed(
 FEEDS = (EVENT_FEED, LOC_FEED)
 
 
-def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def validate_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Parse and validate landed lines, leaving out headers.
 
     Each line keeps its columns and gains the feed's typed fields, `ingested_at` and
@@ -106,8 +106,8 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     typed = feed.parse(lines.where(~feed.is_header()), feed.fields).withColumns(
         {name: _typed(name, record[name]) for name in feed.fields}
     )
-    judged = typed.withColumn("reject_reason", _reject_reason(feed))
-    return judged.select(
+    checked = typed.withColumn("reject_reason", _reject_reason(feed))
+    return checked.select(
         *lines.columns,
         *[F.when(is_accepted(), F.col(name)).alias(name) for name in feed.fields],
         F.col("arrived_at").alias("ingested_at"),
@@ -116,7 +116,7 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def is_accepted() -> Column:
-    """Whether a judged line has passed every rule."""
+    """Whether a validated line has passed every rule."""
     return F.col("reject_reason").isNull()
 
 

@@ -9,7 +9,7 @@ from weekledger.sources.inputs import has_input
 from weekledger.sources.scratch import cached
 from weekledger.sources.table import Table
 from weekledger.sources.text_files import collect_new_files
-from weekledger.warehouse.feeds import Feed, is_accepted, judge_lines
+from weekledger.warehouse.feeds import Feed, is_accepted, validate_lines
 from weekledger.warehouse.layout import Warehouse
 
 
@@ -40,9 +40,9 @@ def land_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     first_raw_id = first_line_id if last_raw_id is None else max(first_line_id, last_raw_id + 1)
     raw_id = F.col("line_id") + (first_raw_id - first_line_id)
     text_if_rejected = F.when(~is_accepted(), F.col("line"))
-    with cached(judge_lines(new, feed).withColumn("line", text_if_rejected)) as judged:
-        landed.append(judged.where(is_accepted()).withColumn(feed.raw_id, raw_id))
-        quarantine.append(judged.where(~is_accepted()))
+    with cached(validate_lines(new, feed).withColumn("line", text_if_rejected)) as checked:
+        landed.append(checked.where(is_accepted()).withColumn(feed.raw_id, raw_id))
+        quarantine.append(checked.where(~is_accepted()))
 
 
 def _unstored_lines(lines: DataFrame, landed: Table, quarantine: Table) -> DataFrame:
