@@ -1,7 +1,7 @@
 WITH objects AS (
     SELECT *, CASE WHEN json_valid(line) THEN if(json_type(line) = 'OBJECT', line, NULL) END AS body
     FROM landed_event_lines
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN body IS NULL THEN 'malformed'
         WHEN TRY_CAST(body ->> 'event_timestamp' AS TIMESTAMP) IS NULL
@@ -23,4 +23,4 @@ SELECT line_id, kept ->> 'account_id' AS account_id, kept ->> 'job_id' AS job_id
        (kept ->> 'event_timestamp')::TIMESTAMP AS event_timestamp,
        kept ->> 'job_event_name' AS job_event_name, kept ->> 'error' AS error,
        arrived_at AS ingested_at, source_file, reject_reason
-FROM judged
+FROM checked

@@ -3,7 +3,7 @@ WITH split AS (
                FOR cell IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS cells
     FROM landed_loc_lines
     WHERE line_no <> 1
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN line IS NULL OR len(cells) <> 5 THEN 'malformed'
         WHEN TRY_CAST(cells[5] AS TIMESTAMP) IS NULL OR cells[5] LIKE '0000%'
@@ -21,4 +21,4 @@ WITH split AS (
 SELECT line_id, kept[1] AS job_id, kept[2] AS agent_id, kept[3] AS agent_type,
        kept[4]::BIGINT AS metered_amount, kept[5]::TIMESTAMP AS event_timestamp,
        arrived_at AS ingested_at, source_file, reject_reason
-FROM judged
+FROM checked
