@@ -185,9 +185,12 @@ def test_a_running_job_picks_up_what_arrives(spark, warehouse, events):
     assert warehouse.clean_events.read().count() == 1
 
 
-def test_backfilling_twice_stores_nothing_twice(spark, warehouse):
+def test_backfilling_twice_stores_nothing_twice_and_leaves_no_scratch(spark, warehouse):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_scratch = set(shared.iterdir())
     lines = [line(None), line('{"event_timestamp": "2024-01-08 09:00:00"}')]
     write_inputs(warehouse.input_dir, landed_event_lines=lines)
     for _ in range(2):
         assert streams.stream_landed_events(spark, warehouse).count() == 1
     assert warehouse.quarantine(EVENT_FEED).read().count() == 1
+    assert set(shared.iterdir()) == earlier_scratch

@@ -7,6 +7,7 @@ from weekledger.operators.keyed import highest, lowest
 from weekledger.operators.ordered import running_count, slice_in_order
 from weekledger.operators.salting import salted_join
 from weekledger.sources.folders import literal
+from weekledger.sources.scratch import scratch_scope
 from weekledger.sources.table import Table
 
 _DELIVERY = ["arrived_at", "source_file"]
@@ -43,7 +44,8 @@ def collect_lines(located: DataFrame, lines: Table) -> None:
     """
     placed = located.withColumn("place_in_block", F.monotonically_increasing_id())
     unseen = salted_join(placed, _known(lines), _DELIVERY, _PLACE, "left_anti")
-    lines.append(_number_lines(unseen, after=highest(lines.read(), "line_id") or 0))
+    with scratch_scope(lines.spark):
+        lines.append(_number_lines(unseen, after=highest(lines.read(), "line_id") or 0))
 
 
 def _known(lines: Table) -> DataFrame:

@@ -66,16 +66,15 @@ def replay(
     resumes for each batch, and leaves that of the live job alone.
     """
     spark = next(iter(tables_by_id.values())).sparkSession
-    inboxes = {
-        scratch_folder(spark): _id_ranges(table, id_column, batches)
-        for id_column, table in tables_by_id.items()
-    }
-    streams = [read_arrivals(spark, inbox, parts[0].schema) for inbox, parts in inboxes.items()]
-    job = replace(job_for(*streams), checkpoint_dir=scratch_folder(spark))
-    for batch in range(batches):
-        for inbox, parts in inboxes.items():
-            parts[batch].write.mode("append").parquet(inbox)
-        job.catch_up()
+    feeds = [_id_ranges(table, id_column, batches) for id_column, table in tables_by_id.items()]
+    with scratch_scope(spark):
+        inboxes = {scratch_folder(spark): parts for parts in feeds}
+        streams = [read_arrivals(spark, inbox, parts[0].schema) for inbox, parts in inboxes.items()]
+        job = replace(job_for(*streams), checkpoint_dir=scratch_folder(spark))
+        for batch in range(batches):
+            for inbox, parts in inboxes.items():
+                parts[batch].write.mode("append").parquet(inbox)
+            job.catch_up()
 
 
 def _id_ranges(table: DataFrame, id_column: str, count: int) -> list[DataFrame]:
