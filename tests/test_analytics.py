@@ -106,6 +106,18 @@ def test_an_account_is_silent_for_as_long_as_its_baseline_lasts(spark):
     ]
 
 
+def test_a_spike_begins_at_three_times_the_baseline(spark):
+    jobs_by_account = {"at": ("abcd", "efg"), "below": ("abcd", "ef"), "too new": ("abc", "defghi")}
+    rows = [
+        event(day, "started", job=account + job, account=account)
+        for account, weeks in jobs_by_account.items()
+        for day, started in zip(("2024-01-01", "2024-01-08"), weeks)
+        for job in started
+    ]
+    alerts = accounts.volume_alerts(cleaned(spark, *rows), ReportPeriod(date(2024, 1, 14)))
+    assert rows_of(alerts, "account_id", "alert") == [("at", "spike")]
+
+
 def test_accounts_are_linked_by_agents_but_not_by_equal_names_or_nulls(spark):
     uses = [("c", "x"), ("b", "x"), ("b", "d"), ("a", "d"), ("d", None), ("a", None)]
     rows = [event("2024-01-08", account=account, agent_id=agent) for account, agent in uses]
