@@ -7,8 +7,9 @@ import pytest
 from tests.building import LONG_MAX, at, cleaned, event, metered, raw_events, raw_loc, reading
 from tests.comparing import rows_of, values_of
 from weekledger.analytics import accounts, errors, jobs, statuses, usage
-from weekledger.audits import deliveries, meters
+from weekledger.audits import constraints, deliveries, meters, values
 from weekledger.period import ReportPeriod
+from weekledger.warehouse.feeds import EVENT_FEED
 
 
 def test_a_completion_counts_only_from_the_first_start_on(spark):
@@ -135,6 +136,14 @@ def test_a_statement_books_a_job_on_its_earliest_account(spark):
     assert rows_of(statement, "account_id", "metered_lines") == [(None, 7), ("first", 10)]
 
 
+def test_top_accounts_break_ties_by_id_and_share_in_the_whole_week(spark):
+    events = cleaned(spark, *[event("2024-01-08", job=name, account=name) for name in "abc"])
+    sizes = {"a": 40, "b": 40, "c": 20}
+    readings = metered(spark, *[reading("2024-01-08", sizes[name], job=name) for name in sizes])
+    top = usage.top_accounts(events, readings, count=1)
+    assert rows_of(top, "account_id", "share") == [("a", 0.4)]
+
+
 def test_increments_are_exact_beyond_64_bits(spark):
     amounts = [("2024-01-01", LONG_MAX), ("2024-01-02", 5), ("2024-01-02", -LONG_MAX)]
     steps = usage.increments(raw_loc(spark, *[reading(*pair) for pair in amounts]))
@@ -169,6 +178,36 @@ def test_a_file_is_a_replay_if_all_its_keyed_rows_came_from_others(spark):
     ]
 
 
+def test_a_silence_counts_from_exactly_six_hours(spark):
+    times = ["00:10", "00:30", "06:30", "12:29:59.999999"]
+    raw = raw_events(spark, *[event(f"2024-01-08 {time}") for time in times])
+    found = deliveries.silences(raw, EVENT_FEED)
+    assert rows_of(found, "silent_since", "seconds") == [(at("2024-01-08 00:30"), 6 * 3600)]
+
+
+def test_the_column_audit_counts_widths_in_code_points(spark):
+    written = ["\U0001f600" * 20, "9" * 21, "9" * 21, "9" * 12, "  ", "\t", None]
+    raw = raw_events(spark, *[event("2024-01-08", account=one) for one in written])
+    audit = values.column_audit(raw, "log").where("column_name = 'account_id'")
+    assert rows_of(audit) == [("log", "account_id", 7, 1, 1, 5, 21, 2, 5)]
+
+
+def test_each_kind_of_constraint_is_checked(spark):
+    raw = raw_events(
+        spark,
+        *[event("2024-01-08", account="9" * 20, raw_event_id=1)] * 3,
+        *[event("2024-01-08", raw_event_id=None)] * 2,
+        event(None, account="9" * 21),
+    )
+    broken = constraints.violations(raw, constraints.RAW_EVENTS).where("violations > 0")
+    assert rows_of(broken, "rule", "column_names", "violations") == [
+        ("not_null", "event_timestamp", 1),
+        ("not_null", "raw_event_id", 2),
+        ("unique", "raw_event_id", 2),
+        ("width", "account_id", 1),
+    ]
+
+
 def test_a_signature_masks_whole_runs_that_hold_a_digit(spark):
     events = cleaned(spark, event("2024-01-01", error=" Step a7F-12_x: ü9 FAILED \nat line 3"))
     assert values_of(errors.error_signatures(events), "signature") == ["step #-#_x: ü# failed"]
