@@ -19,7 +19,7 @@ from weekledger.operators.components import component_roots
 from weekledger.operators.merge import upsert
 from weekledger.operators.percentiles import exact_percentiles
 from weekledger.operators.repeats import possible_repeats
-from weekledger.operators.salting import salted_join
+from weekledger.operators.salting import salt_counts, salted_join
 from weekledger.operators.series import fill_gaps
 from weekledger.operators.spelling import commoner_neighbours
 
@@ -91,6 +91,17 @@ def test_a_salted_join_spreads_the_dominant_key(spark, skewed, configure, as_if_
     assert max(per_task) < sum(per_task) / 2
 
 
+@pytest.mark.parametrize("partitions", [8, 20_000])
+def test_salts_follow_the_measured_frequency(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    assert salt_counts(spark.range(900), "id") == {}
+    assert salt_counts(spark.range(90_000), "id") == {}
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 9 = 1 THEN -2 ELSE id END AS key"
+    salts = salt_counts(spark.range(90_000).selectExpr(key), "key")
+    assert list(salts) == [-1, -2]
+    assert salts[-1] / salts[-2] == pytest.approx(3, rel=0.2)
+
+
 def test_an_upsert_spreads_stored_rows_that_are_all_alike(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     stored = spark.range(3200, numPartitions=32).selectExpr("'hot' AS key", "0 AS version")

@@ -148,14 +148,17 @@ class Slices:
         return summaries.select("_to_slice", "_to_key", F.struct(*parts).alias("_carried"))
 
 
-def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+def slice_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int | None = None
+) -> Slices:
     """Prepare rows for window functions partitioned by `keys` and sorted ascending by `order`.
 
     Null is a key like any other, and no keys mean one sequence over all rows. `order` must tell
-    a key's rows apart. The rows are read several times, so they are pinned first.
+    a key's rows apart. The rows are read several times, so they are pinned first. Wide rows can
+    ask for smaller slices than the session's with `min_rows`.
     """
     pinned = pin(rows)
-    cuts = _cuts(pinned, keys, order)
+    cuts = _cuts(pinned, keys, order, min_rows or tuning.min_slice_rows(rows.sparkSession))
     most_cuts = None if cuts is None else highest(cuts, F.size("_cuts"))
     if not most_cuts:
         return Slices(pinned.withColumn(_SLICE, F.lit(0)), keys, order, has_cuts=False)
@@ -164,11 +167,13 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return Slices(sliced.select(*rows.columns, _IS_CUT, _SLICE), keys, order, has_cuts=True)
 
 
-def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int
+) -> DataFrame | None:
     """Each large key with the ascending positions at which to cut it; None for a small table."""
     spark, count = rows.sparkSession, rows.count()
     slice_count = SLICES_PER_PARTITION * tuning.shuffle_partitions(spark)
-    slice_rows = max(count // slice_count, tuning.min_slice_rows(spark))
+    slice_rows = max(count // slice_count, min_rows)
     if count <= slice_rows:
         return None
     per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)

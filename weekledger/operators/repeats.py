@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger import tuning
-from weekledger.operators.salting import salted_join
+from weekledger.operators.salting import lookup_join
 from weekledger.sources.scratch import pin
 
 
@@ -18,8 +17,4 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataF
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
     repeated = pin(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
-    if repeated.count() <= tuning.max_broadcast_rows(rows.sparkSession):
-        kept = hashed.join(F.broadcast(repeated), "_hash", "left_semi")
-    else:
-        kept = salted_join(hashed, repeated, ["_hash"], [row_id], "left_semi")
-    return kept.select(*rows.columns)
+    return lookup_join(hashed, repeated, ["_hash"], [row_id], "left_semi").select(*rows.columns)

@@ -1,4 +1,4 @@
-"""An equi-join that spreads the rows of frequent keys over many tasks."""
+"""Equi-joins that spread the rows of frequent keys over many tasks."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from weekledger import tuning
 from weekledger.functions.numbers import is_among
 
-# At most this many keys are salted; adaptive execution splits whatever skew is left after them.
-MAX_SALTED_KEYS = 1000
+SALTS_PER_PARTITION = 4
+MIN_ROWS_PER_SALT = 100
+
+# The sketch overcounts by less than one salt's rows if it tracks this many keys per salt.
+_TRACKED_KEYS_PER_SALT = 4
+_MAX_TRACKED_KEYS = 400_000
 
 
 def salted_join(
@@ -21,15 +25,19 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows`, in which any key may be very frequent, to a `lookup` with few rows per key.
 
-    The result is that of `rows.join(lookup, keys, how)`. One extra pass over `rows` finds the
-    frequent keys with a sketch of fixed size. Their rows are dealt out by the hash of `spread_by`,
-    which is the same on every retry of a task, and only their lookup rows are replicated.
+    The result is that of `rows.join(lookup, keys, how)`. One extra pass over `rows` counts the
+    frequent keys with a sketch of fixed size, and each gets salts in proportion to its rows. They
+    are dealt out by the hash of `spread_by`, which is the same on every retry of a task, and only
+    their lookup rows are replicated.
     """
-    ways = tuning.shuffle_partitions(rows.sparkSession)
     rows, lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
-    support = 1 / min(4 * ways, MAX_SALTED_KEYS)
-    is_frequent = is_among("_key_hash", rows.freqItems(["_key_hash"], support).first()[0])
-    salts = F.when(is_frequent, ways).otherwise(1).cast("long")
+    counts = salt_counts(rows, "_key_hash")
+    if not counts:
+        return rows.drop("_key_hash").join(lookup.drop("_key_hash"), list(keys), how)
+
+    is_frequent = is_among("_key_hash", counts)
+    entries = ", ".join(f"{key_hash:d}L, {count:d}L" for key_hash, count in counts.items())
+    salts = F.when(is_frequent, F.expr(f"map({entries})[_key_hash]")).otherwise(1)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
@@ -46,3 +54,28 @@ def salted_join(
             .where(F.col("_is_row") | F.col("_copy").isNull())
         )
     return joined.drop("_salt", "_key_hash", "_is_row", "_copy")
+
+
+def salt_counts(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """The values of a whole-number column that need several salts and how many, most first."""
+    all_salts = min(
+        SALTS_PER_PARTITION * tuning.shuffle_partitions(rows.sparkSession),
+        _MAX_TRACKED_KEYS // _TRACKED_KEYS_PER_SALT,
+    )
+    sketch = f"approx_top_k(`{key_hash}`, {all_salts}, {_TRACKED_KEYS_PER_SALT * all_salts})"
+    total, frequent = rows.agg(F.count("*"), F.expr(sketch)).first()
+    per_salt = max(total // all_salts, MIN_ROWS_PER_SALT)
+    return {value: count // per_salt for value, count in frequent if count >= 2 * per_salt}
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join a stored `lookup` of narrow rows: by broadcast if it is counted small, else salted."""
+    if lookup.count() * len(lookup.columns) <= tuning.max_broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
