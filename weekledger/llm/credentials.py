@@ -76,21 +76,24 @@ def scan_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]") ->
     """
     if reach < 1:
         raise ValueError("reach must be positive")
-    rows = docs.drop("secrets", "redacted").select(F.struct("*").alias("row"))
+    docs = docs.drop("secrets", "redacted")
     telling = [part.pattern for part in PARTS if part.role == "secret" or part.kind == "access"]
-    is_suspect = or_empty("row.text").rlike("|".join(telling))
+    is_suspect = or_empty("text").rlike("|".join(telling))
 
-    suspects = stage(rows.where(is_suspect).withColumn("doc", F.monotonically_increasing_id()))
+    numbered = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("doc")
+    suspects = stage(docs.where(is_suspect).select(*numbered))
     parts = stage(_parts(suspects.select("doc", "row.text")))
-    reported = parts.where("is_strong").unionByName(_linked_weak_parts(parts, reach))
+    linked = _linked_weak_parts(parts, reach).withColumn("is_linked", F.lit(True))
+    reported = parts.join(linked, ["doc", "order", "start"], "left").where("is_strong OR is_linked")
 
     none = F.array().cast(_SPANS)
     scanned = suspects.join(_per_document(reported), "doc", "left").select(
-        "row.*",
+        "row",
         F.coalesce("secrets", none).alias("secrets"),
         F.coalesce(_masked(F.col("row.text"), mask), "row.text").alias("redacted"),
     )
-    return scanned.union(rows.where(~is_suspect).select("row.*", none, "row.text"))
+    clean = docs.where(~is_suspect).withColumns({"secrets": none, "redacted": F.col("text")})
+    return scanned.select("row.*", "secrets", "redacted").union(clean)
 
 
 def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]") -> DataFrame:
@@ -153,7 +156,7 @@ def _linked_weak_parts(parts: DataFrame, reach: int) -> DataFrame:
     distance = F.greatest(F.col("other_start") - end, start - F.col("other_end"))
     conditions = [F.col(name) == F.col(f"other_{name}") for name in ("doc", "scope", "bin")]
     conditions += [F.col("is_secret") != F.col("other_is_secret"), distance.between(0, reach)]
-    return weak.join(others, conditions, "left_semi").drop("bin").distinct()
+    return weak.join(others, conditions, "left_semi").select("doc", "order", "start").distinct()
 
 
 def _per_document(reported: DataFrame) -> DataFrame:
