@@ -45,8 +45,8 @@ class TermMatcher:
     """Matches words with lower-case terms. A stem such as `abus*` takes every word it begins."""
 
     def __init__(self, terms: Iterable[str]):
-        self._root = _Node()
-        for term in terms:
+        self._root, self._terms = _Node(), frozenset(terms)
+        for term in self._terms:
             node = self._root
             for letter in term.removesuffix(STEM_MARK):
                 node.budget = max(node.budget, allowed_edits(term))
@@ -60,6 +60,8 @@ class TermMatcher:
 
     def match(self, word: str) -> Match | None:
         """The term within its allowed edits that is nearest, and the least one in a tie."""
+        if word in self._terms:
+            return Match(0, word)
         state = self._start
         for letter in word:
             moves, nodes, _ = state

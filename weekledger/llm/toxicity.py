@@ -1,8 +1,10 @@
 """Toxicity scores from a lexicon that tolerates misspellings and looks at each term's context.
 
-A text's *evidence* is the sum over its mentions of terms (`mentions`), each weighed by its context
-and halved for every edit. A logistic curve turns evidence into a score. Labelled documents teach
-the terms, the harmless words that lie near them, and the curve.
+A text's *evidence* is the sum over its mentions of terms (`mentions`), each weighed by its context,
+and halved for every edit or for matching only a stem. Long texts come near terms by chance, so
+inexact mentions count only beyond what a clean text of that length has. A logistic curve turns
+evidence into a score. Labelled documents teach the terms, the harmless words that lie near them,
+the rate of chance and the curve.
 
 Scoring is one pass over all texts, without a shuffle.
 """
@@ -22,8 +24,9 @@ from weekledger.llm.texts import or_empty
 from weekledger.sources.scratch import scratch_scope
 
 WEIGHT_PER_EDIT = 0.5
-STEM_LENGTHS = (4, 5)
-MIN_TERM_PRECISION = 0.9
+STEM_LENGTHS = range(4, 11)
+MIN_WORD_PRECISION = 0.9
+MIN_STEM_PRECISION = 0.75
 
 _MARKS_PER_TEXT = 8
 _PRIOR_STRENGTH = 0.5
@@ -35,6 +38,8 @@ class ToxicityModel:
 
     terms: frozenset[str]
     harmless: frozenset[str] = frozenset()
+    chance: float = 0.0
+    """The evidence from inexact mentions that clean text has per code point."""
     intercept: float = -3.0
     slope: float = 4.0
 
@@ -63,8 +68,8 @@ def train_toxicity(
     """Fit a model on at most `max_examples` labelled ids, chosen by their hash.
 
     `labels` has `doc_id` and `toxic`, 0 or 1. Null labels and ids are ignored, and an id or text
-    with both labels is toxic. The model has the `known_terms`, at most `max_terms` learned ones,
-    and as many harmless words. Without examples it has the default curve.
+    with both labels is toxic. The model has the `known_terms`, and at most `max_terms` each of
+    learned words, stems and harmless words. Without examples it has the default curve.
     """
     chosen = (
         labels.dropna(subset=["doc_id", "toxic"])
@@ -80,19 +85,31 @@ def train_toxicity(
         examples = stage(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         terms = _telling_terms(_without_near_copies(examples), max_terms)
         model = ToxicityModel(frozenset(terms | {term.lower() for term in known_terms}))
-        found = stage(examples.select("toxic", find_mentions("text", model.terms, ()).alias("all")))
+        mentions = find_mentions("text", model.terms, ()).alias("all")
+        found = stage(examples.select("toxic", F.length("text").alias("length"), mentions))
         return _calibrated(replace(model, harmless=_harmless_words(found, max_terms)), found)
 
 
-def _log_evidence(mentions: Column) -> Column:
-    def add(total: Column, mention: Column) -> Column:
-        return total + mention["context"] * F.pow(WEIGHT_PER_EDIT, mention["distance"])
+def _evidence(mentions: Column) -> Column:
+    """The summed weights of the exact mentions and of the inexact ones, in an array."""
 
-    return F.log1p(F.aggregate(mentions, F.lit(0.0), add))
+    def add(totals: Column, mention: Column) -> Column:
+        doubts = mention["distance"] + mention["term"].endswith(STEM_MARK).cast("int")
+        weight = mention["context"] * F.pow(WEIGHT_PER_EDIT, doubts)
+        exact = F.when(doubts == 0, weight).otherwise(0)
+        return F.array(totals[0] + exact, totals[1] + (weight - exact))
+
+    return F.aggregate(mentions, F.lit([0.0, 0.0]).cast("array<double>"), add)
+
+
+def _log_evidence(mentions: Column, length: Column, model: ToxicityModel) -> Column:
+    exact, inexact = (_evidence(mentions)[place] for place in range(2))
+    return F.log1p(exact + F.greatest(inexact - model.chance * length, F.lit(0)))
 
 
 def _score(mentions: Column, model: ToxicityModel) -> Column:
-    return 1 / (1 + F.exp(-(model.intercept + model.slope * _log_evidence(mentions))))
+    level = _log_evidence(mentions, F.length(or_empty("text")), model)
+    return 1 / (1 + F.exp(-(model.intercept + model.slope * level)))
 
 
 def _words() -> Column:
@@ -125,56 +142,63 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> set[str]:
-    """The words and stems that occur almost only in toxic texts, and too often to do so by chance.
+    """The words that mark toxic texts, and stems that do so by pooling words too rare to tell."""
+    # One bit per text, by its hash, shows that a stem's words don't all come from the same one.
+    own = F.lit(1).alias("texts"), F.expr("shiftleft(1L, pmod(hash(text), 64))").alias("bits")
+    sums = [F.sum(name).alias(name) for name in ("toxic", "texts")] + [F.bit_or("bits").alias("bits")]
+    words = stage(
+        examples.select("toxic", *own, F.array_distinct(_words()).alias("words"))
+        .withColumn("term", F.explode("words"))
+        .groupBy("term")
+        .agg(*sums)
+    )
+    whole = _telling(words, MIN_WORD_PRECISION, max_terms)
+    stem = F.concat(F.left("term", "length"), F.lit(STEM_MARK))
+    stems = stage(
+        words.where(~F.col("term").isin(*whole))
+        .withColumn("length", F.explode(F.lit(list(STEM_LENGTHS))))
+        .where(F.length("term") >= F.col("length"))
+        .groupBy(stem.alias("term"))
+        .agg(*sums)
+    )
+    return whole.keys() | _longest_stems(_telling(stems, MIN_STEM_PRECISION, max_terms))
 
-    The chance is bounded by Chernoff's inequality, and must be below one over all candidates.
-    """
-    words = F.col("words")
 
-    def stems(length: int) -> Column:
-        long_enough = F.filter(words, lambda word: F.length(word) >= length)
-        return F.transform(long_enough, lambda word: F.concat(word[1:length], F.lit(STEM_MARK)))
+def _telling(counts: DataFrame, precision: float, most: int) -> dict[str, int]:
+    """The terms whose `texts` are mostly `toxic`, and too often so for chance, with that count.
 
-    candidates = F.array_distinct(F.concat(words, *map(stems, STEM_LENGTHS)))
-    counts = stage(
-        examples.select("toxic", F.array_distinct(_words()).alias("words"))
-        .select("toxic", F.explode(candidates).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= 3)
-    )
-    tested, toxic, total = counts.agg(F.count("*"), F.sum("toxic"), F.sum("texts")).first()
-    if not toxic or toxic == total:
-        return set()
+    The chance is bounded by Chernoff's inequality, and must be below one over all candidates.
+    """
+    candidates = counts.where(F.bit_count("bits") >= 3)
+    tested, toxic, total = candidates.agg(F.count("*"), F.sum("toxic"), F.sum("texts")).first()
+    if not toxic or toxic >= precision * total:
+        return {}
 
     def excess(count: Column, share: float) -> Column:
         return F.coalesce(count * F.log(count / (F.col("texts") * share)), F.lit(0.0))
 
     surprise = excess(F.col("toxic"), toxic / total)
     surprise += excess(F.col("texts") - F.col("toxic"), 1 - toxic / total)
-    is_precise = F.col("toxic") >= MIN_TERM_PRECISION * F.col("texts")
-    telling = counts.where(is_precise & (surprise > math.log(tested)))
-    best = telling.orderBy(surprise.desc(), "term").select("term", "toxic").take(max_terms)
-    return _without_needless_stems(dict(best))
+    is_precise = F.col("toxic") >= precision * F.col("texts")
+    telling = candidates.where(is_precise & (surprise > math.log(tested)))
+    return dict(telling.orderBy(surprise.desc(), "term").select("term", "toxic").take(most))
 
 
-def _without_needless_stems(texts_with: dict[str, int]) -> set[str]:
-    """A stem is needless if one longer entry accounts for nearly all of its texts."""
+def _longest_stems(counts: dict[str, int]) -> set[str]:
+    """Leave out each stem of which a longer one accounts for nearly all."""
     needless = {
-        stem
-        for term, count in texts_with.items()
-        for length in STEM_LENGTHS
-        if (stem := term.removesuffix(STEM_MARK)[:length] + STEM_MARK) != term
-        and count >= MIN_TERM_PRECISION * texts_with.get(stem, 0)
+        shorter
+        for stem, count in counts.items()
+        if count >= MIN_WORD_PRECISION * counts.get(shorter := stem[:-2] + STEM_MARK, 0)
     }
-    return texts_with.keys() - needless
+    return counts.keys() - needless
 
 
 def _harmless_words(found: DataFrame, max_words: int) -> frozenset[str]:
-    """Near misses of terms that are words of their own: in several texts, and mostly clean ones."""
-    near_misses = F.filter("all", lambda mention: mention["distance"] > 0)["word"]
+    """Inexact matches that are words of their own: in several texts, and mostly clean ones."""
+    inexact = F.filter("all", lambda mention: mention["word"] != mention["term"])["word"]
     counted = (
-        found.select("toxic", F.explode(F.array_distinct(near_misses)).alias("word"))
+        found.select("toxic", F.explode(F.array_distinct(inexact)).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("texts"), F.avg("toxic").alias("share"))
         .where((F.col("texts") > 1) & (F.col("share") <= 0.5))
@@ -183,10 +207,17 @@ def _harmless_words(found: DataFrame, max_words: int) -> frozenset[str]:
 
 
 def _calibrated(model: ToxicityModel, found: DataFrame) -> ToxicityModel:
-    """Fit the logistic curve by damped Newton steps, with the default one as a weak prior."""
+    """Measure chance, and fit the curve by damped Newton steps, with the default as a weak prior.
+
+    Toxic texts without any evidence are left out: no curve can find them, and they would flatten
+    it until faint evidence passes for abuse.
+    """
     counted = F.filter("all", lambda mention: ~mention["word"].isin(*model.harmless))
-    level = F.round(_log_evidence(counted), 2).alias("level")
-    table = sorted(found.groupBy(level).agg(F.sum("toxic"), F.count("*")).collect())
+    rate = F.try_divide(F.sum(_evidence(counted)[1]), F.sum("length"))
+    model = replace(model, chance=round(found.where("toxic = 0").agg(rate).first()[0] or 0.0, 10))
+    level = F.round(_log_evidence(counted, F.col("length"), model), 2).alias("level")
+    examples = found.select(level, "toxic").where("level > 0 OR toxic = 0")
+    table = sorted(examples.groupBy("level").agg(F.sum("toxic"), F.count("*")).collect())
     levels, toxic, texts = np.array(table, float).reshape(-1, 3).T
     inputs = np.column_stack([np.ones(len(levels)), levels])
     weights = prior = np.array([model.intercept, model.slope])
