@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.llm.batches import arrays, map_groups
+from weekledger.llm.batches import GroupFunction, arrays, map_groups
 from weekledger.llm.shingles import shingled
 from weekledger.llm.signatures import Join, SpanningJoin, build_tree, leaves
 from weekledger.llm.staging import stage, stage_only_result
 from weekledger.llm.tiles import TILE, chunk_of, into_tiles
 from weekledger.operators.components import component_roots
-from weekledger.operators.salting import salted_join
+from weekledger.operators.salting import lookup_join, salted_join
 
 CHUNK_SHINGLES = 2**16
 # A small set weighs this much, which bounds the number of sets in a chunk too.
@@ -92,9 +92,8 @@ def link_counts(
         chunks = _chunks(F.col("weight"), F.col("members"), chunk_shingles)
         tiled = into_tiles(members, chunk_of(chunks, "set"), chunks)
         blocks = members.groupBy("set").agg(F.collect_list("block").alias("blocks"))
-        filled = tiled.select("block", *TILE, "chunk", "set").join(sets.join(blocks, "set"), "set")
         count = partial(_count_in_tiles, threshold=share)
-        counted = map_groups(filled, ["block", *TILE], ["chunk"], count, "set long, links long")
+        counted = _over_tiles(tiled, sets.join(blocks, "set"), count, "set long, links long")
         totals = counted.groupBy("set").agg(F.sum("links").alias("links"))
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         joined = salted_join(twins, totals, ["set"], ["doc_id"], "left")
@@ -132,18 +131,19 @@ def _block_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
         salted_join(postings, shared, ["shingle"], ["set"])
         .groupBy("set")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
-        .join(sets.select("set", "size"), "set")
+        .join(sets.select("set", "label", "size"), "set")
     )
     # The unshared shingles come first in the prefix, but can't bring two sets together.
     part, whole = threshold.as_integer_ratio()
     needed = F.expr(f"({part} * size + {whole - 1}) DIV {whole}")
     prefix = F.slice("shared.shingle", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)))
     own_weight = F.greatest("size", F.lit(_MIN_WEIGHT)).alias("own_weight")
-    prefixes = stage(by_rarity.select("set", own_weight, F.explode(prefix).alias("shingle")))
+    shingle = F.explode(prefix).alias("shingle")
+    prefixes = stage(by_rarity.select("set", "label", own_weight, shingle))
 
     leaders = prefixes.groupBy("shingle").agg(F.min("set").alias("block"), F.count("*").alias("n"))
     placed = salted_join(prefixes, leaders.where(F.col("n") > 1), ["shingle"], ["set"])
-    members = stage(placed.select("block", "set", "own_weight").distinct())
+    members = stage(placed.select("block", "set", "label", "own_weight").distinct())
     sizes = members.groupBy("block").agg(*_sizes())
     return stage(salted_join(members, sizes, ["block"], ["set"]))
 
@@ -162,27 +162,23 @@ def _spanning_links(
     """Each id that is not the least of its component, and that least id."""
     link = partial(_link_in_tiles, threshold=threshold)
 
-    def links_in(tiled: DataFrame, labelled_sets: DataFrame) -> DataFrame:
-        contents = labelled_sets.select("set", "label", "size", "shingles")
-        filled = tiled.select("block", *TILE, "chunk", "set").join(contents, "set")
-        return map_groups(filled, ["block", *TILE], ["chunk"], link, "label long, root long")
+    def links_in(tiled: DataFrame) -> DataFrame:
+        return _over_tiles(tiled, sets.drop("copies"), link, "label long, root long")
 
     # Two independent deals, so that the chunks of a block overlap and their links connect.
     chunks = _chunks(F.col("weight"), F.col("members"), chunk_shingles)
     deals = [chunk_of(chunks, "set", "block", F.lit(deal)) for deal in range(2)]
     dealt = members.withColumn("chunk", F.explode(F.array_distinct(F.array(*deals))))
-    near = links_in(dealt.withColumns(dict.fromkeys(TILE, F.col("chunk"))), sets)
+    near = links_in(dealt.withColumns(dict.fromkeys(TILE, F.col("chunk"))))
     roots = component_roots(near.union(twins.select("doc_id", "label"))).toDF("label", "root")
 
     divided = members.where(chunks > 1)
     if divided.isEmpty():
         return roots
-    relabelled = sets.join(roots, "label", "left").withColumn("label", F.coalesce("root", "label"))
-    labelled = stage(divided.join(relabelled.select("set", "label"), "set"))
-    tiled = stage(_unsettled_tiles(labelled, chunk_shingles))
-    if tiled.isEmpty():
-        return roots
-    merged = component_roots(links_in(tiled, relabelled)).toDF("root", "final")
+    known = divided.join(roots, "label", "left")
+    labelled = stage(known.withColumn("label", F.coalesce("root", "label")))
+    tiled = _unsettled_tiles(labelled, chunk_shingles)
+    merged = component_roots(links_in(tiled)).toDF("root", "final")
     moved = salted_join(roots, merged, ["root"], ["label"], "left")
     return moved.select("label", F.coalesce("final", "root")).union(merged)
 
@@ -209,6 +205,13 @@ def _unsettled_tiles(members: DataFrame, chunk_shingles: int) -> DataFrame:
     )
 
 
+def _over_tiles(tiled: DataFrame, sets: DataFrame, apply: GroupFunction, schema: str) -> DataFrame:
+    """Send each set to its tiles, and apply a function to those."""
+    places = stage(tiled.select("block", *TILE, "chunk", "set", "label"))
+    filled = lookup_join(sets.drop("label"), places, ["set"], ["set"])
+    return map_groups(filled, ["block", *TILE], ["chunk"], apply, schema)
+
+
 def _pairs(join: Join, sets: list[np.ndarray], sizes: list[int], chunks: list[int]) -> Iterator:
     """The pairs of row numbers that a join finds in one tile, whose rows are sorted by chunk."""
     nodes, split = leaves(sets, sizes), chunks.count(chunks[0])

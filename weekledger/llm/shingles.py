@@ -16,6 +16,7 @@ from weekledger.llm.batches import list_column, run_starts, values
 from weekledger.llm.hashing import rolling_hashes
 from weekledger.llm.staging import stage
 from weekledger.llm.texts import utf8
+from weekledger.operators.salting import lookup_join
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -52,7 +53,8 @@ def shingled(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["size", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    counted = texts.join(stage(_own_counts(texts, width, threshold)), "doc_id", "left")
+    own_counts = stage(_own_counts(texts, width, threshold))
+    counted = lookup_join(texts, own_counts, ["doc_id"], ["text"], "left")
     with_sets = counted.select("doc_id", promising_sets("text", "own").alias("set"))
     return stage(with_sets.select("doc_id", "set.*"))
 
