@@ -87,7 +87,7 @@ def test_constants_are_folded_and_dead_branches_dropped():
 
 
 def test_a_refusal_waits_until_it_is_reached():
-    template = ChatTemplate("{% if messages | length > 2 %}{{ raise_exception('long') }}{% endif %}")
+    template = ChatTemplate("{% if messages[2] %}{{ raise_exception('long') }}{% endif %}")
     assert render(template, DIALOGUE[:2])[0] == ""
     with pytest.raises(TemplateError, match="long"):
         render(template, DIALOGUE)

@@ -32,7 +32,7 @@ def test_weights_go_round_by_code_point_with_null_last(spark):
 def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
     sizes = {"tiny": 10, "small": 100, "big": 490, None: 300, "unwanted": 100, "hollow": 0}
     docs = table(spark, "source string, n long, doc_id long", sizes.items())
-    weights = table(spark, WEIGHTS, [("tiny", 5), ("small", 2), ("big", 2), (None, 1), ("hollow", 9)])
+    weights = table(spark, WEIGHTS, {"tiny": 5, "small": 2, "big": 2, None: 1, "hollow": 9}.items())
     targets = dict(plan_mix(docs, weights, F.col("n")).select("source", "target").collect())
     capped = {"tiny": 30, "small": 300, "unwanted": 0, "hollow": 0}
     assert targets == pytest.approx(capped | {"big": 670 * 2 / 3, None: 670 / 3})
@@ -61,9 +61,11 @@ def test_one_offset_explains_every_copy_however_the_rows_are_sliced(spark, confi
 
 
 def test_odd_rows_are_emitted_with_their_own_columns(spark):
-    rare = [(None, None, "a\xa0b\tc", "x", 1)] * 2 + [(1, None, None, "y", 2), (2, None, "", "z", 3)]
+    rare = [(None, None, "a\xa0b\tc", "x", 1)] * 2
+    rare += [(1, None, None, "y", 2), (2, None, "", "z", 3)]
     long = (3, "s", "word " * 300_000, "w", 4)
-    docs = table(spark, "doc_id long, source string, text string, size string, row int", [*rare, long])
+    schema = "doc_id long, source string, text string, size string, row int"
+    docs = table(spark, schema, [*rare, long])
     weights = table(spark, WEIGHTS, [(None, 1)])
     mixed = mix_sources(docs, weights)
     assert mixed.dtypes == docs.dtypes

@@ -13,6 +13,7 @@ from weekledger.llm import plans
 from weekledger.llm.packing import BinRules, best_fit, pack_documents
 
 RULES = BinRules(capacity=20, max_sources=2, apart=[("a", None)])
+SOURCES = st.sampled_from([*"abc", None])
 
 
 def is_allowed(pieces: list[tuple], rules: BinRules) -> bool:
@@ -35,11 +36,7 @@ def checked_bins(placements: list, rules: BinRules) -> dict[int, list]:
     return bins
 
 
-@given(
-    st.lists(
-        st.tuples(st.integers(0, 20), st.sampled_from([*"abc", None]), st.none() | st.integers(0, 3))
-    )
-)
+@given(st.lists(st.tuples(st.integers(0, 20), SOURCES, st.none() | st.integers(0, 3))))
 def test_each_piece_takes_the_tightest_compatible_bin(pieces):
     bins = []
     for piece, placed in zip(pieces, best_fit(pieces, RULES), strict=True):

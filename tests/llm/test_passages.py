@@ -19,7 +19,9 @@ from weekledger.llm.suffixes import COVER, PERIOD, SuffixSorter
 
 def by_counting(texts: list[str | None], length: int) -> list[tuple[list, bytes]]:
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
+    counts = Counter(
+        data[at : at + length] for data in encoded for at in range(len(data) - length + 1)
+    )
     results = []
     for data in encoded:
         marks = bytearray(len(data))
@@ -43,7 +45,9 @@ def test_the_cover_has_every_difference():
 
 @settings(deadline=None)
 @given(
-    st.lists(st.tuples(st.binary(min_size=1, max_size=3), st.integers(1, 150)), min_size=1, max_size=5),
+    st.lists(
+        st.tuples(st.binary(min_size=1, max_size=3), st.integers(1, 150)), min_size=1, max_size=5
+    ),
     st.integers(1, 3),
     st.sampled_from([16, 10_000]),
 )

@@ -47,7 +47,7 @@ def test_every_assigned_plane_is_split_as_the_tokenizer_does(counter, encoded_le
 
 def test_a_vocabulary_string_that_merges_never_reach_is_not_whole(path, tmp_path):
     definition = json.loads(Tokenizer.from_file(path).to_str())
-    letters = {token: number for token, number in definition["model"]["vocab"].items() if number < 256}
+    letters = {token: rank for token, rank in definition["model"]["vocab"].items() if rank < 256}
     definition["added_tokens"] = []
     definition["model"]["vocab"] = letters | {"ab": 256, "bc": 257, "abc": 258}
     definition["model"]["merges"] = [["a", "b"], ["b", "c"], ["a", "bc"]]

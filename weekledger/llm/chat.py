@@ -7,10 +7,11 @@ conversation is numbered slice by slice and rendered in parts, so no task holds
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weekledger.llm.batches import values
@@ -140,12 +141,12 @@ def format_conversations(
     if has_long and not template.renders_in_parts:
         raise TemplateError(f"The template can't render over {turns_per_part} turns in parts")
 
-    short = lookup_join(rows, long_routes, ["route"], ["message"], "left_anti") if has_long else rows
-    parts = short.groupBy("conv_id").agg(in_order)
+    against_long = partial(lookup_join, rows, long_routes, ["route"], ["message"])
+    parts = (against_long("left_anti") if has_long else rows).groupBy("conv_id").agg(in_order)
     parts = parts.withColumns({"part": F.lit(0), "n_parts": F.lit(1), "total": F.size("messages")})
     if has_long:
-        long = lookup_join(rows, long_routes, ["route"], ["message"], "left_semi")
-        parts = parts.unionByName(_in_parts(long, turns_per_part).agg(in_order))
+        divided = _in_parts(against_long("left_semi"), turns_per_part)
+        parts = parts.unionByName(divided.agg(in_order))
 
     part, n_parts = (F.col(name).cast("long") for name in ("part", "n_parts"))
     rendered = _render(template, F.col("messages"), part * turns_per_part, F.col("total"))
@@ -154,7 +155,7 @@ def format_conversations(
     )
 
 
-def _in_parts(rows: DataFrame, turns_per_part: int):
+def _in_parts(rows: DataFrame, turns_per_part: int) -> GroupedData:
     """Number the turns of each conversation across many tasks, and group them by part."""
     told_apart = rows.withColumn("copy", F.monotonically_increasing_id())
     slices = ordered.slice_in_order(told_apart, ["conv_id"], ["message", "copy"], turns_per_part)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.llm.staging import stage
-from weekledger.llm.texts import digest, word_count
+from weekledger.llm.texts import digest, size_or_words
 from weekledger.operators import ordered
 from weekledger.operators.salting import lookup_join
 
@@ -89,7 +89,7 @@ def _planned(
     rows = docs.select(
         F.struct("*").alias("row"),
         _source_key(),
-        F.greatest(word_count("text") if size is None else size, F.lit(0)).cast("long").alias("size"),
+        size_or_words(size).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
         F.xxhash64(F.to_json(F.struct("*"))).alias("content"),
         F.monotonically_increasing_id().alias("copy"),
@@ -121,5 +121,5 @@ def _targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
         ).first()
         raised = (share * total - (full or 0)) / open_weight if open_weight else level
         if raised <= level:
-            return sources.select("key", "source_size", F.least(level * weight, cap).alias("target"))
+            return sources.withColumn("target", F.least(level * weight, cap)).drop("weight")
         level = raised

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from weekledger.llm.batches import map_groups
 from weekledger.llm.staging import stage
-from weekledger.llm.texts import or_empty, word_count
+from weekledger.llm.texts import or_empty, size_or_words
 
 _BINS_PER_SHARD = 2**24
 _COPIES_AT_ONCE = 1024
@@ -69,7 +69,7 @@ def pack_documents(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.when(cluster.isNotNull(), F.xxhash64(cluster)).alias("cluster"),
-        F.greatest(word_count("text") if size is None else size, F.lit(0)).cast("long").alias("all"),
+        size_or_words(size).alias("all"),
     )
     start = F.sequence(F.lit(0), F.greatest(F.col("all") - 1, F.lit(0)), F.lit(rules.capacity))
     counted = described.groupBy(described.columns).count()

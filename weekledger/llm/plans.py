@@ -77,7 +77,8 @@ def is_held_out() -> Column:
 
 def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
     """A model of `docs`, from the folder's labels that aren't held out."""
-    return train_toxicity(docs, read_table(docs.sparkSession, folder, "labels").where(~is_held_out()))
+    labels = read_table(docs.sparkSession, folder, "labels")
+    return train_toxicity(docs, labels.where(~is_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

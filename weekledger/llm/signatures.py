@@ -43,7 +43,7 @@ def leaves(token_sets: Sequence[np.ndarray], sizes: Sequence[int]) -> list[Node]
 
 
 def build_tree(nodes: Sequence[Node]) -> Node:
-    """Pair the leaves level by level, in an order that puts sets with like leading bits together."""
+    """Pair the leaves level by level, with sets that have like leading bits side by side."""
     level = sorted(nodes, key=lambda leaf: (leaf.bitmap, leaf.least))
     while len(level) > 1:
         pairs = zip(level[::2], level[1::2])

@@ -15,6 +15,7 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Any, NamedTuple
 
 
@@ -163,7 +164,8 @@ class _Parser:
         return node
 
     def _branches(self) -> Node:
-        test, body, otherwise = self._closed("}"), self.block("elif", "else", "endif"), Node("block")
+        test, body = self._closed("}"), self.block("elif", "else", "endif")
+        otherwise = Node("block")
         if self._rest[-2] == "elif":
             self._expect("%", "elif")
             otherwise = self._branches()
@@ -191,8 +193,10 @@ class _Parser:
         node = self._binary(level + 1)
         while symbol := self._take(*_LEVELS[level]):
             right = self._binary(level + 1)
-            outcomes = {"and": (right, node), "or": (node, right)}.get(symbol)
-            node = Node("if", None, (node, *outcomes)) if outcomes else self._call(symbol, node, right)
+            if outcomes := {"and": (right, node), "or": (node, right)}.get(symbol):
+                node = Node("if", None, (node, *outcomes))
+            else:
+                node = self._call(symbol, node, right)
         return node
 
     def _suffixed(self, node: Node) -> Node:
@@ -288,8 +292,8 @@ class Compiler:
 def _joined(statements: tuple[Node, ...]) -> tuple[Node, ...]:
     """The statements without inner blocks, and with each run of fixed text as one."""
     joined, fixed = [], ""
-    flat = [inner for node in statements for inner in (node.children if node.kind == "block" else [node])]
-    for node in [*flat, None]:
+    nested = (node.children if node.kind == "block" else [node] for node in statements)
+    for node in chain(*nested, [None]):
         if node and node.kind == "emit" and node.children[0].kind == "constant":
             fixed += _text(node.children[0].value)
             continue

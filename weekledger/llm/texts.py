@@ -21,6 +21,11 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
 
 
+def size_or_words(size: Column | None) -> Column:
+    """A document's given size or else the words of its `text`, with 0 for null or less."""
+    return F.greatest(word_count("text") if size is None else size, F.lit(0)).cast("long")
+
+
 def digest(value: Column | str) -> Column:
     """128 bits that stand for a string or bytes: few enough to shuffle, too many to collide."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

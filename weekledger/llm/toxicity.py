@@ -131,12 +131,12 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     originals = (
         numbered.select("number", _words().alias("words"))
         .select("number", F.explode(F.array(marks)).alias("marks"))
-        .select(F.struct("number", F.size("marks").alias("marks")).alias("text"), F.explode("marks"))
-        .groupBy("col")
-        .agg(F.min("text").alias("text"))
-        .groupBy("text.number", "text.marks")
+        .select("number", F.size("marks").alias("owned"), F.explode("marks").alias("mark"))
+        .groupBy("mark")
+        .agg(F.min("number").alias("number"), F.min_by("owned", "number").alias("owned"))
+        .groupBy("number", "owned")
         .count()
-        .where(2 * F.col("count") > F.col("marks"))
+        .where(2 * F.col("count") > F.col("owned"))
     )
     return numbered.join(originals, "number", "left_semi")
 
@@ -145,7 +145,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> set[str]:
     """The words that mark toxic texts, and stems that do so by pooling words too rare to tell."""
     # One bit per text, by its hash, shows that a stem's words don't all come from the same one.
     own = F.lit(1).alias("texts"), F.expr("shiftleft(1L, pmod(hash(text), 64))").alias("bits")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "texts")] + [F.bit_or("bits").alias("bits")]
+    sums = [F.sum(name).alias(name) for name in ("toxic", "texts")]
+    sums.append(F.bit_or("bits").alias("bits"))
     words = stage(
         examples.select("toxic", *own, F.array_distinct(_words()).alias("words"))
         .withColumn("term", F.explode("words"))
