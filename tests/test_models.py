@@ -76,6 +76,13 @@ def test_account_predictions_ignore_the_future_and_the_row_order(events, predict
     assert rows_of(with_future, *columns) == rows_of(without, *columns)
 
 
+@pytest.mark.parametrize("predict", [churn.score_accounts, forecast.forecast_started_jobs])
+def test_the_oldest_weeks_bear_on_account_predictions(events, predict):
+    recent = events.where(F.col("event_date") >= date(2023, 11, 1))
+    whole, cut = (predict(known, CUTOFF) for known in (events, recent))
+    assert values_of(whole, whole.columns[-1]) != values_of(cut, cut.columns[-1])
+
+
 def test_a_forecast_starts_on_a_sunday(events):
     with pytest.raises(ValueError, match="Sunday"):
         forecast.forecast_started_jobs(events, date(2026, 1, 26))

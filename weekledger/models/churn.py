@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weekledger.models.fitting import fit_probability
 from weekledger.sources.scratch import pin
+from weekledger.warehouse.calendar import FIRST_DAY
 
 # An account is scored if it was active in the last RECENT_DAYS, and has churned if it shows no
 # activity in the next HORIZON_DAYS. Its features look back MEMORY_DAYS.
@@ -15,14 +16,14 @@ HORIZON_DAYS = 28
 MEMORY_DAYS = 168
 
 
-def score_accounts(events: DataFrame, cutoff: date, past_cutoffs: int = 20) -> DataFrame:
+def score_accounts(events: DataFrame, cutoff: date) -> DataFrame:
     """The `probability` of churn for each account active shortly before 00:00 on `cutoff`.
 
-    The model learns from earlier cutoffs, one horizon apart, whose outcomes were all known by
-    then. It weighs how long an account has been idle and on how many days it was active lately.
+    The model learns from earlier cutoffs, one horizon apart, back to the start of the calendar.
+    It weighs how long an account has been idle and on how many days it was active lately.
     `churned` shows what really happened; it is the only column that later events can change.
     """
-    snapshots = pin(_snapshots(events, cutoff, past_cutoffs))
+    snapshots = pin(_snapshots(events, cutoff))
     counts = ("idle_days", "days_in_fortnight", "recent_days", "remembered_days")
     features = [F.col("idle_days"), *map(F.log1p, counts)]
     probability = fit_probability(snapshots.where(F.col("cutoffs_ago") > 0), features, "churned")
@@ -30,13 +31,12 @@ def score_accounts(events: DataFrame, cutoff: date, past_cutoffs: int = 20) -> D
     return current.select("account_id", "idle_days", "churned", "probability")
 
 
-def _snapshots(events: DataFrame, cutoff: date, past_cutoffs: int) -> DataFrame:
+def _snapshots(events: DataFrame, cutoff: date) -> DataFrame:
     """Each recently active account as it looked at each cutoff, with what followed."""
-    oldest = past_cutoffs * HORIZON_DAYS + MEMORY_DAYS
     active_days = (
         events.select("account_id", F.datediff(F.lit(cutoff), "event_date").alias("days_ago"))
         .where(F.col("account_id").isNotNull())
-        .where(F.col("days_ago").between(1 - HORIZON_DAYS, oldest))
+        .where(F.col("days_ago").between(1 - HORIZON_DAYS, (cutoff - FIRST_DAY).days))
         .distinct()
     )
     # A day is the outcome of one cutoff, and is remembered by the few that follow it.
@@ -49,7 +49,7 @@ def _snapshots(events: DataFrame, cutoff: date, past_cutoffs: int) -> DataFrame:
 
     return (
         active_days.withColumn("cutoffs_ago", F.explode(affected))
-        .where(F.col("cutoffs_ago").between(0, past_cutoffs))
+        .where(F.col("cutoffs_ago") >= 0)
         .groupBy("account_id", "cutoffs_ago")
         .agg(
             F.min(F.when(age > 0, age)).cast("int").alias("idle_days"),

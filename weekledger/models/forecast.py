@@ -14,6 +14,7 @@ from weekledger.analytics.accounts import weekly_starts
 from weekledger.models.fitting import STABLE_DECIMALS, fit_blend
 from weekledger.period import sunday_of
 from weekledger.sources.scratch import pin
+from weekledger.warehouse.calendar import FIRST_DAY
 
 HORIZON_WEEKS = 4
 
@@ -24,19 +25,20 @@ RECENT_WEEKS = 8
 SHARE_SPANS = (4, 13, 26)
 
 
-def forecast_started_jobs(events: DataFrame, cutoff: date, past_cutoffs: int = 13) -> DataFrame:
+def forecast_started_jobs(events: DataFrame, cutoff: date) -> DataFrame:
     """A `forecast` for each recently active account and each of the four weeks from `cutoff`.
 
-    How far to trust the short and the long spans is learned by forecasting from earlier cutoffs.
-    `baseline` is the plain mean of the last four weeks, and `jobs_started` what really happened.
+    How far to trust the short and the long spans is learned by forecasting from every fourth
+    Sunday since the calendar's first active week. `baseline` is the plain mean of the last four
+    weeks, and `jobs_started` what really happened.
     """
     if cutoff != sunday_of(cutoff):
         raise ValueError(f"The cutoff must be a Sunday: {cutoff}")
-    first = cutoff - timedelta(weeks=past_cutoffs * HORIZON_WEEKS + max(SHARE_SPANS))
     last = cutoff + timedelta(weeks=HORIZON_WEEKS, days=-1)
     week = (F.datediff("week_start", F.lit(cutoff)) / 7).cast("int")
-    weekly = pin(weekly_starts(events, first, last).withColumn("week", week))
+    weekly = pin(weekly_starts(events, FIRST_DAY, last).withColumn("week", week))
     demand = dict(weekly.where(F.col("week") < 0).groupBy("week").sum("jobs_started").collect())
+    past_cutoffs = -min(demand, default=0) // HORIZON_WEEKS
 
     def demand_in(weeks: range) -> Column:
         """All accounts' jobs in the given weeks, counted from the row's cutoff."""
@@ -79,9 +81,12 @@ def _snapshots(weekly: DataFrame, newest: int, oldest: int) -> DataFrame:
         return F.sum(F.when(step.between(first, last), F.col("jobs_started")).otherwise(0))
 
     spans = sorted({*SHARE_SPANS, RECENT_WEEKS, HORIZON_WEEKS})
-    cutoffs = F.sequence(F.lit(newest), F.lit(oldest), F.lit(1))
+    # A week is the outcome of one cutoff, and lies in the spans of the few that follow it.
+    deciding = F.ceil(-F.col("week") / HORIZON_WEEKS).cast("int")
+    cutoffs = F.sequence(deciding - (spans[-1] // HORIZON_WEEKS + 1), deciding)
     return (
         weekly.withColumn("cutoffs_ago", F.explode(cutoffs))
+        .where(F.col("cutoffs_ago").between(newest, oldest))
         .where(step.between(-spans[-1], HORIZON_WEEKS - 1))
         .groupBy("account_id", "cutoffs_ago")
         .agg(
