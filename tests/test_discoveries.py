@@ -2,21 +2,24 @@
 
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import cleaned, event, metered, raw_events, reading
+from tests.building import cleaned, event, frame, metered, raw_events, reading
 from tests.comparing import rows_of, sql_rows, values_of
 from weekledger.analytics import errors, stages
 from weekledger.audits import ids
 from weekledger.models import anomalies, causes
+from weekledger.operators import similarity
+from weekledger.operators.components import component_roots
 from weekledger.period import ReportPeriod
 from weekledger.plans import models
 
-# Messages made up for the test, by their true cause. The glossary knows only the first three.
+# Messages made up for the test, by their true cause. The first three are named by the glossary.
 MESSAGES = {
     "timeout": [
         "Timeout after 30 s waiting for module alpha",
@@ -34,7 +37,16 @@ MESSAGES = {
         "licence seat 9 has been revoked by admin",
         "your licence seat has been revoked",
     ],
-    "disk": ["disk /dev/sda1 is full", "scratch disk is full"],
+    "disk": [
+        "disk /dev/sda1 is full",
+        "scratch disk is full",
+        "Festplatte ist voll",
+        "disque plein",
+        "Kein Speicherplatz mehr",
+    ],
+    "save": ["Fehler beim Speichern der Datei", "could not save the file"],
+    "quotation": ["unterminated quotation mark"],
+    "user": ["user not found", "Benutzer nicht gefunden", "未找到用户"],
 }
 
 
@@ -48,6 +60,42 @@ def test_errors_are_grouped_just_as_their_true_causes(spark):
     assert list(found)[:3] == list(MESSAGES)[:3]
 
 
+def test_unknown_wordings_are_clustered_by_their_words_and_their_company(spark):
+    draw, truth, events = Random(1), [], []
+
+    def word() -> str:
+        return "".join(draw.choices("ghijklmnopqrstuvwxyz", k=7))
+
+    for cause in range(30):
+        core, foreign = ["worker", "halted", *(word() for _ in range(4))], f"{word()} {word()}"
+        for job in range(4):
+            varied = " ".join(draw.sample([*core, word()], 7))
+            for hour, text in enumerate((" ".join(core), foreign, varied)):
+                events.append(event(f"2024-01-08 0{hour}:00", job=f"{cause}-{job}", error=text))
+                truth.append(cause)
+        events.append(event(f"2024-01-08 10:{cause:02}", job="standing", error=foreign))
+        truth.append(cause)
+
+    def pairs(groups: list) -> set[tuple]:
+        return {(a, b) for a, b in combinations(range(len(groups)), 2) if groups[a] == groups[b]}
+
+    labelled = causes.label_errors(cleaned(spark, *events), glossary={})
+    found, true = pairs(values_of(labelled, "cause", "raw_event_id")), pairs(truth)
+    assert len(found & true) / len(found) > 0.99 and len(found & true) / len(true) > 0.99
+
+
+def test_similar_texts_are_linked_under_a_crowded_word_with_an_unlike_leader(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CHUNK_TEXTS", 4)
+    draw = Random(2)
+    sets = {frozenset(draw.sample("abcdefghijklmnopqrstuvwxyz", 4)) for _ in range(90)}
+    texts = {words: " ".join(words) for words in sets}
+    pairs = combinations(sets, 2)
+    similar = [(texts[a], texts[b]) for a, b in pairs if len(a & b) >= len(a | b) / 2]
+    links = similarity.similar_links(frame(spark, "text string", zip(texts.values())))
+    every_pair = frame(spark, "one string, other string", similar)
+    assert similar and rows_of(component_roots(links)) == rows_of(component_roots(every_pair))
+
+
 def test_a_name_that_varies_is_masked(spark):
     texts = [f"Timeout waiting for module {name}" for name in ("alpha", "beta", "gamma")]
     events = cleaned(spark, *[event("2024-01-08", job=None, error=text) for text in texts])
@@ -67,8 +115,11 @@ def test_incidents_are_called_out_but_not_growth_weekends_holidays_or_rare_types
     for offset in range(1090):
         day = date(2023, 1, 8) + timedelta(days=offset)
         level = (25 + offset / 50) * (0.3 if day.isoweekday() > 5 else 1)
-        level *= {outage: 0, rush: 5}.get(day, 0.1 if (day.month, day.day) == (12, 25) else 1)
+        is_fourth_thursday = (day.month, day.isoweekday()) == (11, 4) and 22 <= day.day <= 28
+        is_holiday = is_fourth_thursday or (day.month, day.day) == (12, 25)
+        level *= {outage: 0, rush: 5}.get(day, 0.1 if is_holiday else 1)
         kinds = ["analysis"] * draw.poisson(level) + ["rare"] * draw.poisson(0.1)
+        kinds += ["scheduled"] * 20
         for number, kind in enumerate(kinds):
             job = {"job": f"{day}-{number}", "agent_type": kind}
             lines = 10**11 if (day, number) == (absurd, 0) else int(draw.lognormal(8, 0.6))
@@ -84,6 +135,8 @@ def test_incidents_are_called_out_but_not_growth_weekends_holidays_or_rare_types
         (rush, "loc", "analysis", "spike"),
         (absurd, "loc", "analysis", "spike"),
     ]
+    later = anomalies.callouts(*tables, ReportPeriod(date(2026, 1, 1), first_week_id=202530))
+    assert rows_of(later) == rows_of(called_out)[-1:]
 
 
 def test_only_the_faulty_agent_is_suspect(spark):

@@ -16,7 +16,7 @@ from weekledger.operators.series import fill_gaps
 from weekledger.period import ReportPeriod
 from weekledger.reports.facts import COUNT_LABELS, activity_counts
 from weekledger.sources.scratch import pin
-from weekledger.warehouse.calendar import WEEKS_PER_YEAR
+from weekledger.warehouse.calendar import FIRST_DAY
 from weekledger.warehouse.events import dated
 
 SERIES = ("metric_type", "agent_type")
@@ -27,8 +27,13 @@ TREND_REACH_WEEKS = 6
 # A day weighs on the weekday and holiday factors with at most this multiple of its trend.
 MAX_LEARNED_RATIO = 4
 
-# A date is a holiday if, in every year seen and at least two, activity fell to this share or less.
+# An occasion is a holiday if, in every year seen and at least two, activity fell to this share or
+# less, and by at least so many times the deviation of pure chance.
 HOLIDAY_SHARE = 0.8
+HOLIDAY_DEVIATIONS = 2
+
+# An agent type's own holiday factor is drawn towards that of all types by this many made-up counts.
+SHARED_FACTOR_WEIGHT = 10
 
 # Lines of code come in lumps, so their noise is measured in jobs of this percentile in size.
 LARGE_JOB_PERCENTILE = 95
@@ -61,16 +66,16 @@ def callouts(
 ) -> DataFrame:
     """The period's days whose value lies `threshold` or more usual deviations from the expected.
 
-    A year before the period serves as further history. `score` is signed, and the three parts of
-    the expectation are shown so that a call-out can be explained.
+    All earlier days of the calendar serve as history, so the period's start only filters the
+    result. `score` is signed, and the three parts of the expectation are shown to explain it.
     """
-    active = daily_metrics(events, agent_loc, period.weeks_before(WEEKS_PER_YEAR), period.last_day)
+    active = daily_metrics(events, agent_loc, FIRST_DAY, period.last_day)
     every_day = fill_gaps(active, SERIES, "full_date", period.last_day, step_days=1)
     series = pin(_with_trend_and_weekday(every_day))
     factors = ["trend", "weekday_factor", "holiday_factor"]
     modelled = (
-        series.withColumn("month_day", _month_day())
-        .join(F.broadcast(_holidays(series)), "month_day", "left")
+        series.withColumn("kind", F.struct("agent_type"))
+        .join(_holiday_factors(series), ["kind", "full_date"], "left")
         .fillna(1.0, ["holiday_factor"])
         .withColumn("expected", F.col("trend") * F.col("weekday_factor") * F.col("holiday_factor"))
     )
@@ -88,8 +93,13 @@ def callouts(
     )
 
 
-def _month_day() -> Column:
-    return F.month("full_date") * 100 + F.dayofmonth("full_date")
+def _occasions() -> Column:
+    """The ways in which a day recurs: by date, and as its month's nth or last such weekday."""
+    day = F.col("full_date")
+    nth = F.ceil(F.dayofmonth(day) / 7).cast("string")
+    last = F.when(F.datediff(F.last_day(day), day) < 7, "last")
+    moving = [F.concat(F.date_format(day, "MM EEE "), place) for place in (nth, last)]
+    return F.array_compact(F.array(F.date_format(day, "MM dd"), *moving))
 
 
 def _tamed_value() -> Column:
@@ -112,21 +122,39 @@ def _with_trend_and_weekday(series: DataFrame) -> DataFrame:
     )
 
 
-def _holidays(series: DataFrame) -> DataFrame:
-    """At most 366 rows: the dates on which all counts together dip every year, and how far."""
-    usual = F.sum(F.col("trend") * F.col("weekday_factor"))
-    return (
+def _holiday_factors(series: DataFrame) -> DataFrame:
+    """The `holiday_factor` of each agent type, as `kind`, on each day that is a holiday for it.
+
+    An occasion counts if the type's own counts dip on it every year, or those of all types do.
+    """
+    usual = F.col("trend") * F.col("weekday_factor")
+    days = pin(
         series.where(F.col("metric_type") != "loc")
-        .groupBy("full_date")
-        .agg(F.try_divide(F.sum(_tamed_value()), usual).alias("share"))
-        .groupBy(_month_day().alias("month_day"))
-        .agg(
-            F.median("share").alias("holiday_factor"),
-            ((F.count("share") >= 2) & (F.max("share") <= HOLIDAY_SHARE)).alias("recurs"),
-        )
-        .where("recurs")
-        .drop("recurs")
+        .groupBy(F.struct("agent_type").alias("kind"), "full_date")
+        .agg(F.sum(_tamed_value()).alias("seen"), F.sum(usual).alias("usual"))
+        .withColumn("occasion", F.explode(_occasions()))
+    )
+    seen, usual = F.col("seen"), F.col("usual")
+    sums = [F.sum(name).alias(name) for name in ("seen", "usual")]
+    dips = seen <= F.least(HOLIDAY_SHARE * usual, usual - HOLIDAY_DEVIATIONS * F.sqrt(usual))
+    recurs = (F.count("*") >= 2) & F.bool_and(dips)
+
+    known = days.where(usual > 0)
+    own = known.groupBy("kind", "occasion").agg(*sums, recurs.alias("is_own"))
+    shared = (
+        known.groupBy("occasion", "full_date")
+        .agg(*sums)
+        .groupBy("occasion")
+        .agg(F.when(recurs, F.median(seen / usual)).alias("shared"))
+    )
+    drawn = seen + SHARED_FACTOR_WEIGHT * F.coalesce("shared", F.lit(1.0))
+    factors = (
+        own.join(shared, "occasion")
+        .where(F.col("is_own") | F.col("shared").isNotNull())
+        .select("kind", "occasion", (drawn / (usual + SHARED_FACTOR_WEIGHT)).alias("factor"))
     )
+    on_days = days.join(factors, ["kind", "occasion"]).groupBy("kind", "full_date")
+    return on_days.agg(F.min("factor").alias("holiday_factor"))
 
 
 def _with_score(modelled: DataFrame, large_job_lines: int) -> DataFrame:

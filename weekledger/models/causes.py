@@ -2,9 +2,11 @@
 
 An error is reduced in three steps. Its *template* is its whole text without stack frames, and
 with numbers, ids, paths and quoted values masked. Its *wording* also masks a name that the data
-shows to vary, such as a module's. Its *cause* is what a glossary of several languages makes of
-the wording. Wordings that the glossary doesn't know are clustered by the words they share, and
-each cluster is a cause named after one of them.
+shows to vary, such as a module's. Its *cause* is the cluster of its wording.
+
+Two wordings are linked if they share most of their concepts, which are their telling words with
+common ones put into English, or if they keep occurring together in one job, agent and stage. A
+glossary names the clusters that it recognises; the others are named after one of their wordings.
 """
 
 from collections.abc import Mapping
@@ -16,30 +18,22 @@ from weekledger.analytics.errors import NUMBER_OR_ID
 from weekledger.functions.dates import week_start
 from weekledger.functions.numbers import percent_change
 from weekledger.functions.trends import Trend
+from weekledger.models.concepts import GLOSSARY, concepts
+from weekledger.operators.components import component_roots
 from weekledger.operators.salting import salted_join
-from weekledger.operators.similarity import similar_groups
+from weekledger.operators.similarity import similar_links
 from weekledger.sources.scratch import pin
 
-# Common causes and the lower-case phrases that name them, most specific cause first.
-GLOSSARY = {
-    "out of memory": r"out of memory|\boom\b|\bheap\b|speicher|mémoire|memoria|内存",
-    "timeout": r"time ?out|timed out|deadline|zeitüberschreitung|délai|tiempo de espera|超时",
-    "access denied": r"denied|forbidden|unauthori[sz]ed|verweigert|refusé|denegado|拒绝|权限",
-    "quota used up": r"quota|rate limit|throttl|kontingent|cuota|配额",
-    "network failure": r"connection|unreachable|socket|verbindung|connexion|conexión|连接",
-    "missing dependency": r"dependenc|not found|nicht gefunden|introuvable|no encontrad|未找到",
-    "unreadable source": r"\bpars(e|ing)|unexpected token|syntax|sintaxis|解析|语法",
-    "invalid value": r"(bad|invalid|illegal) (value|argument)|ungültig|invalide|inválid|无效",
-    "build failure": r"\bbuild\b|compil|kompilier|构建|编译",
-    "transformation failure": r"(transformation|conversion) fail|umwandlung|[变转]换失败",
-}
-
 NO_MESSAGE = "no message"
 
 # A word is taken for a name if this many different ones occur between the same other words.
 MIN_VARIANTS = 3
 MIN_WORDS_WITH_NAME = 3
 
+# Two wordings go together if they do in this many episodes, and in half of those of either.
+MIN_SHARED_EPISODES = 3
+_EPISODE = ("job_id", "agent_id", "agent_type", "event_date")
+
 _STACK_FRAME = r'(?m)^[ \t]++(at |File "|\.\.\. \d++ more).*+'
 _CAMEL_HUMP = r"(?<=[a-z])(?=[A-Z][a-z])"
 _QUOTED_OR_PATH = r'"[^"\n]*+"|(?<!\S)[^\s/\\]*+[/\\]\S*+'
@@ -63,10 +57,16 @@ def label_errors(events: DataFrame, glossary: Mapping[str, str] = GLOSSARY) -> D
             "account_id",
             "event_date",
             error_template("error_message").alias("template"),
+            F.when(F.col("job_id").isNotNull(), F.xxhash64(*_EPISODE)).alias("episode"),
         )
     )
-    labels = _with_causes(_wordings(errors.select("template").distinct()), glossary)
-    return salted_join(errors, labels, ["template"], ["raw_event_id"]).drop("template")
+    wordings = pin(_with_concepts(_wordings(errors.select("template").distinct()), glossary))
+    worded = pin(salted_join(errors, wordings, ["template"], ["raw_event_id"]).drop("template"))
+    links = similar_links(wordings.select("text").distinct()).union(_companions(worded))
+    names = _cluster_names(wordings, component_roots(links).toDF("text", "root"))
+    named = salted_join(worded, names, ["text"], ["raw_event_id"])
+    cause = F.coalesce("known_cause", "cluster_name").alias("cause")
+    return named.select("raw_event_id", "job_id", "account_id", "event_date", "wording", cause)
 
 
 def weekly_causes(events: DataFrame, glossary: Mapping[str, str] = GLOSSARY) -> DataFrame:
@@ -120,20 +120,45 @@ def _wordings(templates: DataFrame) -> DataFrame:
     )
 
 
-def _with_causes(wordings: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
-    """Add each wording's `cause`. In a chain of exceptions the last one decides, if it can."""
-    wording = F.col("wording")
-    innermost = F.substring_index(wording, "caused by ", -1)
-    named = [
-        F.when(text.rlike(phrases), cause)
-        for text in (innermost, wording)
-        for cause, phrases in glossary.items()
-    ]
-    known = F.coalesce(F.when(wording == "", NO_MESSAGE), *named)
-    looked_up = pin(wordings.withColumns({"cause": known, "text": innermost}))
-    unknown = looked_up.where(F.col("cause").isNull()).select("text")
-    if unknown.isEmpty():
-        return looked_up.drop("text")
-    clusters = similar_groups(unknown.distinct())
-    clustered = salted_join(looked_up, clusters, ["text"], ["template"], "left")
-    return clustered.select(*wordings.columns, F.coalesce("cause", "root", "text").alias("cause"))
+def _innermost() -> Column:
+    """Of a chain of exceptions, the last one, which is the cause of the others."""
+    return F.substring_index("wording", "caused by ", -1)
+
+
+def _with_concepts(wordings: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
+    """Add each wording's concepts as `text`, and the `known_cause` that the glossary gives them."""
+    named = [F.when(F.col("text").rlike(pattern), cause) for cause, pattern in glossary.items()]
+    known = F.coalesce(F.when(F.col("wording") == "", NO_MESSAGE), *named)
+    text = F.coalesce(F.nullif(concepts(_innermost()), F.lit("")), "wording")
+    return wordings.withColumn("text", text).withColumn("known_cause", known)
+
+
+def _companions(errors: DataFrame) -> DataFrame:
+    """The pairs of texts that mostly occur together: in one job, agent, stage and day.
+
+    Each text is paired only with the first of its episode, so a long episode costs no square.
+    """
+    seen = errors.where(F.col("episode").isNotNull() & (F.col("text") != ""))
+    seen = pin(seen.groupBy("episode", "text").agg(F.min("raw_event_id").alias("first_id")))
+    totals = seen.groupBy("text").agg(F.count("*").alias("episodes"))
+    counted = pin(salted_join(seen, totals, ["text"], ["episode"]))
+    opener = F.min_by(F.struct("text", "episodes"), "first_id").alias("opener")
+    needed = F.greatest(F.lit(MIN_SHARED_EPISODES), F.greatest("episodes", "opener.episodes") / 2)
+    return (
+        salted_join(counted, counted.groupBy("episode").agg(opener), ["episode"], ["text"])
+        .groupBy("text", "episodes", "opener")
+        .count()
+        .where(F.col("count") >= needed)
+        .select("text", "opener.text")
+    )
+
+
+def _cluster_names(wordings: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each text's `cluster_name`: its cluster's only known cause, or its plainest wording."""
+    clustered = salted_join(wordings, roots, ["text"], ["template"], "left")
+    clustered = pin(clustered.withColumn("root", F.coalesce("root", "text")))
+    only_known = F.when(F.min("known_cause") == F.max("known_cause"), F.min("known_cause"))
+    unknown = F.when(F.isnull("known_cause"), F.struct(F.length(_innermost()), _innermost()))
+    name = F.coalesce(only_known, F.min_by(_innermost(), unknown)).alias("cluster_name")
+    texts = clustered.select("text", "root").distinct()
+    return salted_join(texts, clustered.groupBy("root").agg(name), ["root"], ["text"])

@@ -1,42 +1,54 @@
-"""Grouping texts that share most of their words, without comparing all pairs."""
+"""Grouping short texts that share most of their words: exactly, and without listing all pairs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.operators.components import component_roots
 from weekledger.operators.salting import salted_join
+from weekledger.sources.scratch import pin
 
-# Two texts that share half of their words meet in one of these bands 99 times out of 100.
-BANDS = 16
-HASHES_PER_BAND = 2
+CHUNK_TEXTS = 200
 
 
-def similar_groups(texts: DataFrame, min_similarity: float = 0.5) -> DataFrame:
-    """Map each `text` that resembles others to `root`, the least text of its group.
+def similar_links(texts: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """Links that connect just those texts which a chain of similar ones connects.
 
-    `texts` holds distinct texts in its only column. Each is compared with the least text of every
-    MinHash band that it falls in, so a crowded band costs one comparison per member. Texts whose
-    words have at least that Jaccard similarity are linked, and a group is what links connect.
-    The roots themselves get no row.
+    `texts` holds distinct texts of space-separated words in its only column. Two are similar if
+    their words have at least that Jaccard similarity, and then they share one of their rarest
+    words. Each text is first compared with the least text under each such word, which settles a
+    crowd of like texts at one comparison each. Only the texts that this leaves apart from that
+    leader are compared with the word's others, a chunk at a time.
     """
-
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform("words", lambda word: F.xxhash64(word, "band", F.lit(seed))))
-
-    banded = (
-        texts.toDF("text")
-        .withColumn("words", _words("text"))
-        .where(F.size("words") > 0)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .select("text", F.xxhash64(*map(min_hash, range(HASHES_PER_BAND))).alias("bucket"))
+    members = pin(_under_rarest_words(texts.toDF("text"), min_similarity))
+    by_word = members.groupBy("word")
+    leaders = by_word.agg(F.min("text").alias("leader"), F.count("*").alias("texts"))
+    led = pin(salted_join(members, leaders.where(F.col("texts") > 1), ["word"], ["text"]))
+
+    def is_similar_to(other: Column) -> Column:
+        own, theirs = _words("text"), _words(other)
+        shared, either = F.size(F.array_intersect(own, theirs)), F.size(F.array_union(own, theirs))
+        return shared >= min_similarity * either
+
+    follows = is_similar_to(F.col("leader"))
+    chunk = F.pmod(F.xxhash64("text"), F.ceil(F.col("texts") / CHUNK_TEXTS))
+    chunks = led.groupBy("word", chunk).agg(F.collect_list("text").alias("others"))
+    compared = salted_join(led.where(~follows), chunks, ["word"], ["text"])
+    missed = compared.select("text", F.explode(F.filter("others", is_similar_to)))
+    return led.where(follows).select("text", "leader").union(missed)
+
+
+def _under_rarest_words(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Each `text` under so many of its rarest words that a similar text can't lack them all."""
+    postings = texts.select("text", F.explode(_words("text")).alias("word"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    spare = F.count("*") - F.ceil(min_similarity * F.count("*"))
+    return (
+        salted_join(postings, postings.groupBy("word").count(), ["word"], ["text"])
+        .groupBy("text")
+        .agg(F.slice(by_rarity, 1, spare + 1).alias("rarest"))
+        .select("text", F.explode("rarest").alias("word"))
     )
-    leaders = banded.groupBy("bucket").agg(F.min("text").alias("leader"))
-    candidates = salted_join(banded, leaders, ["bucket"], ["text"]).select("text", "leader")
-    own, theirs = _words("text"), _words("leader")
-    shared, either = F.size(F.array_intersect(own, theirs)), F.size(F.array_union(own, theirs))
-    return component_roots(candidates.where(shared >= min_similarity * either)).toDF("text", "root")
 
 
-def _words(text: str) -> Column:
-    """The text's runs of letters; Chinese, which has no spaces, goes character by character."""
-    return F.regexp_extract_all(text, F.lit(r"\p{IsHan}|[\p{L}\p{M}&&\P{IsHan}]++"), 0)
+def _words(text: Column | str) -> Column:
+    return F.array_distinct(F.array_remove(F.split(text, " "), ""))
