@@ -181,10 +181,17 @@ def test_a_file_is_a_replay_if_all_its_keyed_rows_came_from_others(spark):
 def test_a_silence_counts_from_exactly_six_hours(spark):
     times = ["00:10", "00:30", "06:30", "12:29:59.999999"]
     raw = raw_events(spark, *[event(f"2024-01-08 {time}") for time in times])
-    found = deliveries.silences(raw, EVENT_FEED)
+    found = deliveries.silences(raw, EVENT_FEED, date(2024, 1, 9)).where("NOT is_open")
     assert rows_of(found, "silent_since", "seconds") == [(at("2024-01-08 00:30"), 6 * 3600)]
 
 
+def test_a_feed_that_has_stopped_is_reported_despite_a_clock_that_runs_ahead(spark):
+    raw = raw_events(spark, event("2024-01-08 18:00"), event("2030-01-01"))
+    assert rows_of(deliveries.silences(raw, EVENT_FEED, date(2024, 1, 9))) == [
+        ("events", at("2024-01-08 18:00"), at("2024-01-09"), 6 * 3600, True)
+    ]
+
+
 def test_the_column_audit_counts_widths_in_code_points(spark):
     written = ["\U0001f600" * 20, "9" * 21, "9" * 21, "9" * 12, "  ", "\t", None]
     raw = raw_events(spark, *[event("2024-01-08", account=one) for one in written])

@@ -1,13 +1,14 @@
 """Audits of how rows arrive: rejected lines, repeated deliveries, replayed files and delays."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekledger.functions import vocabulary
-from weekledger.functions.dates import date_of, hours, seconds_between, week_close
+from weekledger.functions.dates import date_of, hours, midnight, seconds_between, week_close
 from weekledger.functions.logic import first_that_holds
 from weekledger.operators.percentiles import exact_percentiles
 from weekledger.operators.repeats import possible_repeats
@@ -168,25 +169,28 @@ def ingestion_lag(raw_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def silences(raw: DataFrame, feed: Feed, min_hours: int = 6) -> DataFrame:
-    """The stretches of at least `min_hours` inside the calendar for which a feed has no row.
+def silences(raw: DataFrame, feed: Feed, as_of: date, min_hours: int = 6) -> DataFrame:
+    """The stretches of at least `min_hours` before 00:00 on `as_of` for which a feed has no row.
 
-    Only the first and last row of a clock hour can border one, so the rows are reduced to those
-    before they are put in order.
+    A silence that `is_open` still lasts at that time, and ends there. Rows dated later, or before
+    the calendar, come from wrong clocks and border no silence. Only the first and last row of a
+    clock hour can, so the rows are reduced to those before they are put in order.
     """
     if min_hours < 1:
         raise ValueError("A silence lasts at least an hour.")
-    moment = F.col("event_timestamp")
+    moment, now = F.col("event_timestamp"), midnight(as_of)
     return (
-        raw.where(date_of(moment).between(calendar.FIRST_DAY, calendar.LAST_DAY))
+        raw.where((moment >= midnight(calendar.FIRST_DAY)) & (moment < now))
         .groupBy(date_of(moment), F.hour(moment))
-        .agg(F.min(moment).alias("silent_until"), F.max(moment).alias("last"))
-        .withColumn("silent_since", F.lag("last").over(Window.orderBy("last")))
+        .agg(F.min(moment).alias("first"), F.max(moment).alias("silent_since"))
+        .withColumn("next", F.lead("first").over(Window.orderBy("first")))
+        .withColumn("silent_until", F.coalesce("next", now))
         .where(F.col("silent_until") >= F.col("silent_since") + hours(min_hours))
         .select(
             F.lit(feed.name).alias("feed"),
             "silent_since",
             "silent_until",
             seconds_between("silent_since", "silent_until").alias("seconds"),
+            F.isnull("next").alias("is_open"),
         )
     )

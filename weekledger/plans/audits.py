@@ -79,10 +79,12 @@ def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def feed_silences(spark: SparkSession, source: Source) -> DataFrame:
-    """The stretches of six hours or more for which a feed has no rows: outages or lost files."""
+def feed_silences(
+    spark: SparkSession, source: Source, *, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """The stretches of six hours or more without rows in a feed, and any that is still going on."""
     inputs = Inputs(spark, source)
-    events, loc = (deliveries.silences(inputs.raw(feed), feed) for feed in FEEDS)
+    events, loc = (deliveries.silences(inputs.raw(feed), feed, period.as_of) for feed in FEEDS)
     return events.unionByName(loc)
 
 
