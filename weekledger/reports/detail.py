@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.operators.salting import salted_join
+from weekledger.operators.salting import lookup_join, salted_join
 
 EVENT_COLUMNS = ("raw_event_id", "account_id", "job_id", "date_key")
 
@@ -11,15 +11,15 @@ EVENT_COLUMNS = ("raw_event_id", "account_id", "job_id", "date_key")
 def event_detail(events: DataFrame, agent_loc: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every clean event with its calendar week, once for each latest reading of its job.
 
-    Events outside the calendar or without a reading stay, with nulls. The calendar, with its
-    one row per day, is broadcast; the readings grow with the log and are not.
+    Events outside the calendar or without a reading stay, with nulls. The calendar is broadcast
+    unless a stray date has stretched it too far; the readings grow with the log and are not.
     """
     weeks = calendar.select("date_key", "week_id", "year")
     readings = agent_loc.select(
         "job_id", F.col("agent_type").alias("loc_agent_type"), "metered_amount"
     )
-    return (
-        salted_join(events.select(*EVENT_COLUMNS), readings, ["job_id"], ["raw_event_id"], "left")
-        .join(F.broadcast(weeks), "date_key", "left")
-        .select(*EVENT_COLUMNS, "week_id", "year", "loc_agent_type", "metered_amount")
+    spread_by = ["raw_event_id"]
+    metered = salted_join(events.select(*EVENT_COLUMNS), readings, ["job_id"], spread_by, "left")
+    return lookup_join(metered, weeks, ["date_key"], spread_by, "left").select(
+        *EVENT_COLUMNS, "week_id", "year", "loc_agent_type", "metered_amount"
     )
