@@ -8,7 +8,6 @@ from tests.building import frame, metered, raw_loc, reading
 from tests.comparing import rows_of
 from tests.interrupting import Interrupted, interrupt_write
 from weekledger.sources import schemas
-from weekledger.warehouse.metering import adopt_stored_readings, load_latest_readings
 
 
 def test_all_spellings_of_a_type_share_one_meter(spark):
@@ -36,18 +35,19 @@ def test_null_is_a_job_of_its_own(spark):
 
 
 @pytest.fixture
-def table(spark, warehouse):
+def meters(spark, warehouse):
     keys = [("j1", "first"), ("j1", None), ("retired", "first"), (None, "first"), (None, "first")]
     stored = [(job, agent, "transformation", 10, date(2030, 1, 1), 20300101) for job, agent in keys]
-    adopt_stored_readings(frame(spark, schemas.AGENT_LOC, stored), warehouse.agent_loc)
-    return warehouse.agent_loc
+    warehouse.meters.adopt(frame(spark, schemas.AGENT_LOC, stored))
+    return warehouse.meters
 
 
-def test_the_merge_updates_amount_and_date_but_not_the_agent(spark, table):
+def test_the_merge_updates_amount_and_date_but_not_the_agent(spark, meters):
     raw = raw_loc(spark, *[reading("2024-01-01", 30, job=job) for job in ("j1", "new", None)])
     for _ in range(2):
-        load_latest_readings(raw, table)
-    assert rows_of(table.read(), "job_id", "agent_id", "metered_amount", "date_key", "action") == [
+        meters.load(raw)
+    assert rows_of(meters.billed().drop("agent_type")) == [("j1", 60), ("new", 30), ("retired", 10)]
+    assert rows_of(meters.upserted().drop("agent_type", "event_date")) == [
         (None, "first", 10, 20300101, "kept"),
         (None, "first", 10, 20300101, "kept"),
         (None, "g1", 30, 20240101, "inserted"),
@@ -59,16 +59,16 @@ def test_the_merge_updates_amount_and_date_but_not_the_agent(spark, table):
 
 
 def test_a_later_merge_ignores_readings_that_are_merely_late(spark, warehouse):
-    table = warehouse.agent_loc
+    meters = warehouse.meters
     first = [reading("2024-01-05", 50, job=job) for job in ("late", "newer", "quiet", "tied")]
     more = [
         reading("2024-01-04", 40, job="late", agent_id="g2"),
         reading("2024-01-06", 60, job="newer", agent_id="g2"),
         reading("2024-01-05", 55, job="tied", agent_id="g2"),
     ]
-    load_latest_readings(raw_loc(spark, *first), table)
-    load_latest_readings(raw_loc(spark, *first, *more), table)
-    assert rows_of(table.read(), "job_id", "agent_id", "metered_amount") == [
+    meters.load(raw_loc(spark, *first))
+    meters.load(raw_loc(spark, *first, *more))
+    assert rows_of(meters.upserted(), "job_id", "agent_id", "metered_amount") == [
         ("late", "g1", 50),
         ("newer", "g1", 60),
         ("quiet", "g1", 50),
@@ -77,10 +77,21 @@ def test_a_later_merge_ignores_readings_that_are_merely_late(spark, warehouse):
 
 
 @pytest.mark.parametrize("after_it", [False, True])
-def test_retrying_an_interrupted_merge_adds_no_row_twice(spark, table, after_it):
+def test_retrying_an_interrupted_merge_adds_no_row_twice(spark, meters, after_it):
     raw = raw_loc(spark, reading("2024-01-01", 30, job=None))
     with pytest.raises(Interrupted), interrupt_write("agent_loc", after_it):
-        load_latest_readings(raw, table)
-    assert table.read().count() == 5 + after_it
-    load_latest_readings(raw, table)
-    assert table.read().count() == 6
+        meters.load(raw)
+    assert meters.upserted().count() == 5 + after_it
+    meters.load(raw)
+    assert meters.upserted().count() == 6
+
+
+def test_a_new_reading_stores_one_row_and_rewrites_no_other(spark, meters):
+    readings = [reading("2024-01-05", 50, job=job) for job in ("j1", "quiet", None)]
+    meters.load(raw_loc(spark, *readings))
+    files = {*meters.table.read().inputFiles(), *meters.adopted.read().inputFiles()}
+    meters.load(raw_loc(spark, *readings, reading("2024-01-06", 60, job=None)))
+    assert meters.table.added_since(1).count() == 1
+    assert files < {*meters.table.read().inputFiles(), *meters.adopted.read().inputFiles()}
+    amounts = rows_of(meters.upserted().where("job_id IS NULL"), "metered_amount", "action")
+    assert amounts == [(10, "kept"), (10, "kept"), (60, "inserted")]

@@ -106,7 +106,7 @@ def test_an_upsert_spreads_stored_rows_that_are_all_alike(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     stored = spark.range(3200, numPartitions=32).selectExpr("'hot' AS key", "0 AS version")
     source = frame(spark, "key string, version int", [("hot", 1)])
-    merged = upsert(stored, source, ["key"], keep=[], version="version")
+    merged = upsert(stored, source, ["key"], keep=[])
     per_task = rows_of(merged.groupBy(F.spark_partition_id(), "action").count(), "action", "count")
     assert sum(count for _, count in per_task) == 3200
     assert all(action == "updated" and count < 2000 for action, count in per_task)

@@ -53,7 +53,10 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, messy_dir, plan_of):
     assert _nodes(plan, "WindowGroupLimit.*Partial")
 
 
-def test_stored_events_are_pruned_by_month(spark, warehouse, plan_of):
-    load_clean_events(raw_events(spark, event("2024-01-08")), warehouse.clean_events)
-    plan = plan_of(dated(warehouse.clean_events.read(), date(2024, 2, 10), date(2024, 3, 5)))
-    assert re.search(r"PartitionFilters: [^]]*>= 202402[^]]*<= 202403", plan)
+def test_stored_events_are_pruned_by_day(spark, warehouse, plan_of):
+    days = {"2024-02-09": 1, "2024-02-10": 1, "2024-03-05": 20, "2024-03-06": 20}
+    events = [event(day, job=None) for day, count in days.items() for _ in range(count)]
+    load_clean_events(raw_events(spark, *events), warehouse.clean_events)
+    chosen = dated(warehouse.clean_events.read(), date(2024, 2, 10), date(2024, 3, 5))
+    assert re.search(r"PartitionFilters: [^]]*>= 20240210[^]]*<= 20240305", plan_of(chosen))
+    assert dict(chosen.groupBy("folder_day").count().collect()) == {20240200: 1, 20240305: 20}

@@ -17,7 +17,8 @@ from weekledger.warehouse.feeds import EVENT_FEED, FEEDS
 
 def _stored_tables(warehouse: Warehouse) -> list:
     landed = [*map(warehouse.landed_rows, FEEDS), *map(warehouse.quarantine, FEEDS)]
-    return [*landed, warehouse.clean_events, warehouse.agent_loc, warehouse.calendar]
+    meters = [warehouse.meters.table, warehouse.meters.adopted]
+    return [*landed, warehouse.clean_events, *meters, warehouse.calendar]
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +32,8 @@ def refreshed(spark, messy_dir, tmp_path_factory) -> Warehouse:
     "stops",
     [
         ("raw_agent_events", "quarantined_events", "agent_events_clean", "weekly_review"),
-        ("raw_agent_loc", "quarantined_loc", "agent_loc"),
-        ("dim_calendar",),
+        ("raw_agent_loc", "quarantined_loc", "stored_agent_loc", "agent_loc"),
+        ("dim_calendar", "live_week_members", "live_job_weeks", "live_weekly_facts"),
     ],
 )
 def test_stopping_at_any_stage_and_restarting_gives_the_same_tables(

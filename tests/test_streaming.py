@@ -112,18 +112,18 @@ def test_a_new_reading_corrects_every_week_of_its_job(spark, warehouse, events,
 
     events.deliver(raw_events(spark, event("2024-01-09", "started", raw_event_id=3)))
     readings.deliver(raw_loc(spark, reading("2024-03-01", 25, raw_loc_id=2)))
-    for table_name in ("live_agent_loc", "live_weekly_facts"):
+    for table_name in ("agent_loc", "live_weekly_facts"):
         _crash(job, table_name)
     assert weekly() == [(202401, 1, 50), (202402, 0, 25)]
 
 
 def test_an_older_reading_that_comes_late_changes_nothing(spark, warehouse, readings):
-    latest = views.LatestReadings(warehouse)
     for number, (day, agent) in enumerate([(2, None), (3, "g2"), (1, "g3")]):
         arrival = reading(f"2024-01-0{day}", day, agent_id=agent, raw_loc_id=number)
         readings.deliver(raw_loc(spark, arrival))
-        jobs.loc_stream(readings.stream, latest).catch_up()
-    assert rows_of(latest.read(), "agent_id", "metered_amount") == [(None, 3)]
+        jobs.loc_stream(readings.stream, warehouse).catch_up()
+    latest = warehouse.meters.under_first_agent()
+    assert rows_of(latest, "agent_id", "metered_amount") == [(None, 3)]
 
 
 def test_bad_lines_are_quarantined_once_and_stop_nothing(spark, warehouse, tmp_path):

@@ -9,6 +9,9 @@ from weekledger.functions.dates import date_of, month_start, week_start
 from weekledger.functions.vocabulary import COMPLETION_NAMES, START_NAMES
 from weekledger.operators.series import date_spine, on_spine, week_spine
 from weekledger.period import ReportPeriod
+from weekledger.sources import schemas
+from weekledger.sources.merged import MergedTable
+from weekledger.warehouse.layout import Warehouse
 
 # Distinct-count sketches have 2^14 entries, for a standard error of about 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
@@ -56,6 +59,25 @@ def daily_account_sketches(raw_events: DataFrame) -> DataFrame:
     )
 
 
+class DailySketches(MergedTable):
+    """A warehouse's `daily_account_sketches`, into which each raw row goes once."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.table("daily_account_sketches", schemas.DAILY_SKETCHES))
+
+    def parts(self, rows: DataFrame) -> DataFrame:
+        return daily_account_sketches(rows)
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("full_date").agg(F.hll_union_agg("accounts").alias("accounts"))
+
+    def catch_up(self, raw_events: DataFrame) -> None:
+        """Sketch the rows that the whole raw log has gained since the last call."""
+        new, label = self.table.unseen(raw_events, "raw_event_id")
+        if label:
+            self.update(new, label)
+
+
 def active_accounts_between(sketches: DataFrame, first: date, last: date) -> int:
     """Estimated distinct accounts from `first` through `last`, from the daily sketches alone."""
     in_span = sketches.where(F.col("full_date").between(first, last))

@@ -9,13 +9,12 @@ from weekledger.operators.salting import salted_join
 
 
 def upsert(
-    stored: DataFrame, source: DataFrame, keys: Sequence[str], keep: Sequence[str], version: str
+    stored: DataFrame, source: DataFrame, keys: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """The whole table after merging in `source`, which has the same columns and one row per key.
 
-    A stored row that matches takes the source's values but for the columns to `keep`, unless its
-    own `version` column is the greater. A key with a null matches nothing. `action` says whether
-    a row was updated, inserted or kept.
+    A stored row that matches takes the source's values but for the columns to `keep`. A key with
+    a null matches nothing. `action` says whether a row was updated, inserted or kept.
     """
     values = [name for name in stored.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
@@ -27,11 +26,7 @@ def upsert(
         spread_by=["_old", F.spark_partition_id()],
         how="full",
     )
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull() | (old[version] > new[version]), "kept")
-        .otherwise("updated")
-    )
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("updated")
 
     def merged(name: str) -> Column:
         is_new = action == "inserted" if name in keep else action != "kept"

@@ -42,9 +42,9 @@ class Inputs:
         return read_input(self.spark, self.input_dir, feed.lines_table)
 
     def raw(self, feed: Feed) -> DataFrame:
-        """The feed's raw table."""
+        """The feed's whole raw log, archived rows included."""
         if self._kept:
-            return self._kept.raw_rows(feed)
+            return self._kept.raw_rows(feed).unionByName(self._kept.archived_rows(feed).read())
         return read_input(self.spark, self.input_dir, feed.raw_table)
 
     @property
@@ -60,10 +60,12 @@ class Inputs:
     @property
     def stored_loc(self) -> DataFrame:
         """The latest-reading table that the next merge will find; empty if there is none."""
-        if self._kept and self._kept.agent_loc.load_count():
-            return self.agent_loc
-        if has_input(self.spark, self.input_dir, STORED_LOC_TABLE):
+        meters = self._kept and self._kept.meters
+        is_adopted = meters and meters.adopted.load_count()
+        if not is_adopted and has_input(self.spark, self.input_dir, STORED_LOC_TABLE):
             return read_input(self.spark, self.input_dir, STORED_LOC_TABLE)
+        if meters:
+            return meters.upserted().drop("action")
         return no_rows(self.spark, schemas.AGENT_LOC)
 
     @property
@@ -75,11 +77,18 @@ class Inputs:
 
     @property
     def agent_loc(self) -> DataFrame:
-        """The latest reading of each meter."""
-        if self._kept and self._kept.agent_loc.load_count():
-            return self._kept.agent_loc.read().select(*schemas.AGENT_LOC.names)
+        """The latest reading of each meter, with null as a job and a type of its own."""
+        if self._kept and self._kept.meters.table.load_count():
+            return self._kept.meters.read()
         return latest_readings(self.raw_loc)
 
+    @property
+    def reviewed_loc(self) -> DataFrame:
+        """The lines that the review counts. In a warehouse, adopted rows are among them."""
+        if self._kept and self._kept.meters.adopted.load_count():
+            return self._kept.meters.billed()
+        return self.agent_loc
+
     @property
     def calendar(self) -> DataFrame:
         """One row per day."""

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.period import ReportPeriod
 from weekledger.plans.inputs import DEFAULT_PERIOD, Inputs, Source
-from weekledger.refresh import refresh_warehouse
+from weekledger.refresh import refresh_meters, refresh_warehouse
 from weekledger.reports.history import loaded_before
 from weekledger.sources import schemas
+from weekledger.warehouse.archive import archive_counts, archive_raw_logs
 from weekledger.warehouse.calendar import extend_calendar, load_calendar
 from weekledger.warehouse.events import load_clean_events
 from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED, Feed
 from weekledger.warehouse.landing import land_feed, landing_outcomes
-from weekledger.warehouse.metering import adopt_stored_readings, load_latest_readings
 
 
 def _land(feed: Feed, inputs: Inputs) -> DataFrame:
@@ -59,18 +59,16 @@ def agent_events_clean_incremental(
 def agent_loc(spark: SparkSession, source: Source) -> DataFrame:
     """Load the latest metered lines of code per job and agent type."""
     inputs = Inputs(spark, source)
-    table = inputs.warehouse.agent_loc
-    load_latest_readings(inputs.raw_loc, table)
-    return table.read().select(*schemas.AGENT_LOC.names)
+    meters = inputs.warehouse.meters
+    meters.load(inputs.raw_loc)
+    return meters.read()
 
 
 def agent_loc_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the latest readings into a copy of the stored table, and show each row's action."""
-    inputs = Inputs(spark, source)
-    table = inputs.warehouse.agent_loc
-    adopt_stored_readings(inputs.stored_loc, table)
-    load_latest_readings(inputs.raw_loc, table)
-    return table.read().select(*schemas.AGENT_LOC.names, "action")
+    warehouse = Inputs(spark, source).warehouse
+    refresh_meters(warehouse)
+    return warehouse.meters.upserted()
 
 
 def dim_calendar_extend(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,3 +86,12 @@ def warehouse_refresh(
     """Run every load from the landed files on, and write the weekly review."""
     inputs = Inputs(spark, source)
     return refresh_warehouse(spark, inputs.input_dir, inputs.warehouse.folder, period)
+
+
+def raw_log_archive(
+    spark: SparkSession, source: Source, *, cutoff: date = date(2025, 1, 1)
+) -> DataFrame:
+    """Move the raw rows ingested before `cutoff` to the archive, and count them by load month."""
+    warehouse = Inputs(spark, source).warehouse
+    archive_raw_logs(warehouse, cutoff)
+    return archive_counts(warehouse, cutoff)

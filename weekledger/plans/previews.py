@@ -19,9 +19,9 @@ def approx_rolling_active_accounts(
 ) -> DataFrame:
     """Store a sketch of each day's accounts, and estimate rolling distinct counts from those."""
     inputs = Inputs(spark, source)
-    daily = sketches.daily_account_sketches(inputs.raw_events)
-    stored = inputs.warehouse.publish("daily_account_sketches", daily)
-    return sketches.rolling_active_accounts(stored, period)
+    daily = sketches.DailySketches(inputs.warehouse)
+    daily.catch_up(inputs.raw_events)
+    return sketches.rolling_active_accounts(daily.read(), period)
 
 
 def approx_job_size_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,7 +15,8 @@ from weekledger.warehouse.metering import latest_readings
 
 
 def _facts(inputs: Inputs, period: ReportPeriod, **options: bool) -> DataFrame:
-    return facts.weekly_facts(inputs.events, inputs.agent_loc, inputs.calendar, period, **options)
+    tables = inputs.events, inputs.reviewed_loc, inputs.calendar
+    return facts.weekly_facts(*tables, period, **options)
 
 
 def _delivered(exact_facts: DataFrame) -> DataFrame:

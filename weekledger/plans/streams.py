@@ -46,9 +46,8 @@ def stream_events_clean(spark: SparkSession, source: Source) -> DataFrame:
 def stream_loc_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Stream readings into the latest metered amount per job and agent type."""
     inputs = Inputs(spark, source)
-    readings = views.LatestReadings(inputs.warehouse)
-    replay({"raw_loc_id": inputs.raw_loc}, partial(jobs.loc_stream, readings=readings))
-    return readings.read()
+    replay({"raw_loc_id": inputs.raw_loc}, partial(jobs.loc_stream, warehouse=inputs.warehouse))
+    return inputs.warehouse.meters.under_first_agent()
 
 
 def stream_weekly_facts(

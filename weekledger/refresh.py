@@ -6,16 +6,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.period import ReportPeriod
-from weekledger.reports.facts import weekly_facts
 from weekledger.reports.review import in_report_order, weekly_review
 from weekledger.sources.folders import require_folder
 from weekledger.sources.inputs import STORED_LOC_TABLE, has_input, read_input
+from weekledger.sources.scratch import scratch_scope
+from weekledger.sources.table import listing_once
+from weekledger.streaming.facts import LiveFacts
 from weekledger.warehouse.calendar import load_calendar
 from weekledger.warehouse.events import load_new_events
 from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED
 from weekledger.warehouse.landing import land_feed
 from weekledger.warehouse.layout import Warehouse
-from weekledger.warehouse.metering import adopt_stored_readings, load_latest_readings
 
 
 def refresh_warehouse(
@@ -26,7 +27,8 @@ def refresh_warehouse(
     `input_dir` holds each feed either as a table of landed lines or as text files in a folder
     named `events` or `loc`. It may also hold earlier raw tables and an earlier `stored_agent_loc`.
     Every load is all-or-nothing and skips what is stored, so after a stop at any point the same
-    call finishes the work. The period defaults to all completed weeks as of today.
+    call finishes the work. The facts are corrected only for the jobs and accounts with news, and
+    without any, no event is read. The period defaults to all completed weeks as of today.
     """
     require_folder(spark, input_dir)
     warehouse = Warehouse(spark, warehouse_dir, input_dir)
@@ -38,22 +40,31 @@ def refresh_warehouse(
     for run in runs:
         run.result()
 
-    tables = (warehouse.clean_events, warehouse.agent_loc, warehouse.calendar)
-    facts = weekly_facts(*(table.read() for table in tables), period)
-    return in_report_order(warehouse.publish("weekly_review", weekly_review(facts)))
+    with scratch_scope(spark), listing_once():
+        facts = LiveFacts(warehouse)
+        facts.catch_up()
+        review = weekly_review(facts.read(period or ReportPeriod()))
+        return in_report_order(warehouse.publish("weekly_review", review))
 
 
+def refresh_meters(warehouse: Warehouse) -> None:
+    """Adopt the input folder's `stored_agent_loc`, if any, and load the new raw readings."""
+    spark, input_dir = warehouse.spark, warehouse.input_dir
+    if has_input(spark, input_dir, STORED_LOC_TABLE):
+        warehouse.meters.adopt(read_input(spark, input_dir, STORED_LOC_TABLE))
+    warehouse.meters.load(warehouse.raw_rows(LOC_FEED))
+
+
+@listing_once()
 def _refresh_events(warehouse: Warehouse) -> None:
     land_feed(EVENT_FEED, warehouse)
     load_new_events(warehouse.raw_rows(EVENT_FEED), warehouse.clean_events)
 
 
+@listing_once()
 def _refresh_readings(warehouse: Warehouse) -> None:
     land_feed(LOC_FEED, warehouse)
-    spark, input_dir = warehouse.spark, warehouse.input_dir
-    if has_input(spark, input_dir, STORED_LOC_TABLE):
-        adopt_stored_readings(read_input(spark, input_dir, STORED_LOC_TABLE), warehouse.agent_loc)
-    load_latest_readings(warehouse.raw_rows(LOC_FEED), warehouse.agent_loc)
+    refresh_meters(warehouse)
 
 
 def _refresh_calendar(warehouse: Warehouse) -> None:

@@ -1,6 +1,7 @@
 """The declared schema of every input and warehouse table. Nothing is ever inferred."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -93,7 +94,7 @@ CLEAN_EVENTS = _table(
 
 FULL_CLEAN_EVENTS = _table(*CLEAN_EVENTS, is_timeout=_FLAG, ingested_at=_TIME)
 
-STORED_CLEAN_EVENTS = _table(*FULL_CLEAN_EVENTS, event_month=_INT)
+STORED_CLEAN_EVENTS = _table(*FULL_CLEAN_EVENTS, folder_day=_INT)
 
 AGENT_LOC = _table(
     job_id=_TEXT,
@@ -104,8 +105,13 @@ AGENT_LOC = _table(
     date_key=_INT,
 )
 
-# `event_timestamp` is the time of the reading; it is null in rows that came without one.
-MERGED_AGENT_LOC = _table(*AGENT_LOC, event_timestamp=_TIME, action=_TEXT)
+# What one load knows of a meter: the reading that it was first stored from, and its latest one.
+METERS = _table(
+    job_id=_TEXT,
+    agent_type=_TEXT,
+    first=_table(raw_loc_id=_LONG, agent_id=_TEXT),
+    latest=_table(event_timestamp=_TIME, raw_loc_id=_LONG, metered_amount=_LONG, agent_id=_TEXT),
+)
 
 CALENDAR = _table(
     date_key=_INT,
@@ -152,6 +158,8 @@ RESTATED_FACTS = _table(
     status=_TEXT,
 )
 
+DAILY_SKETCHES = _table(full_date=_DATE, accounts=BinaryType())
+
 LOAD_COUNTS = _table(
     feed=_TEXT,
     ingest_date=_DATE,

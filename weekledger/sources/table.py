@@ -4,6 +4,8 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,6 +21,18 @@ _log = logging.getLogger(__name__)
 
 _LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace)\.([\w-]*)\.\w+", re.ASCII)
 
+_listed: ContextVar[dict[str, list[str]] | None] = ContextVar("listed_tables", default=None)
+
+
+@contextmanager
+def listing_once() -> Iterator[None]:
+    """List each table's folder only once inside the block, in which no one else may write to it."""
+    token = _listed.set({})
+    try:
+        yield
+    finally:
+        _listed.reset(token)
+
 
 class ConcurrentLoadError(RuntimeError):
     """Two loads ran at once, each unaware of the other. Take one folder away and run again."""
@@ -128,8 +142,16 @@ class Table:
         loads = self._loads()
         return [f"{self.path}/{load.folder}" for load in loads[: -len(_in_force(loads))]]
 
+    def _folders(self) -> list[str]:
+        listed = _listed.get()
+        if listed is None:
+            return finished_subfolders(self.spark, self.path)
+        if self.path not in listed:
+            listed[self.path] = finished_subfolders(self.spark, self.path)
+        return listed[self.path]
+
     def _loads(self) -> list[_Load]:
-        matches = map(_LOAD_FOLDER.fullmatch, finished_subfolders(self.spark, self.path))
+        matches = map(_LOAD_FOLDER.fullmatch, self._folders())
         loads = sorted(
             _Load(int(match[1]), match[2] == "replace", match[3], match[0])
             for match in matches
@@ -158,4 +180,5 @@ class Table:
         writer = typed.write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}")
+        (_listed.get() or {}).get(self.path, []).append(folder)
         _log.info("Stored %s/%s", self.path, folder)

@@ -1,18 +1,27 @@
-"""Weekly facts that follow both streams, corrected by differences rather than recomputed."""
+"""Weekly facts that follow the clean events and meters, corrected by differences.
+
+A batch changes the facts only through the jobs and accounts that it has news of. Their earlier
+shares are withdrawn and their new ones added. Members are stored by week, and a batch opens only
+the weeks of its events and those in which its metered jobs were active.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekledger.functions.numbers import is_among
+from weekledger.operators.salting import lookup_join
 from weekledger.period import ReportPeriod
 from weekledger.reports import facts
 from weekledger.sources import schemas
+from weekledger.sources.merged import COMPACT_AFTER
+from weekledger.sources.scratch import pin
 from weekledger.sources.table import progress_label
-from weekledger.streaming.views import COMPACT_AFTER, EventView, LatestReadings
+from weekledger.streaming.views import EventView
 from weekledger.warehouse.calendar import build_calendar
 from weekledger.warehouse.layout import Warehouse
-from weekledger.warehouse.metering import transformed
+from weekledger.warehouse.metering import billed_lines, transformed, with_adopted
 
 # From week 01 of the year 1 on, so that no week of the calendar is left out.
 _EVERY_WEEK = ReportPeriod(as_of=date.max, first_week_id=101)
@@ -23,9 +32,10 @@ class _Members(EventView):
 
     name = "live_week_members"
     columns = """
-        week_id int, year int, week_start date, member string, is_job boolean,
-        events bigint, started boolean, completed boolean
+        year int, week_start date, member string, is_job boolean,
+        events bigint, started boolean, completed boolean, week_id int
     """
+    partition_by = ("week_id",)
 
     def __init__(self, warehouse: Warehouse, days: DataFrame, compact_after: int):
         super().__init__(warehouse, compact_after)
@@ -38,26 +48,54 @@ class _Members(EventView):
         return facts.merge_members(parts)
 
 
+class _JobWeeks(EventView):
+    """The weeks in which each job has events. Jobs that share a hash only widen the search."""
+
+    name = "live_job_weeks"
+    columns = "member_hash bigint, week_id int"
+
+    def __init__(self, members: _Members):
+        super().__init__(members.warehouse, members.compact_after)
+        self.source = members.table
+
+    def parts(self, rows: DataFrame) -> DataFrame:
+        return _hashed(rows.where("is_job")).select("member_hash", "week_id")
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return parts.distinct()
+
+
 class LiveFacts:
     """The facts of all calendar weeks; which of them are complete is decided on reading."""
 
     def __init__(self, warehouse: Warehouse, compact_after: int = COMPACT_AFTER):
         self.warehouse = warehouse
         self.table = warehouse.table("live_weekly_facts", schemas.WEEKLY_FACTS)
-        self.readings = LatestReadings(warehouse, compact_after)
+        self.meters = warehouse.meters
+        self.meters.compact_after = compact_after
         self._days = facts.report_days(build_calendar(warehouse.spark), _EVERY_WEEK)
         self._members = _Members(warehouse, self._days, compact_after)
+        self._job_weeks = _JobWeeks(self._members)
+        self._sources = {
+            "members": self._members.table,
+            "readings": self.meters.table,
+            "adopted": self.meters.adopted,
+        }
 
     def catch_up(self) -> None:
-        """Take in what the clean events and `readings` have gained since the last call."""
+        """Take in what the clean events and the meters have gained since the last call."""
         self._members.catch_up()
-        label = progress_label(
-            members=self._members.table.version(), readings=self.readings.table.version()
-        )
-        if not self.table.has(label):
+        self._job_weeks.catch_up()
+        label = progress_label(**{name: table.version() for name, table in self._sources.items()})
+        if self.table.has(label):
+            return
+        if self.table.load_count():
             stored = self.table.read().select(*facts.WEEK, *facts.SUMS)
             shares = stored.unionByName(self._corrections())
-            self.table.replace(facts.total_by_week(shares, self._days), label)
+        else:
+            members, *meters = (table.read() for table in self._sources.values())
+            shares = _shares(_signed(members, 1), _signed(with_adopted(*meters), 1))
+        self.table.replace(facts.total_by_week(shares, self._days), label)
 
     def read(self, period: ReportPeriod) -> DataFrame:
         """The facts of the period's weeks as of the last finished batch."""
@@ -66,28 +104,45 @@ class LiveFacts:
 
     def _corrections(self) -> DataFrame:
         """For each job and account with news: its earlier shares withdrawn, and its new ones."""
-        member = list(facts.MEMBER)
-        members_seen, readings_seen = (self.table.progress(s) or 0 for s in ("members", "readings"))
-        new_members = self._members.table.added_since(members_seen)
-        new_readings = _as_members(self.readings.table.added_since(readings_seen))
-        touched = new_members.select(member).union(new_readings.select(member)).distinct()
-
-        def before_and_after(old: DataFrame, new: DataFrame) -> DataFrame:
-            affected = old.join(touched, member, "left_semi")
-            both = affected.withColumn("sign", F.explode(F.lit([-1, 1])))
-            return both.unionByName(new.withColumn("sign", F.lit(1)))
-
-        members = before_and_after(self._members.table.read(members_seen), new_members)
-        lines = (
-            before_and_after(_as_members(self.readings.table.read(readings_seen)), new_readings)
-            .groupBy("sign", *member)
-            .agg(F.max("latest")["metered_amount"].alias("lines"))
+        seen = [(table, self.table.progress(name)) for name, table in self._sources.items()]
+        old_members, *old_meters = (table.read(version) for table, version in seen)
+        new_members, *new_meters = (table.added_since(version) for table, version in seen)
+        old_meters = transformed(with_adopted(*old_meters))
+        new_meters = transformed(with_adopted(*new_meters))
+
+        metered = pin(_hashed(new_meters, "job_id").select("member_hash").distinct())
+        touched = pin(_hashed(new_members).select("member_hash").union(metered).distinct())
+        active = _among(self._job_weeks.table.read(), metered).select("week_id")
+        changing = active.union(new_members.select("week_id")).distinct()
+        weeks = [row.week_id for row in changing.collect()]
+
+        def before_and_after(old: DataFrame, new: DataFrame, member: str) -> DataFrame:
+            affected = _among(_hashed(old, member), touched).drop("member_hash")
+            return _signed(affected, -1, 1).unionByName(_signed(new, 1))
+
+        return _shares(
+            before_and_after(old_members.where(is_among("week_id", weeks)), new_members, "member"),
+            before_and_after(old_meters, new_meters, "job_id"),
         )
-        metered = facts.merge_members(members, "sign").join(lines, ["sign", *member], "left")
-        return facts.member_shares(metered, weight=F.col("sign"))
 
 
-def _as_members(readings: DataFrame) -> DataFrame:
-    return transformed(readings).select(
-        F.col("job_id").alias("member"), F.lit(True).alias("is_job"), "latest"
+def _hashed(rows: DataFrame, member: str = "member") -> DataFrame:
+    return rows.withColumn("member_hash", F.xxhash64(member))
+
+
+def _among(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows with one of the hashes. One caught by chance is withdrawn and added again."""
+    return lookup_join(rows, hashes, ["member_hash"], rows.columns, "left_semi")
+
+
+def _signed(rows: DataFrame, *signs: int) -> DataFrame:
+    return rows.withColumn("sign", F.explode(F.lit(list(signs))))
+
+
+def _shares(members: DataFrame, meters: DataFrame) -> DataFrame:
+    """What the members add to their weeks, or withdraw, with the meters of the same `sign`."""
+    lines = billed_lines(meters, "sign").withColumnRenamed("job_id", "member")
+    metered = facts.merge_members(members, "sign").join(
+        lines.withColumn("is_job", F.lit(True)), ["sign", *facts.MEMBER], "left"
     )
+    return facts.member_shares(metered, weight=F.col("sign"))

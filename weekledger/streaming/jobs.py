@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps its checkpoint in the warehouse folder that it fills.
 
-A table has one writer at a time, so of the batch refresh and the jobs that fill the clean event
-table, only one may be running per warehouse.
+A table has one writer at a time, so of the batch refresh and the jobs that fill the clean events
+or the meters, only one may be running per warehouse.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from weekledger.sources.text_files import collect_lines, stream_text_files
 from weekledger.streaming.facts import LiveFacts
 from weekledger.streaming.monitor import load_counts
 from weekledger.streaming.runner import StreamJob
-from weekledger.streaming.views import EventView, LatestReadings
+from weekledger.streaming.views import EventView
 from weekledger.warehouse.events import load_clean_events, load_new_events
 from weekledger.warehouse.feeds import EVENT_FEED, LOC_FEED
 from weekledger.warehouse.landing import land_lines
@@ -56,9 +56,9 @@ def text_file_stream(
     return StreamJob(text, handle, _checkpoint_dir(warehouse, "text_files"))
 
 
-def loc_stream(raw_loc: DataFrame, readings: LatestReadings) -> StreamJob:
+def loc_stream(raw_loc: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each meter's latest amount current. Repeated or older readings change nothing."""
-    return StreamJob(raw_loc, readings.update, _checkpoint_dir(readings.warehouse, "loc"))
+    return StreamJob(raw_loc, warehouse.meters.update, _checkpoint_dir(warehouse, "loc"))
 
 
 def facts_stream(
@@ -70,7 +70,7 @@ def facts_stream(
         is_event = F.col("is_event")
         events = batch.where(is_event).select(*raw_events.columns)
         load_clean_events(events, facts.warehouse.clean_events, label)
-        facts.readings.update(batch.where(~is_event).select(*raw_loc.columns), label)
+        facts.meters.update(batch.where(~is_event).select(*raw_loc.columns), label)
         facts.catch_up()
         _catch_up(views)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from weekledger.sources.scratch import scratch_folder, scratch_scope
+from weekledger.sources.table import listing_once
 
 REPLAY_BATCHES = 3
 
@@ -51,7 +52,7 @@ class StreamJob:
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope(spark):
+        with scratch_scope(spark), listing_once():
             self.handle(rows, f"{query_id}-{batch_id}")
 
 
@@ -79,8 +80,8 @@ def replay(
 
 def _id_ranges(table: DataFrame, id_column: str, count: int) -> list[DataFrame]:
     """Cut the whole table into `count` parts of about equal size with ascending ids."""
-    shares = [part / count for part in range(1, count)]
-    cuts = table.approxQuantile(id_column, shares, 0.01) or [0] * len(shares)
+    shares = [part / count for part in range(count)]
+    _, *cuts = table.approxQuantile(id_column, shares, 0.01) or [0] * count
     ranges, rest = [], table
     for cut in map(int, cuts):
         ranges.append(rest.where(F.col(id_column) <= cut))

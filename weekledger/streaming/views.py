@@ -1,12 +1,9 @@
 """Stored aggregates that a stream keeps current.
 
 Rows arrive months late and some clocks are decades off, so no watermark could close a result or
-free its state. The state therefore lies in tables. Each batch appends its own partial aggregates,
-which costs as much as the batch however large the view is. Readers merge the parts, and every so
-many batches they are merged for good.
+free its state. The state therefore lies in tables, to which each batch appends.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -18,89 +15,35 @@ from weekledger.functions.dates import hours, seconds_between, week_close, week_
 from weekledger.operators.as_of import as_of_join
 from weekledger.operators.salting import salted_join
 from weekledger.sources import schemas
+from weekledger.sources.merged import COMPACT_AFTER, MergedTable
 from weekledger.sources.table import Table, progress_label
-from weekledger.warehouse import metering
 from weekledger.warehouse.events import rows_per_day, stored_on_days
 from weekledger.warehouse.layout import Warehouse
 
-COMPACT_AFTER = 32
 
-
-class LiveView(ABC):
-    """An aggregate whose partial results can be merged in any order and grouping."""
+class EventView(MergedTable):
+    """A view of the clean event table. It can be added late, and any load may fill that table."""
 
     name: str
     """The table that holds the parts."""
     columns: str
     """That table's schema."""
+    partition_by: tuple[str, ...] = ()
 
     def __init__(self, warehouse: Warehouse, compact_after: int = COMPACT_AFTER):
+        schema = StructType.fromDDL(self.columns)
+        super().__init__(warehouse.table(self.name, schema, *self.partition_by), compact_after)
         self.warehouse = warehouse
-        self.table = warehouse.table(self.name, StructType.fromDDL(self.columns))
-        self.compact_after = compact_after
-
-    @abstractmethod
-    def parts(self, rows: DataFrame) -> DataFrame:
-        """What new rows contribute, in the columns of the table."""
-
-    @abstractmethod
-    def merge(self, parts: DataFrame) -> DataFrame:
-        """Reduce parts to one per key."""
-
-    def present(self, merged: DataFrame) -> DataFrame:
-        """Turn merged parts into what readers see."""
-        return merged
-
-    def update(self, rows: DataFrame, label: str) -> None:
-        """Take in the new rows of one batch, unless that batch is in already."""
-        if self.table.has(label):
-            return
-        if self.table.load_count() >= self.compact_after:
-            self.table.compact(self.merge(self.table.read()))
-        self.table.append(self.merge(self.parts(rows)), label)
-
-    def read(self) -> DataFrame:
-        """The view as of the last finished batch."""
-        return self.present(self.merge(self.table.read()))
-
-
-class EventView(LiveView):
-    """A view of the clean event table. It can be added late, and any load may fill that table."""
+        self.source = warehouse.clean_events
 
     def catch_up(self) -> None:
         """Take in the events that the clean table has gained since the last call."""
         self._follow(self.table, self.update)
 
     def _follow(self, follower: Table, load: Callable[[DataFrame, str], None]) -> None:
-        events = self.warehouse.clean_events
-        seen, latest = follower.progress("events") or 0, events.version()
+        seen, latest = follower.progress("events") or 0, self.source.version()
         if latest > seen:
-            load(events.added_since(seen), progress_label(events=latest))
-
-
-class LatestReadings(LiveView):
-    """From raw readings: each meter's latest amount, under the agent that first reported on it."""
-
-    name = "live_agent_loc"
-    columns = """
-        job_id string, agent_type string,
-        first struct<raw_loc_id bigint, agent_id string>,
-        latest struct<event_timestamp timestamp_ntz, raw_loc_id bigint, metered_amount bigint>
-    """
-
-    def parts(self, rows: DataFrame) -> DataFrame:
-        return metering.counted_readings(rows).select(
-            *metering.METER,
-            F.struct("raw_loc_id", "agent_id").alias("first"),
-            F.struct(*metering.READING_ORDER, "metered_amount").alias("latest"),
-        )
-
-    def merge(self, parts: DataFrame) -> DataFrame:
-        by_meter = parts.groupBy(*metering.METER)
-        return by_meter.agg(F.min("first").alias("first"), F.max("latest").alias("latest"))
-
-    def present(self, merged: DataFrame) -> DataFrame:
-        return metering.as_agent_loc(merged.select(*metering.METER, "first.agent_id", "latest.*"))
+            load(self.source.added_since(seen), progress_label(events=latest))
 
 
 class JobStates(EventView):

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 MAX_BROADCAST_ROWS = "spark.weekledger.maxBroadcastRows"
 MIN_SLICE_ROWS = "spark.weekledger.minSliceRows"
+MIN_DAY_ROWS = "spark.weekledger.minDayRows"
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
@@ -16,6 +17,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "50000"))
 
 
+def min_day_rows(spark: SparkSession) -> int:
+    """The number of a load's events below which a day isn't worth files of its own."""
+    return int(spark.conf.get(MIN_DAY_ROWS, "20000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle can feed."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

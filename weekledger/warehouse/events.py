@@ -1,6 +1,6 @@
 """Cleaning the event log: standard spellings, dates and flags, and one row per event."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -71,12 +71,12 @@ def load_clean_events(raw: DataFrame, table: Table, label: str = "") -> None:
     """Insert the events of `raw` that the clean table lacks. Stored rows never change."""
     if table.has(label):
         return
-    stored = _stored_at_same_times(table, raw) if table.load_count() else table.read()
+    per_day = rows_per_day(raw, date_of("event_timestamp"))
+    stored = _stored_at_same_times(table, raw, per_day) if table.load_count() else table.read()
     absent = first_per_absent_key(
         _deliveries(raw), _IDENTITY, ["raw_event_id"], _with_identity(stored)
     )
-    month = (F.col("date_key") / 100).cast("int")
-    table.append(_clustered(_standardised(absent).withColumn("event_month", month)), label)
+    table.append(_clustered(_standardised(absent), per_day), label)
 
 
 def load_new_events(raw: DataFrame, table: Table) -> None:
@@ -87,26 +87,32 @@ def load_new_events(raw: DataFrame, table: Table) -> None:
 
 
 def compact_clean_events(table: Table) -> None:
-    """Rewrite the clean table's many small loads as one, with few large files per month."""
-    table.compact(_clustered(table.read()))
+    """Rewrite the clean table's many small loads as one, in few large files."""
+    events = table.read()
+    table.compact(_clustered(events, rows_per_day(events, "event_date")))
 
 
-def _clustered(events: DataFrame) -> DataFrame:
-    """Gather each month's rows for writing. Adaptive execution splits the months that are large."""
-    return events.hint("rebalance", "event_month").sortWithinPartitions("event_month", "date_key")
+def _clustered(events: DataFrame, per_day: Mapping[int, int]) -> DataFrame:
+    """Gather the rows of each folder for writing. Adaptive execution splits those that are large.
+
+    A day has its own folder unless the load has only a few rows for it, as with late arrivals.
+    Such days share day 00 of their month, so that a load doesn't leave hundreds of tiny files.
+    """
+    least, day = tuning.min_day_rows(events.sparkSession), F.col("date_key")
+    is_busy = is_among("date_key", [key for key, rows in per_day.items() if rows >= least])
+    placed = events.withColumn("folder_day", F.when(is_busy, day).otherwise(day - day % 100))
+    return placed.hint("rebalance", "folder_day").sortWithinPartitions("folder_day", "date_key")
 
 
-def _stored_at_same_times(table: Table, raw: DataFrame) -> DataFrame:
+def _stored_at_same_times(table: Table, raw: DataFrame, per_day: Mapping[int, int]) -> DataFrame:
     """At least those stored events that can be copies of a raw row, having its timestamp.
 
     The timestamps of a small load are broadcast, so the stored events around it aren't shuffled.
     """
-    times = raw.select("event_timestamp")
-    per_day = rows_per_day(times, date_of("event_timestamp"))
     stored = stored_on_days(table, per_day)
     if sum(per_day.values()) > tuning.max_broadcast_rows(table.spark):
         return stored
-    return stored.join(F.broadcast(times), "event_timestamp", "left_semi")
+    return stored.join(F.broadcast(raw.select("event_timestamp")), "event_timestamp", "left_semi")
 
 
 def rows_per_day(rows: DataFrame, day: Column | str) -> dict[int, int]:
@@ -115,14 +121,15 @@ def rows_per_day(rows: DataFrame, day: Column | str) -> dict[int, int]:
 
 
 def stored_on_days(table: Table, date_keys: Collection[int]) -> DataFrame:
-    """The clean table's events on the given days. Files of other months stay unopened."""
-    months = {key // 100 for key in date_keys}
-    return table.read().where(is_among("event_month", months) & is_among("date_key", date_keys))
+    """The clean table's events on the given days. The folders of other days stay unopened."""
+    folders = {*date_keys, *(key - key % 100 for key in date_keys)}
+    return table.read().where(is_among("folder_day", folders) & is_among("date_key", date_keys))
 
 
 def dated(rows: DataFrame, first: date, last: date) -> DataFrame:
-    """The rows dated `first` through `last`. Of a stored table, other months stay unread."""
-    if "event_month" in rows.columns:
-        months = [day.year * 100 + day.month for day in (first, last)]
-        rows = rows.where(F.col("event_month").between(*months))
+    """The rows dated `first` through `last`. Of a stored table, other days' folders stay unread."""
+    if "folder_day" in rows.columns:
+        low, high = (day.year * 10000 + day.month * 100 + day.day for day in (first, last))
+        folder = F.col("folder_day")
+        rows = rows.where(folder.between(low, high) | (folder == low - first.day))
     return rows.where(F.col("event_date").between(first, last))

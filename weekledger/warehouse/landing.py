@@ -59,7 +59,8 @@ def _last_raw_id(feed: Feed, warehouse: Warehouse) -> int | None:
     for load in warehouse.landed_rows(feed).newest_loads_first():
         if (last := highest(load, feed.raw_id)) is not None:
             return last
-    return highest(warehouse.raw_rows(feed), feed.raw_id)
+    archived_at = warehouse.retained_rows(feed).progress(feed.raw_id)
+    return highest(warehouse.raw_rows(feed), feed.raw_id) if archived_at is None else archived_at
 
 
 def landing_outcomes(feed: Feed, warehouse: Warehouse) -> DataFrame:

@@ -3,13 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekledger.sources import schemas
 from weekledger.sources.folders import finished_subfolders, literal, subfolders
-from weekledger.sources.inputs import has_input, read_input
+from weekledger.sources.inputs import STORED_LOC_TABLE, has_input, read_input
 from weekledger.sources.table import Table
 from weekledger.warehouse.feeds import FEEDS, Feed
+from weekledger.warehouse.metering import Meters
 
 _RESULTS = "results"
 
@@ -63,9 +65,19 @@ class Warehouse:
             return read_input(self.spark, self.input_dir, feed.lines_table)
         return self.collected_lines(feed).read()
 
+    def archived_rows(self, feed: Feed) -> Table:
+        """The rows that were moved out of the feed's raw table."""
+        return self.table(f"archived_{feed.name}", feed.raw_schema)
+
+    def retained_rows(self, feed: Feed) -> Table:
+        """The feed's raw table as the last move to the archive left it."""
+        return self.table(f"retained_{feed.name}", feed.raw_schema)
+
     def raw_rows(self, feed: Feed) -> DataFrame:
-        """The feed's whole raw table: its history, if any, and all rows landed since."""
-        landed = self.landed_rows(feed).read().drop("line_id")
+        """The feed's raw table: its history or what archiving left, and the rows landed since."""
+        landed, retained = self.landed_rows(feed).read().drop("line_id"), self.retained_rows(feed)
+        if (last_id := retained.progress(feed.raw_id)) is not None:
+            return retained.read().unionByName(landed.where(F.col(feed.raw_id) > last_id))
         if has_input(self.spark, self.input_dir, feed.raw_table):
             return read_input(self.spark, self.input_dir, feed.raw_table).unionByName(landed)
         return landed
@@ -75,8 +87,9 @@ class Warehouse:
         views = {
             **{feed.raw_table: self.raw_rows(feed) for feed in FEEDS},
             **{f"quarantined_{feed.name}": self.quarantine(feed).read() for feed in FEEDS},
+            **{f"archived_{feed.name}": self.archived_rows(feed).read() for feed in FEEDS},
             "agent_events_clean": self.clean_events.read(),
-            "agent_loc": self.agent_loc.read(),
+            "agent_loc": self.meters.upserted(),
             "dim_calendar": self.calendar.read(),
             **self.results(),
         }
@@ -85,13 +98,14 @@ class Warehouse:
 
     @property
     def clean_events(self) -> Table:
-        """One row per distinct event, in one folder per month (YYYYMM)."""
-        return self.table("agent_events_clean", schemas.STORED_CLEAN_EVENTS, "event_month")
+        """One row per distinct event, in one folder per busy day (YYYYMMDD) or month (YYYYMM00)."""
+        return self.table("agent_events_clean", schemas.STORED_CLEAN_EVENTS, "folder_day")
 
     @property
-    def agent_loc(self) -> Table:
-        """The latest metered lines per job and agent type, and what the last merge did to each."""
-        return self.table("agent_loc", schemas.MERGED_AGENT_LOC)
+    def meters(self) -> Meters:
+        """The latest metered lines per job and agent type."""
+        adopted = self.table(STORED_LOC_TABLE, schemas.AGENT_LOC)
+        return Meters(self.table("agent_loc", schemas.METERS), adopted)
 
     @property
     def calendar(self) -> Table:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.functions.dates import date_key, date_of
+from weekledger.functions.numbers import exact
 from weekledger.functions.vocabulary import TRANSFORMATION, standard_agent_type
 from weekledger.operators.keyed import last_per_key
 from weekledger.operators.merge import upsert
 from weekledger.sources import schemas
+from weekledger.sources.merged import COMPACT_AFTER, MergedTable
 from weekledger.sources.table import Table
 
 METER = ("job_id", "agent_type")
@@ -39,29 +41,78 @@ def transformed(readings: DataFrame) -> DataFrame:
     return readings.where((F.col("agent_type") == TRANSFORMATION) & F.col("job_id").isNotNull())
 
 
-def load_latest_readings(raw: DataFrame, table: Table) -> None:
-    """Merge into the latest-reading table what the raw table has gained since the last merge.
+def billed_lines(meters: DataFrame, *also_by: str) -> DataFrame:
+    """Each job's transformed `lines`, from what `with_adopted` returns.
 
-    A matched row takes the new amount and date, and keeps the agent it was first stored with.
-    A reading that is older than the one merged before it changes nothing. Rows with a null key
-    never match and are added; since no reading is merged twice, a retry doesn't add them again.
+    It equals the job's sum over `Meters.upserted`, but takes one aggregation and no join.
     """
-    new, label = table.unseen(raw, "raw_loc_id")
-    if not label:
-        return
-    latest = latest_readings(new, "event_timestamp")
-    if table.load_count():
-        stored = table.read().drop("action")
-        merged = upsert(stored, latest, METER, keep=["agent_id"], version="event_timestamp")
-    else:
-        merged = latest.withColumn("action", F.lit("inserted"))
-    table.replace(merged, label)
-
-
-def adopt_stored_readings(stored: DataFrame, table: Table) -> None:
-    """Start a still empty latest-reading table from the rows that an earlier system left.
-
-    These rows have no reading time, so any raw reading replaces them, even one of an earlier day.
+    latest = exact(F.max("latest")["metered_amount"])
+    lines = F.coalesce(latest * F.greatest(F.count("adopted"), F.lit(1)), F.sum(exact("adopted")))
+    return transformed(meters).groupBy("job_id", *also_by).agg(lines.alias("lines"))
+
+
+class Meters(MergedTable):
+    """A warehouse's latest readings, which batch loads and streams fill alike.
+
+    A load appends a row for each meter that it has news of, and touches no other. Rows that an
+    earlier system left are kept apart in `adopted`, so it doesn't matter when they come.
     """
-    if not table.load_count():
-        table.replace(stored.withColumns({"event_timestamp": F.lit(None), "action": F.lit("kept")}))
+
+    def __init__(self, table: Table, adopted: Table, compact_after: int = COMPACT_AFTER):
+        super().__init__(table, compact_after)
+        self.adopted = adopted
+
+    def parts(self, rows: DataFrame) -> DataFrame:
+        return self._as_parts(counted_readings(rows))
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        by_meter = parts.groupBy(*METER)
+        return by_meter.agg(F.min("first").alias("first"), F.max("latest").alias("latest"))
+
+    def present(self, merged: DataFrame) -> DataFrame:
+        """One row per meter with readings, null keys included: its latest reading."""
+        return as_agent_loc(merged.select(*METER, "latest.*"))
+
+    def load(self, raw: DataFrame) -> None:
+        """Store the latest of the readings that the whole raw table has gained since last time."""
+        new, label = self.table.unseen(raw, "raw_loc_id")
+        if label:
+            latest = last_per_key(counted_readings(new), METER, READING_ORDER)
+            self._append(self._as_parts(latest), label)
+
+    def adopt(self, stored: DataFrame) -> None:
+        """Copy in, once, the latest-reading table of an earlier system."""
+        self.adopted.append(stored, "adopted")
+
+    def under_first_agent(self) -> DataFrame:
+        """Like `read`, but each meter keeps the agent that it was first stored with."""
+        latest = F.col("latest").withField("agent_id", F.col("first.agent_id"))
+        return self.present(self._merged().withColumn("latest", latest))
+
+    def upserted(self) -> DataFrame:
+        """The adopted rows with the latest readings merged in, and that merge's `action` on each.
+
+        A matched row takes the reading's amount and date, even older ones, and keeps its agent.
+        Null keys never match, so such a meter stands beside the adopted rows of its key.
+        """
+        if not self.adopted.load_count():
+            return self.under_first_agent().withColumn("action", F.lit("inserted"))
+        return upsert(self.adopted.read(), self.under_first_agent(), METER, keep=["agent_id"])
+
+    def billed(self) -> DataFrame:
+        """What the review counts of `upserted`: one transformation row per job, with its sum."""
+        per_job = billed_lines(with_adopted(self.table.read(), self.adopted.read()))
+        kind = F.lit(TRANSFORMATION).alias("agent_type")
+        return per_job.select("job_id", kind, F.col("lines").alias("metered_amount"))
+
+    @staticmethod
+    def _as_parts(readings: DataFrame) -> DataFrame:
+        first, latest = (schemas.METERS[name].dataType.names for name in ("first", "latest"))
+        structs = {"first": F.struct(*first), "latest": F.struct(*latest)}
+        return readings.withColumns(structs).select(*schemas.METERS.names)
+
+
+def with_adopted(parts: DataFrame, adopted: DataFrame) -> DataFrame:
+    """Stored parts and adopted rows in one table, as `billed_lines` takes it."""
+    amounts = adopted.select(*METER, F.col("metered_amount").alias("adopted"))
+    return parts.select(*METER, "latest").unionByName(amounts, allowMissingColumns=True)
