@@ -65,15 +65,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     """
     groups = near_duplicate_groups(docs, width, threshold)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count()
-    single, repeated = (kept.where(F.expr(f"count {test} 1")) for test in "=>")
-    result = docs.join(single, "doc_id", "left_semi").unionByName(docs.where(F.isnull("doc_id")))
-    if not repeated.isEmpty():
-        order = F.struct(F.isnull("text"), "text", F.to_json(F.struct("*")))
-        firsts = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
-        result = result.unionByName(
-            firsts.agg(F.min_by(F.struct("*"), order).alias("row")).select("row.*")
-        )
-    return result.to(docs.schema)
+    single, repeated = kept.where(F.col("count") == 1), kept.where(F.col("count") > 1)
+    result = docs.where(F.isnull("doc_id")).unionByName(docs.join(single, "doc_id", "left_semi"))
+    if repeated.isEmpty():
+        return result
+    order = F.struct(F.isnull("text"), "text", F.to_json(F.struct("*")))
+    first = F.min_by(F.struct("*"), order).alias("row")
+    firsts = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first)
+    return result.unionByName(firsts.select("row.*"))
 
 
 def link_counts(
