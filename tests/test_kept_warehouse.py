@@ -135,7 +135,7 @@ def test_a_batch_opens_only_its_days_and_the_weeks_it_changes(spark, warehouse,
     take_in(earlier, [reading("2024-01-08", 10), reading("2024-01-08", 1, "other")], "first")
     for day in (20240108, 20240115):
         spoil(warehouse.folder, f"agent_events_clean/*/folder_day={day}/*.parquet")
-    spoil(warehouse.folder, "live_week_members/*/week_id=202402/*.parquet")
+    spoil(warehouse.folder, "live_week_members/*/folder_week=202402/*.parquet")
     batch = [event("2024-01-22", raw_event_id=4), event("2024-01-22 09:00", raw_event_id=5)]
     take_in(batch, [reading("2024-01-22", 20, raw_loc_id=3)], "second")
     reported = facts.read(ReportPeriod(date(2024, 1, 28)))

@@ -60,7 +60,7 @@ def report_days(calendar: DataFrame, period: ReportPeriod, whole_weeks: bool = F
     )
 
 
-def member_events(events: DataFrame, days: DataFrame) -> DataFrame:
+def member_events(events: DataFrame, days: DataFrame, *also: Column) -> DataFrame:
     """Each event of a reported day, once under its job and once under its account.
 
     `days` has a row per calendar day at most, which lets it be broadcast.
@@ -74,6 +74,7 @@ def member_events(events: DataFrame, days: DataFrame) -> DataFrame:
             F.lit(1).alias("events"),
             F.col("is_job_start").alias("started"),
             F.col("is_job_complete").alias("completed"),
+            *also,
         )
         .where(F.col("member").isNotNull())
     )

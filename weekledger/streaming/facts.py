@@ -28,24 +28,32 @@ _EVERY_WEEK = ReportPeriod(as_of=date.max, first_week_id=101)
 
 
 class _Members(EventView):
-    """One row per calendar week and job, and per calendar week and account."""
+    """One row per calendar week and job, and per calendar week and account.
+
+    They lie in the folder of their week. Those from a load's quiet days, which are few, share
+    folder 0 until the next compaction.
+    """
 
     name = "live_week_members"
     columns = """
-        year int, week_start date, member string, is_job boolean,
-        events bigint, started boolean, completed boolean, week_id int
+        week_id int, year int, week_start date, member string, is_job boolean,
+        events bigint, started boolean, completed boolean, folder_week int
     """
-    partition_by = ("week_id",)
+    partition_by = ("folder_week",)
 
     def __init__(self, warehouse: Warehouse, days: DataFrame, compact_after: int):
         super().__init__(warehouse, compact_after)
         self._days = days
 
     def parts(self, rows: DataFrame) -> DataFrame:
-        return facts.member_events(rows, self._days)
+        folder = F.when(F.col("folder_day") % 100 == 0, 0).otherwise(F.col("week_id"))
+        return facts.member_events(rows, self._days, folder.alias("folder_week"))
 
     def merge(self, parts: DataFrame) -> DataFrame:
-        return facts.merge_members(parts)
+        return facts.merge_members(parts, "folder_week")
+
+    def _merged(self) -> DataFrame:
+        return self.merge(self.table.read().withColumn("folder_week", F.col("week_id")))
 
 
 class _JobWeeks(EventView):
@@ -115,13 +123,14 @@ class LiveFacts:
         active = _among(self._job_weeks.table.read(), metered).select("week_id")
         changing = active.union(new_members.select("week_id")).distinct()
         weeks = [row.week_id for row in changing.collect()]
+        in_weeks = is_among("folder_week", [0, *weeks]) & is_among("week_id", weeks)
 
         def before_and_after(old: DataFrame, new: DataFrame, member: str) -> DataFrame:
             affected = _among(_hashed(old, member), touched).drop("member_hash")
             return _signed(affected, -1, 1).unionByName(_signed(new, 1))
 
         return _shares(
-            before_and_after(old_members.where(is_among("week_id", weeks)), new_members, "member"),
+            before_and_after(old_members.where(in_weeks), new_members, "member"),
             before_and_after(old_meters, new_meters, "job_id"),
         )
 
