@@ -54,6 +54,16 @@ def test_a_refreshed_warehouse_answers_plans_and_sql(run, warehouse):
     assert run("sql", "SELECT max(t1w) AS lines FROM weekly_review", *stored) == [{"lines": 3.0}]
 
 
+def test_archived_rows_leave_the_raw_table(run, warehouse):
+    old = [row | {"ingested_at": row["event_timestamp"]} for row in EVENTS]
+    write_inputs(warehouse.input_dir, raw_agent_events=old)
+    Path(warehouse.folder).mkdir()
+    stored = ("--input", warehouse.input_dir, "--warehouse", warehouse.folder)
+    (month,) = run("archive", "--before", "2024-01-09", *stored)
+    assert (month["archived_rows"], month["recent_rows"]) == (1, 1)
+    assert run("sql", "SELECT raw_event_id AS id FROM raw_agent_events", *stored) == [{"id": 2}]
+
+
 def test_the_stream_catches_up_and_reports(spark, run, warehouse):
     events, loc = (str(Path(warehouse.input_dir, name)) for name in ("new_events", "new_loc"))
     raw_events(spark, *EVENTS).write.parquet(events)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.period import DEFAULT_FIRST_WEEK_ID, ReportPeriod
 from weekledger.plans import all_plans
+from weekledger.plans.loads import raw_log_archive
 from weekledger.refresh import refresh_warehouse
 from weekledger.session import build_session
 from weekledger.sources import schemas
@@ -72,6 +73,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame([(path,) for path in table.superseded_folders()], "folder string")
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move old rows of the raw logs to the archive, and count what is where."""
+    return raw_log_archive(spark, _existing_warehouse(spark, args), cutoff=args.before)
+
+
 def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     """A mistyped folder would pass for an empty one, and give reports full of zeros."""
     for folder in filter(None, (args.warehouse, args.input)):
@@ -105,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, ["input"]).add_argument("plan", choices=all_plans(), metavar="PLAN")
     command("sql", _sql, ["input", "warehouse"]).add_argument("statement")
     command("compact", _compact, ["warehouse"])
+    archive = command("archive", _archive, ["input", "warehouse"]).add_argument
+    archive("--before", required=True, type=date.fromisoformat, help="rows ingested earlier move")
     stream = command("stream", _stream, ["warehouse"]).add_argument
     stream("--events", required=True, help="folder in which Parquet files of raw events appear")
     stream("--loc", required=True, help="folder in which Parquet files of raw readings appear")
