@@ -22,7 +22,7 @@ def by_source(rows) -> dict[str, list]:
     return groups
 
 
-def test_weights_go_round_by_code_point_with_null_last(spark):
+def test_weights_repeat_by_code_point_with_null_last(spark):
     sources = [None, "😀", "￿", "b", "a9", "a10", "B", "", "b"]
     weights = cyclic_weights(table(spark, "source string", zip(sources)), (5, 2, 1))
     in_order = ["", "B", "a10", "a9", "b", "￿", "😀", None]

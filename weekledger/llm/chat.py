@@ -51,13 +51,13 @@ MARKED_TURNS = r"""
 """
 
 _MARKED_TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>\n", re.DOTALL)
-_REFERENCE = re.compile(r"&#([0-9]+);")
+_ENTITY = re.compile(r"&#([0-9]+);")
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
 def unescape(text: str) -> str:
     """Undo a template's `escape` filter."""
-    return _REFERENCE.sub(lambda match: chr(int(match[1])), text)
+    return _ENTITY.sub(lambda match: chr(int(match[1])), text)
 
 
 def read_marked_turns(text: str) -> list[tuple[str, str]]:
@@ -68,7 +68,7 @@ def read_marked_turns(text: str) -> list[tuple[str, str]]:
 class ChatTemplate:
     """A compiled template.
 
-    Its `escape` filter writes the first character of each control string as a numeric reference
+    Its `escape` filter writes the first character of each control string as a numeric entity
     such as `&#60;`, and likewise an `&` that would be taken for one.
     """
 
