@@ -82,7 +82,7 @@ def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity score, the verdict at 0.5, and whether its label was held out."""
+    """Each document's toxicity score, the prediction at 0.5, and whether its label was held out."""
     docs = read_table(spark, folder, "documents")
     return score_toxicity(docs, toxicity_model(docs, folder)).select(
         "doc_id",
