@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.operators.components import component_roots
 from weekledger.operators.salting import salted_join
 from weekledger.sources.scratch import pin
 
