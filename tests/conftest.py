@@ -18,6 +18,7 @@ AS_IF_LARGE = {
     tuning.MIN_SLICE_ROWS: "10",
     tuning.MAX_BROADCAST_ROWS: "0",
     tuning.MIN_DAY_ROWS: "20",
+    tuning.FILE_ROWS: "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
 }

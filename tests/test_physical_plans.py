@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.building import event, raw_events
+from tests.comparing import values_of
 from weekledger.plans import accounts, jobs, reports
+from weekledger.sources.table import Table
 from weekledger.warehouse.events import dated, load_clean_events
 
 
@@ -60,3 +62,17 @@ def test_stored_events_are_pruned_by_day(spark, warehouse, plan_of):
     chosen = dated(warehouse.clean_events.read(), date(2024, 2, 10), date(2024, 3, 5))
     assert re.search(r"PartitionFilters: [^]]*>= 20240210[^]]*<= 20240305", plan_of(chosen))
     assert dict(chosen.groupBy("folder_day").count().collect()) == {20240200: 1, 20240305: 20}
+
+
+@pytest.mark.parametrize("copies, shuffles", [(2, 1), (600, 2)])
+def test_a_load_shuffles_once_unless_copies_flood_it(
+    spark, warehouse, plan_of, monkeypatch, copies, shuffles
+):
+    loaded = []
+    monkeypatch.setattr(Table, "append", lambda _table, rows, _label: loaded.append(rows))
+    events = [event(f"2024-01-08 09:00:00.{number:03}") for number in range(300)]
+    load_clean_events(raw_events(spark, *events, *events[:1] * copies), warehouse.clean_events)
+    plan = plan_of(*loaded)
+    assert len(_nodes(plan, "- Exchange")) == shuffles
+    assert ("partial_min_by" in plan.rpartition("- Exchange")[2]) == (shuffles == 2)
+    assert values_of(*loaded, "raw_event_id") == list(range(1, 301))

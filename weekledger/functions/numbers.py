@@ -4,7 +4,7 @@ Metered amounts reach the 64-bit limit, so they are summed as decimals. Ratios a
 from exact values, with halves going away from zero.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,3 +46,11 @@ def is_among(column: str, numbers: Collection[int]) -> Column:
     """`isin` for many whole numbers, which reach Spark in one call instead of one call each."""
     listed = ", ".join(f"{number:d}" for number in sorted(numbers))
     return F.expr(f"`{column}` IN ({listed})") if numbers else F.lit(False)
+
+
+def number_for(column: str, numbers: Mapping[int, int]) -> Column:
+    """What a column of whole numbers maps to, or null. The first entries are found fastest."""
+    if not numbers:
+        return F.lit(None).cast("long")
+    entries = ", ".join(f"{key:d}L, {number:d}L" for key, number in numbers.items())
+    return F.when(is_among(column, numbers), F.expr(f"map({entries})[`{column}`]"))

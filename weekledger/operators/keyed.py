@@ -17,17 +17,25 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def first_per_absent_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: DataFrame
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    stored: DataFrame,
+    gathered_by: Sequence[str] = (),
 ) -> DataFrame:
     """What to insert into `stored`: the first row of each key that it lacks. Null equals null.
 
     The stored keys go through the same aggregation, which saves the shuffle of an anti-join.
     An insert needs all columns, so rows are picked whole, which is faster than column by column.
+
+    With `gathered_by`, some of the keys, that shuffle also lays the rows out for writing. Rows
+    are then not reduced before it, so the caller must know that no key is frequent.
     """
     values = F.struct(*[name for name in rows.columns if name not in keys])
     taken = stored.select(*keys, F.lit(True).alias("_taken"))
+    both = rows.unionByName(taken, allowMissingColumns=True)
     return (
-        rows.unionByName(taken, allowMissingColumns=True)
+        (both.repartition(*gathered_by) if gathered_by else both)
         .groupBy(*keys)
         .agg(F.min_by(values, _position(order)).alias("_first"), F.count("_taken").alias("_stored"))
         .where(F.col("_stored") == 0)

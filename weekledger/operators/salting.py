@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger import tuning
-from weekledger.functions.numbers import is_among
+from weekledger.functions.numbers import number_for
 
 SALTS_PER_PARTITION = 4
 MIN_ROWS_PER_SALT = 100
@@ -35,9 +35,7 @@ def salted_join(
     if not counts:
         return rows.drop("_key_hash").join(lookup.drop("_key_hash"), list(keys), how)
 
-    is_frequent = is_among("_key_hash", counts)
-    entries = ", ".join(f"{key_hash:d}L, {count:d}L" for key_hash, count in counts.items())
-    salts = F.when(is_frequent, F.expr(f"map({entries})[_key_hash]")).otherwise(1)
+    salts = F.coalesce(number_for("_key_hash", counts), F.lit(1))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
@@ -45,7 +43,7 @@ def salted_join(
         joined = dealt.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
     else:
         # Only keys known to occur in `rows` are replicated, so an unmatched copy is a spare one.
-        occurring = rows.where(is_frequent).select(*keys, "_key_hash").distinct()
+        occurring = rows.where(salts > 1).select(*keys, "_key_hash").distinct()
         wanted = occurring.select(*keys, every_salt.alias("_copy"))
         copies = lookup.join(wanted, list(keys), "left")
         joined = (

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 MAX_BROADCAST_ROWS = "spark.weekledger.maxBroadcastRows"
 MIN_SLICE_ROWS = "spark.weekledger.minSliceRows"
 MIN_DAY_ROWS = "spark.weekledger.minDayRows"
+FILE_ROWS = "spark.weekledger.fileRows"
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
@@ -22,6 +23,11 @@ def min_day_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_DAY_ROWS, "20000"))
 
 
+def file_rows(spark: SparkSession) -> int:
+    """About the most events that a load puts in one file."""
+    return int(spark.conf.get(FILE_ROWS, "500000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle can feed."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,8 +10,9 @@ from weekledger import tuning
 from weekledger.functions import vocabulary
 from weekledger.functions.dates import date_key, date_of
 from weekledger.functions.logic import all_of
-from weekledger.functions.numbers import is_among
+from weekledger.functions.numbers import is_among, number_for
 from weekledger.operators.keyed import first_per_absent_key, first_per_key
+from weekledger.operators.salting import salt_counts
 from weekledger.sources import schemas
 from weekledger.sources.table import Table
 
@@ -21,6 +22,8 @@ EVENT_KEY = ("event_timestamp", "job_id", "agent_id", "job_event_name")
 # A row with a null in its key is nobody's copy, so its own id completes its identity.
 _IDENTITY = (*EVENT_KEY, "_own_id")
 
+_FILE = ("folder_day", "_file")
+
 
 def has_event_key() -> Column:
     """Whether no part of the row's event key is null."""
@@ -52,7 +55,7 @@ def _deliveries(raw: DataFrame) -> DataFrame:
     return _with_identity(raw.drop("source_file").withColumns(prepared))
 
 
-def _standardised(first_deliveries: DataFrame) -> DataFrame:
+def _standardised(first_deliveries: DataFrame, *also: str) -> DataFrame:
     """Dates are derived from the key only now, so a filter on them can run before the shuffle."""
     name, day = F.col("job_event_name"), date_of("event_timestamp")
     derived = {
@@ -64,19 +67,31 @@ def _standardised(first_deliveries: DataFrame) -> DataFrame:
         "is_job_start": name.isin(*vocabulary.START_NAMES) & ~F.col("_padded"),
         "is_job_complete": name.isin(*vocabulary.COMPLETION_NAMES) & ~F.col("_padded"),
     }
-    return first_deliveries.withColumns(derived).select(*schemas.FULL_CLEAN_EVENTS.names)
+    return first_deliveries.withColumns(derived).select(*schemas.FULL_CLEAN_EVENTS.names, *also)
 
 
 def load_clean_events(raw: DataFrame, table: Table, label: str = "") -> None:
-    """Insert the events of `raw` that the clean table lacks. Stored rows never change."""
+    """Insert the events of `raw` that the clean table lacks. Stored rows never change.
+
+    Copies share their day and the hash of their timestamp, so one shuffle into the files to be
+    written also deduplicates. Only if one instant floods the load are the copies reduced first.
+    """
     if table.has(label):
         return
     per_day = rows_per_day(raw, date_of("event_timestamp"))
     stored = _stored_at_same_times(table, raw, per_day) if table.load_count() else table.read()
+    is_large = max(per_day.values(), default=0) > tuning.file_rows(table.spark)
+    instants = raw.select(F.xxhash64("event_timestamp").alias("instant"))
+    is_flooded = is_large and bool(salt_counts(instants, "instant"))
     absent = first_per_absent_key(
-        _deliveries(raw), _IDENTITY, ["raw_event_id"], _with_identity(stored)
+        _filed(_deliveries(raw), per_day),
+        [*_FILE, *_IDENTITY],
+        ["raw_event_id"],
+        _filed(_with_identity(stored), per_day),
+        gathered_by=() if is_flooded else _FILE,
     )
-    table.append(_clustered(_standardised(absent), per_day), label)
+    events = _standardised(absent, "folder_day")
+    table.append(_clustered(events) if is_flooded else events, label)
 
 
 def load_new_events(raw: DataFrame, table: Table) -> None:
@@ -89,19 +104,27 @@ def load_new_events(raw: DataFrame, table: Table) -> None:
 def compact_clean_events(table: Table) -> None:
     """Rewrite the clean table's many small loads as one, in few large files."""
     events = table.read()
-    table.compact(_clustered(events, rows_per_day(events, "event_date")))
+    table.compact(_clustered(_filed(events, rows_per_day(events, "event_date"))))
 
 
-def _clustered(events: DataFrame, per_day: Mapping[int, int]) -> DataFrame:
-    """Gather the rows of each folder for writing. Adaptive execution splits those that are large.
+def _filed(rows: DataFrame, per_day: Mapping[int, int]) -> DataFrame:
+    """Add each row's `date_key`, its `folder_day` and the number of its file in that folder.
 
     A day has its own folder unless the load has only a few rows for it, as with late arrivals.
     Such days share day 00 of their month, so that a load doesn't leave hundreds of tiny files.
     """
-    least, day = tuning.min_day_rows(events.sparkSession), F.col("date_key")
-    is_busy = is_among("date_key", [key for key, rows in per_day.items() if rows >= least])
-    placed = events.withColumn("folder_day", F.when(is_busy, day).otherwise(day - day % 100))
-    return placed.hint("rebalance", "folder_day").sortWithinPartitions("folder_day", "date_key")
+    least, most = tuning.min_day_rows(rows.sparkSession), tuning.file_rows(rows.sparkSession)
+    files = number_for("date_key", {day: n // most + 1 for day, n in per_day.items() if n >= least})
+    day = F.col("date_key")
+    folder = F.when(files.isNull(), day - day % 100).otherwise(day)
+    file = F.pmod(F.xxhash64("event_timestamp"), F.coalesce(files, F.lit(1)))
+    with_day = rows.withColumn("date_key", date_key(date_of("event_timestamp")))
+    return with_day.withColumns(dict(zip(_FILE, (folder, file))))
+
+
+def _clustered(events: DataFrame) -> DataFrame:
+    """Gather the rows of each folder for writing. Adaptive execution splits the large ones."""
+    return events.hint("rebalance", "folder_day").sortWithinPartitions("folder_day", "date_key")
 
 
 def _stored_at_same_times(table: Table, raw: DataFrame, per_day: Mapping[int, int]) -> DataFrame:
