@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from weekledger.llm.batches import values
 from weekledger.llm.staging import stage
 from weekledger.llm.templates import Compiler, Excerpt, Node, Output, TemplateError, walk
-from weekledger.llm.texts import or_empty
+from weekledger.llm.texts import readable
 from weekledger.operators import ordered
 from weekledger.operators.salting import lookup_join
 
@@ -130,7 +130,7 @@ def format_conversations(
     columns are ignored.
     """
     template = template or ChatTemplate()
-    content = (or_empty("role").alias("role"), or_empty("text").alias("content"))
+    content = (readable("role").alias("role"), readable("text").alias("content"))
     message = F.struct(F.isnull("turn").alias("is_last"), "turn", *content).alias("message")
     rows = turns.select("conv_id", F.xxhash64("conv_id").alias("route"), message)
     in_order = F.sort_array(F.collect_list("message")).alias("messages")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weekledger.llm.batches import values
 from weekledger.llm.lexicon import TermMatcher
-from weekledger.llm.texts import or_empty
+from weekledger.llm.texts import readable
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 WINDOW_CHARACTERS = 120
@@ -83,7 +83,7 @@ def find_mentions(text: Column | str, terms: Collection[str], harmless: Collecti
                 found.append(_mentions(text, matcher, unmatched))
             yield pa.array(found, pa.list_(_MENTION))
 
-    return mentions_of(or_empty(text))
+    return mentions_of(readable(text))
 
 
 def _mentions(text: str, matcher: TermMatcher, unmatched: set[str]) -> list[tuple]:

@@ -11,6 +11,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """The text as Python can take it: empty for null, and with U+FFFD for invalid bytes."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def utf8(text: Column | str) -> Column:
     """The text's bytes; none for null."""
     return or_empty(text).cast("binary")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from weekledger.llm.batches import run_starts, values
-from weekledger.llm.texts import or_empty
+from weekledger.llm.texts import readable
 
 _CHARACTERS_AT_ONCE = 2**20
 _REMEMBERED_PRE_TOKENS = 200_000
@@ -76,7 +76,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for texts in columns:
             yield pa.array(counter.count(values(texts)), pa.int64())
 
-    return docs.withColumn("n_tokens", token_counts(or_empty("text")))
+    return docs.withColumn("n_tokens", token_counts(readable("text")))
 
 
 class TokenCounter:

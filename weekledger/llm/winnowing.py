@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from weekledger.llm.batches import list_column, values
 from weekledger.llm.hashing import MAX_WINDOW, Minima, window_minima
-from weekledger.llm.texts import or_empty
+from weekledger.llm.texts import readable
 
 # Matches under 24 code points are noise, and every match of 50 is found.
 GRAM = 24
@@ -37,7 +37,7 @@ def fingerprint(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> C
         positions = list_column([minima.positions for minima in chosen], np.int32)
         return pa.StructArray.from_arrays([hashes, positions], ["hashes", "positions"])
 
-    return winnow(or_empty(text))
+    return winnow(readable(text))
 
 
 def fingerprint_index(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
