@@ -50,7 +50,7 @@ class SuffixSorter:
         prefixes = np.ndarray(self._size, ">u8", self._padded, strides=1)[starts].astype(np.uint64)
         stride = max(bucket_size // 32, 1)
         splitters = np.sort(prefixes[::stride])[:: bucket_size // stride]
-        numbers = np.searchsorted(splitters, prefixes, "right").astype(np.uint16)
+        numbers = splitters.searchsorted(prefixes).astype(np.min_scalar_type(len(splitters)))
         by_bucket = starts[np.argsort(numbers, kind="stable")]
         for bucket in np.split(by_bucket, np.bincount(numbers).cumsum()):
             if len(bucket):
