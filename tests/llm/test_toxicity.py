@@ -110,7 +110,7 @@ def test_training_learns_terms_but_not_the_words_of_a_copied_text(spark):
 # Some sample texts are labelled toxic although junk has overwritten their terms: 6 of the 97 that
 # are held out in the large folder. No score of the text can recall those.
 @pytest.mark.parametrize(
-    "folder, precision, recall", [("medium_dir", 0.8, 0.8), ("large_dir", 0.97, 0.97 * 91 / 97)]
+    "folder, precision, recall", [("medium_dir", 0.8, 0.8), ("large_dir", 0.97, 0.91)]
 )
 def test_held_out_precision_and_recall(spark, request, folder, precision, recall):
     folder = request.getfixturevalue(folder)
