@@ -1,10 +1,10 @@
 """Toxicity scores from a lexicon that tolerates misspellings and looks at each term's context.
 
 A text's *evidence* is the sum over its mentions of terms (`mentions`), each weighed by its context,
-and halved for every edit or for matching only a stem. Long texts come near terms by chance, so
-inexact mentions count only beyond what a clean text of that length has. A logistic curve turns
-evidence into a score. Labelled documents teach the terms, the harmless words that lie near them,
-the rate of chance and the curve.
+and halved for every edit. Long texts come near terms by chance, so misspellings and stems count
+only beyond what a clean text of that length has. A logistic curve turns evidence into a score.
+Labelled documents teach the terms, the harmless words that lie near them, the rate of chance and
+the curve.
 
 Scoring is one pass over all texts, without a shuffle.
 """
@@ -24,6 +24,7 @@ from weekledger.llm.texts import or_empty
 from weekledger.sources.scratch import scratch_scope
 
 WEIGHT_PER_EDIT = 0.5
+LEARNED_STEM_WEIGHT = 0.5
 STEM_LENGTHS = range(4, 11)
 MIN_WORD_PRECISION = 0.9
 MIN_STEM_PRECISION = 0.75
@@ -38,6 +39,8 @@ class ToxicityModel:
 
     terms: frozenset[str]
     harmless: frozenset[str] = frozenset()
+    stem_weight: float = 1.0
+    """What matching a stem counts. Training lowers it if it learns stems, which are less sure."""
     chance: float = 0.0
     """The evidence from inexact mentions that clean text has per code point."""
     intercept: float = -3.0
@@ -85,25 +88,28 @@ def train_toxicity(
         examples = stage(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         terms = _telling_terms(_without_near_copies(examples), max_terms)
         model = ToxicityModel(frozenset(terms | {term.lower() for term in known_terms}))
+        if any(term.endswith(STEM_MARK) for term in terms):
+            model = replace(model, stem_weight=LEARNED_STEM_WEIGHT)
         mentions = find_mentions("text", model.terms, ()).alias("all")
         found = stage(examples.select("toxic", F.length("text").alias("length"), mentions))
         return _calibrated(replace(model, harmless=_harmless_words(found, max_terms)), found)
 
 
-def _evidence(mentions: Column) -> Column:
+def _evidence(mentions: Column, model: ToxicityModel) -> Column:
     """The summed weights of the exact mentions and of the inexact ones, in an array."""
 
     def add(totals: Column, mention: Column) -> Column:
-        doubts = mention["distance"] + mention["term"].endswith(STEM_MARK).cast("int")
-        weight = mention["context"] * F.pow(WEIGHT_PER_EDIT, doubts)
-        exact = F.when(doubts == 0, weight).otherwise(0)
+        is_stem, distance = mention["term"].endswith(STEM_MARK), mention["distance"]
+        closeness = F.when(is_stem, model.stem_weight).otherwise(F.pow(WEIGHT_PER_EDIT, distance))
+        weight = mention["context"] * closeness
+        exact = F.when(mention["word"] == mention["term"], weight).otherwise(0)
         return F.array(totals[0] + exact, totals[1] + (weight - exact))
 
     return F.aggregate(mentions, F.lit([0.0, 0.0]).cast("array<double>"), add)
 
 
 def _log_evidence(mentions: Column, length: Column, model: ToxicityModel) -> Column:
-    exact, inexact = (_evidence(mentions)[place] for place in range(2))
+    exact, inexact = (_evidence(mentions, model)[place] for place in range(2))
     return F.log1p(exact + F.greatest(inexact - model.chance * length, F.lit(0)))
 
 
@@ -214,7 +220,7 @@ def _calibrated(model: ToxicityModel, found: DataFrame) -> ToxicityModel:
     it until faint evidence passes for abuse.
     """
     counted = F.filter("all", lambda mention: ~mention["word"].isin(*model.harmless))
-    rate = F.try_divide(F.sum(_evidence(counted)[1]), F.sum("length"))
+    rate = F.try_divide(F.sum(_evidence(counted, model)[1]), F.sum("length"))
     model = replace(model, chance=round(found.where("toxic = 0").agg(rate).first()[0] or 0.0, 10))
     level = F.round(_log_evidence(counted, F.col("length"), model), 2).alias("level")
     examples = found.select(level, "toxic").where("level > 0 OR toxic = 0")
