@@ -64,15 +64,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     If that id has several rows, the one with the least text stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, width, threshold)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count()
-    single, repeated = kept.where(F.col("count") == 1), kept.where(F.col("count") > 1)
-    result = docs.where(F.isnull("doc_id")).unionByName(docs.join(single, "doc_id", "left_semi"))
-    if repeated.isEmpty():
-        return result
-    order = F.struct(F.isnull("text"), "text", F.to_json(F.struct("*")))
-    first = F.min_by(F.struct("*"), order).alias("row")
-    firsts = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first)
-    return result.unionByName(firsts.select("row.*"))
+    is_least = (F.col("doc_id") == F.col("component_id")).alias("is_least")
+    counted = groups.dropna().groupBy("doc_id", is_least).count()
+    thinned = stage(counted.where("NOT is_least OR count > 1").drop("count"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = lookup_join(rows, thinned, ["doc_id"], ["row.text"], "left_anti")
+    if not (repeated := thinned.where("is_least")).isEmpty():
+        first = F.min_by("row", F.struct(F.isnull("row.text"), "row.text", F.to_json("row")))
+        rivals = lookup_join(rows, repeated, ["doc_id"], ["row.text"], "left_semi")
+        kept = kept.union(rivals.groupBy("doc_id").agg(first))
+    return kept.select("row.*")
 
 
 def link_counts(
