@@ -180,8 +180,10 @@ def _cuts(
     sample = rows.sample(fraction=per_slice / slice_rows, seed=0).select(
         _key_hash(keys).alias("_key_hash"), F.struct(*order).alias("position")
     )
-    number = F.row_number().over(Window.partitionBy("_key_hash").orderBy("position"))
-    cuts = sample.withColumn("number", number).where(F.col("number") % per_slice == 0)
+    # The sample of a dominant key is itself numbered range by range.
+    ranged = sample.repartitionByRange(*sample.columns).withColumn("range", F.spark_partition_id())
+    number = F.row_number().over(Window.partitionBy("_key_hash", "range").orderBy("position"))
+    cuts = ranged.withColumn("number", number).where(F.col("number") % per_slice == 0)
     positions = F.sort_array(F.collect_list("position"))
     return pin(cuts.groupBy("_key_hash").agg(positions.alias("_cuts")))
 
