@@ -10,6 +10,7 @@ from weekledger.llm.batches import run_starts
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLER = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
+_known_powers: dict[int, np.ndarray] = {}
 
 _WINDOWS_AT_ONCE = 2**16
 _POSITION_BITS = np.uint64(2**17 - 1)
@@ -32,15 +33,21 @@ def rolling_hashes(symbols: np.ndarray, gram: int) -> np.ndarray:
     """
     count = len(symbols)
     sums = np.zeros(count + 1, np.uint64)
-    np.cumsum(np.full(count, _BASE, np.uint64).cumprod() * symbols, out=sums[1:])
+    (_powers(_BASE, count) * symbols).cumsum(out=sums[1:])
     hashes = sums[gram:] - sums[:-gram]
-    hashes *= np.full(len(hashes), _INVERSE_BASE, np.uint64).cumprod()
+    hashes *= _powers(_INVERSE_BASE, len(hashes))
     hashes += np.uint64(gram)
     hashes ^= hashes >> np.uint64(32)
     hashes *= _SCRAMBLER
     return hashes
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    if len(_known_powers.get(base, ())) <= count:
+        _known_powers[base] = np.full(count + 1, base, np.uint64).cumprod()
+    return _known_powers[base][:count]
+
+
 def window_minima(symbols: np.ndarray, gram: int, window: int) -> Minima:
     """Choose the least hash of every `window` grams in a row, and the rightmost one in a tie.
 

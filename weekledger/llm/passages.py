@@ -11,7 +11,7 @@ corpus, so the array is sharded in a way that keeps neighbours together:
    a third of all documents is sorted once.
 4. Each task sorts the suffixes of a shard of anchors, one bucket at a time (see `suffixes`).
 5. The segments of an anchor that has too many bytes for a shard go through the same steps with
-   longer grams, which tell them apart. In the last round the gram is the whole window.
+   longer grams, which tell them apart. At the last level the gram is the whole window.
 
 Hashes only route windows; it is their bytes that are compared.
 """
@@ -74,8 +74,16 @@ def remove_repeated_passages(
 
     found = stage_only_result(docs.sparkSession, windows_per_document)
     rows = docs.drop("removed", "kept").select(F.struct("*").alias("row"), key.alias("key"))
-    cut = _cut(utf8("row.text"), F.col("spans")).alias("cut")
-    return rows.join(found, "key", "left").select("row", cut).select("row.*", "cut.*")
+    # Texts that lose nothing don't pass through Python.
+    data, is_cut = utf8("row.text"), F.col("spans").isNotNull()
+    cut = _cut(F.when(is_cut, data), F.col("spans.start"), F.col("spans.end"))
+    return (
+        rows.join(found, "key", "left")
+        .withColumn("cut", cut)
+        .withColumn("kept", F.when(is_cut, F.col("cut.kept")).otherwise(data))
+        .select("row", "cut.removed", "kept")
+        .select("row.*", "removed", "kept")
+    )
 
 
 def _repeated_windows(
@@ -197,23 +205,23 @@ def _repeats_in_shard(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch({"key": segments["key"].take(owners), "start": start, "stop": stop})
 
 
-def _cut(data: Column, spans: Column) -> Column:
-    """The sorted, overlapping `spans` merged into `removed`, and the bytes between them."""
+def _cut(data: Column, starts: Column, ends: Column) -> Column:
+    """Sorted spans that may overlap, merged into `removed`, and the bytes `kept` between them."""
 
     @F.arrow_udf("removed array<struct<start: int, end: int>>, kept binary")
-    def cut_spans(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
+    def cut_spans(texts: pa.Array, all_starts: pa.Array, all_ends: pa.Array) -> pa.Array:
         removed, kept = [], []
-        for text, own in zip(values(texts), values(all_spans)):
+        for text, own_starts, own_ends in zip(values(texts), arrays(all_starts), arrays(all_ends)):
             edges = []
-            for span in own or ():
-                if edges and span["start"] <= edges[-1]:
-                    edges[-1] = max(edges[-1], span["end"])
+            for start, end in zip(own_starts.tolist(), own_ends.tolist()):
+                if edges and start <= edges[-1]:
+                    edges[-1] = max(edges[-1], end)
                 else:
-                    edges += span["start"], span["end"]
+                    edges += start, end
             removed.append(list(zip(edges[::2], edges[1::2])))
-            between = zip([0, *edges[1::2]], [*edges[::2], len(text)])
-            kept.append(b"".join(text[start:end] for start, end in between))
+            between = zip([0, *edges[1::2]], [*edges[::2], None])
+            kept.append(text and b"".join(text[start:end] for start, end in between))
         columns = [pa.array(removed, pa.list_(_SPAN)), pa.array(kept, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["removed", "kept"])
 
-    return cut_spans(data, spans)
+    return cut_spans(data, starts, ends)
