@@ -7,6 +7,8 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpora import least_reachable, table
+from weekledger.llm import embeddings
+from weekledger.llm.cores import with_cores
 from weekledger.llm.embeddings import Hyperplanes, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -39,6 +41,35 @@ def test_copies_clouds_and_chains_equal_all_pairs(spark, as_if_large):
     assert rows_of(found) == by_all_pairs(vectors, labels)
 
 
+def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    draw, compared = np.random.default_rng(2), []
+    mass = draw.normal(size=64) + draw.normal(size=(3000, 64)) * 0.05
+    vectors, labels = np.r_[mass, draw.normal(size=(100, 64))], np.zeros(3100, int)
+    map_groups = embeddings.map_groups
+
+    def counting(rows, *arguments):
+        compared.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(embeddings, "map_groups", counting)
+    found = near_duplicate_vectors(numbered(spark, vectors, labels), chunk_vectors=32)
+    roots = [0] * 3000 + list(range(3000, 3100))
+    assert rows_of(found) == [
+        (at, 2999 * (at < 3000), root, root == at) for at, root in enumerate(roots)
+    ]
+    assert sum(compared) < 10 * len(vectors)
+
+
+def test_a_core_ends_at_half_the_angle_of_the_threshold(spark):
+    angles = math.acos(0.93) * np.array([0, 0.4999, -0.4999, 0.5001, -0.5001, 0])
+    lengths = [1, 1e300, 1e-300, 1, 1, 1]
+    vectors = [[size * math.cos(at), size * math.sin(at)] for size, at in zip(lengths, angles)]
+    points = table(spark, "point long, embedding array<double>", enumerate(vectors))
+    leaders = table(spark, "point long, leader long", [(point, 3) for point in range(5)])
+    cores = rows_of(with_cores(points, leaders, 0.93), "point", "core")
+    assert cores == [(0, -4), (1, -4), (2, -4), (3, 3), (4, 4), (5, 5)]
+
+
 def test_pairs_at_the_threshold_are_found_and_those_below_never(spark):
     draw, vectors = np.random.default_rng(1), []
     for cosine in [0.930001, 0.929999] * 500:

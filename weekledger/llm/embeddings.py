@@ -5,8 +5,10 @@ that share a bucket are compared exactly, tile by tile (`tiles`), and a pair cou
 table in which it meets. A tile returns only each vector's number of links and a spanning forest,
 from which the components are found with distributed star steps.
 
-Equal vectors are merged first. Only ids are bucketed, and a vector is fetched only for buckets
-that it shares. The tables are taken a few at a time, so the disk needed doesn't grow with them.
+Equal vectors are merged first, and the near copies that crowd a bucket are verified against their
+centre instead of each other (`cores`). Only ids are bucketed, and a vector is fetched only for
+buckets with pairs still open. The tables are taken a few at a time, so the disk needed doesn't grow
+with them.
 """
 
 import math
@@ -20,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.llm.batches import arrays, list_column, map_groups
+from weekledger.llm.cores import is_in_core, links_within_cores, with_cores, without_cores
 from weekledger.llm.staging import stage, stage_only_result
-from weekledger.llm.tiles import TILE, chunk_of, into_tiles
+from weekledger.llm.tiles import TILE, into_open_tiles
 from weekledger.operators.components import component_roots
 from weekledger.operators.salting import salted_join
 
@@ -67,7 +70,7 @@ def near_duplicate_vectors(
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or has
     a null or non-finite component. Vectors of different lengths don't link. Rows that share an id
     each come back and each count as a link, and the id is in one component. A null id has a null
-    component and is kept. Other columns are ignored. `chunk_vectors` changes no result.
+    component and is kept. Other columns are ignored. `chunk_vectors` bounds a task's memory.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
@@ -81,11 +84,7 @@ def near_duplicate_vectors(
             .withColumn("point", F.monotonically_increasing_id())
         )
         planes = Hyperplanes.tuned(points.count(), threshold, recall, seed)
-        passes = [
-            stage(_links_in_pass(points, planes, first, threshold, chunk_vectors))
-            for first in range(0, planes.tables, TABLES_PER_PASS)
-        ]
-        found = reduce(DataFrame.unionByName, passes)
+        found = reduce(DataFrame.unionByName, _links(points, planes, threshold, chunk_vectors))
         degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         counted = points.join(degrees, "point", "left").withColumn("n_links", n_links)
@@ -112,10 +111,33 @@ def _is_usable() -> Column:
     return F.coalesce(is_named & is_finite & has_direction, F.lit(False))
 
 
-def _links_in_pass(
-    points: DataFrame, planes: Hyperplanes, first_table: int, threshold: float, chunk_vectors: int
-) -> DataFrame:
-    """For each linked `point` of each tile, its `links` and the least id it is connected with."""
+def _links(
+    points: DataFrame, planes: Hyperplanes, threshold: float, chunk_vectors: int
+) -> Iterator[DataFrame]:
+    """Tables of a `point`, some of its `links`, and a `root` that its `twin` is connected with."""
+    spark = points.sparkSession
+    leaders = stage_only_result(spark, partial(_crowd_leaders, points, planes, chunk_vectors))
+    if leaders.isEmpty():
+        points = without_cores(points)
+    else:
+        points = stage_only_result(spark, partial(with_cores, points, leaders, threshold))
+        yield stage(links_within_cores(points))
+    for first in range(0, planes.tables, TABLES_PER_PASS):
+        one_pass = partial(_links_in_pass, points, planes, first, threshold, chunk_vectors)
+        yield stage_only_result(spark, one_pass)
+
+
+def _crowd_leaders(points: DataFrame, planes: Hyperplanes, chunk_vectors: int) -> DataFrame:
+    """Each `point` of a bucket that overflows a chunk, and the least point it meets in any such."""
+    entries = stage(_entries(points, planes, 0, "point"))
+    buckets = entries.groupBy(*_BUCKET).agg(F.min("point").alias("leader"), F.count("*").alias("n"))
+    crowded = stage(buckets.where(F.col("n") > chunk_vectors))
+    members = salted_join(entries, crowded, _BUCKET, ["point"])
+    return members.groupBy("point").agg(F.min("leader").alias("leader"))
+
+
+def _entries(points: DataFrame, planes: Hyperplanes, first_table: int, *carried: str) -> DataFrame:
+    """Each point's bucket in each table of one pass."""
 
     @F.arrow_udf("array<long>")
     def signatures_of(column: pa.Array) -> pa.Array:
@@ -130,17 +152,44 @@ def _links_in_pass(
             result[chosen] = tables << _MAX_BITS | signatures
         return list_column(result, np.int64)
 
-    entries = points.select(
-        "point",
+    return points.select(
+        *carried,
         F.xxhash64("label", F.size("embedding")).alias("scope"),
         F.explode(signatures_of("embedding")).alias("signature"),
     )
-    entries = stage(entries)
-    shared = entries.groupBy(*_BUCKET).count().where(F.col("count") > 1)
-    members = salted_join(entries, stage(shared), _BUCKET, ["point"])
-    chunks = F.ceil(F.col("count") / chunk_vectors)
-    tiled = into_tiles(members, chunk_of(chunks, "point", "signature"), chunks)
-    filled = tiled.drop("count").join(points.drop("label"), "point")
+
+
+def _open_buckets(entries: DataFrame) -> DataFrame:
+    """The buckets in which different cores meet, with their `size` and largest core as `main`.
+
+    Near copies meet in most tables. Of buckets with the same members, only the first has new pairs.
+    """
+    marked = entries.withColumns({"size": F.lit(1), "mark": F.xxhash64("point")}).drop("point")
+    totals = F.sum("size").alias("size"), F.bit_xor("mark").alias("mark")
+    cores = marked.where(is_in_core()).groupBy(*_BUCKET, "core").agg(*totals)
+    return (
+        cores.unionByName(marked.where(~is_in_core()))
+        .groupBy(*_BUCKET)
+        .agg(F.max(F.struct("size", "core")).alias("main"), *totals)
+        .where(F.col("size") > F.col("main.size"))
+        .groupBy("scope", "size", "main", "mark")
+        .agg(F.min("signature").alias("signature"))
+        .drop("mark")
+    )
+
+
+def _links_in_pass(
+    points: DataFrame, planes: Hyperplanes, first_table: int, threshold: float, chunk_vectors: int
+) -> DataFrame:
+    """For each linked `point` of each tile, its `links` and the least id it is connected with."""
+    entries = stage(_entries(points, planes, first_table, "point", "core"))
+    members = salted_join(entries, stage(_open_buckets(entries)), _BUCKET, ["point"])
+    is_divided = F.col("size") > chunk_vectors
+    is_settled = is_divided & (F.col("core") == F.col("main.core"))
+    settled = F.when(is_divided, F.col("main.size")).otherwise(0)
+    chunks = (F.ceil(size / chunk_vectors) for size in (settled, F.col("size") - settled))
+    tiled = into_open_tiles(members, is_settled, *chunks, "point", "signature")
+    filled = tiled.drop("size", "main", "core").join(points.drop("label"), "point")
     verify = partial(_verify_tiles, planes=planes, threshold=threshold)
     schema = "point long, twin long, root long, links long"
     return map_groups(filled, [*_BUCKET, *TILE], ["twin"], verify, schema)
@@ -165,14 +214,14 @@ def _verify_tiles(
     vectors, normals = arrays(batch["embedding"]), {}
     names = ("twin", "copies", "signature", "chunk", *TILE)
     twins, copies, signatures, chunks, lows, highs = (batch[name].to_numpy() for name in names)
-    links, roots = np.zeros(len(batch), np.int64), twins.copy()
+    cores, links, roots = batch["core"].to_numpy(), np.zeros(len(batch), np.int64), twins.copy()
     for first, end in zip(bounds, bounds[1:]):
         rows = slice(first, end)
         matrix = _scaled(vectors[rows])
         products = matrix @ matrix.T
         squares = products.diagonal()
         one, other = np.nonzero(products / np.sqrt(np.outer(squares, squares)) >= threshold)
-        is_own = one < other
+        is_own = (one < other) & (cores[rows][one] != cores[rows][other])
         if lows[first] != highs[first]:
             is_own &= chunks[rows][one] != chunks[rows][other]
         if not is_own.any():

@@ -23,7 +23,7 @@ from weekledger.llm.batches import GroupFunction, arrays, map_groups
 from weekledger.llm.shingles import shingled
 from weekledger.llm.signatures import Join, SpanningJoin, build_tree, leaves
 from weekledger.llm.staging import stage, stage_only_result
-from weekledger.llm.tiles import TILE, chunk_of, into_tiles
+from weekledger.llm.tiles import TILE, chunk_of, into_open_tiles, into_tiles
 from weekledger.operators.components import component_roots
 from weekledger.operators.salting import lookup_join, salted_join
 
@@ -196,13 +196,8 @@ def _unsettled_tiles(members: DataFrame, chunk_shingles: int) -> DataFrame:
     rest = (F.col(name) - main[name] for name in ("weight", "members"))
     other_chunks = _chunks(*rest, chunk_shingles)
     is_main = F.col("label") == main["label"]
-    return into_tiles(
-        salted_join(members, heaviest, ["block"], ["set"]).where(other_chunks > 0),
-        F.when(is_main, other_chunks + chunk_of(main_chunks, "set")).otherwise(
-            chunk_of(other_chunks, "set")
-        ),
-        F.when(is_main, other_chunks).otherwise(other_chunks + main_chunks),
-    )
+    joined = salted_join(members, heaviest, ["block"], ["set"])
+    return into_open_tiles(joined, is_main, main_chunks, other_chunks, "set")
 
 
 def _over_tiles(tiled: DataFrame, sets: DataFrame, apply: GroupFunction, schema: str) -> DataFrame:

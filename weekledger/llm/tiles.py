@@ -22,3 +22,19 @@ def into_tiles(members: DataFrame, chunk: Column, partners: Column) -> DataFrame
     )
     ends = (F.least("chunk", "partner"), F.greatest("chunk", "partner"))
     return paired.withColumns(dict(zip(TILE, ends))).drop("partner")
+
+
+def into_open_tiles(
+    members: DataFrame,
+    is_settled: Column,
+    settled_chunks: Column,
+    open_chunks: Column,
+    *member: str,
+) -> DataFrame:
+    """Deal the members into tiles that cover all pairs but those of two settled members."""
+    settled_chunk = open_chunks + chunk_of(settled_chunks, *member)
+    return into_tiles(
+        members.where(open_chunks > 0),
+        F.when(is_settled, settled_chunk).otherwise(chunk_of(open_chunks, *member)),
+        F.when(is_settled, open_chunks).otherwise(open_chunks + settled_chunks),
+    )
