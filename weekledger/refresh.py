@@ -1,10 +1,10 @@
 """One run from landed files to the finished weekly review."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from weekledger.concurrency import side_by_side
 from weekledger.period import ReportPeriod
 from weekledger.reports.review import in_report_order, weekly_review
 from weekledger.sources.folders import require_folder
@@ -33,15 +33,11 @@ def refresh_warehouse(
     require_folder(spark, input_dir)
     warehouse = Warehouse(spark, warehouse_dir, input_dir)
 
-    # The branches share no table, so the small ones run in the gaps of the large one.
-    branches = (_refresh_events, _refresh_readings, _refresh_calendar)
-    with ThreadPoolExecutor(len(branches)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(one), warehouse) for one in branches]
-    for run in runs:
-        run.result()
+    # The loads share no table, and the facts' plans can be prepared while they run.
+    branches = (_refresh_events, _refresh_readings, _refresh_calendar, LiveFacts)
+    *_, facts = side_by_side(spark, *[partial(branch, warehouse) for branch in branches])
 
     with scratch_scope(spark), listing_once():
-        facts = LiveFacts(warehouse)
         facts.catch_up()
         review = weekly_review(facts.read(period or ReportPeriod()))
         return in_report_order(warehouse.publish("weekly_review", review))
