@@ -84,6 +84,22 @@ def test_unknown_wordings_are_clustered_by_their_words_and_their_company(spark):
     assert len(found & true) / len(found) > 0.99 and len(found & true) / len(true) > 0.99
 
 
+def test_wordings_go_together_after_a_hot_opener_and_in_either_order(spark):
+    # Messages made up for the test.
+    hot, one, other, left, right = "zorp", "quill snapped", "vorn wilted", "glim", "thrum"
+    episodes = [[hot, one, other]] * 3 + [[hot]] * 7
+    episodes += [[left, right], [right, left]] * 4 + [[left], [right]] * 2
+    events = [
+        event(f"2024-01-08 0{hour}:00", job=f"j{job}", error=text)
+        for job, texts in enumerate(episodes)
+        for hour, text in enumerate(texts)
+    ]
+    found = defaultdict(set)
+    for row in causes.label_errors(cleaned(spark, *events), glossary={}).collect():
+        found[row.cause].add(row.wording)
+    assert sorted(map(sorted, found.values())) == [[left, right], [one, other], [hot]]
+
+
 def test_similar_texts_are_linked_under_a_crowded_word_with_an_unlike_leader(spark, monkeypatch):
     monkeypatch.setattr(similarity, "CHUNK_TEXTS", 4)
     draw = Random(2)

@@ -20,6 +20,7 @@ from weekledger.functions.numbers import percent_change
 from weekledger.functions.trends import Trend
 from weekledger.models.concepts import GLOSSARY, concepts
 from weekledger.operators.components import component_roots
+from weekledger.operators.cooccurrence import companion_links
 from weekledger.operators.salting import salted_join
 from weekledger.operators.similarity import similar_links
 from weekledger.sources.scratch import pin
@@ -134,23 +135,9 @@ def _with_concepts(wordings: DataFrame, glossary: Mapping[str, str]) -> DataFram
 
 
 def _companions(errors: DataFrame) -> DataFrame:
-    """The pairs of texts that mostly occur together: in one job, agent, stage and day.
-
-    Each text is paired only with the first of its episode, so a long episode costs no square.
-    """
+    """Links that connect the texts that mostly occur together: in one job, agent, stage and day."""
     seen = errors.where(F.col("episode").isNotNull() & (F.col("text") != ""))
-    seen = pin(seen.groupBy("episode", "text").agg(F.min("raw_event_id").alias("first_id")))
-    totals = seen.groupBy("text").agg(F.count("*").alias("episodes"))
-    counted = pin(salted_join(seen, totals, ["text"], ["episode"]))
-    opener = F.min_by(F.struct("text", "episodes"), "first_id").alias("opener")
-    needed = F.greatest(F.lit(MIN_SHARED_EPISODES), F.greatest("episodes", "opener.episodes") / 2)
-    return (
-        salted_join(counted, counted.groupBy("episode").agg(opener), ["episode"], ["text"])
-        .groupBy("text", "episodes", "opener")
-        .count()
-        .where(F.col("count") >= needed)
-        .select("text", "opener.text")
-    )
+    return companion_links(seen.select("text", "episode"), MIN_SHARED_EPISODES)
 
 
 def _cluster_names(wordings: DataFrame, roots: DataFrame) -> DataFrame:
