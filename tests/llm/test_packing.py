@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.llm.corpora import table
+from tests.llm.corpora import edited, prose, table
 from weekledger.llm import plans
 from weekledger.llm.packing import BinRules, best_fit, pack_documents
 
@@ -84,6 +84,24 @@ def test_odd_rows_and_empty_tables(spark):
     assert pack_documents(docs.limit(0)).collect() == []
 
 
+def test_the_plan_keeps_near_copies_apart_whatever_their_ids(spark, tmp_path):
+    draw = Random(0)
+    # Texts made up for the test.
+    original = prose(draw, 120)
+    rows = [(doc_id, "near", edited(draw, original, 1)) for doc_id in [*range(6), 5, None, None]]
+    rows += [rows[1], (None, "near", rows[0][2]), (6, "blank", ""), (7, "blank", None)]
+    rows += [(doc_id, "other", prose(draw, 50)) for doc_id in (8, 9, None, None)]
+    docs = table(spark, "doc_id long, source string, text string", rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placements = plans.best_fit_packing(spark, str(tmp_path)).collect()
+    checked_bins(placements, BinRules())
+    assert Counter((row.doc_id, row.source, row.size) for row in placements) == Counter(
+        (doc_id, source, len((text or "").split())) for doc_id, source, text in rows
+    )
+    bins = Counter(source for source, _ in {(row.source, row.bin_id) for row in placements})
+    assert bins == {"near": 11, "blank": 2, "other": 1}
+
+
 def test_the_plan_fills_its_bins(spark, medium_dir):
     texts = plans.read_table(spark, medium_dir, "documents").collect()
     placements = plans.best_fit_packing(spark, medium_dir).collect()

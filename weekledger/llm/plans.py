@@ -16,9 +16,11 @@ from weekledger.llm.jaccard import near_duplicate_groups
 from weekledger.llm.mixing import cyclic_weights, plan_mix
 from weekledger.llm.packing import pack_documents
 from weekledger.llm.passages import remove_repeated_passages
-from weekledger.llm.texts import utf8, word_count
+from weekledger.llm.staging import stage
+from weekledger.llm.texts import WORD, or_empty, utf8, word_count
 from weekledger.llm.tokens import count_tokens, prove_vocabulary
 from weekledger.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from weekledger.operators.salting import lookup_join
 from weekledger.sources.folders import literal
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -114,8 +116,17 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in sequences of 2048 words, which keep its copies apart."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Every document's place in sequences of 2048 words, apart from its exact and near copies."""
+    docs = read_table(spark, folder, "documents")
+    # A row without an id or without words would be in no group, so it goes by its text.
+    own_id = F.when(F.col("text").rlike(WORD), F.col("doc_id").cast("long"))
+    key = F.coalesce(own_id, F.xxhash64(or_empty("text")))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
+    copies = groups.select(F.col("doc_id").alias("key"), "component_id")
+    copies = stage(copies.where("key != component_id").distinct())
+    sized = docs.select("doc_id", "source", key.alias("key"), word_count("text").alias("size"))
+    grouped = lookup_join(sized, copies, ["key"], ["doc_id", "source", "size"], "left")
+    return pack_documents(grouped, size=F.col("size"), cluster=F.coalesce("component_id", "key"))
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
