@@ -2,9 +2,9 @@
 
 A credential has parts: an identifier, a secret, and an endpoint to use them at. Some parts are
 *strong* and are reported on sight. Others are *weak*: a short password, an opaque string, a user
-name or a URL means little alone. A weak part is reported only if an interval join finds a
-complementary part nearby in the same scope, which is a paragraph or a `[section]`. A secret is
-complementary to an identifier and to an endpoint.
+name or a URL means little alone. A weak part is reported only if a complementary part lies
+anywhere in the same scope, which is a paragraph or a `[section]`. A secret is complementary to an
+identifier and to an endpoint.
 
 Only documents in which a pattern for a secret or access key matches go through the joins, and
 there only as positions. All others pass by without a shuffle.
@@ -64,17 +64,18 @@ PARTS = (
 )
 
 
-def scan_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]") -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = None, mask: str = "[REDACTED]") -> DataFrame:
     """Add the `secrets` of each `text`, and the text with `mask` in their place as `redacted`.
 
     A secret has a `kind`, a `start` and an exclusive `end` in code points from 0, and `is_strong`.
-    They are sorted by start and then as in `PARTS`. Parts link if they don't overlap and at most
-    `reach` code points lie between them. Overlapping secrets share one mask.
+    They are sorted by start and then as in `PARTS`. Parts of a scope link if they don't overlap,
+    however far apart, unless `reach` limits the code points between them. Overlapping secrets share
+    one mask.
 
     A null or empty text has no secrets and is redacted to itself. Each row is scanned on its own,
     whatever its other columns hold. Columns named `secrets` or `redacted` are replaced.
     """
-    if reach < 1:
+    if reach is not None and reach < 1:
         raise ValueError("reach must be positive")
     docs = docs.drop("secrets", "redacted")
     telling = [part.pattern for part in PARTS if part.role == "secret" or part.kind == "access"]
@@ -83,8 +84,8 @@ def scan_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]") ->
     numbered = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("doc")
     suspects = stage(docs.where(is_suspect).select(*numbered))
     parts = stage(_parts(suspects.select("doc", "row.text")))
-    linked = _linked_weak_parts(parts, reach).withColumn("is_linked", F.lit(True))
-    reported = parts.join(linked, ["doc", "order", "start"], "left").where("is_strong OR is_linked")
+    linked = _linked_in_scope(parts) if reach is None else _linked_in_reach(parts, reach)
+    reported = linked.where("is_strong OR is_linked")
 
     none = F.array().cast(_SPANS)
     scanned = suspects.join(_per_document(reported), "doc", "left").select(
@@ -96,7 +97,9 @@ def scan_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]") ->
     return scanned.select("row.*", "secrets", "redacted").union(clean)
 
 
-def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, reach: int | None = None, mask: str = "[REDACTED]"
+) -> DataFrame:
     """All rows with each `text` as `scan_secrets` redacts it, and the other columns as they are."""
     others = F.struct("*").withField("text", F.lit("")).alias("others")
     scanned = scan_secrets(docs.select("text", others), reach, mask)
@@ -139,8 +142,25 @@ def _parts(texts: DataFrame) -> DataFrame:
     )
 
 
-def _linked_weak_parts(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts with a complementary one in reach: an interval join on bins of that width.
+def _linked_in_scope(parts: DataFrame) -> DataFrame:
+    """Add `is_linked`: whether a complementary part of the scope lies wholly before or after.
+
+    The first end and the last start among those parts decide that, so no pairs are listed.
+    """
+    scope = Window.partitionBy("doc", "scope")
+
+    def is_clear_of_one(is_other: Column) -> Column:
+        first_end = F.min(F.when(is_other, F.col("end"))).over(scope)
+        last_start = F.max(F.when(is_other, F.col("start"))).over(scope)
+        return (first_end <= F.col("start")) | (last_start >= F.col("end"))
+
+    is_secret = F.col("is_secret")
+    is_linked = F.when(is_secret, is_clear_of_one(~is_secret)).otherwise(is_clear_of_one(is_secret))
+    return parts.withColumn("is_linked", is_linked)
+
+
+def _linked_in_reach(parts: DataFrame, reach: int) -> DataFrame:
+    """Add `is_linked` to weak parts with a complementary one in reach, by an interval join on bins.
 
     A bin holds a bounded number of parts, so a scope with very many stays linear.
     """
@@ -156,7 +176,9 @@ def _linked_weak_parts(parts: DataFrame, reach: int) -> DataFrame:
     distance = F.greatest(F.col("other_start") - end, start - F.col("other_end"))
     conditions = [F.col(name) == F.col(f"other_{name}") for name in ("doc", "scope", "bin")]
     conditions += [F.col("is_secret") != F.col("other_is_secret"), distance.between(0, reach)]
-    return weak.join(others, conditions, "left_semi").select("doc", "order", "start").distinct()
+    key = ["doc", "order", "start"]
+    linked = weak.join(others, conditions, "left_semi").select(key).distinct()
+    return parts.join(linked.withColumn("is_linked", F.lit(True)), key, "left")
 
 
 def _per_document(reported: DataFrame) -> DataFrame:
