@@ -7,6 +7,7 @@ import pytest
 from tests.building import cleaned, event, raw_events
 from tests.comparing import assert_same_rows, rows_of, values_of
 from weekledger import tuning
+from weekledger.operators.keyed import first_per_absent_key
 from weekledger.warehouse.events import compact_clean_events, load_clean_events
 
 NOON = "2024-06-12 12:00"
@@ -73,6 +74,44 @@ def test_later_loads_insert_only_what_is_absent(spark, warehouse, configure, max
     assert loaded == [(5, 1), (6, 1), (7, 2), (8, 2)]
 
 
+@pytest.mark.parametrize("max_broadcast_rows, second_load", [(5, (5, 1)), (1, (14, 10))])
+def test_a_large_load_shuffles_whole_rows_only_around_its_news(
+    spark, warehouse, configure, monkeypatch, max_broadcast_rows, second_load
+):
+    configure({tuning.MAX_BROADCAST_ROWS: max_broadcast_rows})
+    shuffled = []
+
+    def counting(rows, keys, order, stored, **options):
+        shuffled.append((rows.count(), stored.count()))
+        return first_per_absent_key(rows, keys, order, stored, **options)
+
+    monkeypatch.setattr("weekledger.warehouse.events.first_per_absent_key", counting)
+    table = warehouse.clean_events
+    first = [event(f"2024-06-0{day} 0{hour}:00") for day in (1, 2, 3) for hour in range(10)]
+    moments = ("2024-06-01 05:00", "2024-06-01 05:30", "2024-06-02 05:30", "2024-06-04")
+    later = [event(moment, job="late") for moment in moments]
+    for rows in (first, first + later, first + later):
+        load_clean_events(raw_events(spark, *rows), table)
+    assert values_of(table.read_with_load_no(), "load_no", "raw_event_id") == [1] * 30 + [2] * 4
+    assert shuffled == [(30, 0), second_load, (0, 0)]
+
+
+@pytest.mark.parametrize("others", [10, 300])
+def test_a_repeated_day_is_compared_by_keys_and_not_by_ids(spark, warehouse, as_if_large, others):
+    table = warehouse.clean_events
+    first = [event(NOON, job=None, agent_id="x", raw_event_id=-1), event(NOON, raw_event_id=-2)]
+    first += [event(NOON, job=f"other{number}") for number in range(others)]
+    later = [
+        event(NOON, job="x", agent_id=None, raw_event_id=-1),
+        event(NOON, job="j2", raw_event_id=-2),
+        event(NOON, " Progress", raw_event_id=-3),
+    ]
+    for rows in (first, first + later):
+        load_clean_events(raw_events(spark, *rows), table)
+    added = table.read_with_load_no().where("load_no = 2")
+    assert rows_of(added, "job_id", "raw_event_id") == [("j2", -2), ("x", -1)]
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
     table = warehouse.clean_events
     for job in ("j1", "j2"):

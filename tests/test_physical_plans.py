@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tests.building import event, raw_events
 from tests.comparing import values_of
+from weekledger.operators.keyed import first_per_absent_key
 from weekledger.plans import accounts, jobs, reports
 from weekledger.sources.table import Table
 from weekledger.warehouse.events import dated, load_clean_events
@@ -76,3 +77,11 @@ def test_a_load_shuffles_once_unless_copies_flood_it(
     assert len(_nodes(plan, "- Exchange")) == shuffles
     assert ("partial_min_by" in plan.rpartition("- Exchange")[2]) == (shuffles == 2)
     assert values_of(*loaded, "raw_event_id") == list(range(1, 301))
+
+
+@pytest.mark.parametrize("row_count, tasks", [(1000, 8), (50_000_000, 51)])
+def test_an_insert_gets_tasks_in_proportion_to_its_rows(spark, plan_of, row_count, tasks):
+    rows, keys = raw_events(spark, event("2024-01-08")), ["job_id"]
+    plan = plan_of(first_per_absent_key(rows, keys, ["raw_event_id"], rows, keys, row_count))
+    (shuffle,) = _nodes(plan, "- Exchange")
+    assert f", {tasks})" in shuffle

@@ -5,6 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekledger import tuning
+
+# So many rows can be sorted or aggregated in a task's memory.
+_TASK_ROWS = 1_000_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first in `order`, which must be unique and never null."""
@@ -22,6 +27,7 @@ def first_per_absent_key(
     order: Sequence[str],
     stored: DataFrame,
     gathered_by: Sequence[str] = (),
+    row_count: int = 0,
 ) -> DataFrame:
     """What to insert into `stored`: the first row of each key that it lacks. Null equals null.
 
@@ -29,13 +35,14 @@ def first_per_absent_key(
     An insert needs all columns, so rows are picked whole, which is faster than column by column.
 
     With `gathered_by`, some of the keys, that shuffle also lays the rows out for writing. Rows
-    are then not reduced before it, so the caller must know that no key is frequent.
+    are then not reduced before it, so the caller must know that no key is frequent. It has
+    tasks enough for `row_count`, the number of rows on both sides.
     """
     values = F.struct(*[name for name in rows.columns if name not in keys])
     taken = stored.select(*keys, F.lit(True).alias("_taken"))
     both = rows.unionByName(taken, allowMissingColumns=True)
     return (
-        (both.repartition(*gathered_by) if gathered_by else both)
+        _gathered(both, gathered_by, row_count)
         .groupBy(*keys)
         .agg(F.min_by(values, _position(order)).alias("_first"), F.count("_taken").alias("_stored"))
         .where(F.col("_stored") == 0)
@@ -43,6 +50,29 @@ def first_per_absent_key(
     )
 
 
+def absent_keys(
+    keys: DataFrame, stored: DataFrame, gathered_by: Sequence[str] = (), row_count: int = 0
+) -> DataFrame:
+    """The distinct rows of `keys` that `stored` lacks, shuffled as in `first_per_absent_key`."""
+    both = keys.withColumn("_taken", F.lit(False)).union(stored.select(*keys.columns, F.lit(True)))
+    return (
+        _gathered(both, gathered_by, row_count)
+        .groupBy(*keys.columns)
+        .agg(F.bool_or("_taken").alias("_taken"))
+        .where(~F.col("_taken"))
+        .drop("_taken")
+    )
+
+
+def _gathered(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    if not keys:
+        return rows
+    tasks = row_count // _TASK_ROWS + 1
+    if tasks > tuning.shuffle_partitions(rows.sparkSession):
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)
+
+
 def _pick(
     rows: DataFrame,
     keys: Sequence[str],

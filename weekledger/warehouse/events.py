@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from weekledger.functions import vocabulary
 from weekledger.functions.dates import date_key, date_of
 from weekledger.functions.logic import all_of
 from weekledger.functions.numbers import is_among, number_for
-from weekledger.operators.keyed import first_per_absent_key, first_per_key
+from weekledger.operators.keyed import absent_keys, first_per_absent_key, first_per_key, highest
 from weekledger.operators.salting import salt_counts
 from weekledger.sources import schemas
+from weekledger.sources.scratch import pin, scratch_scope
 from weekledger.sources.table import Table
 
 # Rows that agree in all of these, with the name folded, are deliveries of the same event.
@@ -75,23 +77,110 @@ def load_clean_events(raw: DataFrame, table: Table, label: str = "") -> None:
 
     Copies share their day and the hash of their timestamp, so one shuffle into the files to be
     written also deduplicates. Only if one instant floods the load are the copies reduced first.
+    What a large load brings a second time is sorted out by hashes, and stays out of that shuffle.
     """
     if table.has(label):
         return
     per_day = rows_per_day(raw, date_of("event_timestamp"))
-    stored = _stored_at_same_times(table, raw, per_day) if table.load_count() else table.read()
-    is_large = max(per_day.values(), default=0) > tuning.file_rows(table.spark)
-    instants = raw.select(F.xxhash64("event_timestamp").alias("instant"))
-    is_flooded = is_large and bool(salt_counts(instants, "instant"))
+    if not table.load_count():
+        table.append(_absent_events(raw, table.read(), per_day), label)
+        return
+    stored = stored_on_days(table, per_day)
+    if sum(per_day.values()) <= tuning.max_broadcast_rows(table.spark):
+        instants = F.broadcast(raw.select("event_timestamp"))
+        at_same_times = stored.join(instants, "event_timestamp", "left_semi")
+        table.append(_absent_events(raw, at_same_times, per_day), label)
+        return
+    with scratch_scope(table.spark):
+        if repeated := _repeated_days(raw, stored, per_day):
+            raw, stored = _around_news(raw, stored, per_day, repeated)
+            per_day = rows_per_day(raw, date_of("event_timestamp"))
+        table.append(_absent_events(raw, stored, per_day, stored.count()), label)
+
+
+def _absent_events(
+    raw: DataFrame, stored: DataFrame, per_day: Mapping[int, int], stored_count: int = 0
+) -> DataFrame:
+    """The clean events of `raw` that `stored` lacks, laid out for writing."""
+    is_flooded = _is_flooded(raw, per_day)
     absent = first_per_absent_key(
         _filed(_deliveries(raw), per_day),
         [*_FILE, *_IDENTITY],
         ["raw_event_id"],
         _filed(_with_identity(stored), per_day),
         gathered_by=() if is_flooded else _FILE,
+        row_count=sum(per_day.values()) + stored_count,
     )
     events = _standardised(absent, "folder_day")
-    table.append(_clustered(events) if is_flooded else events, label)
+    return _clustered(events) if is_flooded else events
+
+
+def _is_flooded(rows: DataFrame, per_day: Mapping[int, int]) -> bool:
+    """Whether one instant may have too many of the rows for a single task."""
+    is_large = max(per_day.values(), default=0) > tuning.file_rows(rows.sparkSession)
+    instants = rows.select(F.xxhash64("event_timestamp").alias("instant"))
+    return is_large and bool(salt_counts(instants, "instant"))
+
+
+def _repeated_days(raw: DataFrame, stored: DataFrame, per_day: Mapping[int, int]) -> dict[int, int]:
+    """The days on which half of the load may be stored already, with their rows on both sides.
+
+    This is a guess from counts and ids. It chooses the cheaper plan and changes no result.
+    """
+    kept = rows_per_day(stored, "event_date")
+    if not kept:
+        return {}
+    earlier = raw.where(F.col("raw_event_id") <= highest(stored, "raw_event_id"))
+    seen = rows_per_day(earlier, date_of("event_timestamp"))
+    return {
+        day: per_day[day] + count
+        for day, count in kept.items()
+        if 2 * min(count, seen.get(day, 0)) >= per_day[day]
+    }
+
+
+def _around_news(
+    raw: DataFrame, stored: DataFrame, per_day: Mapping[int, int], repeated: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables, less those instants of the `repeated` days at which nothing is absent.
+
+    The instants that do have news are broadcast. The days that have too many for that stay whole.
+    """
+    absent = absent_keys(
+        _hashed_keys(_deliveries(_on_days(raw, repeated))),
+        _hashed_keys(_with_identity(stored.where(is_among("date_key", repeated)))),
+        gathered_by=() if _is_flooded(raw, per_day) else ["_key_hash"],
+        row_count=sum(repeated.values()),
+    )
+    news = pin(absent.select("event_timestamp").distinct())
+    counts = rows_per_day(news, date_of("event_timestamp"))
+    quietest_first = sorted(counts, key=counts.get)
+    totals = accumulate(map(counts.get, quietest_first))
+    most = tuning.max_broadcast_rows(raw.sparkSession)
+    listed = {day for day, total in zip(quietest_first, totals) if total <= most}
+    whole = (per_day.keys() - repeated.keys()) | (counts.keys() - listed)
+    instants = F.broadcast(_on_days(news, listed).withColumnRenamed("date_key", "_news_day"))
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        marked = _on_days(rows, whole | listed).join(instants, "event_timestamp", "left")
+        is_needed = is_among("date_key", whole) | F.col("_news_day").isNotNull()
+        return marked.where(is_needed).select(*rows.columns)
+
+    return narrowed(raw), narrowed(stored)
+
+
+def _hashed_keys(rows: DataFrame) -> DataFrame:
+    """Each row's instant and a hash of its identity, in which the place of a null counts.
+
+    Only two events of the same microsecond can be confused, with a chance of one in 2 ** 64.
+    """
+    key_hash = F.xxhash64(*_IDENTITY, *map(F.isnull, _IDENTITY))
+    return rows.select("event_timestamp", key_hash.alias("_key_hash"))
+
+
+def _on_days(rows: DataFrame, date_keys: Collection[int]) -> DataFrame:
+    with_day = rows.withColumn("date_key", date_key(date_of("event_timestamp")))
+    return with_day.where(is_among("date_key", date_keys))
 
 
 def load_new_events(raw: DataFrame, table: Table) -> None:
@@ -127,17 +216,6 @@ def _clustered(events: DataFrame) -> DataFrame:
     return events.hint("rebalance", "folder_day").sortWithinPartitions("folder_day", "date_key")
 
 
-def _stored_at_same_times(table: Table, raw: DataFrame, per_day: Mapping[int, int]) -> DataFrame:
-    """At least those stored events that can be copies of a raw row, having its timestamp.
-
-    The timestamps of a small load are broadcast, so the stored events around it aren't shuffled.
-    """
-    stored = stored_on_days(table, per_day)
-    if sum(per_day.values()) > tuning.max_broadcast_rows(table.spark):
-        return stored
-    return stored.join(F.broadcast(raw.select("event_timestamp")), "event_timestamp", "left_semi")
-
-
 def rows_per_day(rows: DataFrame, day: Column | str) -> dict[int, int]:
     """The number of rows for each date key that occurs; no longer than the calendar."""
     return dict(rows.groupBy(date_key(day)).count().collect())
