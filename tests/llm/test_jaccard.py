@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, edited, least_reachable, prose, table
+from weekledger.llm import shingles
 from weekledger.llm.jaccard import drop_near_duplicates, link_counts, near_duplicate_groups
 from weekledger.llm.signatures import Join, SpanningJoin, build_tree, leaves
+from weekledger.llm.staging import stage
 
 
 def shingles_of(text: str | None, width: int = 5) -> set[tuple]:
@@ -89,6 +91,24 @@ def test_groups_equal_those_of_all_pairs(
     assert rows_of(groups) == [(number, len(sets[number]), root) for number, root in roots.items()]
 
 
+def test_unrelated_texts_are_set_aside_without_a_row_per_shingle(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr(shingles, "stage", explained)
+    draw = Random(2)
+    copied, original, *unrelated = (prose(draw, 600) for _ in range(22))
+    related = [*[copied] * 50, original, edited(draw, original, 3)]
+    sets = shingles.shingled(documents(spark, related + unrelated), 5, Fraction(3, 4))
+    assert rows_of(sets.selectExpr("doc_id", "size", "size(shingles) = size")) == [
+        (number, len(shingles_of(text)), text in related)
+        for number, text in enumerate(related + unrelated)
+    ]
+    plans = capsys.readouterr().out
+    assert "Exchange" in plans and "explode" not in plans
+
+
 def test_every_link_is_counted_once(spark, corpus):
     pairs = similar_pairs([shingles_of(text) for text in corpus], Fraction(3, 4))
     counted = link_counts(documents(spark, corpus), chunk_shingles=4000)

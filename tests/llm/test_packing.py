@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.llm.corpora import edited, prose, table
+from tests.llm.corpora import ODD_TEXTS, edited, prose, table
 from weekledger.llm import plans
 from weekledger.llm.packing import BinRules, best_fit, pack_documents
+from weekledger.llm.texts import split_word_count, word_count
 
 RULES = BinRules(capacity=20, max_sources=2, apart=[("a", None)])
 SOURCES = st.sampled_from([*"abc", None])
@@ -84,6 +85,16 @@ def test_odd_rows_and_empty_tables(spark):
     assert pack_documents(docs.limit(0)).collect() == []
 
 
+def test_splitting_counts_the_same_words_as_the_pattern(spark):
+    # The invalid bytes are made up for the test.
+    texts = [text if text is None else text.encode() for text in ODD_TEXTS]
+    texts += [b"\xe2 \xff\tx\xf0\x9f\n", "a\x1cb\x85c\x0bd".encode()]
+    docs = table(spark, "text binary", [(text,) for text in texts])
+    text = F.col("text").cast("string")
+    counts = docs.select(split_word_count(text), word_count(text)).collect()
+    assert [row[0] for row in counts] == [row[1] for row in counts]
+
+
 def test_the_plan_keeps_near_copies_apart_whatever_their_ids(spark, tmp_path):
     draw = Random(0)
     # Texts made up for the test.

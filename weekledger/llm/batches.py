@@ -7,6 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _VALUES_AT_ONCE = 256
+_PAIRS_PER_BUNDLE = 128
+_SPREADER = np.uint64(0x9E3779B97F4A7C15)
+
+BUNDLES = "bucket long, kind long, keys array<long>, values array<long>"
 
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
 
@@ -37,6 +41,34 @@ def run_starts(items: np.ndarray) -> np.ndarray:
     return differs
 
 
+def bundled(kind: int, keys: np.ndarray, numbers: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Deal pairs of 64-bit integers into buckets by their key, as `BUNDLES` of many pairs a row.
+
+    Spark pays by the row, so bundles are far cheaper to shuffle than the pairs one by one.
+    """
+    drawn = (keys.view(np.uint64) * _SPREADER >> np.uint64(32)) * np.uint64(buckets)
+    bucket = (drawn >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+    order = bucket.argsort(kind="stable")
+    is_first = run_starts(bucket[order])
+    is_first[::_PAIRS_PER_BUNDLE] = True
+    (firsts,) = is_first.nonzero()
+    offsets = np.append(firsts, len(keys)).astype(np.int32)
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[firsts]].astype(np.int64),
+            "kind": np.full(len(firsts), kind, np.int64),
+            "keys": pa.ListArray.from_arrays(offsets, keys[order]),
+            "values": pa.ListArray.from_arrays(offsets, numbers[order]),
+        }
+    )
+
+
+def unbundled(kind: int, bundles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and the numbers in the bundles of one kind."""
+    chosen = bundles.filter(bundles["kind"].to_numpy() == kind)
+    return chosen["keys"].flatten().to_numpy(), chosen["values"].flatten().to_numpy()
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], apply: GroupFunction, schema: str
 ) -> DataFrame:

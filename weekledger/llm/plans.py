@@ -17,7 +17,7 @@ from weekledger.llm.mixing import cyclic_weights, plan_mix
 from weekledger.llm.packing import pack_documents
 from weekledger.llm.passages import remove_repeated_passages
 from weekledger.llm.staging import stage
-from weekledger.llm.texts import WORD, or_empty, utf8, word_count
+from weekledger.llm.texts import WORD, or_empty, split_word_count, utf8, word_count
 from weekledger.llm.tokens import count_tokens, prove_vocabulary
 from weekledger.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from weekledger.operators.salting import lookup_join
@@ -124,7 +124,8 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
     copies = groups.select(F.col("doc_id").alias("key"), "component_id")
     copies = stage(copies.where("key != component_id").distinct())
-    sized = docs.select("doc_id", "source", key.alias("key"), word_count("text").alias("size"))
+    size = split_word_count("text").alias("size")
+    sized = docs.select("doc_id", "source", key.alias("key"), size)
     grouped = lookup_join(sized, copies, ["key"], ["doc_id", "source", "size"], "left")
     return pack_documents(grouped, size=F.col("size"), cluster=F.coalesce("component_id", "key"))
 

@@ -1,8 +1,11 @@
 """Column expressions over texts that several operators share."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weekledger.llm.batches import values
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -26,6 +29,16 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
 
 
+def split_word_count(text: Column | str) -> Column:
+    """The `word_count` by splitting bytes in Python, which is cheaper for whole documents."""
+
+    @F.arrow_udf("long")
+    def count_words(column: pa.Array) -> pa.Array:
+        return pa.array([len(content.split()) for content in values(column)], pa.int64())
+
+    return count_words(utf8(text))
+
+
 def size_or_words(size: Column | None) -> Column:
     """A document's given size or else the words of its `text`, with 0 for null or less."""
     return F.greatest(word_count("text") if size is None else size, F.lit(0)).cast("long")
