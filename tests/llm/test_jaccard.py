@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, edited, least_reachable, prose, table
 from weekledger.llm import shingles
+from weekledger.llm.batches import map_groups
 from weekledger.llm.jaccard import drop_near_duplicates, link_counts, near_duplicate_groups
 from weekledger.llm.signatures import Join, SpanningJoin, build_tree, leaves
 from weekledger.llm.staging import stage
@@ -109,6 +110,38 @@ def test_unrelated_texts_are_set_aside_without_a_row_per_shingle(spark, monkeypa
     assert "Exchange" in plans and "explode" not in plans
 
 
+def rows_shuffled_to_set_aside(spark, monkeypatch, unrelated: int) -> int:
+    """The rows of the largest shuffle that tells so many unrelated texts from a few copies."""
+    counts = []
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(shingles, "map_groups", counting)
+    draw = Random(3)
+    original = prose(draw, 200)
+    related = [original] * 5 + [edited(draw, original, 1) for _ in range(5)]
+    texts = related + [prose(draw, 200) for _ in range(unrelated)]
+    sets = shingles.shingled(documents(spark, texts), 5, Fraction(1, 2))
+    assert rows_of(sets.selectExpr("doc_id", "size", "size(shingles) = size")) == [
+        (number, len(shingles_of(text)), text in related) for number, text in enumerate(texts)
+    ]
+    return max(counts)
+
+
+def test_shuffled_rows_do_not_grow_with_the_square_of_the_partitions(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 64, "spark.sql.adaptive.enabled": False})
+    assert rows_shuffled_to_set_aside(spark, monkeypatch, 500) < 2 * 500
+
+
+def test_shuffled_rows_do_not_grow_with_the_square_of_the_buckets(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 32})
+    monkeypatch.setattr(shingles, "_BUCKET_BYTES", 2**14)
+    monkeypatch.setattr(shingles, "_FAN_OUT", 16, raising=False)
+    assert rows_shuffled_to_set_aside(spark, monkeypatch, 2000) < 3 * 2000
+
+
 def test_every_link_is_counted_once(spark, corpus):
     pairs = similar_pairs([shingles_of(text) for text in corpus], Fraction(3, 4))
     counted = link_counts(documents(spark, corpus), chunk_shingles=4000)

@@ -1,6 +1,7 @@
 """Moving between Arrow batches and NumPy inside tasks."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,26 @@ def unbundled(kind: int, bundles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarra
     return chosen["keys"].flatten().to_numpy(), chosen["values"].flatten().to_numpy()
 
 
+def relayed(bundles: DataFrame, fan_out: int, buckets: int) -> DataFrame:
+    """Deal bundles from `fan_out` buckets on into `buckets`, splitting each that often per shuffle.
+
+    A batch costs a row for every bucket that it is dealt into. With both growing with the input,
+    dealing in one step would cost a square.
+    """
+    reached = fan_out
+    while reached < buckets:
+        reached = min(reached * fan_out, buckets)
+        ordered = bundles.repartition("bucket").sortWithinPartitions("bucket")
+        bundles = ordered.mapInArrow(partial(_bundle_anew, buckets=reached), BUNDLES)
+    return bundles
+
+
+def _bundle_anew(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for kind in batch["kind"].unique().to_pylist():
+            yield bundled(kind, *unbundled(kind, batch), buckets)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], apply: GroupFunction, schema: str
 ) -> DataFrame:
