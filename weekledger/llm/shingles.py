@@ -7,13 +7,13 @@ words collide is below one in 10 ** 12.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
 
 from weekledger import tuning
 from weekledger.llm.batches import (
@@ -24,11 +24,11 @@ from weekledger.llm.batches import (
     relayed,
     run_starts,
     unbundled,
-    values,
 )
 from weekledger.llm.hashing import rolling_hashes
 from weekledger.llm.staging import stage
 from weekledger.llm.texts import utf8
+from weekledger.llm.words import word_blocks, word_hashes
 from weekledger.operators.salting import lookup_join
 
 # A bucket, which a task holds in memory, takes the shingles of so many bytes of rows.
@@ -44,18 +44,21 @@ _SLOT_BITS = 2**20 - 1
 _SIZE, _HOLDER, _OWN = range(3)
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The distinct hashes of each `width` words in a row, or of all words if there are fewer.
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Each text's distinct hashes of `width` words in a row, or of all words if there are fewer.
 
     Words are separated by ASCII white space, and only A to Z are lower-cased.
     """
-    words = text.lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    symbols = np.frombuffer(b"".join(map(xxh3_64_digest, words)), ">u8").astype(np.uint64)
-    hashes = rolling_hashes(symbols, min(width, len(words)))
-    hashes.sort()
-    return hashes[run_starts(hashes)]
+    for words in word_blocks(texts):
+        symbols = word_hashes(words)
+        runs = rolling_hashes(symbols, width)
+        for first, end in pairwise(words.bounds.tolist()):
+            if end - first >= width:
+                hashes = runs[first : end - width + 1]
+            else:
+                hashes = rolling_hashes(symbols[first:end], max(end - first, 1))
+            hashes.sort()
+            yield hashes[run_starts(hashes)]
 
 
 def shingled(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -67,7 +70,7 @@ def shingled(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def whole_sets(column: pa.Array) -> pa.Array:
-        return list_column([shingle_set(text, width) for text in values(column)], np.int64)
+        return list_column(list(shingle_sets(column, width)), np.int64)
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     named = texts.where(F.col("doc_id").isNotNull())
@@ -118,8 +121,7 @@ def _deal_shingles(
     greatest = np.uint64(min(Fraction(3, 2) * (1 - threshold), 1) * (2**64 - 1) // 1)
     for batch in batches:
         ids, sizes, lows = batch["doc_id"].to_numpy(), [], []
-        for text in values(batch["text"]):
-            hashes = shingle_set(text, width)
+        for hashes in shingle_sets(batch["text"], width):
             sizes.append(len(hashes))
             lows.append(hashes[hashes <= greatest])
         shingles = list_column(lows, np.int64)

@@ -1,10 +1,11 @@
 """Column expressions over texts that several operators share."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weekledger.llm.batches import values
+from weekledger.llm.words import word_blocks
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,11 +31,11 @@ def word_count(text: Column | str) -> Column:
 
 
 def split_word_count(text: Column | str) -> Column:
-    """The `word_count` by splitting bytes in Python, which is cheaper for whole documents."""
+    """The `word_count` by splitting bytes in NumPy, which is cheaper for whole documents."""
 
     @F.arrow_udf("long")
     def count_words(column: pa.Array) -> pa.Array:
-        return pa.array([len(content.split()) for content in values(column)], pa.int64())
+        return pa.array(np.concatenate([np.diff(words.bounds) for words in word_blocks(column)]))
 
     return count_words(utf8(text))
 
